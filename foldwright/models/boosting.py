@@ -7,38 +7,59 @@ between stages. With one tree per stage this is classic boosting.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldwright.functions.expressions import named
 from foldwright.models.objectives import Objective
-from foldwright.runtime.workspace import ScratchTable
+from foldwright.runtime.workspace import checkpoint, release
 
 # Stands in for a missing predictor: below all real values, so trees can split it off.
 MISSING = -1e30
 
 # Every task ships a full set of split statistics, which only pays off with enough rows.
-MIN_TASK_ROWS = 4_000
+MIN_TASK_ROWS = 2_000
 MAX_TASK_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
 class Stage:
-    """A forest, and the share of its update that is added to the margins."""
+    """A forest, the column that it writes, and the share of that which the margin takes on."""
 
-    forest: Model
+    forest: Transformer
+    output: str
     trees: int
     step: float
 
 
+def _advance(rows: DataFrame, objective: Objective, stages: Sequence[Stage]) -> DataFrame:
+    """Move ``_margin`` through the stages. One fold keeps the plan flat however many there are."""
+    if not stages:
+        return rows
+    scored = reduce(lambda frame, stage: stage.forest.transform(frame), stages, rows)
+    moves = [
+        F.struct(*named(step=F.lit(stage.step), change=objective.update(stage.output)))
+        for stage in stages
+    ]
+    moved = objective.advanced("margin", "move.change", "move.step")
+    return (
+        scored.withColumn("_moves", F.array(*moves))
+        .withColumn("_margin", F.expr(f"aggregate(_moves, _margin, (margin, move) -> {moved})"))
+        .select(*rows.columns)
+    )
+
+
 @dataclass(frozen=True)
 class BoostedTrees:
     """A fitted model, with its errors where it had rows to measure them on."""
 
     objective: Objective
-    start: tuple[float, ...]
+    start: float | list[float]
     stages: tuple[Stage, ...] = ()
     training_error: float | None = None
     validation_error: float | None = None
@@ -48,17 +69,15 @@ class BoostedTrees:
         """The number of trees."""
         return sum(stage.trees for stage in self.stages)
 
-    def with_margins(self, rows: DataFrame) -> DataFrame:
-        """Add the objective's raw scores for the column ``vector``."""
-        rows = rows.withColumns(dict(zip(self.objective.margins, map(F.lit, self.start))))
-        for stage in self.stages:
-            rows = self.objective.advance(stage.forest.transform(rows), stage.step)
-        return rows
+    def with_margin(self, rows: DataFrame) -> DataFrame:
+        """Add the objective's raw score for the column ``vector``."""
+        kind = "array<double>" if isinstance(self.start, list) else "double"
+        started = rows.withColumn("_margin", F.lit(self.start).cast(kind))
+        return _advance(started, self.objective, self.stages)
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the prediction for the column ``vector``."""
-        predicted = self.with_margins(rows).withColumn(name, self.objective.prediction())
-        return predicted.drop(*self.objective.margins)
+        return self.with_margin(rows).withColumn(name, self.objective.prediction()).drop("_margin")
 
 
 @dataclass(frozen=True)
@@ -71,8 +90,10 @@ class Boosting:
             moves as far as ``n`` single ones would, by ``1 - (1 - rate) ** n``.
         stage_trees: trees grown per refresh of the gradient.
         patience: with validation rows, stop after this many trees without gain.
+        least_gain: the relative fall in validation error that counts as a gain.
         row_share: the share of rows that a tree sees.
-        feature_share: the share of predictors that a split chooses from.
+        feature_share: the share of predictors that a split chooses from. It is what makes the
+            trees of one stage differ, so it should be as low as in a random forest.
         bins: split candidates per predictor; at least the size of the largest category.
     """
 
@@ -82,8 +103,9 @@ class Boosting:
     depth: int
     stage_trees: int
     patience: int = 50
+    least_gain: float = 0.001
     row_share: float = 1.0
-    feature_share: float = 1.0
+    feature_share: float = 0.3
     leaf_rows: int = 20
     bins: int = 32
     seed: int = 0
@@ -96,33 +118,30 @@ class Boosting:
         """
         is_held_out = F.lit(False) if validation is None else validation
         rows = rows.select("vector", F.col(label).alias("label"), is_held_out.alias("_held_out"))
-        count, *start = rows.where("NOT _held_out").agg(F.count("*"), *self.objective.start()).first()
-        best = model = BoostedTrees(self.objective, tuple(start))
+        count, start = rows.where("NOT _held_out").agg(F.count("*"), self.objective.start()).first()
+        best = model = BoostedTrees(self.objective, start)
         if count == 0:
             return model
 
         # The margins are stored after every stage: the lineage stays short, and a lost
         # executor costs no more than the stage in progress.
-        state = ScratchTable(model.with_margins(rows).repartition(self._tasks(rows, count)))
+        state = checkpoint(model.with_margin(rows).repartition(self._tasks(rows, count)))
         while model.rounds < self.rounds and model.rounds - best.rounds < self.patience:
-            trees = min(self.stage_trees, self.rounds - model.rounds)
-            forest = self._forest(trees, model.rounds).fit(
-                self.objective.targets(state.frame.where("NOT _held_out"))
-            )
-            stage = Stage(forest, trees, 1 - (1 - self.rate) ** trees)
-            spent = state
-            state = ScratchTable(self.objective.advance(forest.transform(spent.frame), stage.step))
-            spent.drop()
+            stage = self._next_stage(state.where("NOT _held_out"), model.rounds)
+            spent, state = state, checkpoint(_advance(state, self.objective, [stage]))
+            release(spent)
             model = replace(model, stages=(*model.stages, stage))
             if validation is not None or model.rounds == self.rounds:
-                model = self._with_errors(model, state.frame)
+                model = self._with_errors(model, state)
             if validation is None or self._improves(model, best):
                 best = model
-        state.drop()
+        release(state)
         return best
 
-    def _forest(self, trees: int, grown: int) -> Estimator:
-        return self.objective.forest(
+    def _next_stage(self, rows: DataFrame, grown: int) -> Stage:
+        trees, output = min(self.stage_trees, self.rounds - grown), f"_update{grown}"
+        forest = self.objective.forest(
+            output,
             featuresCol="vector",
             labelCol="_target",
             weightCol="_weight",
@@ -135,16 +154,17 @@ class Boosting:
             bootstrap=False,
             seed=self.seed + grown,
         )
+        fitted = forest.fit(self.objective.targets(rows))
+        return Stage(fitted, output, trees, step=1 - (1 - self.rate) ** trees)
 
     def _with_errors(self, model: BoostedTrees, margins: DataFrame) -> BoostedTrees:
         errors = dict(margins.groupBy("_held_out").agg(self.objective.error()).collect())
         return replace(model, training_error=errors.get(False), validation_error=errors.get(True))
 
-    @staticmethod
-    def _improves(model: BoostedTrees, best: BoostedTrees) -> bool:
+    def _improves(self, model: BoostedTrees, best: BoostedTrees) -> bool:
         if best.validation_error is None:
             return not best.stages
-        return model.validation_error < best.validation_error
+        return model.validation_error < best.validation_error * (1 - self.least_gain)
 
     @staticmethod
     def _tasks(rows: DataFrame, count: int) -> int:

@@ -1,0 +1,20 @@
+"""Spark ML's random forests, for callers that fit many and only ever apply them."""
+
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.wrapper import JavaTransformer
+
+
+class _FitsToTransformer:
+    """Leaves a fitted forest in the JVM; mirroring each tree in Python outlasts a small fit."""
+
+    def _create_model(self, java_model) -> JavaTransformer:
+        return JavaTransformer(java_model)
+
+
+class ForestRegressor(_FitsToTransformer, RandomForestRegressor):
+    """A random forest regressor whose model can only ``transform``."""
+
+
+class ForestClassifier(_FitsToTransformer, RandomForestClassifier):
+    """A random forest classifier whose model can only ``transform``."""

@@ -1,29 +1,25 @@
 """What boosting minimises: how rows become tree targets and trees become predictions.
 
-An objective keeps each row's raw scores in its ``margins`` columns and reads the ``label``.
+An objective reads each row's ``label`` and keeps its raw score in the column ``_margin``.
 """
 
-import math
 from abc import ABC, abstractmethod
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.functions.metrics import binary_log_loss, log_loss, mean_absolute_error
+from foldwright.models.forests import ForestClassifier, ForestRegressor
 
 
 class Objective(ABC):
-    """A loss whose gradient a forest can learn from ``_target`` and ``_weight``."""
-
-    margins: tuple[str, ...] = ("_margin",)
+    """A loss whose gradient a forest can learn."""
 
     @abstractmethod
-    def start(self) -> list[Column]:
-        """Aggregates: the best constant for each margin, defined even without rows."""
+    def start(self) -> Column:
+        """Aggregate: the best constant margin, defined even without rows."""
 
     @abstractmethod
     def targets(self, rows: DataFrame) -> DataFrame:
@@ -31,26 +27,30 @@ class Objective(ABC):
 
     @abstractmethod
     def prediction(self) -> Column:
-        """The margins on the label's scale."""
+        """The margin on the label's scale."""
 
     @abstractmethod
     def error(self) -> Column:
         """Aggregate: the figure that validation watches."""
 
-    def forest(self, **settings: object) -> Estimator:
-        """A forest that writes what it has learned to ``_update``."""
-        return RandomForestRegressor(predictionCol="_update", **settings)
+    def forest(self, output: str, **settings: object) -> Estimator:
+        """A forest whose model writes to the column ``output``."""
+        return ForestRegressor(predictionCol=output, **settings)
+
+    def update(self, output: str) -> Column:
+        """A forest's output as plain numbers."""
+        return F.col(output)
 
-    def advance(self, rows: DataFrame, step: float) -> DataFrame:
-        """Move the margins by ``step`` times the forest's update."""
-        return rows.withColumn("_margin", F.expr(f"_margin + {step}D * _update")).drop("_update")
+    def advanced(self, margin: str, update: str, step: str) -> str:
+        """SQL for a margin that has moved by ``step`` times an update."""
+        return f"{margin} + {step} * {update}"
 
 
 class SquaredError(Objective):
     """Regression that starts from the mean and is validated by mean absolute error."""
 
-    def start(self) -> list[Column]:
-        return [F.expr("coalesce(avg(label), 0)")]
+    def start(self) -> Column:
+        return F.expr("coalesce(avg(label), 0)")
 
     def targets(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("vector", "label - _margin AS _target", "1D AS _weight")
@@ -67,8 +67,8 @@ class Logistic(Objective):
 
     LEAST_CURVATURE = 0.01
 
-    def start(self) -> list[Column]:
-        return [F.expr("ln((count_if(label = 1) + 0.5D) / (count_if(label = 0) + 0.5D))")]
+    def start(self) -> Column:
+        return F.expr("ln((count_if(label = 1) + 0.5D) / (count_if(label = 0) + 0.5D))")
 
     def targets(self, rows: DataFrame) -> DataFrame:
         curvature = f"greatest(_p * (1 - _p), {self.LEAST_CURVATURE}D)"
@@ -80,11 +80,11 @@ class Logistic(Objective):
         return F.expr("1 / (1 + exp(-_margin))")
 
     def error(self) -> Column:
-        return F.avg(binary_log_loss(F.col("label") == 1, self.prediction()))
+        return F.avg(binary_log_loss(F.expr("label = 1"), self.prediction()))
 
 
 class Softmax(Objective):
-    """Labels 0 to ``classes - 1``; the prediction is an array of probabilities.
+    """Labels 0 to ``classes - 1``; margin and prediction are arrays with an entry per class.
 
     One tree serves all classes. A row enters once per class, weighted by 1 plus that class's
     residual. On such rows, Gini impurity ranks splits as the residuals' summed variance does,
@@ -94,41 +94,44 @@ class Softmax(Objective):
     LEAST_CURVATURE = 0.125
 
     def __init__(self, classes: int):
-        self.margins = tuple(f"_margin{label}" for label in range(classes))
-        total = " + ".join(f"exp({margin})" for margin in self.margins)
-        self._probabilities = [f"(exp({margin}) / ({total}))" for margin in self.margins]
+        self._labels = range(classes)
+
+    def _probabilities(self, margin: str = "_margin") -> list[str]:
+        odds = [f"exp({margin}[{label}])" for label in self._labels]
+        return [f"({own} / ({' + '.join(odds)}))" for own in odds]
 
-    def start(self) -> list[Column]:
-        labels = range(len(self.margins))
-        return [F.expr(f"ln((count_if(label = {k}) + 0.5D) / (count(*) + 1))") for k in labels]
+    def start(self) -> Column:
+        shares = [f"(count_if(label = {label}) + 0.5D) / (count(*) + 1)" for label in self._labels]
+        return F.array(*[F.log(F.expr(share)) for share in shares])
 
     def targets(self, rows: DataFrame) -> DataFrame:
-        weights = [f"1 + int(label = {k}) - {p}" for k, p in enumerate(self._probabilities)]
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(self.margins)}}
+        weights = [f"1 + int(label = {k}) - {p}" for k, p in enumerate(self._probabilities())]
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(self._labels)}}
         return rows.selectExpr(
             "vector", f"posexplode(array({', '.join(weights)})) AS (_class, _weight)"
         ).select("vector", F.expr("double(_class)").alias("_target", metadata=nominal), "_weight")
 
-    def forest(self, **settings: object) -> Estimator:
+    def forest(self, output: str, **settings: object) -> Estimator:
         # Row sampling would tear apart the copies of a row, whose weights only work together.
-        for_copies = {
-            "subsamplingRate": 1.0,
-            "minInstancesPerNode": math.ceil(settings["minInstancesPerNode"] * len(self.margins)),
-        }
-        outputs = {"probabilityCol": "_update", "predictionCol": "", "rawPredictionCol": ""}
-        return RandomForestClassifier(**{**settings, **for_copies, **outputs})
-
-    def advance(self, rows: DataFrame, step: float) -> DataFrame:
-        moved = {}
-        for label, (margin, p) in enumerate(zip(self.margins, self._probabilities)):
-            residual = f"({len(self.margins)} * _update[{label}] - 1)"
+        settings["subsamplingRate"] = 1.0
+        settings["minInstancesPerNode"] *= len(self._labels)
+        return ForestClassifier(
+            probabilityCol=output, predictionCol="", rawPredictionCol="", **settings
+        )
+
+    def update(self, output: str) -> Column:
+        return vector_to_array(output)
+
+    def advanced(self, margin: str, update: str, step: str) -> str:
+        moved = []
+        for label, p in enumerate(self._probabilities(margin)):
+            residual = f"({len(self._labels)} * {update}[{label}] - 1)"
             curvature = f"greatest(2 * {p} * (1 - {p}), {self.LEAST_CURVATURE}D)"
-            moved[margin] = F.expr(f"{margin} + {step}D * {residual} / {curvature}")
-        shares = rows.withColumn("_update", vector_to_array("_update"))
-        return shares.withColumns(moved).drop("_update")
+            moved.append(f"{margin}[{label}] + {step} * {residual} / {curvature}")
+        return f"array({', '.join(moved)})"
 
     def prediction(self) -> Column:
-        return F.expr(f"array({', '.join(self._probabilities)})")
+        return F.expr(f"array({', '.join(self._probabilities())})")
 
     def error(self) -> Column:
         return F.avg(log_loss(F.get(self.prediction(), F.expr("int(label)"))))

@@ -50,6 +50,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def release(checkpointed: DataFrame) -> None:
+    """Have Spark's cleaner free a result of :func:`checkpoint` that will not be read again."""
+    cleaner = checkpointed.sparkSession._jsc.sc().cleaner()
+    if cleaner.isDefined():
+        cleaner.get().doCleanCheckpoint(checkpointed._jdf.logicalPlan().rdd().id())
+
+
 class ScratchTable:
     """A frame written as Parquet to the shared folder, which can be dropped after use."""
 

@@ -18,11 +18,12 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# How numpy and pandas spell non-finite numbers. Java's NaN and Infinity are read as well.
+NON_FINITE = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
+
 
 def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(
-        **DIALECT, header=True, mode="FAILFAST", positiveInf="inf", negativeInf="-inf"
-    )
+    return spark.read.options(**DIALECT, **NON_FINITE, header=True, mode="FAILFAST")
 
 
 def read_csv_by_position(
@@ -36,7 +37,8 @@ def read_csv_by_position(
     """Read fields in the schema's order, whatever the header says; a bad record fails.
 
     ``multiline`` allows line breaks inside quotes. Such files cannot be split, so a large
-    input should come as many files.
+    input should come as many files. If a file's lines end in CR LF, Spark also reads a CR LF
+    inside quotes as a plain line feed.
     """
     return _reader(spark).csv(literal_glob(path), schema, header=header, multiLine=multiline)
 

@@ -27,14 +27,32 @@ def arrow_table(name: str, rows: list) -> pa.Table:
     return pa.Table.from_pylist(records, schema)
 
 
-def write_tables(folder: Path, **tables: list) -> str:
-    """Write input tables into a folder and return it as a location."""
-    folder.mkdir(parents=True, exist_ok=True)
+def write_tables(folder: Path, files: int = 1, **tables: list) -> str:
+    """Write input tables, each dealt out over some files, and return their location."""
     for name, rows in tables.items():
-        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+        for part in range(files):
+            add_file(folder, name, arrow_table(name, rows[part::files]))
     return str(folder)
 
 
+def add_file(folder: Path, name: str, rows: pa.Table) -> None:
+    """Let one more file arrive in a table's folder."""
+    table = folder / f"{name}.parquet"
+    table.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows, table / f"part-{len(list(table.iterdir()))}.parquet")
+
+
+def read_input(location: str, name: str) -> pa.Table:
+    """An input table, read without Spark."""
+    return pq.read_table(f"{location}/{name}.parquet")
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan as it was executed."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def run_sql(location: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables at a location."""
     with duckdb.connect() as connection:
