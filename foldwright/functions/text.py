@@ -3,7 +3,7 @@
 import re
 import unicodedata
 from collections.abc import Sequence
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, whitespace
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from foldwright.functions.expressions import ColumnOrName
 
-# Characters that cleaning turns into a space.
-DISCARDED_CHARACTERS = r"[^A-Za-z0-9^,!./'+\-:;<=]"
+# Characters that cleaning keeps; any other becomes a space. Character classes are spelled out
+# because Java matches them several times faster than a mix of ranges and single characters.
+KEPT_CHARACTERS = ascii_letters + digits + "^,!./'+-:;<= "
 
 # Rewrites for English questions, applied in this order: contractions, punctuation,
 # thousands and spelled-out abbreviations. Plain strings are matched literally.
@@ -97,14 +98,14 @@ def clean(text: ColumnOrName, stop_words: Sequence[str] = ()) -> Column:
     if stop_words:
         spaced = F.array_join(without_words(words(text), stop_words), " ")
     else:
-        spaced = F.trim(F.regexp_replace(or_empty(text), r"\s{2,}|[\t-\r]", " "))
-    plain = F.lower(F.regexp_replace(spaced, DISCARDED_CHARACTERS, " "))
+        spaced = F.regexp_replace(F.btrim(or_empty(text), F.lit(whitespace)), r"\s\s+", " ")
+    plain = F.lower(F.regexp_replace(spaced, f"[^{re.escape(KEPT_CHARACTERS)}]", " "))
     return F.regexp_replace(rewritten(plain, REWRITES), "  +", " ")
 
 
 def tokens(text: ColumnOrName) -> Column:
     """The runs of letters and digits in the cleaned text."""
-    return F.regexp_extract_all(clean(text), F.lit("[a-z0-9]+"), 0)
+    return F.regexp_extract_all(clean(text), F.lit(f"[{ascii_lowercase}{digits}]+"), 0)
 
 
 def word_runs(text: ColumnOrName, least_length: int) -> Column:

@@ -6,31 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.functions.expressions import named, quoted
+from foldwright.functions.numeric import finite
 from foldwright.operators.columns import double_columns
 
 
 def profile_columns(frame: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per column with its null, NaN and infinite counts and its finite range and mean.
 
-    By default every double column of the schema is profiled. The frame is read once.
+    By default every double column of the schema is profiled. The frame is read once, and the
+    plan has the same size for any number of columns.
     """
-    profiles = []
-    for name in double_columns(frame) if columns is None else columns:
-        value = f"double({quoted(name)})"
-        finite = f"if(abs({value}) < double('inf'), {value}, NULL)"
-        fields = named(
-            column_name=F.lit(name),
-            n_rows="count(*)",
-            n_null=f"count(*) - count({value})",
-            n_nan=f"count_if(isnan({value}))",
-            n_infinite=f"count_if(abs({value}) = double('inf'))",
-            min_value=f"min({finite})",
-            max_value=f"max({finite})",
-            mean_value=f"avg({finite})",
-        )
-        profiles.append(F.struct(*fields))
+    columns = double_columns(frame) if columns is None else list(columns)
+    cells = ", ".join(f"double({quoted(name)})" for name in columns)
+    counts = {
+        "n_rows": "count(*)",
+        "n_null": "count_if(value IS NULL)",
+        "n_nan": "count_if(isnan(value))",
+        "n_infinite": "count_if(abs(value) = double('inf'))",
+    }
+    measures = {"min_value": "min(finite)", "max_value": "max(finite)", "mean_value": "avg(finite)"}
+    profiles = (
+        frame.selectExpr(f"posexplode(array({cells})) AS (place, value)")
+        .withColumn("finite", finite("value"))
+        .groupBy("place")
+        .agg(*named(**counts, **measures))
+    )
+    names = frame.sparkSession.range(1).select(
+        F.posexplode(F.lit(columns)).alias("place", "column_name")
+    )
     return (
-        frame.agg(F.array(*profiles).alias("profiles"))
-        .selectExpr("inline(profiles)")
-        .selectExpr("*", "n_null + n_nan + n_infinite = 0 AS all_finite")
+        names.join(F.broadcast(profiles), "place", "left")
+        .fillna(0, list(counts))
+        .selectExpr("* EXCEPT (place)", "n_null + n_nan + n_infinite = 0 AS all_finite")
     )

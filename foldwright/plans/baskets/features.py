@@ -84,26 +84,24 @@ def wide_table(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Candidates with product, user and user-product statistics and the label ``reordered``."""
     # Train lines pass through the same aggregation, so the label needs no join of its own.
     prior = "FILTER (WHERE line_set = 'prior')"
-    pairs = checkpoint(
-        per_user_product(
-            with_buyers(lines, orders, "order_number"),
-            lines=f"count(*) {prior}",
-            reorders=f"sum(reordered) {prior}",
-            later_lines=f"count_if(order_number > 1) {prior}",
-            first_number=f"int(min(order_number) {prior})",
-            last_number=f"int(max(order_number) {prior})",
-            cart_position=f"avg(add_to_cart_order) {prior}",
-            bought_again="max(if(line_set = 'train', reordered, 0))",
-        )
-        .where("lines > 0")
-        .selectExpr(
-            "*",
-            f"sum(lines) {_OF_USER} AS user_total_products",
-            f"count(*) {_OF_USER} AS user_distinct_products",
-            f"try_divide(sum(reorders) {_OF_USER}, sum(later_lines) {_OF_USER}) user_reorder_ratio",
-        )
+    totals = per_user_product(
+        with_buyers(lines, orders, "order_number"),
+        lines=f"count(*) {prior}",
+        reorders=f"sum(reordered) {prior}",
+        later_lines=f"count_if(order_number > 1) {prior}",
+        first_number=f"int(min(order_number) {prior})",
+        last_number=f"int(max(order_number) {prior})",
+        cart_position=f"avg(add_to_cart_order) {prior}",
+        bought_again="max(if(line_set = 'train', reordered, 0))",
     )
-    candidates = _expand_to_orders(pairs, orders, rhythm_of_prior_orders(orders))
+    pairs = checkpoint(totals.where("lines > 0"))
+    with_user_totals = pairs.selectExpr(
+        "*",
+        f"sum(lines) {_OF_USER} AS user_total_products",
+        f"count(*) {_OF_USER} AS user_distinct_products",
+        f"try_divide(sum(reorders) {_OF_USER}, sum(later_lines) {_OF_USER}) AS user_reorder_ratio",
+    )
+    candidates = _expand_to_orders(with_user_totals, orders, rhythm_of_prior_orders(orders))
     products = measured(product_repeats(pairs))
     return lookup(candidates, products, ["product_id"], key_source=pairs).selectExpr(
         "order_id",

@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from foldwright.functions.stemming import stemmed
 from foldwright.operators.embeddings import with_pooled_similarity
-from foldwright.operators.vocabulary import frequent_tokens
+from foldwright.operators.vocabulary import frequent_tokens, word_rewriter
 from foldwright.plans.baskets.duckdb_sql import EXACT_BUYERS
 from foldwright.plans.baskets.statistics import approximate_buyers
 from foldwright.plans.listings import encodings, images
@@ -22,7 +23,7 @@ from foldwright.plans.listings.terms import long_word_weights
 from foldwright.plans.parcels.features import approximate_grid_edges
 from foldwright.plans.parcels.model_tables import scoring_frame
 from foldwright.plans.questions import features as question_features
-from foldwright.plans.questions.cleaning import read_tokens, stemmed_text
+from foldwright.plans.questions.cleaning import clean_text, read_tokens, stemmed_text
 from foldwright.plans.questions.duckdb_sql import VOCABULARY
 from foldwright.plans.questions.inputs import read_word_vectors
 from foldwright.plans.questions.training import mirrored_split
@@ -103,6 +104,18 @@ def test_frequent_tokens_among_more_than_the_sketch_can_track(spark):
     assert_frequent(frequent_tokens(texts, F.array("token"), 0.02, 0.004).collect(), exact, 0.02, 0.004)
 
 
+def test_no_tokens_give_no_frequent_ones(spark, as_on_a_cluster):
+    nothing = F.array().cast("array<string>")
+    assert frequent_tokens(spark.range(3), nothing, 0.02, 0.004).isEmpty()
+
+
+@pytest.mark.parametrize("index_limit", [5, 1000])
+def test_stemming_by_dictionary_equals_stemming_every_text(spark, odd, index_limit):
+    cleaned = clean_text(spark, odd).checkpoint()
+    stem = word_rewriter(cleaned, F.split("clean1", " "), stemmed, index_limit)
+    assert cleaned.select(stem("clean1")).collect() == cleaned.select(stemmed("clean1")).collect()
+
+
 def test_folds_are_balanced_shuffled_and_independent_of_row_order(spark, odd, tmp_path):
     folds = encodings.stratified_folds(spark, odd)
     dealt = folds.toPandas().sort_values("listing_id")
