@@ -33,6 +33,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "basket-reorder": basket_jobs.reorder_job,
     "basket-wide-reorder": basket_jobs.wide_reorder_job,
     "basket-learned-best-f1": basket_jobs.learned_best_f1_job,
+    "basket-blended-best-f1": basket_jobs.blended_best_f1_job,
     "basket-holdout": basket_jobs.holdout_scores,
     "basket-threshold": basket_lists.threshold_job,
     "basket-threshold-sweep": basket_evaluation.threshold_sweep,
@@ -41,6 +42,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "listing-interest": listing_jobs.interest_job,
     "listing-stack": listing_jobs.stack_job,
     "listing-matrices": listing_jobs.matrix_export,
+    "listing-audit": listing_scores.score_audit,
     "listing-ensemble": listing_scores.ensemble_job,
     "listing-agreement": listing_scores.agreement_job,
     "parcel-cv-boost": parcel_jobs.cv_boost_job,

@@ -25,8 +25,8 @@ class LinearModel:
         """Add the fitted value; it is null if the model had no rows to learn from."""
         require_columns(rows, list(self.weights))
         terms = [
-            f"{double_literal(weight)} * ({quoted(column)} - {double_literal(self.centres[column])})"
-            for column, weight in self.weights.items()
+            f"{double_literal(self.weights[each])} * ({quoted(each)} - {double_literal(centre)})"
+            for each, centre in self.centres.items()
         ]
         return rows.withColumn(name, F.expr(" + ".join([double_literal(self.level), *terms])))
 
@@ -37,7 +37,8 @@ def fit_least_squares(rows: DataFrame, predictors: Sequence[str], label: str) ->
     Predictors are centred and scaled first. On raw columns of very different magnitudes, such
     as coordinates beside room counts, the normal equations would lose most of their digits.
     """
-    profile = {row.column_name: row for row in profile_columns(rows, [*predictors, label]).collect()}
+    inputs = profile_columns(rows, [*predictors, label])
+    profile = {row.column_name: row for row in inputs.collect()}
     broken = [name for name, row in profile.items() if not row.all_finite]
     if broken:
         raise ValueError(f"null, NaN or infinite model inputs in: {', '.join(broken)}")
@@ -60,5 +61,5 @@ def fit_least_squares(rows: DataFrame, predictors: Sequence[str], label: str) ->
         featuresCol="vector", labelCol=label, solver="normal", maxIter=10_000, tol=1e-16
     )
     fitted = regression.fit(with_vector(rows.withColumns(scaled), list(ranges)))
-    weights = {name: float(w) / size for (name, size), w in zip(ranges.items(), fitted.coefficients)}
+    weights = {name: float(w) / ranges[name] for name, w in zip(ranges, fitted.coefficients)}
     return LinearModel(fitted.intercept, weights, centres)

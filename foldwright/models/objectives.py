@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from foldwright.functions.metrics import binary_log_loss, log_loss, mean_absolute_error
 from foldwright.models.forests import ForestClassifier, ForestRegressor
+from foldwright.operators.vectors import as_category
 
 
 class Objective(ABC):
@@ -106,10 +107,10 @@ class Softmax(Objective):
 
     def targets(self, rows: DataFrame) -> DataFrame:
         weights = [f"1 + int(label = {k}) - {p}" for k, p in enumerate(self._probabilities())]
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(self._labels)}}
-        return rows.selectExpr(
-            "vector", f"posexplode(array({', '.join(weights)})) AS (_class, _weight)"
-        ).select("vector", F.expr("double(_class)").alias("_target", metadata=nominal), "_weight")
+        per_class = f"posexplode(array({', '.join(weights)})) AS (k, _weight)"
+        copies = rows.selectExpr("vector", per_class)
+        target = as_category(F.expr("double(k)"), "_target", len(self._labels))
+        return copies.select("vector", target, "_weight")
 
     def forest(self, output: str, **settings: object) -> Estimator:
         # Row sampling would tear apart the copies of a row, whose weights only work together.

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.functions.expressions import named, quoted
+from foldwright.runtime.workspace import checkpoint
 
 
 def score_of(model: str, column: str) -> Column:
@@ -92,12 +93,13 @@ def audit_coverage(
     ``models`` are reported even if they have no rows at all.
     """
     gaps = " + ".join(f"int({quoted(name)} IS NULL)" for name in columns)
-    per_key = scores.groupBy("model", key).agg(*named(_rows="count(*)", _gaps=f"sum({gaps})"))
+    counts = named(_rows="count(*)", _gaps=f"sum({gaps})")
+    per_key = checkpoint(scores.groupBy("model", key).agg(*counts))
     expected = scores.sparkSession.range(1).select(
         F.explode(F.lit(list(models)).cast("array<string>")).alias("model"),
         *named(_rows="0L", _gaps="0L"),
     )
-    all_keys = scores.agg(F.count_distinct(key)).scalar()
+    all_keys = per_key.agg(F.count_distinct(key)).scalar()
     return (
         per_key.unionByName(expected, allowMissingColumns=True)
         .groupBy("model")

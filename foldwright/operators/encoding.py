@@ -7,7 +7,6 @@ compared exactly, and null is a value of its own.
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from foldwright.functions.expressions import named, quoted
 from foldwright.operators.joins import lookup

@@ -67,7 +67,8 @@ def _curves(probabilities: pa.Array, none_probability: pa.Array) -> pa.Array:
         alone, beside_none = _equal_length_curves(values[starts[rows] + steps])
         plain[offsets[rows] + 1 + steps] = alone
         with_none[offsets[rows] + 1 + steps] += beside_none
-    lists = [pa.ListArray.from_arrays(offsets.astype(np.int32), each) for each in (plain, with_none)]
+    bounds = offsets.astype(np.int32)
+    lists = [pa.ListArray.from_arrays(bounds, curve) for curve in (plain, with_none)]
     return pa.StructArray.from_arrays(lists, ["f1_plain", "f1_with_none"])
 
 

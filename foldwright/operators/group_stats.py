@@ -90,6 +90,7 @@ def target_stats(
 
     stats = group_stats(frame, keys, aggregates)
     for name, target in medians.items():
-        stats = stats.join(group_medians(_in_a_group(frame, keys), keys, target, name), keys, "left")
+        middles = group_medians(_in_a_group(frame, keys), keys, target, name)
+        stats = stats.join(middles, keys, "left")
     stats = stats.select(*keys, *names)
     return lookup(frame, measured(stats), keys) if attach else stats

@@ -17,7 +17,11 @@ from foldwright.runtime.workspace import checkpoint
 
 
 def _with_offsets(slice_sizes: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Per slice of a group, the ``_offset`` at which it starts and the group's ``total``."""
+    """Per slice of a group, the ``_offset`` at which it starts and the group's ``total``.
+
+    The constant ``_all`` stands in as the group of ungrouped rows. A window here holds one row
+    per slice, however many rows the slices have.
+    """
     group = Window.partitionBy("_all", *groups)
     offset = F.sum("_size").over(group.orderBy("_slice")) - F.col("_size")
     return slice_sizes.select("*", *named(_offset=offset, total=F.sum("_size").over(group)))
@@ -86,7 +90,8 @@ def with_row_numbers(
     hot = hot_keys(frame, groups)
     if hot is None:
         return frame.withColumn(name, number)
-    light = join_on(frame, hot, groups, "left_anti", match_nulls=True)
-    heavy = join_on(frame, hot, groups, "left_semi", match_nulls=True)
+    stored = checkpoint(frame)
+    light = join_on(stored, hot, groups, "left_anti", match_nulls=True)
+    heavy = join_on(stored, hot, groups, "left_semi", match_nulls=True)
     numbered = with_positions(heavy, order, groups).withColumn(name, F.expr("position + 1"))
     return light.withColumn(name, number).unionByName(numbered.drop("position", "total"))

@@ -9,6 +9,32 @@ from pyspark.sql import functions as F
 from foldwright.functions.expressions import double_literal, quoted
 from foldwright.operators.columns import require_columns
 
+MAX_CATEGORIES = 255
+
+
+def fit_category_index(examples: DataFrame, column: str) -> tuple[Column, int]:
+    """The categorical predictor ``<column>_index`` for Spark ML trees, and its size.
+
+    The most frequent values that recur among the examples get an index of their own. Null and
+    all other values share index 0.
+    """
+    frequent = (
+        examples.where(F.isnotnull(column))
+        .groupBy(column)
+        .count()
+        .where("count > 1")
+        .orderBy(F.desc("count"), column)
+        .limit(MAX_CATEGORIES)
+    )
+    values = [row[0] for row in frequent.collect()]
+    index = F.zeroifnull(F.array_position(F.lit(values), F.col(column))).cast("double")
+    return as_category(index, f"{column}_index", len(values) + 1), len(values) + 1
+
+
+def as_category(index: Column, name: str, size: int) -> Column:
+    """An index from 0 to ``size - 1``, named and marked as categorical for Spark ML."""
+    return index.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": size}})
+
 
 def with_vector(
     frame: DataFrame,

@@ -8,7 +8,7 @@ from foldwright.functions.metrics import binary_log_loss, f_score, log_loss
 from foldwright.operators.joins import mark_members
 from foldwright.operators.selection import best_scores
 from foldwright.plans.baskets.inputs import read_lines, read_orders, read_scores
-from foldwright.plans.baskets.lists import SCORE_COLUMNS, THRESHOLD
+from foldwright.plans.baskets.lists import CANDIDATE_CUTOFF, SCORE_COLUMNS, THRESHOLD, best_f1_lists
 
 BEST_THRESHOLD_TOLERANCE = 1e-10
 
@@ -16,17 +16,18 @@ BEST_THRESHOLD_TOLERANCE = 1e-10
 def _outcomes(spark: SparkSession, location: str) -> DataFrame:
     """Per train order, its scored or reordered products with ``probability`` and ``is_true``.
 
-    Every order also has one row without a product, so that none can drop out.
+    Every order also has one row without a product, so that none can drop out. Repeats are
+    merged before the rows of an order meet, which bounds them by the number of products.
     """
     orders = read_orders(spark, location, "train").select("order_id")
     reordered = read_lines(spark, location, "train").where("reordered = 1")
     return (
         read_scores(spark, location)
-        .unionByName(reordered.select("order_id", "product_id", "reordered"), True)
-        .join(orders, "order_id", "left_semi")
+        .unionByName(reordered, allowMissingColumns=True)
         .unionByName(orders, allowMissingColumns=True)
         .groupBy("order_id", "product_id")
         .agg(*named(probability="max(prediction)", is_true="count(reordered) > 0"))
+        .join(orders, "order_id", "left_semi")
     )
 
 
@@ -56,6 +57,38 @@ def order_f_scores(
     )
 
 
+def best_f1_scores(
+    spark: SparkSession, location: str, *, cutoff: float = CANDIDATE_CUTOFF
+) -> DataFrame:
+    """For every train order, the F1 that its expected-F1 list promised and the one it reached.
+
+    The mean ``f1`` shows whether this selection beats the best fixed threshold, and its
+    distance from the mean ``expected_f1`` how well the scores are calibrated.
+    """
+    orders = read_orders(spark, location, "train").select("order_id")
+    scores = read_scores(spark, location).unionByName(orders, allowMissingColumns=True)
+    truth = (
+        read_lines(spark, location, "train")
+        .where("reordered = 1")
+        .groupBy("order_id")
+        .agg(F.collect_set("product_id").alias("truth"))
+    )
+    hits = "size(array_intersect(slice(candidates, 1, best_k), truth))"
+    return (
+        best_f1_lists(scores, cutoff)
+        .join(orders.join(truth, "order_id", "left"), "order_id")
+        .selectExpr("*", f"bigint(if(truth IS NULL, int(with_none), {hits})) AS tp")
+        .selectExpr(
+            "order_id",
+            "expected_f1",
+            "tp",
+            "best_k + int(with_none) - tp AS fp",
+            "coalesce(array_size(truth), 1) - tp AS fn",
+        )
+        .withColumn("f1", f_score("tp", "fp", "fn"))
+    )
+
+
 def threshold_sweep(spark: SparkSession, location: str) -> DataFrame:
     """The mean F1 over all train orders for each threshold from 1 to 99 percent.
 
@@ -110,9 +143,9 @@ def threshold_sweep(spark: SparkSession, location: str) -> DataFrame:
 def score_log_loss(spark: SparkSession, location: str) -> DataFrame:
     """The log loss of the scored candidates of train orders, beside that of a constant guess."""
     scores = read_scores(spark, location).where("prediction IS NOT NULL")
-    in_train = scores.join(read_orders(spark, location, "train"), "order_id", "left_semi")
+    orders = read_orders(spark, location, "train")
     cases = mark_members(
-        best_scores(in_train, *SCORE_COLUMNS),
+        best_scores(scores, *SCORE_COLUMNS).join(orders, "order_id", "left_semi"),
         read_lines(spark, location, "train"),
         ["order_id", "product_id"],
         "label",

@@ -18,7 +18,8 @@ REPEAT_RATIOS = (
 
 def with_buyers(lines: DataFrame, orders: DataFrame, *order_columns: str) -> DataFrame:
     """The lines of known orders, with the order's ``user_id`` and further columns."""
-    return lookup(lines, orders.select("order_id", "user_id", *order_columns), ["order_id"], "inner")
+    buyers = orders.select("order_id", "user_id", *order_columns)
+    return lookup(lines, buyers, ["order_id"], "inner")
 
 
 def of_last_order(*columns: str) -> str:

@@ -143,7 +143,8 @@ SELECT listing_id, {_applied_bin("longitude", "east.edges")} AS longitude_bin,
           {BIN_NUMBER.format(value="price_t", edges="test_rent.edges")}) AS price_t_bin
 FROM timed, {_train_edges("longitude", 20)} east, {_train_edges("time_stamp", 20, "timed")} times,
      {_train_edges("price_t", 7, "timed")} train_rent,
-     {QUANTILE_EDGES.format(value="price_t", parts=7, rows=f"timed WHERE NOT {_IS_TRAIN}")} test_rent
+     {QUANTILE_EDGES.format(value="price_t", parts=7, rows=f"timed WHERE NOT {_IS_TRAIN}")}
+     AS test_rent
 """
 
 GRID_CELLS = f"""
@@ -158,7 +159,7 @@ FROM (
 EXPECTED_PRICE = f"""
 WITH prefixes AS (
     SELECT listing_id, interest_level, price, depth::INT AS matched,
-           [bedrooms::VARCHAR, bathrooms::VARCHAR, coalesce(len(features), 0)::VARCHAR, grid][:depth]
+           [bedrooms::TEXT, bathrooms::TEXT, coalesce(len(features), 0)::TEXT, grid][:depth]
                ::VARCHAR AS prefix
     FROM listings JOIN ({GRID_CELLS}) USING (listing_id), range(5) AS depths(depth)
 ),
@@ -194,7 +195,8 @@ WITH folded AS (
 )
 SELECT listing_id, fold, {_each(_SHARE_OR_TYPICAL, _CLASSES)}
 FROM (
-    SELECT own.listing_id, own.fold, {_each("avg((pool.interest_level = '{0}')::INT) {0}", _CLASSES)}
+    SELECT own.listing_id, own.fold,
+           {_each("avg((pool.interest_level = '{0}')::INT) AS {0}", _CLASSES)}
     FROM folded own LEFT JOIN folded pool
     ON own.manager_id = pool.manager_id AND pool.fold <> coalesce(own.fold, -1)
     GROUP BY ALL
@@ -303,6 +305,22 @@ SELECT manager_id, count(*) AS manager_id_size_by_price, count(price) AS manager
 FROM listings WHERE manager_id IS NOT NULL GROUP BY manager_id
 """
 
+MANAGER_CLASS_COUNTS = f"""
+SELECT manager_id, count(*) AS n_labelled,
+       {_each("count(*) FILTER (interest_level = '{0}') AS n_{0}", _CLASSES)}
+FROM listings WHERE manager_id IS NOT NULL AND {_IS_TRAIN} GROUP BY manager_id
+"""
+
+SCORE_AUDIT = """
+SELECT *, n_rows = n_ids AND missing_ids = 0 AND null_cells = 0 AS aligned
+FROM (
+    SELECT model, count(*) AS n_rows, count(DISTINCT listing_id) AS n_ids,
+           (SELECT count(DISTINCT listing_id) FROM listing_scores) - n_ids AS missing_ids,
+           3 * n_rows - count(low) - count(medium) - count(high) AS null_cells
+    FROM listing_scores GROUP BY model
+)
+"""
+
 _USABLE_SCORES = """
 FROM (SELECT DISTINCT * FROM listing_scores) JOIN listings USING (listing_id)
 WHERE low + medium + high > 0"""

@@ -1,10 +1,13 @@
-"""Rent statistics per group of listings."""
+"""Rent and interest statistics per group of listings."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwright.operators.group_stats import target_stats
 from foldwright.operators.quantiles import approximate_quantiles
-from foldwright.plans.listings.inputs import read_listings
+from foldwright.operators.target_encoding import class_counts
+from foldwright.plans.listings.inputs import CLASSES, on_side, read_listings
+
+CLASS_COUNTS = {f"n_{name}": name for name in CLASSES}
 
 
 def manager_price_stats(spark: SparkSession, location: str) -> DataFrame:
@@ -13,6 +16,12 @@ def manager_price_stats(spark: SparkSession, location: str) -> DataFrame:
     return target_stats(read_listings(spark, location), ["manager_id"], ["price"], statistics)
 
 
+def manager_class_counts(spark: SparkSession, location: str) -> DataFrame:
+    """How many of each manager's train listings drew low, medium and high interest."""
+    train = read_listings(spark, location).where(on_side("train")).dropna(subset="manager_id")
+    return class_counts(train, ["manager_id"], "interest_level", CLASS_COUNTS)
+
+
 def approximate_price_medians(
     spark: SparkSession, location: str, *, rank_error: float = 0.0005
 ) -> DataFrame:

@@ -38,7 +38,8 @@ def load_narrow_parcels(
     spark: SparkSession, path: str, store: str, *, multiline: bool = False
 ) -> DataFrame:
     """The parcels of a CSV path in single precision, parsed once and then read from ``store``."""
-    return _parsed_once(spark, path, "parcels", f"{store}/narrow_parcels", narrow_doubles, multiline)
+    folder = f"{store}/narrow_parcels"
+    return _parsed_once(spark, path, "parcels", folder, narrow_doubles, multiline)
 
 
 def _read(spark: SparkSession, location: str, table: str, store: str | None) -> DataFrame:

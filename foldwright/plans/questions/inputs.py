@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldwright.operators.columns import stack_tagged
 from foldwright.operators.embeddings import WordVectors
+from foldwright.runtime.filesystem import literal_glob
 from foldwright.sources.csv_files import read_csv_by_position
 from foldwright.sources.schemas import SCHEMAS, without
 from foldwright.sources.tables import has_table, read_table
 
 QUESTIONS = ("question1", "question2")
+VECTOR_LENGTH = 300
 
 # The fields of each side's CSV records, by position.
 FIELDS = {
@@ -38,10 +40,24 @@ def read_pairs(spark: SparkSession, location: str) -> DataFrame:
     if has_table(spark, location, "question_pairs"):
         pairs = read_table(spark, location, "question_pairs")
     else:
-        pairs = load_pairs(spark, {side: f"{location}/question_pairs_{side}.csv" for side in FIELDS})
+        paths = {side: f"{location}/question_pairs_{side}.csv" for side in FIELDS}
+        pairs = load_pairs(spark, paths)
     return pairs.select("pair_id", *QUESTIONS, "is_duplicate")
 
 
 def read_word_vectors(spark: SparkSession, location: str) -> WordVectors:
-    """The pretrained vectors of 300 numbers per word."""
-    return WordVectors(read_table(spark, location, "word_vectors"))
+    """The pretrained vectors, from the table or from ``word_vectors.txt``.
+
+    A line of the text form is a word and its numbers, separated by spaces. The usual first
+    line, which only gives the table's size, is skipped.
+    """
+    if has_table(spark, location, "word_vectors"):
+        return WordVectors(read_table(spark, location, "word_vectors"), VECTOR_LENGTH)
+    lines = spark.read.text(literal_glob(f"{location}/word_vectors.txt"))
+    table = (
+        lines.selectExpr("split(rtrim(value), ' ') AS fields")
+        .where("size(fields) > 2")
+        .selectExpr("fields[0] AS word", "slice(fields, 2, size(fields)) AS numbers")
+        .selectExpr("word", "CAST(numbers AS ARRAY<FLOAT>) AS vector")
+    )
+    return WordVectors(table, VECTOR_LENGTH)

@@ -16,24 +16,36 @@ def discover_models(spark: SparkSession, folder: str) -> dict[str, str]:
 
     Other files and subfolders, such as the ``out`` folder with earlier blends, are skipped.
     """
+    if not filesystem.exists(spark, folder):
+        raise FileNotFoundError(folder)
     paths = filesystem.find(spark, folder, "[!._]*.csv")
-    if not paths:
-        raise FileNotFoundError(f"no MODEL.csv files in {folder}")
     return {filesystem.base_name(path).removesuffix(".csv"): path for path in paths}
 
 
+def read_model_files(
+    spark: SparkSession,
+    paths: Mapping[str, str],
+    table: str,
+    headings: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Stack the models' files in the layout of a score table, matching columns by header."""
+    if not paths:
+        return spark.createDataFrame([], SCHEMAS[table])
+    fields = without(SCHEMAS[table], "model")
+    by_model = {
+        model: read_csv_by_name(spark, path, fields, headings=headings)
+        for model, path in paths.items()
+    }
+    return stack_tagged(by_model, "model").select(*SCHEMAS[table].names)
+
+
 def read_model_scores(
     spark: SparkSession, location: str, table: str, headings: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """The score table at ``location`` or, without one, the model files there, stacked.
-
-    Each model may order its columns differently; they are matched by header.
-    """
+    """The score table at ``location`` or, without one, the model files there."""
     if has_table(spark, location, table):
         return read_table(spark, location, table)
-    schema = without(SCHEMAS[table], "model")
-    by_model = {
-        model: read_csv_by_name(spark, path, schema, headings=headings)
-        for model, path in discover_models(spark, location).items()
-    }
-    return stack_tagged(by_model, "model").select(*SCHEMAS[table].names)
+    paths = discover_models(spark, location)
+    if not paths:
+        raise FileNotFoundError(f"neither {table}.parquet nor MODEL.csv files are in {location}")
+    return read_model_files(spark, paths, table, headings)

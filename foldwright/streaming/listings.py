@@ -11,6 +11,7 @@ from foldwright.operators.target_encoding import class_counts
 from foldwright.plans.listings.encodings import MANAGER_SHARES
 from foldwright.plans.listings.fitted_features import bedroom_medians, with_bedroom_value
 from foldwright.plans.listings.inputs import CLASSES, on_side, read_listings
+from foldwright.plans.listings.statistics import CLASS_COUNTS
 from foldwright.sources.keyed_table import KeyedTable
 from foldwright.sources.schemas import SCHEMAS
 from foldwright.sources.stored import stored_table
@@ -61,14 +62,14 @@ def manager_weekly_interest(
     job = StreamJob(spark, "manager_weekly_interest", output, schedule)
     keys = ["manager_id", "week_start"]
     weeks = KeyedTable(spark, job.path("weeks"), WEEK_SCHEMA, keys)
-    counted = {f"n_{name}": name for name in CLASSES}
 
     def store(listings: DataFrame, batch: str) -> None:
-        counts = class_counts(listings, keys, "interest_level", counted).drop("n_labelled")
-        weeks.merge(counts, batch, {name: F.sum(name) for name in counted})
+        counts = class_counts(listings, keys, "interest_level", CLASS_COUNTS).drop("n_labelled")
+        weeks.merge(counts, batch, {name: F.sum(name) for name in CLASS_COUNTS})
 
     arriving = job.arrivals(location, "listings")
-    dated = arriving.select("manager_id", "interest_level", *named(week_start=week_start("created")))
+    week = week_start("created").alias("week_start")
+    dated = arriving.select("manager_id", week, "interest_level")
     job.for_each_batch(dated.dropna(), store)
     return weeks.read()
 

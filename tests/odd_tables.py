@@ -75,7 +75,7 @@ def _baskets(random: Random) -> dict[str, list]:
 
 
 def _listing(random: Random, listing_id: int) -> dict:
-    tags = [None, "", "Elevator", "ELEVATOR", "elevator ", "On-site Parking", "No Fee", "no", "Café"]
+    tags = [None, "", "Elevator", "ELEVATOR", "elevator ", "On-site Park", "No Fee", "no", "Café"]
     long_words = ["ﬂoortoceilingwindows", "FLOORTOCEILINGWINDOWS", "résidence_principale"]
     pieces = [*filter(None, TEXTS[:-1]), *long_words * 6, "<br /><br /><br />", "a@b"]
     row = {
@@ -156,7 +156,7 @@ def _parcels(random: Random) -> dict[str, list]:
 
 def _questions(random: Random) -> dict[str, list]:
     pairs = [
-        (pair_id, None, None, random.choice(TEXTS), random.choice(TEXTS), random.choice([0, 1, None]))
+        (pair_id, None, None, *random.choices(TEXTS, k=2), random.choice([0, 1, None]))
         for pair_id in [HUGE_ID, *range(90)]
     ]
     words = ("cat", "dog", "Bird", "bird", "is", "email", "unused")

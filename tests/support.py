@@ -1,6 +1,8 @@
 """Helpers for building inputs and comparing results."""
 
 import json
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -47,10 +49,11 @@ def read_input(location: str, name: str) -> pa.Table:
     return pq.read_table(f"{location}/{name}.parquet")
 
 
-def final_plan(frame: DataFrame) -> str:
-    """The physical plan as it was executed."""
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
 
 
 def run_sql(location: str, sql: str) -> pa.Table:
@@ -78,7 +81,7 @@ def _assert_same_values(name: str, actual: pa.Array, expected: pa.Array, toleran
     elif pa.types.is_floating(actual.type):
         np.testing.assert_allclose(actual, expected, rtol=1e-9, atol=tolerance, err_msg=name)
     else:
-        wrong = [pair for pair in zip(actual.to_pylist(), expected.to_pylist()) if pair[0] != pair[1]]
+        wrong = [(a, b) for a, b in zip(actual.to_pylist(), expected.to_pylist()) if a != b]
         assert not wrong, f"{len(wrong)} values differ in {name}, such as {wrong[:3]}"
 
 

@@ -1,5 +1,7 @@
 """Every query with an exact result returns what its DuckDB SQL states."""
 
+import re
+
 import pytest
 
 from foldwright.plans.baskets import duckdb_sql as basket_sql
@@ -19,7 +21,7 @@ from foldwright.plans.parcels import scores as parcel_scores
 from foldwright.plans.questions import cleaning, training
 from foldwright.plans.questions import duckdb_sql as question_sql
 from foldwright.plans.questions import features as question_features
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 STATEMENTS = {
     basket_inputs.split_check: basket_sql.SPLIT_CHECK,
@@ -55,6 +57,8 @@ STATEMENTS = {
     listing_tables.feature_table: listing_sql.FEATURE_TABLE,
     listing_tables.feature_vectors: listing_sql.FEATURE_VECTORS,
     listing_statistics.manager_price_stats: listing_sql.MANAGER_PRICE_STATS,
+    listing_statistics.manager_class_counts: listing_sql.MANAGER_CLASS_COUNTS,
+    listing_scores.score_audit: listing_sql.SCORE_AUDIT,
     listing_scores.ensemble_job: listing_sql.CORRECTED_ENSEMBLE,
     listing_scores.agreement_job: listing_sql.HIGH_INTEREST_AGREEMENT,
     listing_scores.prior_correction: listing_sql.PRIOR_CORRECTION,
@@ -85,6 +89,12 @@ each_query = pytest.mark.parametrize(
 )
 
 
+@pytest.fixture(autouse=True)
+def empty_store(monkeypatch, tmp_path):
+    """Results stored by an earlier test run must not stand in for the computation."""
+    monkeypatch.setattr(encodings, "durable_path", lambda spark, name: str(tmp_path / name))
+
+
 @each_query
 def test_on_the_sample_tables(spark, small, query):
     assert_matches_sql(query(spark, small), small, STATEMENTS[query])
@@ -92,4 +102,12 @@ def test_on_the_sample_tables(spark, small, query):
 
 @each_query
 def test_on_odd_rows_taking_the_routes_of_large_inputs(spark, odd, as_on_a_cluster, query):
-    assert_matches_sql(query(spark, odd), odd, STATEMENTS[query])
+    result = query(spark, odd)
+    assert_matches_sql(result, odd, STATEMENTS[query])
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+
+
+def test_filters_and_column_choices_reach_the_scans(spark, tiny):
+    plan = plan_of(basket_statistics.user_product_sets(spark, tiny))
+    assert "EqualTo(line_set,prior)" in plan
+    assert "ReadSchema: struct<order_id:bigint,product_id:bigint,line_set:string>" in plan

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from foldwright.operators.expected_f1 import f1_curves
 from foldwright.plans.baskets import lists
+from foldwright.plans.baskets.evaluation import best_f1_scores
 from tests.support import read_csv_folder, read_input, rows_of, run_folder, write_tables
 
 
@@ -27,7 +28,8 @@ def candidates_by_order(location: str) -> dict[int, list[tuple[int, float]]]:
     best = defaultdict(dict)
     for row in read_input(location, "basket_scores").to_pylist():
         products = best[row["order_id"]]
-        products[row["product_id"]] = max(products.get(row["product_id"], 0), row["prediction"] or 0)
+        product = row["product_id"]
+        products[product] = max(products.get(product, 0), row["prediction"] or 0)
     return {
         order: sorted([item for item in products.items() if item[1] > 0.036], key=_by_rank)
         for order, products in best.items()
@@ -68,6 +70,20 @@ def test_the_best_choice_equals_the_enumeration(spark, odd, tmp_path):
     assert dict(written.to_numpy()) == {str(order): row.products for order, row in chosen.items()}
 
 
+def test_chosen_lists_are_judged_against_the_reordered_products(spark, odd):
+    lines = read_input(odd, "basket_lines").to_pandas()
+    lines = lines.query("line_set == 'train' and reordered == 1")
+    orders = read_input(odd, "basket_orders").to_pandas().query("eval_set == 'train'")
+    chosen = {row.order_id: row.products for row in lists.best_f1_job(spark, odd).collect()}
+    expected = []
+    for order in sorted(orders.order_id):
+        truth = set(lines.product_id[lines.order_id == order].astype(str)) or {"None"}
+        listed = set(chosen.get(order, "None").split())
+        counts = len(listed & truth), len(listed - truth), len(truth - listed)
+        expected.append((order, *counts, 2 * counts[0] / (len(listed) + len(truth))))
+    assert rows_of(best_f1_scores(spark, odd).drop("expected_f1")) == expected
+
+
 def test_known_choices(spark, tmp_path):
     scores = [(1, 8, 0.2), (1, 9, 0.3), (2, 5, 0.5), (2, 4, 0.5), (3, 1, 0.05), (4, 1, None)]
     chosen = rows_of(lists.best_f1_job(spark, write_tables(tmp_path, basket_scores=scores)))
@@ -90,7 +106,8 @@ def test_long_lists_stay_accurate(spark, size, least):
         hits, misses = np.arange(k + 1)[:, None], np.arange(size - k + 1)
         chances = np.outer(counts(p[:k]), counts(p[k:]))
         plain = (chances * 2 * hits / (k + hits + misses)).sum()
-        with_none = (chances * 2 * hits / (k + 1 + hits + misses)).sum() + 2 * chances[0, 0] / (k + 2)
+        with_none = (chances * 2 * hits / (k + 1 + hits + misses)).sum()
+        with_none += 2 * chances[0, 0] / (k + 2)
         assert curves.f1_plain[k] == pytest.approx(float(plain), abs=1e-13)
         assert curves.f1_with_none[k] == pytest.approx(float(with_none), abs=1e-13)
 

@@ -38,7 +38,8 @@ def test_division_by_zero(apply):
 
 def test_leading_digits(apply):
     values = [60371066.46, -123.9, 0.4, 9999.99, 1.2345e25, None]
-    assert apply(numeric.leading_digits("x", 4), "double", values) == [6037, 123, 0, 9999, 1234, None]
+    prefixes = apply(numeric.leading_digits("x", 4), "double", values)
+    assert prefixes == [6037, 123, 0, 9999, 1234, None]
 
 
 def test_fixed_decimals_never_use_an_exponent(apply):

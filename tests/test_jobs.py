@@ -31,6 +31,7 @@ from tests.support import (
     read_report,
     run_folder,
     run_sql,
+    write_tables,
 )
 
 MONTHS = list(MONTH_COLUMNS)
@@ -40,10 +41,8 @@ MONTHS = list(MONTH_COLUMNS)
 def raw_files(small, tmp_path_factory) -> str:
     """The sample tables as the CSV and JSON files that the jobs also accept."""
     folder = tmp_path_factory.mktemp("raw")
-    tables = {
-        name: read_input(small, name)
-        for name in ("basket_orders", "basket_products", "listing_images", "parcels", "parcel_sales")
-    }
+    plain = ("basket_orders", "basket_products", "listing_images", "parcels", "parcel_sales")
+    tables = {name: read_input(small, name) for name in plain}
     lines, pairs = read_input(small, "basket_lines"), read_input(small, "question_pairs")
     for name in ("prior", "train"):
         tables[f"basket_lines_{name}"] = lines.filter(pc.field("line_set") == name).drop("line_set")
@@ -102,9 +101,16 @@ def test_wide_reorder_job(spark, small, tmp_path):
     assert 0 < read_report(tmp_path)["training_log_loss"] < 0.5
 
 
-def test_learned_best_f1_job(spark, small, tmp_path):
-    learner = replace(basket_jobs.CANDIDATE_MODEL, rounds=20)
-    lists = basket_jobs.learned_best_f1_job(spark, small, str(tmp_path), learner=learner).toPandas()
+@pytest.mark.parametrize(
+    ("job", "models"),
+    [
+        (basket_jobs.learned_best_f1_job, ["learner"]),
+        (basket_jobs.blended_best_f1_job, ["candidate", "wide"]),
+    ],
+)
+def test_jobs_that_learn_and_choose_by_expected_f1(spark, small, tmp_path, job, models):
+    learners = dict.fromkeys(models, replace(basket_jobs.CANDIDATE_MODEL, rounds=20))
+    lists = job(spark, small, str(tmp_path), **learners).toPandas()
     assert_sensible_lists(lists, small, tmp_path)
     for row in lists.itertuples():
         chosen = [int(product) for product in row.products.removeprefix("None").split()]
@@ -144,6 +150,12 @@ def test_duplicate_probabilities_ignore_order_and_case(spark, odd, tmp_path):
     assert scores.between(0, 1).all()
 
 
+def test_without_labelled_pairs_the_classifier_is_undecided(spark, tmp_path):
+    pairs = [(1, None, None, "a", "b", None)]
+    location = write_tables(tmp_path, question_pairs=pairs, word_vectors=[])
+    assert duplicate_job(spark, location).first().probability == pytest.approx(0.5)
+
+
 def test_interest_job_from_json(spark, small, raw_files, tmp_path):
     learner = replace(listing_jobs.INTEREST_MODEL, rounds=50)
     scores = listing_jobs.interest_job(spark, raw_files, str(tmp_path), learner=learner).toPandas()
@@ -168,7 +180,8 @@ def test_listing_stack_job(spark, small, tmp_path):
 
     folder, figures = run_folder(tmp_path), read_report(tmp_path)
     matrix = read_csv_folder(folder / "test.csv", header=None).sort_values(0).to_numpy()
-    np.testing.assert_allclose(matrix[:, [0, -3, -2, -1]], test.drop(columns=["label", "fold"]), 0, 1e-5)
+    ids_and_scores = test.drop(columns=["label", "fold"])
+    np.testing.assert_allclose(matrix[:, [0, -3, -2, -1]], ids_and_scores, 0, 1e-5)
     np.testing.assert_allclose(matrix[:, 1:-3].mean(axis=0), 0, atol=1e-5)
     assert set(matrix[:, 1:-3].std(axis=0).round(4)) <= {0, 1}
     assert read_csv_folder(folder / "train.csv", header=None).shape == (len(train), matrix.shape[1])
@@ -261,7 +274,7 @@ def test_an_ensemble_written_into_its_own_folder_is_never_read_as_a_model(spark,
     expected = [[5, *[0.5] * 6], [6, *[3] * 5, 2]]
     assert [sorted(blend.to_numpy().tolist()) for blend in blends] == [expected] * 2
 
-    cli.main(["parcel-agreement", str(tmp_path), str(tmp_path / "report"), "--set", "column=m201712"])
+    cli.main(["parcel-agreement", str(tmp_path), f"{tmp_path}/report", "--set", "column=m201712"])
     matrix = read_csv_folder(run_folder(tmp_path / "report") / "result.csv")
     assert sorted(matrix.n) == [1, 1, 1, 2]
 

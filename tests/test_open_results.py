@@ -101,7 +101,8 @@ def test_frequent_tokens_among_more_than_the_sketch_can_track(spark):
     token = "string(if(id % 2 = 0, id, -int(200000 / (id + 1))))"
     texts = spark.range(0, 200_000, 1, 5).selectExpr(f"{token} AS token")
     exact = dict(texts.groupBy("token").count().collect())
-    assert_frequent(frequent_tokens(texts, F.array("token"), 0.02, 0.004).collect(), exact, 0.02, 0.004)
+    found = frequent_tokens(texts, F.array("token"), 0.02, 0.004).collect()
+    assert_frequent(found, exact, 0.02, 0.004)
 
 
 def test_no_tokens_give_no_frequent_ones(spark, as_on_a_cluster):
@@ -123,14 +124,17 @@ def test_folds_are_balanced_shuffled_and_independent_of_row_order(spark, odd, tm
     assert np.ptp(np.bincount(dealt.plain_fold, minlength=5)) <= 1
     for _, stratum in dealt.groupby("interest_level"):
         assert np.ptp(np.bincount(stratum.stratified_fold, minlength=5)) <= 1
-    assert len(set(np.diff(dealt.plain_fold) % 5)) == len(set(np.diff(dealt.stratified_fold) % 5)) == 5
+    for assignment in (dealt.plain_fold, dealt.stratified_fold):
+        assert len(set(np.diff(assignment) % 5)) == 5
 
     again = encodings.stratified_folds(spark, reversed_copy(odd, "listings", tmp_path))
-    assert rows_of(again) == rows_of(folds) != rows_of(encodings.stratified_folds(spark, odd, seed=1))
+    reseeded = encodings.stratified_folds(spark, odd, seed=1)
+    assert rows_of(again) == rows_of(folds) != rows_of(reseeded)
 
 
 def test_the_mirrored_split(spark, odd, tmp_path, as_on_a_cluster):
-    pairs = [row for row in read_input(odd, "question_pairs").to_pylist() if row["is_duplicate"] in (0, 1)]
+    all_pairs = read_input(odd, "question_pairs").to_pylist()
+    pairs = [pair for pair in all_pairs if pair["is_duplicate"] is not None]
     split = rows_of(mirrored_split(spark, odd))
     roles = {row[0]: row[6] for row in split}
     assert Counter(roles.values())["train"] == len(pairs) * 9 // 10
@@ -164,7 +168,8 @@ def test_long_word_weights_equal_a_plain_computation(spark, location):
     for listing_id, counts in terms.items():
         weights = {term: 1 + math.log(counts[term]) for term in vocabulary if term in counts}
         for term, weight in weights.items():
-            expected[listing_id, term, vocabulary.index(term)] = weight / math.hypot(*weights.values())
+            entry = listing_id, term, vocabulary.index(term)
+            expected[entry] = weight / math.hypot(*weights.values())
     found = rows_of(long_word_weights(spark, location))
     assert len(found) == len(expected)
     assert {row[:3]: row[3] for row in found} == pytest.approx(expected)

@@ -20,8 +20,8 @@ from foldwright.operators.quantiles import group_medians
 from foldwright.operators.scaling import with_standard_vectors
 from foldwright.operators.splits import with_ordered_split
 from foldwright.operators.target_encoding import with_class_shares
-from foldwright.operators.vectors import nonzero_entries, with_vector
-from tests.support import final_plan, rows_of
+from foldwright.operators.vectors import fit_category_index, nonzero_entries, with_vector
+from tests.support import plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -60,9 +60,9 @@ def test_a_lookup_spreads_copies_of_a_hot_key_over_tasks(skewed):
 
 def test_a_lookup_broadcasts_only_within_the_threshold(spark):
     rows, table = spark.range(50), spark.range(5).withColumn("found", F.lit(True))
-    assert "BroadcastHashJoin" not in final_plan(joins.lookup(rows, table, ["id"]))
+    assert "BroadcastHashJoin" not in plan_of(joins.lookup(rows, table, ["id"]))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
-    assert "BroadcastHashJoin" in final_plan(joins.lookup(rows, table, ["id"]))
+    assert "BroadcastHashJoin" in plan_of(joins.lookup(rows, table, ["id"]))
 
 
 def test_positions_run_through_copies_without_a_single_partition(skewed):
@@ -70,7 +70,7 @@ def test_positions_run_through_copies_without_a_single_partition(skewed):
     values = sorted(row.value for row in skewed.collect())
     expected = [(position, value, 900) for position, value in enumerate(values)]
     assert rows_of(placed.select("position", "value", "total")) == expected
-    assert "SinglePartition" not in final_plan(placed)
+    assert "SinglePartition" not in plan_of(placed)
 
 
 def test_row_numbers_agree_for_hot_and_ordinary_groups(skewed):
@@ -107,7 +107,8 @@ def test_bins_are_closed_on_the_right(spark):
         frame = spark.createDataFrame([(float(value),) for value in values], "x double")
         return [row[0] for row in frame.select(column).collect()]
 
-    assert numbers(binning.equal_width_bins(0, 10, 5).number("x"), [0, 4, 5, 10]) == [0, 1, 2, 4]
+    by_width = binning.fit_equal_width_bins(spark.range(11), "id", 5)
+    assert numbers(by_width.number("x"), [0, 4, 5, 10]) == [0, 1, 2, 4]
     applied = binning.Bins((1.0, 2.0, 4.0)).number_if_covered("x", F.lit(False))
     assert numbers(applied, [0, 1, 2, 4, 9]) == [None, None, 0, 1, None]
     repeated = binning.Bins((1.0, 1.0, 1.0, 2.0, 3.0))
@@ -168,7 +169,7 @@ def test_a_rows_own_fold_does_not_affect_its_class_shares(spark):
 
 
 def test_vectors_are_scaled_by_the_population_deviation_of_the_fitted_rows(spark):
-    rows = [(True, 1.0, 0.1), (True, 3.0, 0.1), (True, 1.0, 0.1), (True, 3.0, 0.1), (False, 6.0, 2.1)]
+    rows = [(True, 1.0, 0.1), (True, 3.0, 0.1)] * 2 + [(False, 6.0, 2.1)]
     frame = with_vector(spark.createDataFrame(rows, "fit boolean, a double, b double"), ["a", "b"])
     scaled = with_standard_vectors(frame, "vector", "z", F.col("fit"))
     assert scaled.where("NOT fit").select(vector_to_array("z")).first()[0] == pytest.approx([4, 2])
@@ -181,6 +182,12 @@ def test_nonzero_entries_of_dense_and_sparse_vectors(spark):
     assert rows_of(entries) == [([0, 2, 3, 4, 5], [1, 2, 3, 4, 5]), ([5], [7])]
 
 
+def test_rare_and_unknown_categories_share_an_index(spark):
+    frame = spark.createDataFrame([(7,), (7,), (7,), (3,), (3,), (5,), (None,)], "aisle long")
+    index, size = fit_category_index(frame, "aisle")
+    assert (dict(frame.select("aisle", index).collect()), size) == ({7: 1, 3: 2, 5: 0, None: 0}, 3)
+
+
 def test_prior_correction_reaches_the_shares_and_keeps_zeros(spark):
     scores = spark.range(1, 200).selectExpr("double(id % 7) AS a", "double(1 + id % 3) AS b")
     corrected = calibration.correct_priors(scores, {"a": 0.3, "b": 0.7}).toPandas()

@@ -57,6 +57,10 @@ def test_upserting_streams(spark, odd, tmp_path, stream, table, sql):
     assert_matches_sql(result, odd, sql)
 
 
+def test_a_table_that_is_one_file_can_be_streamed(spark, tiny):
+    assert_matches_sql(listings.blend_scores(spark, tiny), tiny, duckdb_sql.MEAN_LISTING_SCORES)
+
+
 def test_arriving_listings_are_encoded_once(spark, odd, tmp_path, as_on_a_cluster):
     rows = read_input(odd, "listings")
     is_test = pc.field("interest_level").is_null()
