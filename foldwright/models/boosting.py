@@ -11,47 +11,40 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.ml import Transformer
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwright.functions.expressions import named
+from foldwright.functions.expressions import double_literal, named
 from foldwright.models.objectives import Objective
 from foldwright.runtime.workspace import checkpoint, release
 
 # Stands in for a missing predictor: below all real values, so trees can split it off.
 MISSING = -1e30
 
+# The trees of a stage chase the same gradient, so at the full rate they may overshoot it
+# together. The stage is applied with whichever of these shares of the rate fits best.
+RATE_SHARES = (0.25, 0.5, 0.75, 1.0)
+
 # Every task ships a full set of split statistics, which only pays off with enough rows.
 MIN_TASK_ROWS = 2_000
 MAX_TASK_ROWS = 1_000_000
 
+# A draw from fewer rows could come out empty, so they are all used.
+MIN_ROWS_TO_DRAW_FROM = 200
+
 
 @dataclass(frozen=True)
 class Stage:
-    """A forest, the column that it writes, and the share of that which the margin takes on."""
+    """A forest that writes its mean tree to ``output``, and that mean's weight in the margin."""
 
-    forest: Transformer
+    forest: PipelineModel
     output: str
     trees: int
-    step: float
-
-
-def _advance(rows: DataFrame, objective: Objective, stages: Sequence[Stage]) -> DataFrame:
-    """Move ``_margin`` through the stages. One fold keeps the plan flat however many there are."""
-    if not stages:
-        return rows
-    scored = reduce(lambda frame, stage: stage.forest.transform(frame), stages, rows)
-    moves = [
-        F.struct(*named(step=F.lit(stage.step), change=objective.update(stage.output)))
-        for stage in stages
-    ]
-    moved = objective.advanced("margin", "move.change", "move.step")
-    return (
-        scored.withColumn("_moves", F.array(*moves))
-        .withColumn("_margin", F.expr(f"aggregate(_moves, _margin, (margin, move) -> {moved})"))
-        .select(*rows.columns)
-    )
+    importances: np.ndarray
+    step: float = 0.0
 
 
 @dataclass(frozen=True)
@@ -69,11 +62,29 @@ class BoostedTrees:
         """The number of trees."""
         return sum(stage.trees for stage in self.stages)
 
+    @property
+    def importances(self) -> np.ndarray:
+        """Each predictor's share in the trees' splits, by gain and averaged over the stages."""
+        return np.mean([stage.importances for stage in self.stages], axis=0)
+
     def with_margin(self, rows: DataFrame) -> DataFrame:
         """Add the objective's raw score for the column ``vector``."""
         kind = "array<double>" if isinstance(self.start, list) else "double"
         started = rows.withColumn("_margin", F.lit(self.start).cast(kind))
-        return _advance(started, self.objective, self.stages)
+        if not self.stages:
+            return started
+        scored = reduce(lambda frame, stage: stage.forest.transform(frame), self.stages, started)
+        moves = [
+            F.struct(*named(step=F.lit(stage.step), change=self.objective.update(stage.output)))
+            for stage in self.stages
+        ]
+        # Folding over the stages keeps the plan flat however many there are.
+        moved = self.objective.advanced("margin", "move.change", "move.step")
+        return (
+            scored.withColumn("_moves", F.array(*moves))
+            .withColumn("_margin", F.expr(f"aggregate(_moves, _margin, (margin, move) -> {moved})"))
+            .select(*started.columns)
+        )
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the prediction for the column ``vector``."""
@@ -86,13 +97,14 @@ class Boosting:
 
     Attributes:
         rounds: the most trees to grow.
-        rate: the share of the remaining error that one tree corrects. A stage of ``n`` trees
-            moves as far as ``n`` single ones would, by ``1 - (1 - rate) ** n``.
+        rate: the weight of a tree, unless its stage has to be damped.
         stage_trees: trees grown per refresh of the gradient.
         patience: with validation rows, stop after this many trees without gain.
         least_gain: the relative fall in validation error that counts as a gain.
-        row_share: the share of rows that a tree sees.
-        feature_share: the share of predictors that a split chooses from. It is what makes the
+        row_share: the share of rows, drawn anew each time, that a stage learns from.
+        stage_features: of more predictors than this, a later stage sees only this many: half
+            the most useful so far, and half drawn from the rest.
+        feature_share: the share of those that a split chooses from. It is what makes the
             trees of one stage differ, so it should be as low as in a random forest.
         bins: split candidates per predictor; at least the size of the largest category.
     """
@@ -105,6 +117,7 @@ class Boosting:
     patience: int = 50
     least_gain: float = 0.001
     row_share: float = 1.0
+    stage_features: int = 48
     feature_share: float = 0.3
     leaf_rows: int = 20
     bins: int = 32
@@ -122,27 +135,36 @@ class Boosting:
         best = model = BoostedTrees(self.objective, start)
         if count == 0:
             return model
+        share = float(self.row_share) if count >= MIN_ROWS_TO_DRAW_FROM else 1.0
 
-        # The margins are stored after every stage: the lineage stays short, and a lost
-        # executor costs no more than the stage in progress.
-        state = checkpoint(model.with_margin(rows).repartition(self._tasks(rows, count)))
+        # Every stage ends in a checkpoint: the lineage stays short, and a lost executor costs
+        # no more than the stage in progress.
+        current = stored = checkpoint(model.with_margin(rows).repartition(self._tasks(rows, count)))
         while model.rounds < self.rounds and model.rounds - best.rounds < self.patience:
-            stage = self._next_stage(state.where("NOT _held_out"), model.rounds)
-            spent, state = state, checkpoint(_advance(state, self.objective, [stage]))
+            drawn = current.where("NOT _held_out").sample(share, self.seed + model.rounds)
+            stage = self._grow(drawn, model)
+            change = self.objective.update(stage.output).alias("_change")
+            scored = stage.forest.transform(current).select(*current.columns, change)
+            spent, stored = stored, checkpoint(scored)
             release(spent)
-            model = replace(model, stages=(*model.stages, stage))
-            if validation is not None or model.rounds == self.rounds:
-                model = self._with_errors(model, state)
+            model = self._with_best_step(model, stage, stored)
+            current = self._advance(stored, double_literal(model.stages[-1].step))
             if validation is None or self._improves(model, best):
                 best = model
-        release(state)
+        release(stored)
         return best
 
-    def _next_stage(self, rows: DataFrame, grown: int) -> Stage:
-        trees, output = min(self.stage_trees, self.rounds - grown), f"_update{grown}"
+    def _grow(self, rows: DataFrame, model: BoostedTrees) -> Stage:
+        trees = min(self.stage_trees, self.rounds - model.rounds)
+        seed, output = self.seed + model.rounds, f"_update{model.rounds}"
+        targets = self.objective.targets(rows)
+        chosen = self._choose_features(model, seed)
+        slicers = []
+        if chosen:
+            slicers = [VectorSlicer(inputCol="vector", outputCol=f"{output}_in", indices=chosen)]
         forest = self.objective.forest(
             output,
-            featuresCol="vector",
+            featuresCol=f"{output}_in" if chosen else "vector",
             labelCol="_target",
             weightCol="_weight",
             numTrees=trees,
@@ -150,16 +172,40 @@ class Boosting:
             maxBins=self.bins,
             minInstancesPerNode=self.leaf_rows,
             featureSubsetStrategy=str(float(self.feature_share)),
-            subsamplingRate=self.row_share,
             bootstrap=False,
-            seed=self.seed + grown,
+            seed=seed,
+        ).fit(PipelineModel(slicers).transform(targets))
+        importances = forest.importances()
+        if chosen:
+            importances = np.bincount(chosen, importances, len(model.importances))
+        return Stage(PipelineModel([*slicers, forest]), output, trees, importances)
+
+    def _choose_features(self, model: BoostedTrees, seed: int) -> Sequence[int] | None:
+        """The vector positions that the next stage sees, or None for all."""
+        if not model.stages or len(model.importances) <= self.stage_features:
+            return None
+        ranking = np.argsort(-model.importances, kind="stable")
+        proven, others = np.split(ranking, [self.stage_features // 2])
+        drawn = np.random.default_rng(seed).choice(others, self.stage_features - len(proven), False)
+        return sorted(np.concatenate([proven, drawn]).tolist())
+
+    def _advance(self, rows: DataFrame, step: str) -> DataFrame:
+        moved = self.objective.advanced("_margin", "_change", step)
+        return rows.withColumn("_margin", F.expr(moved)).drop("_change")
+
+    def _with_best_step(self, model: BoostedTrees, stage: Stage, rows: DataFrame) -> BoostedTrees:
+        """Append the stage with the step of least training error; one pass tries them all."""
+        steps = [share * self.rate * stage.trees for share in RATE_SHARES]
+        trials = self._advance(rows.withColumn("_step", F.explode(F.lit(steps))), "_step")
+        outcomes = trials.groupBy("_step", "_held_out").agg(self.objective.error()).collect()
+        errors = {(step, held_out): error for step, held_out, error in outcomes}
+        step = min(steps, key=lambda step: errors[step, False])
+        return replace(
+            model,
+            stages=(*model.stages, replace(stage, step=step)),
+            training_error=errors[step, False],
+            validation_error=errors.get((step, True)),
         )
-        fitted = forest.fit(self.objective.targets(rows))
-        return Stage(fitted, output, trees, step=1 - (1 - self.rate) ** trees)
-
-    def _with_errors(self, model: BoostedTrees, margins: DataFrame) -> BoostedTrees:
-        errors = dict(margins.groupBy("_held_out").agg(self.objective.error()).collect())
-        return replace(model, training_error=errors.get(False), validation_error=errors.get(True))
 
     def _improves(self, model: BoostedTrees, best: BoostedTrees) -> bool:
         if best.validation_error is None:

@@ -1,20 +1,28 @@
-"""Spark ML's random forests, for callers that fit many and only ever apply them."""
+"""Spark ML's random forests, for callers that fit many and never look at single trees."""
 
+import numpy as np
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.wrapper import JavaTransformer
 
 
-class _FitsToTransformer:
-    """Leaves a fitted forest in the JVM; mirroring each tree in Python outlasts a small fit."""
+class FittedForest(JavaTransformer):
+    """A forest left in the JVM; mirroring each of its trees in Python outlasts a small fit."""
 
-    def _create_model(self, java_model) -> JavaTransformer:
-        return JavaTransformer(java_model)
+    def importances(self) -> np.ndarray:
+        """Each predictor's share in the gain of the splits."""
+        return self._call_java("featureImportances").toArray()
 
 
-class ForestRegressor(_FitsToTransformer, RandomForestRegressor):
-    """A random forest regressor whose model can only ``transform``."""
+class ForestRegressor(RandomForestRegressor):
+    """A random forest regressor that fits to a :class:`FittedForest`."""
 
+    def _create_model(self, java_model) -> FittedForest:
+        return FittedForest(java_model)
 
-class ForestClassifier(_FitsToTransformer, RandomForestClassifier):
-    """A random forest classifier whose model can only ``transform``."""
+
+class ForestClassifier(RandomForestClassifier):
+    """A random forest classifier that fits to a :class:`FittedForest`."""
+
+    def _create_model(self, java_model) -> FittedForest:
+        return FittedForest(java_model)

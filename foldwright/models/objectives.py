@@ -113,8 +113,6 @@ class Softmax(Objective):
         return copies.select("vector", target, "_weight")
 
     def forest(self, output: str, **settings: object) -> Estimator:
-        # Row sampling would tear apart the copies of a row, whose weights only work together.
-        settings["subsamplingRate"] = 1.0
         settings["minInstancesPerNode"] *= len(self._labels)
         return ForestClassifier(
             probabilityCol=output, predictionCol="", rawPredictionCol="", **settings

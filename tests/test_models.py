@@ -43,6 +43,21 @@ def test_validation_stops_boosting_on_noise_and_cuts_the_model_back(rows):
     assert model.validation_error == pytest.approx(error.first()[0])
 
 
+def test_a_stage_that_would_overshoot_is_damped(rows):
+    model = replace(LEARNER, rounds=20, stage_trees=20).fit(rows, "kind")
+    assert [stage.step for stage in model.stages] == [pytest.approx(1.0)]
+
+
+def test_later_stages_keep_the_useful_predictors_among_many(spark):
+    names = [f"x{index}" for index in range(30)]
+    data = pd.DataFrame(np.random.default_rng(0).random((600, 30)), columns=names)
+    wide = with_vector(spark.createDataFrame(data), names)
+    model = replace(LEARNER, rate=0.05, stage_features=4).fit(wide, "x17", F.col("x0") < 0.3)
+    error = model.predict(wide.where("x0 < 0.3")).agg(F.expr("avg(abs(x17 - prediction))"))
+    assert [stage.importances.argmax() for stage in model.stages] == [17] * 3
+    assert error.first()[0] < 0.05
+
+
 def test_binary_probabilities(rows):
     labelled = rows.withColumn("label", F.expr("int(kind = 1)"))
     model = replace(LEARNER, objective=Logistic()).fit(labelled, "label", F.col("held_out"))
