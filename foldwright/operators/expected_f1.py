@@ -15,7 +15,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from numpy.polynomial import legendre
+from numpy.polynomial.legendre import leggauss
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,21 +24,22 @@ from foldwright.operators.selection import NOTHING
 
 TIE_TOLERANCE = 1e-12
 
+# One Gauss-Legendre rule of this many nodes covers the integrand of this many items.
+_PANEL_NODES = 24
+_PANEL_ITEMS = 20
+
 
 def _quadrature(items: int) -> tuple[np.ndarray, np.ndarray]:
     """Nodes as ``1 - t``, and weights summing to 2, for a list of this many items.
 
-    ``items + 1`` nodes are exact. The error of fewer falls like ``exp(-2 nodes**2 / items)``,
-    so long lists reach double precision much sooner. They weigh the nodes next to ``t = 1``
-    heavily, which therefore get one Newton step in extended precision.
+    ``items + 1`` nodes are exact. The integrand of a long list crowds towards ``t = 1``, where
+    panels of halving width reach double precision with a logarithmic number of nodes.
     """
-    count = min(items + 1, math.ceil(math.sqrt(20 * items)))
-    polynomial = np.eye(1, count + 1, count, dtype=np.longdouble)[0]
-    slope = legendre.legder(polynomial)
-    roots = legendre.leggauss(count)[0].astype(np.longdouble)
-    roots -= legendre.legval(roots, polynomial) / legendre.legval(roots, slope)
-    weights = 2 / ((1 - roots) * (1 + roots) * legendre.legval(roots, slope) ** 2)
-    return ((1 - roots) / 2).astype(float), weights.astype(float)
+    roots, weights = leggauss(min(items + 1, _PANEL_NODES))
+    halvings = max(0, math.ceil(math.log2(items / _PANEL_ITEMS)))
+    bounds = np.append(0, 0.5 ** np.arange(halvings, -1, -1))
+    widths = np.diff(bounds)[:, None]
+    return (bounds[:-1, None] + widths * (1 + roots) / 2).ravel(), (widths * weights).ravel()
 
 
 def _equal_length_curves(p: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -46,8 +47,8 @@ def _equal_length_curves(p: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     k = np.arange(1, p.shape[1] + 1)
     plain, with_none = np.zeros_like(p), np.zeros_like(p)
     for gap, weight in zip(*_quadrature(p.shape[1])):
-        factors = 1 - p * gap
-        term = np.cumsum(p / factors, axis=1) * factors.prod(axis=1, keepdims=True)
+        product = np.exp(np.log1p(-p * gap).sum(axis=1, keepdims=True))
+        term = np.cumsum(p / (1 - p * gap), axis=1) * product
         term *= weight * np.exp(k * np.log1p(-gap))
         plain += term
         with_none += term * (1 - gap)

@@ -48,10 +48,12 @@ def embedding_matrix(
     kept = dictionary.cut_vocabulary(ranked_tokens(read_tokens(spark, location)), index_limit)
     padding = spark.range(1).selectExpr("0 AS token_index", "string(NULL) AS token")
     indexes = kept.select("token_index", "token").union(padding)
-    matrix = with_word_vectors(indexes, read_word_vectors(spark, location))
+    vectors = read_word_vectors(spark, location)
+    matrix = with_word_vectors(indexes, vectors)
     zero_rows = matrix.where("NOT found OR forall(vector, number -> number = 0)").count()
     report("question_embedding_matrix", all_zero_rows=zero_rows)
-    return matrix
+    zeros = F.array_repeat(F.lit(0).cast("float"), vectors.dimensions)
+    return matrix.withColumn("vector", F.coalesce("vector", zeros))
 
 
 def pair_features(spark: SparkSession, location: str) -> DataFrame:

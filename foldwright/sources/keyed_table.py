@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from foldwright.functions.expressions import named
 from foldwright.operators.columns import stack_tagged
-from foldwright.runtime.filesystem import base_name
+from foldwright.runtime.filesystem import base_name, literal_glob
 from foldwright.runtime.workspace import ScratchTable
 from foldwright.sources.stored import complete_copies, write_complete
 
@@ -122,7 +122,7 @@ class KeyedTable:
         return versions[max(copies, default=0) :]
 
     def _scan(self, version: _Version) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(version.path)
+        return self._spark.read.schema(self._schema).parquet(literal_glob(version.path))
 
     def _latest(self, changes: Sequence[DataFrame]) -> DataFrame:
         if len(changes) == 1:

@@ -112,6 +112,14 @@ def test_long_lists_stay_accurate(spark, size, least):
         assert curves.f1_with_none[k] == pytest.approx(float(with_none), abs=1e-13)
 
 
+def test_an_order_as_large_as_the_catalogue(spark):
+    size = 40_960
+    certain = spark.range(1).select(F.array_repeat(F.lit(1.0), size).alias("p"))
+    k = np.arange(size + 1)
+    curves = certain.select(f1_curves("p")).first()[0]
+    np.testing.assert_allclose(curves.f1_plain, 2 * k / (k + size), 0, 1e-12)
+
+
 def test_the_chance_of_an_empty_order_can_be_given(spark):
     frame = spark.createDataFrame([([0.3, 0.2],)], "p array<double>")
     assert frame.select(f1_curves("p", F.lit(0.9))).first()[0].f1_with_none[0] == 0.9
