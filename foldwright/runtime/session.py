@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit this library."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -12,10 +13,20 @@ RECOMMENDED_SETTINGS = {
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# On one machine, small files are worth splitting and throughput matters more than pauses.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+}
+
 
 def build_session(
     name: str = "foldwright",
@@ -26,4 +37,5 @@ def build_session(
     builder = SparkSession.builder.appName(name)
     if master is not None:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    local = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    return builder.config(map={**RECOMMENDED_SETTINGS, **local, **(settings or {})}).getOrCreate()

@@ -23,7 +23,9 @@ NON_FINITE = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**DIALECT, **NON_FINITE, header=True, mode="FAILFAST")
+    reader = spark.read.options(**DIALECT, **NON_FINITE, header=True, mode="FAILFAST")
+    # Left unset, this role goes to NUL, which would then vanish from quoted fields.
+    return reader.option("charToEscapeQuoteEscaping", DIALECT["quote"])
 
 
 def read_csv_by_position(

@@ -40,15 +40,11 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later batches do not affect the returned frame."""
-        live = self._live_versions()
-        if not live:
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        base, *changes = map(self._scan, live)
+        base, *changes = self._layers()
         if not changes:
             return base
         latest = self._latest(changes)
-        kept = base.join(latest, self._keys, "left_anti")
-        return latest.unionByName(kept)
+        return latest.unionByName(base.join(latest, self._keys, "left_anti"))
 
     def has_batch(self, batch: str) -> bool:
         """Whether the batch of this name has been applied."""
@@ -59,9 +55,17 @@ class KeyedTable:
         return self._scan({version.batch: version for version in self._versions()}[batch])
 
     def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows that share their key, or the columns ``on``, with one of ``rows``."""
+        """The stored rows that share their key, or the columns ``on``, with one of ``rows``.
+
+        The layers are filtered before they are reconciled, and the range of the first column
+        lets the scans skip the row groups that lie outside it.
+        """
         on = list(on or self._keys)
-        return self.read().join(rows.select(*on), on, "left_semi")
+        in_range = F.col(on[0]).between(*rows.agg(F.min(on[0]), F.max(on[0])).first())
+        wanted = rows.select(*on)
+        return self._latest(
+            [layer.where(in_range).join(wanted, on, "left_semi") for layer in self._layers()]
+        )
 
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Insert or replace ``rows``, one per key, unless the batch was applied before."""
@@ -124,12 +128,17 @@ class KeyedTable:
     def _scan(self, version: _Version) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(literal_glob(version.path))
 
-    def _latest(self, changes: Sequence[DataFrame]) -> DataFrame:
-        if len(changes) == 1:
-            return changes[0]
+    def _layers(self) -> list[DataFrame]:
+        """The last full copy and the changes since, oldest first."""
+        layers = [self._scan(version) for version in self._live_versions()]
+        return layers or [self._spark.createDataFrame([], self._schema)]
+
+    def _latest(self, layers: Sequence[DataFrame]) -> DataFrame:
+        if len(layers) == 1:
+            return layers[0]
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_version"))
         return (
-            stack_tagged(dict(enumerate(changes)), "_version")
+            stack_tagged(dict(enumerate(layers)), "_version")
             .withColumn("_age", F.row_number().over(newest_first))
             .where("_age = 1")
             .drop("_version", "_age")

@@ -23,8 +23,7 @@ AS_ON_A_CLUSTER = {
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    session = build_session("tests", "local[*]", settings)
+    session = build_session("tests", "local[*]", {"spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -23,6 +23,7 @@ TEXTS = [
     "back\\slash\\",
     '\\"',
     "  outer spaces  ",
+    'a "quoted" \x00 byte',
     "line\nbreak\r\nand\rmore\t\x0b\x0c",
     "ends with a return\r",
     "What's 10k in the U.S. e.g. by e-mail? I'm sure we can't, don't, they'd; it'll",
