@@ -132,6 +132,7 @@ def threshold_sweep(spark: SparkSession, location: str) -> DataFrame:
         spans.selectExpr("*", "explode(sequence(lowest, highest)) AS threshold_percent")
         .groupBy("threshold_percent")
         .agg(*named(mean_f1="sum(f1) / sum(orders)", none_orders="sum(none_orders)"))
+        # The curve has 99 points, so it is compared with its own maximum within one row.
         .agg(*named(curve="collect_list(struct(*))"))
         .selectExpr(
             "inline(curve)", f"array_min(filter(curve, t -> {near_best}).threshold_percent) AS best"

@@ -73,6 +73,17 @@ def test_positions_run_through_copies_without_a_single_partition(skewed):
     assert "SinglePartition" not in plan_of(placed)
 
 
+def test_results_survive_the_loss_of_all_shuffle_output_and_cached_blocks(spark, skewed):
+    placed = ordering.with_positions(skewed, ["value"])
+    result = joins.lookup(placed, skewed.groupBy("key").count(), ["key"])
+    before = rows_of(result)
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert rows_of(result) == before
+
+
 def test_row_numbers_agree_for_hot_and_ordinary_groups(skewed):
     numbered = ordering.with_row_numbers(skewed, ["key"], ["value"], "number")
     by_window = skewed.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY value)")
@@ -196,6 +207,17 @@ def test_prior_correction_reaches_the_shares_and_keeps_zeros(spark):
     assert (corrected.a == 0).sum() == 199 // 7
 
 
+def test_many_groups_are_corrected_in_turns(spark, monkeypatch):
+    scores = spark.range(1, 30).selectExpr("id", "id % 3 AS g", "double(id) AS a", "2D AS b")
+
+    def corrected():
+        return rows_of(calibration.correct_priors(scores, {"a": 0.3, "b": 0.7}, ["g"], passes=2))
+
+    at_once = corrected()
+    monkeypatch.setattr(calibration, "GROUPS_PER_TURN", 2)
+    np.testing.assert_allclose(corrected(), at_once)
+
+
 def test_blend_weights_can_be_normalised(spark):
     scores = spark.createDataFrame([("a", 1, 1.0), ("b", 1, 4.0)], "model string, id int, x double")
     blend = blending.weighted_blend(scores, "id", ["x"], {"a": 2, "b": 1}, 2.0, 1, normalize=True)
