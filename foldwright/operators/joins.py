@@ -20,15 +20,20 @@ SAMPLED_ROWS_PER_HOT_KEY = 100
 MAX_HOT_KEYS = 10_000
 
 
-def hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def _shuffle_tasks(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_keys(frame: DataFrame, keys: Sequence[str], row_weight: int = 1) -> DataFrame | None:
     """The keys with too many rows for one task, ready to broadcast; None if there are none.
 
     ``_ways`` says over how many tasks to spread each. The counts come from a sample, which
-    only picks the route that rows take and never changes a result.
+    only picks the route that rows take and never changes a result. ``row_weight`` is the
+    number of rows that each row will turn into.
     """
     spark = frame.sparkSession
-    task_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    limit = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    task_rows = max(1, limit // row_weight)
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / task_rows)
     heaviest = (
         frame.select(*keys)
@@ -38,7 +43,7 @@ def hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         .where("_ways > 1")
         .orderBy(F.desc("_ways"))
         .limit(MAX_HOT_KEYS)
-        .withColumn("_ways", F.expr(f"least(_ways, {tasks})"))
+        .withColumn("_ways", F.expr(f"least(_ways, {_shuffle_tasks(frame)})"))
         .toArrow()
     )
     return F.broadcast(spark.createDataFrame(heaviest)) if heaviest.num_rows else None
@@ -55,6 +60,21 @@ def join_on(
     return joined.drop(*renamed.values())
 
 
+def _salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: DataFrame, spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``_salt``: one value to each of ``rows``, and to the table all that its key can have."""
+
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        marked = join_on(side, hot, keys, "left", match_nulls=True)
+        return marked.withColumn("_salt", F.expr(salt)).drop("_ways")
+
+    return (
+        with_salt(rows, f"pmod({spread_by}, coalesce(_ways, 1))"),
+        with_salt(table, "explode(sequence(0, coalesce(_ways, 1) - 1))"),
+    )
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -81,18 +101,35 @@ def lookup(
     hot = hot_keys(rows if key_source is None else key_source, keys)
     if hot is None:
         return join_on(rows, table, keys, how, match_nulls=match_nulls)
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = join_on(side, hot, keys, "left", match_nulls=True)
-        return marked.withColumn("_salt", F.expr(salt)).drop("_ways")
-
     # The partition number also separates exact copies and, unlike a random number, is the
     # same when a lost task runs again.
-    left = salted(rows, "spark_partition_id() % coalesce(_ways, 1)")
-    right = salted(table, "explode(sequence(0, coalesce(_ways, 1) - 1))")
+    left, right = _salted(rows, table, keys, hot, "spark_partition_id()")
     return join_on(left, right, [*keys, "_salt"], how, match_nulls=match_nulls).drop("_salt")
 
 
+def expand(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    matches: int,
+    key_source: DataFrame | None = None,
+) -> DataFrame:
+    """An inner join in which each row, unique in ``row_id``, may meet some ``matches`` table rows.
+
+    Here the output is what overloads a task, which adaptive execution cannot see coming. So a
+    few rows already make a key hot, and its salted parts are pinned to tasks of their own.
+    """
+    hot = hot_keys(rows if key_source is None else key_source, keys, matches)
+    if hot is None:
+        return join_on(rows, table, keys, "inner", match_nulls=False)
+    left, right = (
+        side.repartition(_shuffle_tasks(rows), *keys, "_salt")
+        for side in _salted(rows, table, keys, hot, f"xxhash64({quoted(row_id)})")
+    )
+    return join_on(left, right, [*keys, "_salt"], "inner", match_nulls=False).drop("_salt")
+
+
 def mark_members(rows: DataFrame, members: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add ``name``: 1 if the row's key occurs in ``members``, else 0. Rows have unique keys."""
     present = members.select(*keys).distinct().withColumn(name, F.lit(1))

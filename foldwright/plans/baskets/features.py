@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from foldwright.functions.dates import hours_apart
 from foldwright.functions.expressions import named
-from foldwright.operators.joins import lookup
+from foldwright.operators.joins import expand, lookup
 from foldwright.plans.baskets.history import (
     REPEAT_RATIOS,
     of_last_order,
@@ -23,12 +23,15 @@ from foldwright.runtime.workspace import checkpoint
 # A window over one user's products, which are bounded by the catalogue.
 _OF_USER = "OVER (PARTITION BY user_id)"
 
+# Roughly how many products a user with very many orders has; it only sizes tasks.
+BULK_BUYER_PRODUCTS = 1000
+
 
 def _expand_to_orders(pairs: DataFrame, orders: DataFrame, rhythm: DataFrame) -> DataFrame:
     """Each train or test order with its user's rhythm, once for each of the user's products."""
     upcoming = orders.where("eval_set IN ('train', 'test')").drop("order_number", "order_dow")
     described = lookup(upcoming, rhythm, ["user_id"], "inner")
-    return lookup(described, pairs, ["user_id"], "inner", key_source=upcoming)
+    return expand(described, pairs, ["user_id"], "order_id", BULK_BUYER_PRODUCTS, upcoming)
 
 
 def candidate_table(orders: DataFrame, lines: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -48,13 +51,16 @@ def candidate_table(orders: DataFrame, lines: DataFrame, catalogue: DataFrame) -
     carts = lines.where("line_set = 'train'").groupBy("order_id")
     labelled = orders.join(carts.agg(F.collect_set("product_id").alias("cart")), "order_id", "left")
     products = measured(product_popularity(prior).join(catalogue, "product_id", "left"))
-    candidates = _expand_to_orders(pairs, labelled, rhythm_of_all_orders(orders))
+    candidates = _expand_to_orders(pairs, labelled, rhythm_of_all_orders(orders)).selectExpr(
+        "* EXCEPT (cart)",
+        "if(eval_set = 'train', int(array_contains(cart, product_id) IS TRUE), NULL) AS label",
+    )
     return lookup(candidates, products, ["product_id"], key_source=prior).select(
         "order_id",
         "product_id",
         "eval_set",
+        "label",
         *named(
-            label="if(eval_set = 'train', int(array_contains(cart, product_id) IS TRUE), NULL)",
             user_total_orders="nb_orders",
             user_total_items="user_total_items",
             total_distinct_items="total_distinct_items",

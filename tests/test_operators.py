@@ -58,6 +58,14 @@ def test_a_lookup_spreads_copies_of_a_hot_key_over_tasks(skewed):
     assert largest_task(found.checkpoint().where("key = 0")) <= 150
 
 
+def test_an_expansion_spreads_the_output_of_a_hot_key_from_one_partition(spark):
+    rows = spark.range(0, 90, 1, 1).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    table = spark.range(0, 200, 1, 1).selectExpr("id AS item", "if(id > 50, 0, id) AS key")
+    expanded = joins.expand(rows, table, ["key"], "id", matches=150).checkpoint()
+    assert rows_of(expanded) == rows_of(rows.join(table, "key").select(*expanded.columns))
+    assert largest_task(expanded) < expanded.count() / 2
+
+
 def test_a_lookup_broadcasts_only_within_the_threshold(spark):
     rows, table = spark.range(50), spark.range(5).withColumn("found", F.lit(True))
     assert "BroadcastHashJoin" not in plan_of(joins.lookup(rows, table, ["id"]))
