@@ -40,6 +40,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode("utf-8"))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name on the same file system."""
+    filesystem, location = _resolve(spark, path)
+    if not filesystem.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 class OwnFolder:
     """A folder created by this process, and therefore the only kind that it may remove."""
 

@@ -4,28 +4,49 @@ Everything lives under ``spark.checkpoint.dir``, so losing an executor never los
 whose lineage has been cut.
 """
 
-import tempfile
 import threading
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwright.runtime.filesystem import OwnFolder
 
-_scratch_roots: dict[str, OwnFolder] = {}
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_roots: dict[str, tuple[str, OwnFolder]] = {}
 _lock = threading.RLock()
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The shared folder of the cluster. Only a local session may go without one."""
+def _find_shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if configured := spark.conf.get("spark.checkpoint.dir", None):
+        return configured
+    if per_application := context.getCheckpointDir():
+        return per_application.rpartition("/")[0]
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return warehouse
+
+
+def _application_roots(spark: SparkSession) -> tuple[str, OwnFolder]:
     context = spark.sparkContext
     with _lock:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if context.getCheckpointDir() is None:
-            if configured is None and not context.master.startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="foldwright-"))
-        return configured or context.getCheckpointDir()
+        if context.applicationId not in _roots:
+            shared = _find_shared_root(spark)
+            own = OwnFolder(spark, f"{shared}/foldwright-{uuid4().hex}")
+            own.remove_at_exit()
+            if context.getCheckpointDir() is None:
+                context.setCheckpointDir(f"{own.path}/checkpoints")
+            _roots[context.applicationId] = shared, own
+        return _roots[context.applicationId]
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder, or else its warehouse; the same for every application."""
+    return _application_roots(spark)[0]
 
 
 def durable_path(spark: SparkSession, name: str) -> str:
@@ -35,13 +56,7 @@ def durable_path(spark: SparkSession, name: str) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared folder; its contents go when the application ends."""
-    application = spark.sparkContext.applicationId
-    with _lock:
-        if application not in _scratch_roots:
-            root = OwnFolder(spark, f"{shared_root(spark)}/foldwright-{uuid4().hex}")
-            root.remove_at_exit()
-            _scratch_roots[application] = root
-        return f"{_scratch_roots[application].path}/{label}-{uuid4().hex}"
+    return f"{_application_roots(spark)[1].path}/{label}-{uuid4().hex}"
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -60,10 +75,10 @@ def release(checkpointed: DataFrame) -> None:
 class ScratchTable:
     """A frame written as Parquet to the shared folder, which can be dropped after use."""
 
-    def __init__(self, frame: DataFrame):
+    def __init__(self, frame: DataFrame, compression: str | None = None):
         spark = frame.sparkSession
         self._folder = OwnFolder(spark, scratch_path(spark, "table"))
-        frame.write.mode("append").parquet(self._folder.path)
+        frame.write.mode("append").parquet(self._folder.path, compression=compression)
         self.frame = spark.read.schema(frame.schema).parquet(self._folder.path)
 
     def drop(self) -> None:
@@ -71,6 +86,25 @@ class ScratchTable:
         self._folder.remove()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute a frame once as a table, so readers prune columns and see its true size."""
-    return ScratchTable(frame).frame
+    return ScratchTable(frame, compression).frame
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A block of steps that leaves nothing on disk but what it passes to :func:`materialize`.
+
+    It gives a function that stores a frame until the block ends. Shuffle files go as soon as
+    the step that wrote them is done, rather than at some later garbage collection.
+    """
+    with ExitStack() as on_exit:
+
+        def store(frame: DataFrame) -> DataFrame:
+            table = ScratchTable(frame)
+            on_exit.callback(table.drop)
+            return table.frame
+
+        on_exit.callback(spark.conf.set, _SHUFFLE_CLEANUP, spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        yield store
