@@ -5,7 +5,8 @@
 2. Chunks are deduplicated by digest: each later occurrence is tied to the first in the corpus.
 3. A passage seldom begins or ends on a cut. So every run of duplicate chunks is compared word for
    word with its first occurrence and grown to where the two really part. This also means that
-   a collision of digests can never cost a word.
+   a collision of digests can never cost a word. Words next to a passage that only later
+   occurrences have in common stay, unless they fill a chunk of their own.
 
 Only digests and positions take part in the corpus-wide grouping. A passage that millions of
 documents share is aggregated before the shuffle and quoted from its first document once.
