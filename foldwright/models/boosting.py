@@ -1,111 +1,140 @@
-"""Gradient boosting in stages of Spark ML trees.
+"""Gradient boosting with early stopping, one Spark ML tree per round.
 
-Spark's GBT estimators are binary only, give their first tree full weight, stop at the first
-round without gain and take one pass over the data per level of every tree. Here the trees of
-a stage are grown together as one forest, sharing those passes, and the gradient is refreshed
-between stages. With one tree per stage this is classic boosting.
+Spark's own GBT estimators know two classes at most, give their first tree full weight instead of
+starting from a constant, and stop at the first round without gain. So this loop keeps the margins
+and asks Spark ML for one tree at a time, fitted to what all earlier rounds left unexplained.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import batched
+from typing import NamedTuple
 
-import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorSlicer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Transformer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwright.functions.expressions import double_literal, named
+from foldwright.functions.hashing import in_random_share
 from foldwright.models.objectives import Objective
 from foldwright.runtime.workspace import checkpoint, release
 
 # Stands in for a missing predictor: below all real values, so trees can split it off.
 MISSING = -1e30
 
-# The trees of a stage chase the same gradient, so at the full rate they may overshoot it
-# together. The stage is applied with whichever of these shares of the rate fits best.
-RATE_SHARES = (0.25, 0.5, 0.75, 1.0)
-
 # Every task ships a full set of split statistics, which only pays off with enough rows.
 MIN_TASK_ROWS = 2_000
 MAX_TASK_ROWS = 1_000_000
 
-# A draw from fewer rows could come out empty, so they are all used.
-MIN_ROWS_TO_DRAW_FROM = 200
+# Rows carry their loss after each round, and one pass averages those of up to this many. No tree
+# is grown before it is certain that the stopping rule asks for it.
+ROUNDS_PER_PASS = 10
 
+# Each tree is a step of the plan, so scoring cuts the lineage after this many.
+TREES_PER_PLAN = 40
+
+
+def dealt_out(rows: DataFrame, count: int) -> DataFrame:
+    """Rows placed and ordered by their ``_key``, in as many tasks as their number calls for.
+
+    Spark ML samples split candidates per partition, so this makes a model independent of the
+    files that the rows came in and of the cluster's size.
+    """
+    tasks = math.ceil(max(1, math.sqrt(count / MIN_TASK_ROWS), count / MAX_TASK_ROWS))
+    return rows.repartition(tasks, "_key").sortWithinPartitions("_key")
 
-@dataclass(frozen=True)
-class Stage:
-    """A forest that writes its mean tree to ``output``, and that mean's weight in the margin."""
 
-    forest: PipelineModel
-    output: str
-    trees: int
-    importances: np.ndarray
-    step: float = 0.0
+class Errors(NamedTuple):
+    """The objective's error on each side; None where a side has no rows."""
+
+    training: float | None
+    validation: float | None
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A fitted model, with its errors where it had rows to measure them on."""
+    """A fitted model and the course of its training.
+
+    Attributes:
+        trees: those up to the best round; the n-th writes to the column ``_tree<n>``.
+        curve: the errors of the start and after every round, those past the best included.
+    """
 
     objective: Objective
     start: float | list[float]
-    stages: tuple[Stage, ...] = ()
-    training_error: float | None = None
-    validation_error: float | None = None
+    rate: float
+    training_rows: int
+    validation_rows: int
+    trees: tuple[Transformer, ...] = ()
+    curve: tuple[Errors, ...] = (Errors(None, None),)
 
     @property
     def rounds(self) -> int:
         """The number of trees."""
-        return sum(stage.trees for stage in self.stages)
+        return len(self.trees)
 
     @property
-    def importances(self) -> np.ndarray:
-        """Each predictor's share in the trees' splits, by gain and averaged over the stages."""
-        return np.mean([stage.importances for stage in self.stages], axis=0)
+    def training_error(self) -> float | None:
+        """The model's error on the rows it learned from."""
+        return self.curve[self.rounds].training
+
+    @property
+    def validation_error(self) -> float | None:
+        """The model's error on the rows that decided when to stop."""
+        return self.curve[self.rounds].validation
+
+    def curve_table(self, spark: SparkSession, metric: str) -> DataFrame:
+        """A row per ``round_no`` from 0 with both sides' sizes and errors; none if one is empty."""
+        sizes = self.training_rows, self.validation_rows
+        rows = [(no, *sizes, *errors, no == self.rounds) for no, errors in enumerate(self.curve)]
+        return spark.createDataFrame(
+            rows if all(sizes) else [],
+            "round_no INT, n_train BIGINT, n_valid BIGINT,"
+            f" train_{metric} DOUBLE, valid_{metric} DOUBLE, is_best BOOLEAN",
+        )
 
     def with_margin(self, rows: DataFrame) -> DataFrame:
         """Add the objective's raw score for the column ``vector``."""
         kind = "array<double>" if isinstance(self.start, list) else "double"
-        started = rows.withColumn("_margin", F.lit(self.start).cast(kind))
-        if not self.stages:
-            return started
-        scored = reduce(lambda frame, stage: stage.forest.transform(frame), self.stages, started)
-        moves = [
-            F.struct(*named(step=F.lit(stage.step), change=self.objective.update(stage.output)))
-            for stage in self.stages
-        ]
-        # Folding over the stages keeps the plan flat however many there are.
-        moved = self.objective.advanced("margin", "move.change", "move.step")
-        return (
-            scored.withColumn("_moves", F.array(*moves))
-            .withColumn("_margin", F.expr(f"aggregate(_moves, _margin, (margin, move) -> {moved})"))
-            .select(*started.columns)
-        )
+        rows = rows.withColumn("_margin", F.lit(self.start).cast(kind))
+        moved = self.objective.advanced("margin", "change", double_literal(self.rate))
+        folded = F.expr(f"aggregate(_all, _margin, (margin, change) -> {moved})")
+        for numbers in batched(range(self.rounds), TREES_PER_PLAN):
+            rows = checkpoint(rows) if numbers[0] else rows
+            changes = F.array(*[self.objective.update(f"_tree{number}") for number in numbers])
+            rows = (
+                reduce(lambda frame, number: self.trees[number].transform(frame), numbers, rows)
+                .select(*rows.columns, changes.alias("_all"))
+                .withColumn("_margin", folded)
+                .drop("_all")
+            )
+        return rows
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the prediction for the column ``vector``."""
         return self.with_margin(rows).withColumn(name, self.objective.prediction()).drop("_margin")
 
 
+def best_round(curve: Sequence[Errors]) -> int:
+    """The earliest round from 1 with the least validation error; without one, the last round."""
+    last = len(curve) - 1
+    if curve[last].validation is None:
+        return last
+    return min(range(1, last + 1), key=lambda number: curve[number].validation, default=0)
+
+
 @dataclass(frozen=True)
 class Boosting:
     """The settings of a boosted-tree learner.
 
     Attributes:
         rounds: the most trees to grow.
-        rate: the weight of a tree, unless its stage has to be damped.
-        stage_trees: trees grown per refresh of the gradient.
-        patience: with validation rows, stop after this many trees without gain.
-        least_gain: the relative fall in validation error that counts as a gain.
-        row_share: the share of rows, drawn anew each time, that a stage learns from.
-        stage_features: of more predictors than this, a later stage sees only this many: half
-            the most useful so far, and half drawn from the rest.
-        feature_share: the share of those that a split chooses from. It is what makes the
-            trees of one stage differ, so it should be as low as in a random forest.
+        rate: the weight of every tree.
+        patience: with validation rows, stop this many rounds after the best. Any fall is a gain.
+        row_share: the share of rows that a tree learns from, drawn by a hash of key and round.
+        feature_share: the share of all predictors, drawn anew, that each split chooses from.
         bins: split candidates per predictor; at least the size of the largest category.
     """
 
@@ -113,106 +142,96 @@ class Boosting:
     rounds: int
     rate: float
     depth: int
-    stage_trees: int
     patience: int = 50
-    least_gain: float = 0.001
     row_share: float = 1.0
-    stage_features: int = 48
-    feature_share: float = 0.3
+    feature_share: float = 0.7
     leaf_rows: int = 20
     bins: int = 32
     seed: int = 0
 
-    def fit(self, rows: DataFrame, label: str, validation: Column | None = None) -> BoostedTrees:
-        """Learn ``label`` from the column ``vector``.
+    def fit(
+        self, rows: DataFrame, keys: Sequence[str], label: str, validation: Column | None = None
+    ) -> BoostedTrees:
+        """Learn ``label`` from the column ``vector`` of rows that ``keys`` identify.
 
         Rows marked by ``validation`` are not learned from. They decide when to stop, and the
-        model is cut back to the stage that served them best.
+        model is cut back to the round that served them best.
         """
-        is_held_out = F.lit(False) if validation is None else validation
-        rows = rows.select("vector", F.col(label).alias("label"), is_held_out.alias("_held_out"))
-        count, start = rows.where("NOT _held_out").agg(F.count("*"), self.objective.start()).first()
-        best = model = BoostedTrees(self.objective, start)
+        held_out = F.lit(False) if validation is None else validation
+        given = checkpoint(
+            rows.select(
+                "vector", *named(_key=F.xxhash64(*keys), label=F.col(label), _held_out=held_out)
+            )
+        )
+        training = given.where("NOT _held_out")
+        count, start = training.agg(F.count("*"), self.objective.start()).first()
+        total = given.count()
+        model = BoostedTrees(self.objective, start, self.rate, count, total - count)
         if count == 0:
             return model
-        share = float(self.row_share) if count >= MIN_ROWS_TO_DRAW_FROM else 1.0
-
-        # Every stage ends in a checkpoint: the lineage stays short, and a lost executor costs
-        # no more than the stage in progress.
-        current = stored = checkpoint(model.with_margin(rows).repartition(self._tasks(rows, count)))
-        while model.rounds < self.rounds and model.rounds - best.rounds < self.patience:
-            drawn = current.where("NOT _held_out").sample(share, self.seed + model.rounds)
-            stage = self._grow(drawn, model)
-            change = self.objective.update(stage.output).alias("_change")
-            scored = stage.forest.transform(current).select(*current.columns, change)
-            spent, stored = stored, checkpoint(scored)
-            release(spent)
-            model = self._with_best_step(model, stage, stored)
-            current = self._advance(stored, double_literal(model.stages[-1].step))
-            if validation is None or self._improves(model, best):
-                best = model
-        release(stored)
-        return best
-
-    def _grow(self, rows: DataFrame, model: BoostedTrees) -> Stage:
-        trees = min(self.stage_trees, self.rounds - model.rounds)
-        seed, output = self.seed + model.rounds, f"_update{model.rounds}"
-        targets = self.objective.targets(rows)
-        chosen = self._choose_features(model, seed)
-        slicers = []
-        if chosen:
-            slicers = [VectorSlicer(inputCol="vector", outputCol=f"{output}_in", indices=chosen)]
-        forest = self.objective.forest(
+
+        # Every round ends in a checkpoint: the lineage stays short, and a lost executor costs
+        # no more than the round in progress.
+        trees, curve, learners = [], [], []
+        started = dealt_out(model.with_margin(given), total)
+        stored = checkpoint(started.withColumn("_losses", F.array(self.objective.loss())))
+        release(given)
+        while True:
+            if not learners:
+                errors, learners = self._take_stock(stored, len(curve), len(trees))
+                curve += errors
+                best = best_round(curve)
+                del learners[min(self.rounds, best + self.patience) - len(trees) :]
+            if not learners:
+                release(stored)
+                return replace(model, trees=tuple(trees[:best]), curve=tuple(curve))
+            output, unmeasured = f"_tree{len(trees)}", len(trees) + 1 - len(curve)
+            trees.append(self._grow(stored.where(learners.pop(0)), output, self.seed + len(trees)))
+            advanced = checkpoint(self._advanced(stored, trees[-1], output, unmeasured))
+            release(stored)
+            stored = advanced
+
+    def _take_stock(
+        self, rows: DataFrame, measured: int, grown: int
+    ) -> tuple[list[Errors], list[Column]]:
+        """In one pass, the errors not yet measured, and the rows that the coming rounds learn from.
+
+        A draw from very few rows may come out empty; that round learns from all training rows.
+        """
+        training, held_out = ~F.col("_held_out"), F.col("_held_out")
+        losses = [F.get("_losses", at) for at in range(grown + 1 - measured)]
+        errors = [
+            F.array(F.avg(F.when(training, loss)), F.avg(F.when(held_out, loss))) for loss in losses
+        ]
+        draws = [
+            training & in_random_share(["_key", F.lit(str(number))], self.row_share, self.seed)
+            for number in range(grown, grown + ROUNDS_PER_PASS)
+        ]
+        means, filled = rows.agg(F.array(*errors), F.array(*map(F.bool_or, draws))).first()
+        learners = [draw if any_row else training for draw, any_row in zip(draws, filled)]
+        return [Errors(*sides) for sides in means], learners
+
+    def _advanced(self, rows: DataFrame, tree: Transformer, output: str, kept: int) -> DataFrame:
+        """The rows with their margins moved by a tree, and the new loss after any ``kept`` ones."""
+        moved = self.objective.advanced("_margin", "_change", double_literal(self.rate))
+        earlier = F.col("_losses") if kept else F.array().cast("array<double>")
+        return (
+            tree.transform(rows)
+            .withColumn("_change", self.objective.update(output))
+            .selectExpr("vector", "_key", "label", "_held_out", "_losses", f"{moved} AS _margin")
+            .withColumn("_losses", F.array_append(earlier, self.objective.loss()))
+        )
+
+    def _grow(self, rows: DataFrame, output: str, seed: int) -> Transformer:
+        return self.objective.tree(
             output,
-            featuresCol=f"{output}_in" if chosen else "vector",
+            featuresCol="vector",
             labelCol="_target",
-            weightCol="_weight",
-            numTrees=trees,
             maxDepth=self.depth,
             maxBins=self.bins,
             minInstancesPerNode=self.leaf_rows,
             featureSubsetStrategy=str(float(self.feature_share)),
+            numTrees=1,
             bootstrap=False,
             seed=seed,
-        ).fit(PipelineModel(slicers).transform(targets))
-        importances = forest.importances()
-        if chosen:
-            importances = np.bincount(chosen, importances, len(model.importances))
-        return Stage(PipelineModel([*slicers, forest]), output, trees, importances)
-
-    def _choose_features(self, model: BoostedTrees, seed: int) -> Sequence[int] | None:
-        """The vector positions that the next stage sees, or None for all."""
-        if not model.stages or len(model.importances) <= self.stage_features:
-            return None
-        ranking = np.argsort(-model.importances, kind="stable")
-        proven, others = np.split(ranking, [self.stage_features // 2])
-        drawn = np.random.default_rng(seed).choice(others, self.stage_features - len(proven), False)
-        return sorted(np.concatenate([proven, drawn]).tolist())
-
-    def _advance(self, rows: DataFrame, step: str) -> DataFrame:
-        moved = self.objective.advanced("_margin", "_change", step)
-        return rows.withColumn("_margin", F.expr(moved)).drop("_change")
-
-    def _with_best_step(self, model: BoostedTrees, stage: Stage, rows: DataFrame) -> BoostedTrees:
-        """Append the stage with the step of least training error; one pass tries them all."""
-        steps = [share * self.rate * stage.trees for share in RATE_SHARES]
-        trials = self._advance(rows.withColumn("_step", F.explode(F.lit(steps))), "_step")
-        outcomes = trials.groupBy("_step", "_held_out").agg(self.objective.error()).collect()
-        errors = {(step, held_out): error for step, held_out, error in outcomes}
-        step = min(steps, key=lambda step: errors[step, False])
-        return replace(
-            model,
-            stages=(*model.stages, replace(stage, step=step)),
-            training_error=errors[step, False],
-            validation_error=errors.get((step, True)),
-        )
-
-    def _improves(self, model: BoostedTrees, best: BoostedTrees) -> bool:
-        if best.validation_error is None:
-            return not best.stages
-        return model.validation_error < best.validation_error * (1 - self.least_gain)
-
-    @staticmethod
-    def _tasks(rows: DataFrame, count: int) -> int:
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        return max(min(cores, math.ceil(count / MIN_TASK_ROWS)), math.ceil(count / MAX_TASK_ROWS))
+        ).fit(self.objective.targets(rows))

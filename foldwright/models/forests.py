@@ -1,6 +1,8 @@
-"""Spark ML's random forests, for callers that fit many and never look at single trees."""
+"""Spark ML's random forests, for callers that fit many and never look inside them.
+
+A forest of one tree is the way to have Spark ML draw the predictors of each split.
+"""
 
-import numpy as np
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.wrapper import JavaTransformer
@@ -9,10 +11,6 @@ from pyspark.ml.wrapper import JavaTransformer
 class FittedForest(JavaTransformer):
     """A forest left in the JVM; mirroring each of its trees in Python outlasts a small fit."""
 
-    def importances(self) -> np.ndarray:
-        """Each predictor's share in the gain of the splits."""
-        return self._call_java("featureImportances").toArray()
-
 
 class ForestRegressor(RandomForestRegressor):
     """A random forest regressor that fits to a :class:`FittedForest`."""

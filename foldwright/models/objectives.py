@@ -10,13 +10,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwright.functions.metrics import binary_log_loss, log_loss, mean_absolute_error
+from foldwright.functions.metrics import log_loss
 from foldwright.models.forests import ForestClassifier, ForestRegressor
 from foldwright.operators.vectors import as_category
 
 
 class Objective(ABC):
-    """A loss whose gradient a forest can learn."""
+    """A loss whose gradient a tree can learn."""
 
     @abstractmethod
     def start(self) -> Column:
@@ -24,22 +24,22 @@ class Objective(ABC):
 
     @abstractmethod
     def targets(self, rows: DataFrame) -> DataFrame:
-        """The ``vector``, ``_target`` and ``_weight`` that the next trees learn from."""
+        """The ``vector``, ``_target`` and any ``_weight`` that the next tree learns from."""
 
     @abstractmethod
     def prediction(self) -> Column:
         """The margin on the label's scale."""
 
     @abstractmethod
-    def error(self) -> Column:
-        """Aggregate: the figure that validation watches."""
+    def loss(self) -> Column:
+        """A row's part in the mean error that validation watches."""
 
-    def forest(self, output: str, **settings: object) -> Estimator:
-        """A forest whose model writes to the column ``output``."""
+    def tree(self, output: str, **settings: object) -> Estimator:
+        """A learner whose model writes to the column ``output``."""
         return ForestRegressor(predictionCol=output, **settings)
 
     def update(self, output: str) -> Column:
-        """A forest's output as plain numbers."""
+        """A tree's output as plain numbers."""
         return F.col(output)
 
     def advanced(self, margin: str, update: str, step: str) -> str:
@@ -54,34 +54,13 @@ class SquaredError(Objective):
         return F.expr("coalesce(avg(label), 0)")
 
     def targets(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("vector", "label - _margin AS _target", "1D AS _weight")
+        return rows.selectExpr("vector", "label - _margin AS _target")
 
     def prediction(self) -> Column:
         return F.col("_margin")
 
-    def error(self) -> Column:
-        return mean_absolute_error("label", "_margin")
-
-
-class Logistic(Objective):
-    """Labels 0 and 1. Weighting by the curvature makes each leaf's mean a Newton step."""
-
-    LEAST_CURVATURE = 0.01
-
-    def start(self) -> Column:
-        return F.expr("ln((count_if(label = 1) + 0.5D) / (count_if(label = 0) + 0.5D))")
-
-    def targets(self, rows: DataFrame) -> DataFrame:
-        curvature = f"greatest(_p * (1 - _p), {self.LEAST_CURVATURE}D)"
-        return rows.withColumn("_p", self.prediction()).selectExpr(
-            "vector", f"(label - _p) / {curvature} AS _target", f"{curvature} AS _weight"
-        )
-
-    def prediction(self) -> Column:
-        return F.expr("1 / (1 + exp(-_margin))")
-
-    def error(self) -> Column:
-        return F.avg(binary_log_loss(F.expr("label = 1"), self.prediction()))
+    def loss(self) -> Column:
+        return F.expr("abs(label - _margin)")
 
 
 class Softmax(Objective):
@@ -112,11 +91,10 @@ class Softmax(Objective):
         target = as_category(F.expr("double(k)"), "_target", len(self._labels))
         return copies.select("vector", target, "_weight")
 
-    def forest(self, output: str, **settings: object) -> Estimator:
+    def tree(self, output: str, **settings: object) -> Estimator:
         settings["minInstancesPerNode"] *= len(self._labels)
-        return ForestClassifier(
-            probabilityCol=output, predictionCol="", rawPredictionCol="", **settings
-        )
+        unused = {"predictionCol": "", "rawPredictionCol": ""}
+        return ForestClassifier(probabilityCol=output, weightCol="_weight", **unused, **settings)
 
     def update(self, output: str) -> Column:
         return vector_to_array(output)
@@ -132,5 +110,5 @@ class Softmax(Objective):
     def prediction(self) -> Column:
         return F.expr(f"array({', '.join(self._probabilities())})")
 
-    def error(self) -> Column:
-        return F.avg(log_loss(F.get(self.prediction(), F.expr("int(label)"))))
+    def loss(self) -> Column:
+        return log_loss(F.get(self.prediction(), F.expr("int(label)")))

@@ -8,27 +8,23 @@ from pyspark.sql import functions as F
 
 from foldwright.functions.expressions import double_literal, quoted
 from foldwright.operators.columns import require_columns
+from foldwright.operators.joins import lookup
+from foldwright.operators.ordering import with_positions
+from foldwright.runtime.workspace import materialize
 
-MAX_CATEGORIES = 255
 
+def with_category_index(rows: DataFrame, examples: DataFrame, column: str) -> tuple[DataFrame, int]:
+    """Add the categorical predictor ``<column>_index`` for Spark ML trees; also give its size.
 
-def fit_category_index(examples: DataFrame, column: str) -> tuple[Column, int]:
-    """The categorical predictor ``<column>_index`` for Spark ML trees, and its size.
-
-    The most frequent values that recur among the examples get an index of their own. Null and
-    all other values share index 0.
+    Every value among the examples has an index of its own. Null and unseen values share index 0.
     """
-    frequent = (
-        examples.where(F.isnotnull(column))
-        .groupBy(column)
-        .count()
-        .where("count > 1")
-        .orderBy(F.desc("count"), column)
-        .limit(MAX_CATEGORIES)
-    )
-    values = [row[0] for row in frequent.collect()]
-    index = F.zeroifnull(F.array_position(F.lit(values), F.col(column))).cast("double")
-    return as_category(index, f"{column}_index", len(values) + 1), len(values) + 1
+    name = f"{column}_index"
+    values = examples.select(column).dropna().distinct()
+    numbered = with_positions(values, [column])
+    indexes = materialize(numbered.select(column, F.expr("position + 1D").alias(name)))
+    size = indexes.count() + 1
+    index = as_category(F.zeroifnull(name), name, size)
+    return lookup(rows, indexes, [column]).select(*rows.columns, index), size
 
 
 def as_category(index: Column, name: str, size: int) -> Column:

@@ -7,12 +7,16 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from foldwright.models.boosting import MISSING, Boosting
+from foldwright.models import boosting
+from foldwright.models.binary_boosting import BinaryBoosting
+from foldwright.models.boosting import MISSING, Boosting, Errors, best_round
 from foldwright.models.linear import fit_least_squares
-from foldwright.models.objectives import Logistic, Softmax, SquaredError
-from foldwright.operators.vectors import with_vector
+from foldwright.models.objectives import Softmax, SquaredError
+from foldwright.operators.vectors import with_category_index, with_vector
+from tests.support import rows_of
 
-LEARNER = Boosting(SquaredError(), rounds=30, rate=0.1, depth=3, stage_trees=10, feature_share=1.0)
+LEARNER = Boosting(SquaredError(), rounds=30, rate=0.1, depth=3, feature_share=1.0)
+KEY = ["noise"]
 
 
 @pytest.fixture(scope="module")
@@ -26,46 +30,70 @@ def rows(spark):
     return with_vector(spark.createDataFrame(data), ["a", "b"], missing=MISSING).checkpoint()
 
 
-def test_single_tree_stages_are_classic_boosting_from_the_mean(rows):
-    model = replace(LEARNER, rounds=3, stage_trees=1, depth=1).fit(
-        rows.withColumn("label", F.expr("if(kind = 2, 10, 0)")), "label"
-    )
+def test_every_tree_has_the_stated_rate_starting_from_the_mean(rows, monkeypatch):
+    monkeypatch.setattr(boosting, "TREES_PER_PLAN", 2)
+    labelled = rows.withColumn("label", F.expr("if(kind = 2, 10, 0)"))
+    model = replace(LEARNER, rounds=3, depth=1).fit(labelled, KEY, "label")
     predicted = model.predict(rows).where("kind = 2").first().prediction
     assert (model.start, model.rounds) == (2.0, 3)
     assert predicted == pytest.approx(10 - 8 * 0.9**3)
+    assert [errors.training for errors in model.curve] == pytest.approx(3.2 * 0.9 ** np.arange(4))
 
 
-def test_validation_stops_boosting_on_noise_and_cuts_the_model_back(rows):
-    learner = replace(LEARNER, rounds=1000, patience=20, depth=6, leaf_rows=1)
-    model = learner.fit(rows, "noise", F.col("held_out"))
+def test_boosting_on_noise_stops_its_patience_after_the_best_round(rows):
+    learner = replace(LEARNER, rounds=1000, patience=4, depth=6, leaf_rows=1)
+    model = learner.fit(rows, KEY, "noise", F.col("held_out"))
     error = model.predict(rows.where("held_out")).agg(F.expr("avg(abs(noise - prediction))"))
-    assert model.rounds == 10
+    validation = [errors.validation for errors in model.curve[1:]]
+    assert model.rounds == np.argmin(validation) + 1 == len(validation) - 4
     assert model.validation_error == pytest.approx(error.first()[0])
 
 
-def test_a_stage_that_would_overshoot_is_damped(rows):
-    model = replace(LEARNER, rounds=20, stage_trees=20).fit(rows, "kind")
-    assert [stage.step for stage in model.stages] == [pytest.approx(1.0)]
+def test_any_fall_is_a_gain_and_a_tie_is_not():
+    assert best_round([Errors(0, error) for error in (0.5, 1, 1.1, 0.9995, 0.9995, 1)]) == 3
+
+
+def test_a_late_round_can_use_any_of_243_predictors(spark):
+    names = [f"x{index}" for index in range(243)]
+    data = pd.DataFrame(np.random.default_rng(0).integers(0, 2, (400, 243)), columns=names)
+    data["label"] = 1000 * data.x0 + 100 * data.x1 + 10 * data.x150 + data.x242
+    wide = with_vector(spark.createDataFrame(data.reset_index()), names)
+    wide = wide.select("index", "label", "vector").checkpoint()
+    model = replace(LEARNER, rounds=12, rate=1.0, depth=1).fit(wide, ["index"], "label")
+    assert model.training_error < 0.1
+
+
+def test_the_rows_drawn_do_not_depend_on_the_tasks(rows):
+    learner = replace(LEARNER, rounds=2, row_share=0.5)
+    one, other, undrawn = (
+        rows_of(each.fit(frame, KEY, "noise").predict(rows).select("noise", "prediction"))
+        for each, frame in [
+            (learner, rows.coalesce(1)),
+            (learner, rows.repartition(5)),
+            (replace(learner, row_share=1.0), rows),
+        ]
+    )
+    np.testing.assert_allclose(one, other, rtol=1e-12)
+    assert not np.allclose(one, undrawn)
 
 
-def test_later_stages_keep_the_useful_predictors_among_many(spark):
-    names = [f"x{index}" for index in range(30)]
-    data = pd.DataFrame(np.random.default_rng(0).random((600, 30)), columns=names)
-    wide = with_vector(spark.createDataFrame(data), names)
-    model = replace(LEARNER, rate=0.05, stage_features=4).fit(wide, "x17", F.col("x0") < 0.3)
-    error = model.predict(wide.where("x0 < 0.3")).agg(F.expr("avg(abs(x17 - prediction))"))
-    assert [stage.importances.argmax() for stage in model.stages] == [17] * 3
-    assert error.first()[0] < 0.05
+def test_a_round_whose_draw_is_empty_learns_from_all_rows(rows):
+    assert replace(LEARNER, rounds=1, row_share=1e-9).fit(rows.limit(3), KEY, "kind").rounds == 1
 
 
-def test_binary_probabilities(rows):
-    labelled = rows.withColumn("label", F.expr("int(kind = 1)"))
-    model = replace(LEARNER, objective=Logistic()).fit(labelled, "label", F.col("held_out"))
-    assert model.validation_error < 0.15
+def test_binary_trees_tell_300_categories_apart(spark):
+    table = spark.range(3000).selectExpr("id", "id % 300 AS aisle", "pmod(hash(aisle), 2) AS label")
+    indexed, size = with_category_index(table, table, "aisle")
+    vectors = with_vector(indexed.withColumn("constant", F.lit(1)), ["constant"], ["aisle_index"])
+    model = BinaryBoosting(rounds=2, rate=0.1, depth=1, bins=size).fit(vectors, ["id"], "label")
+    assert model.predict(vectors).where("round(prediction) <> label").isEmpty()
+    assert model.training_error < 0.15
+    assert model.split_counts() == {1: 2}
 
 
 def test_three_class_probabilities(rows):
-    model = replace(LEARNER, objective=Softmax(3)).fit(rows.where("NOT held_out"), "kind")
+    learner = replace(LEARNER, objective=Softmax(3), rounds=5)
+    model = learner.fit(rows.where("NOT held_out"), KEY, "kind")
     scored = model.predict(rows.where("held_out")).select("kind", "prediction").toPandas()
     probabilities = np.stack(scored.prediction)
     assert probabilities.sum(axis=1) == pytest.approx(1)
@@ -73,8 +101,11 @@ def test_three_class_probabilities(rows):
 
 
 def test_without_rows_all_classes_are_equally_likely(rows):
-    model = replace(LEARNER, objective=Softmax(3)).fit(rows.limit(0), "kind")
+    model = replace(LEARNER, objective=Softmax(3)).fit(rows.limit(0), KEY, "kind")
     assert model.predict(rows).first().prediction == pytest.approx([1 / 3] * 3)
+    assert model.curve_table(rows.sparkSession, "loss").isEmpty()
+    undecided = BinaryBoosting(rounds=5, rate=0.1, depth=2).fit(rows.limit(0), KEY, "kind")
+    assert (undecided.rounds, undecided.predict(rows).first().prediction) == (0, 0.5)
 
 
 @pytest.mark.parametrize("dependent", [False, True])
