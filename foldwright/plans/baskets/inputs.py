@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from foldwright.functions.expressions import named
 from foldwright.operators.columns import stack_tagged
 from foldwright.operators.joins import lookup
+from foldwright.runtime.filesystem import literal_glob
 from foldwright.runtime.runs import report
 from foldwright.sources.csv_files import read_csv_by_name, read_csv_checked
 from foldwright.sources.schemas import SCHEMAS, without
-from foldwright.sources.stored import files_fingerprint, store_once
-from foldwright.sources.tables import has_table, read_table
+from foldwright.sources.stored import files_fingerprint, list_files, store_once
+from foldwright.sources.tables import has_table, read_table, table_path
 
 LINE_SETS = ("prior", "train")
 LINE_FIELDS = without(SCHEMAS["basket_lines"], "line_set")
@@ -49,6 +50,23 @@ def read_lines(spark: SparkSession, location: str, line_set: str | None = None)
     return lines if line_set is None else lines.where(lines["line_set"] == line_set)
 
 
+def list_line_files(spark: SparkSession, location: str) -> DataFrame:
+    """The files behind :func:`read_lines`; their ``form`` is ``table`` or a CSV file's line set."""
+    in_table = has_table(spark, location, "basket_lines")
+    paths = {"table": table_path(location, "basket_lines")} if in_table else line_files(location)
+    return stack_tagged({form: list_files(spark, [path]) for form, path in paths.items()}, "form")
+
+
+def read_line_files(files: DataFrame) -> DataFrame:
+    """The lines in some of the files of :func:`list_line_files`; no other file is opened."""
+    spark = files.sparkSession
+    paths = dict(files.groupBy("form").agg(*named(paths="collect_list(path)")).collect())
+    tables = map(literal_glob, paths.pop("table", []))
+    lines = spark.read.schema(SCHEMAS["basket_lines"]).parquet(*tables)
+    sets = {name: read_csv_by_name(spark, own, LINE_FIELDS) for name, own in paths.items()}
+    return lines.unionByName(stack_tagged(sets, "line_set")) if sets else lines
+
+
 def read_catalogue(spark: SparkSession, location: str) -> DataFrame:
     """Each product's aisle and department."""
     products = read_table(spark, location, "basket_products")

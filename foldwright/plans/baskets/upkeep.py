@@ -1,9 +1,11 @@
 """A stored user-product history that new order lines are merged into."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwright.plans.baskets.history import of_last_order, per_user_product, with_buyers
-from foldwright.plans.baskets.inputs import LINE_SETS, read_lines, read_orders
+from foldwright.plans.baskets.inputs import LINE_SETS, list_line_files, read_line_files, read_orders
 from foldwright.runtime.workspace import scratch_path
 from foldwright.sources.keyed_table import KeyedTable
 
@@ -11,6 +13,7 @@ HISTORY_SCHEMA = (
     "user_id BIGINT, product_id BIGINT, n_lines BIGINT, sum_cart_position BIGINT, "
     "last_order_number INT, last_order_id BIGINT, action STRING"
 )
+LEDGER_SCHEMA = "path STRING, form STRING, length BIGINT"
 
 # How the last order of a stored row and that of an incoming row combine.
 LATER_ORDER = {
@@ -24,11 +27,19 @@ def history_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, HISTORY_SCHEMA, ["user_id", "product_id"])
 
 
+def _action_of(parts: str) -> str:
+    """Aggregate: the action that all parts have, or else ``updated``."""
+    return (
+        f"CASE count_if({parts} = 'kept') - count_if({parts} = 'inserted')"
+        " WHEN count(*) THEN 'kept' WHEN -count(*) THEN 'inserted' ELSE 'updated' END"
+    )
+
+
 def merge_lines(table: KeyedTable, lines: DataFrame, orders: DataFrame, batch: str) -> None:
     """Add a named batch of lines to the history; a batch that was merged before is skipped.
 
-    ``action`` records what last happened to a row. The first batch's rows are ``kept`` until
-    a later one has ``updated`` them or ``inserted`` others.
+    ``action`` tells what the latest orders, the train lines, did to a row of the prior history:
+    they ``inserted`` or ``updated`` it, or it was ``kept``.
     """
     if table.has_batch(batch):
         return
@@ -38,21 +49,42 @@ def merge_lines(table: KeyedTable, lines: DataFrame, orders: DataFrame, batch: s
         sum_cart_position="sum(add_to_cart_order)",
         last_order_number="int(max(order_number))",
         last_order_id=f"{of_last_order()}.order_id",
-        action="'kept'",
+        action=_action_of("if(line_set = 'prior', 'kept', 'inserted')"),
     )
     combine = {
         "n_lines": "sum(n_lines)",
         "sum_cart_position": "sum(sum_cart_position)",
         **LATER_ORDER,
-        "action": "if(count(*) > 1, 'updated', 'inserted')",
+        "action": _action_of("action"),
     }
     table.merge(totals, batch, combine)
 
 
 def history_merge(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Store the history of the prior lines, merge the train lines in, and return the table."""
-    table = history_table(spark, f"{output or scratch_path(spark, 'history')}/user_products")
+    """Merge the files of lines that are new since the last run into the history, and return it.
+
+    New files are first entered in a ledger, as a named batch. Their prior lines and then their
+    train lines are merged under that name, so a run that was stopped is finished by the next one,
+    and no line counts twice. A file that has changed in length since it was merged is an error.
+    """
+    folder = output or scratch_path(spark, "history")
+    table = history_table(spark, f"{folder}/user_products")
+    ledger = KeyedTable(spark, f"{folder}/merged_files", LEDGER_SCHEMA, ["path"], buckets=1)
     orders = read_orders(spark, location)
-    for line_set in LINE_SETS:
-        merge_lines(table, read_lines(spark, location, line_set), orders, batch=line_set)
+
+    def merge_last_entry() -> None:
+        entry = ledger.last_batch()
+        if entry and not table.has_batch(f"{entry}_{LINE_SETS[-1]}"):
+            lines = read_line_files(ledger.read_last_batch())
+            for name in LINE_SETS:
+                own = lines.where(lines["line_set"] == name)
+                merge_lines(table, own, orders, f"{entry}_{name}")
+
+    merge_last_entry()
+    unseen = list_line_files(spark, location).join(ledger.read(), ["path", "length"], "left_anti")
+    if not unseen.isEmpty():
+        if changed := ledger.matching(unseen).first():
+            raise ValueError(f"{changed.path} changed after it was merged; add lines as new files")
+        ledger.upsert(unseen, f"files_{uuid4().hex}")
+        merge_last_entry()
     return table.read()

@@ -10,7 +10,7 @@ from foldwright.sources.csv_files import read_csv_by_name
 from foldwright.sources.model_folder import read_model_scores
 from foldwright.sources.schemas import MONTH_COLUMNS, SCHEMAS
 from foldwright.sources.stored import files_fingerprint, stored_table
-from foldwright.sources.tables import has_table, read_table
+from foldwright.sources.tables import has_table, is_multiline, read_table
 
 # The headings of prediction files: ParcelId, 201610, 201611 and so on.
 HEADINGS = {"parcelid": "ParcelId", **{name: name.removeprefix("m") for name in MONTH_COLUMNS}}
@@ -22,9 +22,9 @@ def _parsed_once(
     table: str,
     store: str,
     finish: Callable[[DataFrame], DataFrame] | None = None,
-    multiline: bool = False,
 ) -> DataFrame:
     """The stored copy of a CSV input, which is parsed only if its files are new or changed."""
+    multiline = is_multiline(spark, table)
 
     def parse() -> DataFrame:
         records = read_csv_by_name(spark, path, SCHEMAS[table], multiline=multiline)
@@ -34,12 +34,10 @@ def _parsed_once(
     return stored_table(spark, store, fingerprint, parse)
 
 
-def load_narrow_parcels(
-    spark: SparkSession, path: str, store: str, *, multiline: bool = False
-) -> DataFrame:
+def load_narrow_parcels(spark: SparkSession, path: str, store: str) -> DataFrame:
     """The parcels of a CSV path in single precision, parsed once and then read from ``store``."""
     folder = f"{store}/narrow_parcels"
-    return _parsed_once(spark, path, "parcels", folder, narrow_doubles, multiline)
+    return _parsed_once(spark, path, "parcels", folder, narrow_doubles)
 
 
 def _read(spark: SparkSession, location: str, table: str, store: str | None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 from contextlib import closing
+from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,12 @@ def base_name(path: str) -> str:
     return path.rstrip("/").rpartition("/")[2]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its scheme, as :func:`find` gives it."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is present."""
     filesystem, location = _resolve(spark, path)
@@ -40,6 +47,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode("utf-8"))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return stream.readAllBytes().decode("utf-8")
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file another name on the same file system."""
     filesystem, location = _resolve(spark, path)
@@ -57,9 +71,19 @@ class OwnFolder:
             raise FileExistsError(path)
         self._filesystem.mkdirs(self._location)
 
-    def remove(self) -> None:
-        """Remove the folder with its contents now."""
-        self._filesystem.delete(self._location, True)
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes under each entry whose name matches a glob pattern."""
+        entries = (status.getPath() for status in self._filesystem.listStatus(self._location))
+        return {
+            entry.getName(): self._filesystem.getContentSummary(entry).getLength()
+            for entry in entries
+            if fnmatchcase(entry.getName(), pattern)
+        }
+
+    def remove(self, entry: str | None = None) -> None:
+        """Remove the folder with its contents now, or just one entry of it."""
+        location = self._location if entry is None else self._location.suffix(f"/{entry}")
+        self._filesystem.delete(location, True)
 
     def remove_at_exit(self) -> None:
         """Remove the folder with its contents when the application ends."""

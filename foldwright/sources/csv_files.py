@@ -1,6 +1,6 @@
 """CSV files with declared schemas. A path may name one file or a folder of them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +21,33 @@ DIALECT = {
 # How numpy and pandas spell non-finite numbers. Java's NaN and Infinity are read as well.
 NON_FINITE = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
 
+# Left unset, the last role goes to NUL, which would then vanish from quoted fields.
+_PARSING = {**DIALECT, **NON_FINITE, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
+
 
 def _reader(spark: SparkSession) -> DataFrameReader:
-    reader = spark.read.options(**DIALECT, **NON_FINITE, header=True, mode="FAILFAST")
-    # Left unset, this role goes to NUL, which would then vanish from quoted fields.
-    return reader.option("charToEscapeQuoteEscaping", DIALECT["quote"])
+    return spark.read.options(**_PARSING, header=True)
+
+
+def _raw_records(spark: SparkSession, path: str, header: bool) -> DataFrame:
+    """Each ``record`` of two or more fields exactly as it was written, less its line end.
+
+    Left to find the line end itself, Spark turns a quoted CR LF into LF. Told that it is LF, it
+    cannot tell the CR before it from a quoted one. So it is only asked to find the records: it
+    hands over the raw text of each, because none fits a schema of one field.
+    """
+    found = _reader(spark).csv(
+        literal_glob(path),
+        "first STRING, raw STRING",
+        header=header,
+        multiLine=True,
+        lineSep="\n",
+        mode="PERMISSIVE",
+        columnNameOfCorruptRecord="raw",
+    )
+    too_short = F.raise_error(F.concat(F.lit("a CSV record has only one field: "), F.col("first")))
+    record = F.regexp_replace(F.coalesce("raw", too_short), r"\A\n+|\r?\n?\z", "")
+    return found.where("raw IS NOT NULL OR first <> '\\r'").select(record.alias("record"))
 
 
 def read_csv_by_position(
@@ -39,15 +61,18 @@ def read_csv_by_position(
     """Read fields in the schema's order, whatever the header says; a bad record fails.
 
     ``multiline`` allows line breaks inside quotes. Such files cannot be split, so a large
-    input should come as many files. If a file's lines end in CR LF, Spark also reads a CR LF
-    inside quotes as a plain line feed.
+    input should come as many files. Quoted text is kept exactly, whatever the lines end in.
     """
-    return _reader(spark).csv(literal_glob(path), schema, header=header, multiLine=multiline)
+    if not multiline or len(schema) == 1:
+        return _reader(spark).csv(literal_glob(path), schema, header=header, multiLine=multiline)
+    options = {name: str(value) for name, value in _PARSING.items()} | {"lineSep": "\n"}
+    fields = F.from_csv("record", schema.toDDL(), options)
+    return _raw_records(spark, path, header).select(F.inline(F.array(fields)))
 
 
 def read_csv_by_name(
     spark: SparkSession,
-    path: str,
+    path: str | Sequence[str],
     schema: StructType,
     *,
     headings: Mapping[str, str] | None = None,
@@ -56,9 +81,9 @@ def read_csv_by_name(
     """Read the schema's columns wherever the header puts them; a bad record fails.
 
     Headers match without regard to case, and ``headings`` gives a second accepted heading
-    per column. Other columns are not parsed. All files under one path must share a header.
+    per column. Other columns are not parsed. All the files must share a header.
     """
-    path = literal_glob(path)
+    path = [literal_glob(one) for one in ([path] if isinstance(path, str) else path)]
     header = _reader(spark).csv(path).columns
     column_of = {name.lower(): name for name in schema.names}
     column_of.update({heading.lower(): name for name, heading in (headings or {}).items()})

@@ -1,71 +1,117 @@
 """A Parquet table that takes upserts by key, each batch exactly once.
 
-A batch writes only the rows that it changes, into a new folder that becomes visible all at
-once. Readers lay the changes over the last full copy, and every few batches a new full copy
-is written to keep that cheap. One writer at a time is assumed.
+Rows are filed in buckets by a hash of the leading key and sorted within them. A batch reads only
+the buckets it touches and adds a layer to each. When a bucket has gathered too many layers, its
+small ones are merged. A manifest names the live layers and makes a batch visible all at once.
+One writer at a time is assumed.
 """
 
+import json
 import re
-from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
+from collections import deque
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from foldwright.functions.expressions import named
-from foldwright.operators.columns import stack_tagged
-from foldwright.runtime.filesystem import base_name, literal_glob
+from foldwright.runtime import filesystem
+from foldwright.runtime.filesystem import OwnFolder
 from foldwright.runtime.workspace import ScratchTable
-from foldwright.sources.stored import complete_copies, write_complete
+from foldwright.sources.stored import MARKER, complete_copies
 
-CHANGES_PER_FULL_COPY = 16
-_FULL_COPY = ""
+MAX_LAYERS = 8
 
+# A frame that was read from the table stays valid until this many batches have followed.
+RETAINED_VERSIONS = 3
 
-class _Version(NamedTuple):
-    number: int
-    batch: str
-    path: str
 
+@dataclass(frozen=True)
+class _Manifest:
+    """One version: per bucket its layers' folders and bytes, oldest first, and the batch's own."""
+
+    buckets: int
+    number: int = 0
+    batch: str | None = None
+    written: list[str] = field(default_factory=list)
+    layers: dict[str, dict[str, int]] = field(default_factory=dict)
+
+    def folders(self, buckets: Iterable[str] | None = None) -> list[str]:
+        wanted = self.layers if buckets is None else buckets
+        return [folder for bucket in wanted for folder in self.layers.get(bucket, ())]
 
-class KeyedTable:
-    """The table stored under ``path``, with one row per value of its non-null ``keys``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+def _worth_merging(layers: Mapping[str, int]) -> list[str]:
+    """The newest layers, back to one that is much larger than all after it and so can stay."""
+    merged, size = [], 0
+    for folder in reversed(layers):
+        if len(merged) >= MAX_LAYERS // 2 and layers[folder] > 2 * size:
+            break
+        merged.append(folder)
+        size += layers[folder]
+    return merged
+
+
+class KeyedTable:
+    """The table stored under ``path``, with one row per value of its non-null ``keys``.
+
+    ``buckets`` is fixed by the first batch and defaults to the session's shuffle partitions.
+    Layers that this object wrote are removed once they are superseded. Those of earlier runs are
+    left alone; :meth:`superseded` lists them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        buckets: int | None = None,
+    ):
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema)
         self._keys = list(keys)
+        self._buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._own_layers: dict[str, OwnFolder] = {}
+        self._own_versions: deque[tuple[OwnFolder, _Manifest]] = deque()
 
     def read(self) -> DataFrame:
-        """The current rows. Later batches do not affect the returned frame."""
-        base, *changes = self._layers()
-        if not changes:
-            return base
-        latest = self._latest(changes)
-        return latest.unionByName(base.join(latest, self._keys, "left_anti"))
+        """The current rows."""
+        stacks = [list(layers) for layers in self._manifest().layers.values()]
+        base = self._scan([stack[0] for stack in stacks])
+        if changes := [folder for stack in stacks for folder in stack[1:]]:
+            latest = self._latest(self._scan(changes))
+            base = latest.unionByName(base.join(latest, self._keys, "left_anti"))
+        return base.drop("_version")
+
+    def last_batch(self) -> str | None:
+        """The name of the batch that was applied last."""
+        return self._manifest().batch
 
     def has_batch(self, batch: str) -> bool:
         """Whether the batch of this name has been applied."""
-        return any(version.batch == batch for version in self._versions())
+        return batch == self.last_batch() or filesystem.exists(self._spark, self._receipt(batch))
 
-    def read_batch(self, batch: str) -> DataFrame:
-        """The rows that one applied batch wrote."""
-        return self._scan({version.batch: version for version in self._versions()}[batch])
+    def read_last_batch(self) -> DataFrame:
+        """The rows that the last batch wrote."""
+        return self._scan(self._manifest().written).drop("_version")
 
     def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows that share their key, or the columns ``on``, with one of ``rows``.
+        """The stored rows that share their key, or its first columns ``on``, with one of ``rows``.
 
-        The layers are filtered before they are reconciled, and the range of the first column
-        lets the scans skip the row groups that lie outside it.
+        Only the buckets of ``rows`` are opened, and of those only the row groups in their range.
         """
-        on = list(on or self._keys)
-        in_range = F.col(on[0]).between(*rows.agg(F.min(on[0]), F.max(on[0])).first())
-        wanted = rows.select(*on)
-        return self._latest(
-            [layer.where(in_range).join(wanted, on, "left_semi") for layer in self._layers()]
-        )
+        on, lead, manifest = list(on or self._keys), self._keys[0], self._manifest()
+        wanted = rows.select(*on).to(StructType([self._schema[name] for name in on]))
+        least, greatest, buckets = wanted.agg(
+            F.min(lead), F.max(lead), F.collect_set(self._bucket(manifest))
+        ).first()
+        stored = self._scan(manifest.folders(buckets)).where(F.col(lead).between(least, greatest))
+        return self._latest(stored.join(wanted, on, "left_semi")).drop("_version")
 
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Insert or replace ``rows``, one per key, unless the batch was applied before."""
@@ -73,9 +119,15 @@ class KeyedTable:
             raise ValueError(f"a batch name consists of letters, digits and underscores: {batch!r}")
         if self.has_batch(batch):
             return
-        self._commit(rows, batch)
-        if len(self._live_versions()) > CHANGES_PER_FULL_COPY:
-            self.compact()
+        before = self._manifest()
+        number = before.number + 1
+        typed = rows.select(*self._schema.names).to(self._schema)
+        written = self._write(typed.withColumn("_version", F.lit(number).cast("bigint")), before)
+        layers = self._compacted(before, written)
+        for bucket, layer in written.items():
+            layers[bucket] = layers.get(bucket, {}) | layer
+        folders = [folder for layer in written.values() for folder in layer]
+        self._commit(before, _Manifest(before.buckets, number, batch, folders, layers))
 
     def merge(self, rows: DataFrame, batch: str, combine: Mapping[str, Column | str]) -> None:
         """Upsert ``rows``, aggregating each with the stored row of its key by ``combine``.
@@ -97,14 +149,16 @@ class KeyedTable:
 
         self._upsert_from(rows, batch, unseen)
 
-    def compact(self) -> None:
-        """Write the current rows as a new full copy."""
-        self._commit(self.read(), _FULL_COPY)
+    def superseded(self) -> list[str]:
+        """The folders of layers that the current version does not need."""
+        live = set(self._manifest().folders())
+        stored = filesystem.find(self._spark, f"{self._path}/layers", "*/_bucket=*")
+        return [path for path in stored if "/".join(path.split("/")[-2:]) not in live]
 
     def _upsert_from(
         self, rows: DataFrame, batch: str, derive: Callable[[DataFrame], DataFrame]
     ) -> None:
-        if not self._versions():
+        if self.last_batch() is None:
             self.upsert(rows, batch)
         elif not self.has_batch(batch):
             # Staging gives the batch its true size: a small one filters the stored rows where
@@ -113,38 +167,72 @@ class KeyedTable:
             self.upsert(derive(staged.frame), batch)
             staged.drop()
 
-    def _versions(self) -> list[_Version]:
-        versions = []
-        for path in complete_copies(self._spark, self._path):
-            number, batch, _ = base_name(path).split("-")
-            versions.append(_Version(int(number), batch, path))
-        return sorted(versions)
-
-    def _live_versions(self) -> list[_Version]:
-        versions = self._versions()
-        copies = [index for index, version in enumerate(versions) if version.batch == _FULL_COPY]
-        return versions[max(copies, default=0) :]
-
-    def _scan(self, version: _Version) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(literal_glob(version.path))
-
-    def _layers(self) -> list[DataFrame]:
-        """The last full copy and the changes since, oldest first."""
-        layers = [self._scan(version) for version in self._live_versions()]
-        return layers or [self._spark.createDataFrame([], self._schema)]
-
-    def _latest(self, layers: Sequence[DataFrame]) -> DataFrame:
-        if len(layers) == 1:
-            return layers[0]
+    def _manifest(self) -> _Manifest:
+        versions = complete_copies(self._spark, self._path)
+        if not versions:
+            return _Manifest(self._buckets)
+        latest = filesystem.read_text(self._spark, f"{versions[-1]}/manifest")
+        return _Manifest(**json.loads(latest))
+
+    def _receipt(self, batch: str) -> str:
+        return f"{self._path}/applied/{batch}"
+
+    def _bucket(self, manifest: _Manifest) -> Column:
+        return F.pmod(F.hash(self._keys[0]), F.lit(manifest.buckets)).cast("string")
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        layout = StructType([*self._schema, StructField("_version", LongType())])
+        paths = [filesystem.literal_glob(f"{self._path}/layers/{folder}") for folder in folders]
+        return self._spark.read.schema(layout).parquet(*paths)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_version"))
-        return (
-            stack_tagged(dict(enumerate(layers)), "_version")
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where("_age = 1")
-            .drop("_version", "_age")
+        numbered = rows.withColumn("_age", F.row_number().over(newest_first))
+        return numbered.where("_age = 1").drop("_age")
+
+    def _write(self, rows: DataFrame, manifest: _Manifest) -> dict[str, dict[str, int]]:
+        """Write one layer for each bucket that has rows; return its folder and size."""
+        name = uuid4().hex
+        own = OwnFolder(self._spark, f"{self._path}/layers/{name}")
+        (
+            rows.withColumn("_bucket", self._bucket(manifest))
+            .hint("rebalance", "_bucket")
+            .sortWithinPartitions("_bucket", *self._keys)
+            .write.parquet(own.path, "append", partitionBy="_bucket")
         )
-
-    def _commit(self, rows: DataFrame, batch: str) -> None:
-        number = max((version.number for version in self._versions()), default=0) + 1
-        stored = rows.select(*self._schema.names).to(self._schema)
-        write_complete(self._spark, self._path, f"{number:08d}-{batch}", stored.write.parquet)
+        written = {}
+        for part, size in own.sizes("_bucket=*").items():
+            self._own_layers[f"{name}/{part}"] = own
+            written[part.removeprefix("_bucket=")] = {f"{name}/{part}": size}
+        if not written:
+            own.remove()
+        return written
+
+    def _compacted(self, manifest: _Manifest, touched: Iterable[str]) -> dict[str, dict[str, int]]:
+        """The manifest's layers, after making room for one more in each touched bucket."""
+        layers = dict(manifest.layers)
+        full = [bucket for bucket in touched if len(layers.get(bucket, ())) >= MAX_LAYERS]
+        if merged := {folder for bucket in full for folder in _worth_merging(layers[bucket])}:
+            replacements = self._write(self._latest(self._scan(sorted(merged))), manifest)
+            for bucket in full:
+                kept = {name: size for name, size in layers[bucket].items() if name not in merged}
+                layers[bucket] = kept | replacements[bucket]
+        return layers
+
+    def _commit(self, before: _Manifest, after: _Manifest) -> None:
+        # The last batch is known by its manifest, every earlier one by an empty file.
+        if before.batch and not filesystem.exists(self._spark, self._receipt(before.batch)):
+            filesystem.write_text(self._spark, self._receipt(before.batch), "")
+        name = f"{after.number:012d}-{after.batch}-{uuid4().hex}"
+        version = OwnFolder(self._spark, f"{self._path}/{name}")
+        filesystem.write_text(self._spark, f"{version.path}/manifest", json.dumps(asdict(after)))
+        filesystem.write_text(self._spark, f"{version.path}/{MARKER}", "")
+
+        self._own_versions.append((version, after))
+        if len(self._own_versions) > RETAINED_VERSIONS:
+            self._own_versions.popleft()[0].remove()
+        needed = {folder for _, manifest in self._own_versions for folder in manifest.folders()}
+        in_use = {own for folder, own in self._own_layers.items() if folder in needed}
+        for folder in self._own_layers.keys() - needed:
+            own = self._own_layers.pop(folder)
+            own.remove(filesystem.base_name(folder) if own in in_use else None)

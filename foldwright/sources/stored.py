@@ -57,7 +57,12 @@ def content_fingerprint(frame: DataFrame, *settings: object) -> str:
     return hashlib.sha256(repr((tuple(totals), settings)).encode("utf-8")).hexdigest()[:24]
 
 
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of the files at or under some paths."""
+    files = spark.read.format("binaryFile").load([filesystem.literal_glob(path) for path in paths])
+    return files.select("path", "length", "modificationTime")
+
+
 def files_fingerprint(spark: SparkSession, paths: Sequence[str], *settings: object) -> str:
     """A digest of the names, sizes and times of input files, without reading their contents."""
-    files = spark.read.format("binaryFile").load([filesystem.literal_glob(path) for path in paths])
-    return content_fingerprint(files.select("path", "length", "modificationTime"), *settings)
+    return content_fingerprint(list_files(spark, paths), *settings)

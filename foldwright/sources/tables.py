@@ -6,6 +6,14 @@ from foldwright.runtime import filesystem
 from foldwright.sources.csv_files import read_csv_by_name
 from foldwright.sources.schemas import SCHEMAS
 
+MULTILINE_SETTING = "spark.foldwright.multilineTables"
+TABLES_WITH_FREE_TEXT = "basket_products,parcels"
+
+
+def is_multiline(spark: SparkSession, name: str) -> bool:
+    """Whether a table's CSV may have line breaks in quotes, at the price of one task per file."""
+    return name in spark.conf.get(MULTILINE_SETTING, TABLES_WITH_FREE_TEXT).split(",")
+
 
 def table_path(location: str, name: str) -> str:
     """The Parquet file or folder of a table."""
@@ -23,4 +31,5 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
         return spark.read.schema(SCHEMAS[name]).parquet(table_path(location, name))
     if not filesystem.exists(spark, f"{location}/{name}.csv"):
         raise FileNotFoundError(f"neither {name}.parquet nor {name}.csv is in {location}")
-    return read_csv_by_name(spark, f"{location}/{name}.csv", SCHEMAS[name])
+    multiline = is_multiline(spark, name)
+    return read_csv_by_name(spark, f"{location}/{name}.csv", SCHEMAS[name], multiline=multiline)

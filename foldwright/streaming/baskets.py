@@ -69,7 +69,7 @@ def user_product_history(
     def store(lines: DataFrame, batch: str) -> None:
         seen.insert_new(lines.distinct(), batch)
         totals = per_user_product(
-            with_buyers(seen.read_batch(batch), orders, "order_number"),
+            with_buyers(seen.read_last_batch(), orders, "order_number"),
             n_orders="count(*)",
             first_order_number="int(min(order_number))",
             last_order_number="int(max(order_number))",

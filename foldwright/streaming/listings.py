@@ -88,7 +88,7 @@ def blend_scores(
 
     def store(scores: DataFrame, batch: str) -> None:
         seen.insert_new(distinct_scores(scores, "listing_id", CLASSES), batch)
-        affected = seen.matching(seen.read_batch(batch), on=["listing_id"])
+        affected = seen.matching(seen.read_last_batch(), on=["listing_id"])
         blend.upsert(average_models(affected, "listing_id", CLASSES), batch)
 
     job.for_each_batch(job.arrivals(location, "listing_scores"), store)

@@ -22,8 +22,12 @@ AS_ON_A_CLUSTER = {
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("tests", "local[*]", {"spark.sql.shuffle.partitions": "8"})
+def spark(tmp_path_factory):
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+    }
+    session = build_session("tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -47,6 +51,11 @@ def small() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def medium() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), files=3, **odd_tables())

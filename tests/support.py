@@ -37,6 +37,14 @@ def write_tables(folder: Path, files: int = 1, **tables: list) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, files: dict[str, str]) -> str:
+    """Write text files, byte for byte, and return their folder."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode("utf-8"))
+    return str(folder)
+
+
 def add_file(folder: Path, name: str, rows: pa.Table) -> None:
     """Let one more file arrive in a table's folder."""
     table = folder / f"{name}.parquet"
@@ -59,11 +67,9 @@ def plan_of(frame: DataFrame) -> str:
 def run_sql(location: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables at a location."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(location, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")
+        for path in Path(location).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return pa.table(connection.sql(sql))
 
 
