@@ -103,9 +103,9 @@ def clean(text: ColumnOrName, stop_words: Sequence[str] = ()) -> Column:
     return F.regexp_replace(rewritten(plain, REWRITES), "  +", " ")
 
 
-def tokens(text: ColumnOrName) -> Column:
-    """The runs of letters and digits in the cleaned text."""
-    return F.regexp_extract_all(clean(text), F.lit(f"[{ascii_lowercase}{digits}]+"), 0)
+def tokens(cleaned_text: ColumnOrName) -> Column:
+    """The runs of letters and digits in a cleaned text."""
+    return F.regexp_extract_all(cleaned_text, F.lit(f"[{ascii_lowercase}{digits}]+"), 0)
 
 
 def word_runs(text: ColumnOrName, least_length: int) -> Column:

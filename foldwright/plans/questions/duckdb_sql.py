@@ -117,3 +117,10 @@ SELECT is_duplicate, count(*) AS n_pairs, n_pairs / sum(count(*)) OVER () AS obs
        target_share / observed_share AS weight
 FROM question_pairs WHERE is_duplicate IS NOT NULL GROUP BY is_duplicate
 """
+
+MEAN_DUPLICATE_PROBABILITY = """
+SELECT pair_id, count(probability) AS n_models, avg(probability) AS probability
+FROM question_pairs LEFT JOIN (SELECT DISTINCT * FROM question_scores) USING (pair_id)
+WHERE is_duplicate IS NULL
+GROUP BY pair_id
+"""

@@ -7,7 +7,7 @@ from foldwright.functions.arrays import pad_front
 from foldwright.operators import vocabulary as dictionary
 from foldwright.operators.embeddings import with_pooled_similarity, with_word_vectors
 from foldwright.operators.vocabulary import INDEX_LIMIT
-from foldwright.plans.questions.cleaning import read_tokens
+from foldwright.plans.questions.cleaning import RULES_ONLY, Cleaning, read_tokens
 from foldwright.plans.questions.inputs import read_word_vectors
 from foldwright.runtime.runs import report
 from foldwright.runtime.workspace import checkpoint
@@ -20,9 +20,15 @@ def ranked_tokens(pairs: DataFrame) -> DataFrame:
     return dictionary.rank_tokens(pairs, F.concat("tokens1", "tokens2"))
 
 
-def vocabulary(spark: SparkSession, location: str, *, index_limit: int = INDEX_LIMIT) -> DataFrame:
+def vocabulary(
+    spark: SparkSession,
+    location: str,
+    *,
+    index_limit: int = INDEX_LIMIT,
+    cleaning: Cleaning = RULES_ONLY,
+) -> DataFrame:
     """The frequency-ranked token dictionary over all train and test questions."""
-    ranked = ranked_tokens(read_tokens(spark, location))
+    ranked = ranked_tokens(read_tokens(spark, location, cleaning))
     report("question_vocabulary", distinct_tokens=ranked.count())
     return dictionary.cut_vocabulary(ranked, index_limit)
 
@@ -33,19 +39,25 @@ def sequences(
     *,
     length: int = SEQUENCE_LENGTH,
     index_limit: int = INDEX_LIMIT,
+    cleaning: Cleaning = RULES_ONLY,
 ) -> DataFrame:
     """Both questions of every pair as token indexes of a fixed length, padded in front."""
-    pairs = checkpoint(read_tokens(spark, location))
+    pairs = checkpoint(read_tokens(spark, location, cleaning))
     indexes = dictionary.token_indexer(ranked_tokens(pairs), index_limit)
     padded = [pad_front(indexes(f"tokens{n}"), length).alias(f"sequence{n}") for n in (1, 2)]
     return pairs.select("pair_id", *padded, "is_duplicate")
 
 
 def embedding_matrix(
-    spark: SparkSession, location: str, *, index_limit: int = INDEX_LIMIT
+    spark: SparkSession,
+    location: str,
+    *,
+    index_limit: int = INDEX_LIMIT,
+    cleaning: Cleaning = RULES_ONLY,
 ) -> DataFrame:
     """The pretrained vector of every vocabulary index; zeros for padding and unknown words."""
-    kept = dictionary.cut_vocabulary(ranked_tokens(read_tokens(spark, location)), index_limit)
+    ranked = ranked_tokens(read_tokens(spark, location, cleaning))
+    kept = dictionary.cut_vocabulary(ranked, index_limit)
     padding = spark.range(1).selectExpr("0 AS token_index", "string(NULL) AS token")
     indexes = kept.select("token_index", "token").union(padding)
     vectors = read_word_vectors(spark, location)

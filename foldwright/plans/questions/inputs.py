@@ -8,12 +8,16 @@ from foldwright.operators.columns import stack_tagged
 from foldwright.operators.embeddings import WordVectors
 from foldwright.runtime.filesystem import literal_glob
 from foldwright.sources.csv_files import read_csv_by_position
+from foldwright.sources.model_folder import read_model_scores
 from foldwright.sources.schemas import SCHEMAS, without
 from foldwright.sources.tables import has_table, read_table
 
 QUESTIONS = ("question1", "question2")
 VECTOR_LENGTH = 300
 
+# The headings of a file of duplicate probabilities.
+SCORE_HEADINGS = {"pair_id": "test_id", "probability": "is_duplicate"}
+
 # The fields of each side's CSV records, by position.
 FIELDS = {
     "train": SCHEMAS["question_pairs"],
@@ -45,6 +49,12 @@ def read_pairs(spark: SparkSession, location: str) -> DataFrame:
     return pairs.select("pair_id", *QUESTIONS, "is_duplicate")
 
 
+def read_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Duplicate probabilities per model and pair, from the table or a folder of model files."""
+    pair_files = [f"question_pairs_{side}" for side in FIELDS]
+    return read_model_scores(spark, location, "question_scores", SCORE_HEADINGS, skip=pair_files)
+
+
 def read_word_vectors(spark: SparkSession, location: str) -> WordVectors:
     """The pretrained vectors, from the table or from ``word_vectors.txt``.
 

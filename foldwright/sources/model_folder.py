@@ -1,6 +1,6 @@
 """Predictions of several models, kept as a table or as one CSV file per model."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,15 +11,17 @@ from foldwright.sources.schemas import SCHEMAS, without
 from foldwright.sources.tables import has_table, read_table
 
 
-def discover_models(spark: SparkSession, folder: str) -> dict[str, str]:
+def discover_models(spark: SparkSession, folder: str, skip: Collection[str] = ()) -> dict[str, str]:
     """The path of every ``MODEL.csv`` file or folder directly in ``folder``, by model name.
 
-    Other files and subfolders, such as the ``out`` folder with earlier blends, are skipped.
+    Other files and subfolders, such as the ``out`` folder with earlier blends, are skipped, and
+    so are the names in ``skip``.
     """
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(folder)
     paths = filesystem.find(spark, folder, "[!._]*.csv")
-    return {filesystem.base_name(path).removesuffix(".csv"): path for path in paths}
+    by_name = {filesystem.base_name(path).removesuffix(".csv"): path for path in paths}
+    return {name: path for name, path in by_name.items() if name not in skip}
 
 
 def read_model_files(
@@ -36,16 +38,20 @@ def read_model_files(
         model: read_csv_by_name(spark, path, fields, headings=headings)
         for model, path in paths.items()
     }
-    return stack_tagged(by_model, "model").select(*SCHEMAS[table].names)
+    return stack_tagged(by_model, "model").select(*dict.fromkeys([*SCHEMAS[table].names, "model"]))
 
 
 def read_model_scores(
-    spark: SparkSession, location: str, table: str, headings: Mapping[str, str] | None = None
+    spark: SparkSession,
+    location: str,
+    table: str,
+    headings: Mapping[str, str] | None = None,
+    skip: Collection[str] = (),
 ) -> DataFrame:
     """The score table at ``location`` or, without one, the model files there."""
     if has_table(spark, location, table):
         return read_table(spark, location, table)
-    paths = discover_models(spark, location)
+    paths = discover_models(spark, location, skip)
     if not paths:
         raise FileNotFoundError(f"neither {table}.parquet nor MODEL.csv files are in {location}")
     return read_model_files(spark, paths, table, headings)

@@ -81,6 +81,7 @@ SCHEMAS = {
         is_duplicate=IntegerType(),
     ),
     "word_vectors": _schema(word=StringType(), vector=ArrayType(FloatType())),
+    "question_scores": _schema(pair_id=LongType(), model=StringType(), probability=DoubleType()),
     "listings": _schema(
         listing_id=LongType(),
         created=TimestampNTZType(),

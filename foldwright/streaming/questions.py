@@ -2,15 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldwright.models.pair_classifier import PairClassifier
-from foldwright.plans.questions.cleaning import read_tokens, tokenised
+from foldwright.plans.questions.cleaning import RULES_ONLY, Cleaning, read_tokens
 from foldwright.plans.questions.inputs import read_word_vectors
-from foldwright.plans.questions.training import IS_LABELLED, learn_duplicates
+from foldwright.plans.questions.training import IS_LABELLED, DuplicateModel, learn_duplicates
 from foldwright.runtime.runs import report
 from foldwright.runtime.workspace import materialize
+from foldwright.sources.keyed_table import KeyedTable
 from foldwright.sources.stored import store_once
 from foldwright.streaming.runner import CATCH_UP, Schedule, StreamJob
 
+SCORE_SCHEMA = "pair_id BIGINT, forward_score DOUBLE, backward_score DOUBLE, probability DOUBLE"
+
 
 def score_pairs(
     spark: SparkSession,
@@ -18,22 +20,25 @@ def score_pairs(
     output: str | None = None,
     *,
     schedule: Schedule = CATCH_UP,
+    cleaning: Cleaning = RULES_ONLY,
     seed: int = 0,
 ) -> DataFrame:
     """Score arriving unlabelled pairs in both directions with a saved duplicate classifier.
 
-    It is learned from the labelled pairs at the first start, so a restart scores alike.
+    It is learned from the labelled pairs at the first start, so a restart scores alike. Words that
+    those pairs lack still count: they are matched by spelling and keep their word vectors.
     """
     job = StreamJob(spark, "question_scoring", output, schedule)
 
     def learn_into(path: str) -> None:
-        labelled = materialize(read_tokens(spark, location).where(IS_LABELLED))
+        labelled = materialize(read_tokens(spark, location, cleaning).where(IS_LABELLED))
         _, classifier, loss = learn_duplicates(labelled, read_word_vectors(spark, location), seed)
         report("question_scoring", validation_log_loss=loss)
-        classifier.save(path)
+        DuplicateModel(classifier, cleaning).save(path)
 
     saved = store_once(spark, job.path("models"), "classifier", learn_into)
+    model = DuplicateModel.load(spark, saved)
+    scores = KeyedTable(spark, job.path("scores"), SCORE_SCHEMA, ["pair_id"])
     arriving = job.arrivals(location, "question_pairs").where(f"NOT {IS_LABELLED}")
-    scored = PairClassifier.load(spark, saved).score(tokenised(arriving))
-    columns = ["pair_id", "forward_score", "backward_score", "probability"]
-    return job.append(scored.select(*columns), "scores")
+    job.for_each_batch(arriving, lambda pairs, batch: scores.upsert(model.score(pairs), batch))
+    return scores.read()

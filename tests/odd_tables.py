@@ -163,10 +163,20 @@ def _questions(random: Random) -> dict[str, list]:
     words = ("cat", "dog", "Bird", "bird", "is", "email", "unused")
     vectors = {word: [random.uniform(-1, 1) for _ in range(300)] for word in words}
     vectors |= {"zero": [0.0] * 300, "anticat": [-number for number in vectors["cat"]]}
-    return {"question_pairs": pairs, "word_vectors": list(vectors.items())}
+    scores = [
+        (pair_id, model, random.choice([None, 0.0, 0.5, 0.5, random.random()]))
+        for pair_id in [HUGE_ID, 999, *range(80)]
+        for model in ("0.37_wide", "0.37_WIDE", "plain")
+        if random.random() < 0.8
+    ]
+    return {
+        "question_pairs": pairs,
+        "word_vectors": list(vectors.items()),
+        "question_scores": scores + scores[:40],
+    }
 
 
 def odd_tables(seed: int = 1) -> dict[str, list]:
-    """The rows of all twelve tables."""
+    """The rows of all thirteen tables."""
     random = Random(seed)
     return _baskets(random) | _listings(random) | _parcels(random) | _questions(random)

@@ -21,6 +21,7 @@ from foldwright.plans.parcels import scores as parcel_scores
 from foldwright.plans.questions import cleaning, training
 from foldwright.plans.questions import duckdb_sql as question_sql
 from foldwright.plans.questions import features as question_features
+from foldwright.plans.questions import scores as question_scores
 from tests.support import assert_matches_sql, plan_of
 
 STATEMENTS = {
@@ -81,6 +82,7 @@ STATEMENTS = {
     question_features.sequences: question_sql.SEQUENCES,
     question_features.embedding_matrix: question_sql.EMBEDDING_MATRIX,
     question_features.pair_features: question_sql.PAIR_FEATURES,
+    question_scores.ensemble_job: question_sql.MEAN_DUPLICATE_PROBABILITY,
     training.class_weights: question_sql.CLASS_WEIGHTS,
 }
 

@@ -1,7 +1,7 @@
 """The whole jobs: their laws, their files and reports, and that their models learn something.
 
-The learners grow fewer trees than by default, which keeps the suite quick and only makes the
-quality bars harder to reach.
+One job of each family runs with its shipped learner. The others grow fewer trees, which keeps the
+suite quick and only makes the quality bars harder to reach.
 """
 
 import json
@@ -20,7 +20,7 @@ from foldwright.plans.baskets.duckdb_sql import CANDIDATE_FEATURES, WIDE_FEATURE
 from foldwright.plans.listings import jobs as listing_jobs
 from foldwright.plans.listings.inputs import TEST_SHARES
 from foldwright.plans.parcels import jobs as parcel_jobs
-from foldwright.plans.questions.training import duplicate_job
+from foldwright.plans.questions.training import cleaning_choice_job, duplicate_job
 from foldwright.sources.schemas import MONTH_COLUMNS, PARCEL_ATTRIBUTES
 from tests.support import (
     add_file,
@@ -29,6 +29,7 @@ from tests.support import (
     read_csv_folder,
     read_input,
     read_report,
+    rows_of,
     run_folder,
     run_sql,
     write_tables,
@@ -119,9 +120,46 @@ def test_jobs_that_learn_and_choose_by_expected_f1(spark, small, tmp_path, job,
         assert all(0.036 < probability <= 1 for probability in row.probabilities)
 
 
+def test_the_blend_is_the_mean_of_both_models(spark, odd, tmp_path):
+    learner = replace(basket_jobs.CANDIDATE_MODEL, rounds=2, leaf_rows=5)
+    basket_jobs.learned_best_f1_job(spark, odd, str(tmp_path / "one"), learner=learner)
+    # A model that learns from no row says one half.
+    options = {"candidate": learner, "training_share": 0.0}
+    basket_jobs.blended_best_f1_job(spark, odd, str(tmp_path / "both"), **options)
+    one, both = (
+        read_input(run_folder(tmp_path / name), "basket_scores")
+        .sort_by([("order_id", "ascending"), ("product_id", "ascending")])["prediction"]
+        .to_numpy()
+        for name in ("one", "both")
+    )
+    np.testing.assert_allclose(both, (one + 0.5) / 2)
+
+
+def test_feature_importance(spark, small):
+    learner = replace(basket_jobs.CANDIDATE_MODEL, rounds=10)
+    ranking = basket_jobs.feature_importance(spark, small, learner=learner).toPandas()
+    assert set(ranking.feature) == set(run_sql(small, CANDIDATE_FEATURES).column_names[4:])
+    by_rule = ranking.sort_values(["n_splits", "feature"], ascending=[False, True])
+    assert by_rule.importance_rank.tolist() == list(range(1, 20))
+    assert (set(ranking.n_trees), ranking.split_share.sum()) == ({10}, pytest.approx(1))
+    assert "up_orders_since_last" in set(by_rule.feature[:12]) and by_rule.n_splits.iloc[11] > 0
+
+
+@pytest.mark.parametrize(
+    ("curve", "first"), [(parcel_jobs.training_curve, 0), (listing_jobs.training_curve, 1)]
+)
+def test_shipped_learners_stop_fifty_rounds_after_their_best(spark, odd, tmp_path, curve, first):
+    rounds = curve(spark, odd, str(tmp_path)).toPandas().set_index("round_no").sort_index()
+    validation = rounds.iloc[:, 3]
+    best = validation.loc[1:].idxmin()
+    assert rounds.index.tolist() == list(range(first, best + 51))
+    assert rounds.index[rounds.is_best].tolist() == [best] == [read_report(tmp_path)["best_round"]]
+    (reported,) = (value for name, value in read_report(tmp_path).items() if "by_round" in name)
+    assert [error for _, error in reported[first:]] == validation.tolist()
+
+
 def test_holdout_scores(spark, small, tmp_path):
-    learner = replace(basket_jobs.WIDE_MODEL, rounds=20)
-    scores = basket_jobs.holdout_scores(spark, small, str(tmp_path), learner=learner).toPandas()
+    scores = basket_jobs.holdout_scores(spark, small, str(tmp_path)).toPandas()
     valid = scores[scores.role == "valid"]
     assert len(scores) == run_sql(small, WIDE_FEATURES)["reordered"].drop_null().length()
     assert 0.88 < len(valid) / len(scores) < 0.92
@@ -156,8 +194,26 @@ def test_without_labelled_pairs_the_classifier_is_undecided(spark, tmp_path):
     assert duplicate_job(spark, location).first().probability == pytest.approx(0.5)
 
 
+def test_cleaning_choice(spark, tmp_path):
+    pairs = [(n, None, None, "The cats", "a cat running", (None, 0, 1)[n % 3]) for n in range(30)]
+    location = write_tables(tmp_path, question_pairs=pairs, word_vectors=[("cat", [1.0] * 300)])
+    settings = rows_of(cleaning_choice_job(spark, location, location))
+    assert [row[:6] for row in settings] == [
+        (False, False, 150, 5, 4, 2),
+        (False, True, 150, 4, 3, 2),
+        (True, False, 90, 3, 2, 2),
+        (True, True, 90, 2, 1, 2),
+    ]
+    (best,) = (row for row in settings if row[7])
+    assert best == min(settings, key=lambda row: row[6])
+    saved = json.loads((run_folder(tmp_path) / "classifier/cleaning.json").read_text())
+    assert (saved["remove_stopwords"], saved["stem_words"]) == best[:2]
+    written = read_csv_folder(run_folder(tmp_path) / "duplicates.csv")
+    assert sorted(written.test_id) == list(range(0, 30, 3))
+
+
 def test_interest_job_from_json(spark, small, raw_files, tmp_path):
-    learner = replace(listing_jobs.INTEREST_MODEL, rounds=50)
+    learner = replace(listing_jobs.INTEREST_MODEL, rounds=6)
     scores = listing_jobs.interest_job(spark, raw_files, str(tmp_path), learner=learner).toPandas()
     listings = read_input(small, "listings").to_pandas()
     listings["below"] = listings.groupby("bedrooms").price.transform("median") - listings.price
@@ -170,7 +226,7 @@ def test_interest_job_from_json(spark, small, raw_files, tmp_path):
 
 
 def test_listing_stack_job(spark, small, tmp_path):
-    learner = replace(listing_jobs.STACKING_MODEL, rounds=25)
+    learner = replace(listing_jobs.STACKING_MODEL, rounds=3)
     scores = listing_jobs.stack_job(spark, small, str(tmp_path), learner=learner).toPandas()
     train, test = scores.dropna(), scores[scores.fold.isna()].sort_values("listing_id")
     assert len(scores) == len(read_input(small, "listings"))
@@ -232,7 +288,7 @@ def assert_beats_the_median(location: str, by_parcel: pd.Series) -> None:
     ],
 )
 def test_parcel_boost_jobs_from_csv(spark, small, raw_files, tmp_path, job, learner):
-    months = job(spark, raw_files, str(tmp_path), learner=replace(learner, rounds=25)).toPandas()
+    months = job(spark, raw_files, str(tmp_path), learner=replace(learner, rounds=4)).toPandas()
     assert len(months) == len(read_input(small, "parcels"))
     assert (months[MONTHS].nunique(axis=1) == 1).all()
     assert months.m201610.equals(months.m201610.round(4))
@@ -244,7 +300,7 @@ def test_parcel_boost_jobs_from_csv(spark, small, raw_files, tmp_path, job, lear
 
 
 def test_cv_predictions(spark, small):
-    learner = replace(parcel_jobs.CROSS_VALIDATED_MODEL, rounds=50)
+    learner = replace(parcel_jobs.CROSS_VALIDATED_MODEL, rounds=12)
     sales = parcel_jobs.cv_predictions(spark, small, learner=learner).toPandas()
     miss = (sales.logerror - sales.prediction).abs()
     assert np.ptp(sales.fold.value_counts()) <= 1
@@ -253,8 +309,8 @@ def test_cv_predictions(spark, small):
 
 
 def test_parcel_stack_job(spark, small):
-    depthwise = replace(parcel_jobs.HOLDOUT_MODEL, rounds=25)
-    leafwise = replace(parcel_jobs.CROSS_VALIDATED_MODEL, rounds=25)
+    depthwise = replace(parcel_jobs.HOLDOUT_MODEL, rounds=4)
+    leafwise = replace(parcel_jobs.CROSS_VALIDATED_MODEL, rounds=4)
     stacked = parcel_jobs.stack_job(spark, small, depthwise=depthwise, leafwise=leafwise)
     months = stacked.toPandas().set_index("parcelid").sort_index()
     trees = 0.4 * months.depthwise + 0.5944 * months.leafwise + 0.0056 * 0.0115

@@ -213,7 +213,7 @@ def test_word_vectors_beyond_the_broadcast_are_joined(spark, odd, as_on_a_cluste
         compared = with_pooled_similarity(pairs, "pair_id", vectors, **limit)
         return compared.orderBy("pair_id").select("cosine", "abs_difference").toPandas()
 
-    np.testing.assert_allclose(similarities(broadcast_words=2), similarities(), atol=1e-9)
+    np.testing.assert_allclose(similarities(broadcast_bytes=2400), similarities(), atol=1e-9)
 
 
 def test_tokens_beyond_the_index_limit_are_dropped_before_padding(spark, tmp_path, reported):

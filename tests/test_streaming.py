@@ -8,10 +8,12 @@ import pyarrow.compute as pc
 import pytest
 
 from foldwright.models.pair_classifier import PairClassifier
+from foldwright.models.pair_signals import SIGNALS, SignalReader
 from foldwright.plans.questions.cleaning import read_tokens
+from foldwright.plans.questions.duckdb_sql import PAIR_FEATURES
 from foldwright.streaming import baskets, duckdb_sql, listings, questions
 from foldwright.streaming.runner import Schedule
-from tests.support import add_file, assert_matches_sql, read_input, rows_of
+from tests.support import add_file, arrow_table, assert_matches_sql, read_input, rows_of, run_sql
 
 FILE_BY_FILE = Schedule(files_per_batch=1)
 
@@ -80,7 +82,27 @@ def test_arriving_pairs_get_the_saved_models_batch_scores(spark, odd, tmp_path):
 
     (saved,) = tmp_path.glob("output/*/models/*")
     unlabelled = read_tokens(spark, odd).where("is_duplicate IS NULL")
-    batch = PairClassifier.load(spark, str(saved)).score(unlabelled).select(*result.columns)
+    classifier = PairClassifier.load(spark, str(saved))
+    batch = classifier.score(unlabelled).select(*result.columns)
     scores = rows_of(result)
     assert scores == rows_of(batch)
     assert all(0 <= score <= 1 for row in scores for score in row[1:])
+
+    broadcast, joined = (
+        rows_of(reader.with_signals(unlabelled).select("pair_id", *SIGNALS))
+        for reader in (SignalReader(classifier.lexicon), SignalReader(classifier.lexicon, 1500))
+    )
+    assert joined == broadcast
+
+
+def test_overlap_raises_the_score_even_in_words_never_seen(spark, small, tmp_path):
+    unseen = ["qqzx wwzx eezx rrzx", "ttzx yyzx uuzx iizx"]
+    extra = [(-1, None, None, unseen[0], unseen[0], None), (-2, None, None, *unseen, None)]
+    add_file(tmp_path, "question_pairs", arrow_table("question_pairs", extra))
+    for name in ("question_pairs", "word_vectors"):
+        add_file(tmp_path, name, read_input(small, name))
+    scores = questions.score_pairs(spark, str(tmp_path)).toPandas().set_index("pair_id").probability
+    assert scores[-1] > 2 * scores[-2]
+    shared = run_sql(small, PAIR_FEATURES).to_pandas().set_index("pair_id").shared_share
+    overlapping = shared.reindex(scores.index) > 0.5
+    assert scores[overlapping].mean() > scores[~overlapping].mean()
