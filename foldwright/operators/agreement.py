@@ -1,67 +1,76 @@
 """How closely models agree, as a guide to choosing diverse members for a blend.
 
-Scores are pivoted to one row per key. Each Arrow batch is reduced by matrix products to the
-sums behind all pairwise correlations, so no row is ever multiplied by the number of models.
+Scores stay in long form, gathered per key. Each Arrow batch is reduced by matrix products to the
+sums behind the correlations of the models in it, so no row is ever multiplied by the number of
+models, and that number has no limit.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.functions.expressions import named
-from foldwright.operators.blending import score_of
 from foldwright.runtime.workspace import checkpoint
 
-# The result has a row for every two models, and the pivot a column for each.
-MAX_MODELS = 1000
+_MOMENTS = ("n", "mean_a", "mean_b", "products", "squares_a", "squares_b")
 
-_SUMS = "a long, b long, n double, total double, squares double, products double"
-_RANGE = "least double, greatest double"
 
-
-def _pairwise_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch and ordered pair, sums of model ``a`` over the keys where ``b`` has a value too."""
+def _score_matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Per batch, the models that occur in it and their scores by key, NaN where there is none."""
     for batch in batches:
-        scores = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch])
+        entries = batch["entries"]
+        models, values = entries.flatten().flatten()
+        models = models.dictionary_encode()
+        scores = np.full((len(entries), len(models.dictionary)), np.nan)
+        rows = np.repeat(np.arange(len(entries)), entries.value_lengths())
+        np.fmax.at(scores, (rows, models.indices.to_numpy()), np.asarray(values))
+        yield models.dictionary, scores
+
+
+def _pairwise_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch and ordered pair, the means and centred sums over the keys that both predict."""
+    for models, scores in _score_matrices(batches):
         known = ~np.isnan(scores)
-        filled, present = np.where(known, scores, 0.0), known.astype(float)
-        least, greatest = np.empty((2, scores.shape[1], scores.shape[1]))
+        present = known.astype(float)
+        n = present.T @ present
+        # Centring keeps the sums of squares free of cancellation.
+        centre = np.nansum(scores, axis=0) / np.maximum(n.diagonal(), 1)
+        centred = np.where(known, scores - centre, 0.0)
+        offset = centred.T @ present / np.maximum(n, 1)
+        mean, squares = centre[:, None] + offset, (centred**2).T @ present - n * offset**2
         for other, has_value in enumerate(known.T):
-            least[:, other] = np.fmin.reduce(scores[has_value], initial=np.inf)
-            greatest[:, other] = np.fmax.reduce(scores[has_value], initial=-np.inf)
-        a, b = np.indices(least.shape)
-        matrices = {
-            "a": a,
-            "b": b,
-            "n": present.T @ present,
-            "total": filled.T @ present,
-            "squares": (filled**2).T @ present,
-            "products": filled.T @ filled,
-            "least": least,
-            "greatest": greatest,
-        }
-        yield pa.record_batch({name: matrix.ravel() for name, matrix in matrices.items()})
+            least = np.fmin.reduce(scores[has_value], initial=np.inf)
+            constant = least == np.fmax.reduce(scores[has_value], initial=-np.inf)
+            mean[constant, other], squares[constant, other] = least[constant], 0.0
+        products = centred.T @ centred - n * offset * offset.T
+        a, b = (models.take(index.ravel()) for index in np.indices(n.shape))
+        moments = [matrix.ravel() for matrix in (n, mean, mean.T, products, squares, squares.T)]
+        yield pa.record_batch([a, b, *moments], ["a", "b", *_MOMENTS])
 
 
-def _correlations(sums: DataFrame) -> DataFrame:
-    """One row per ordered pair ``a``, ``b`` with ``n`` and the ``correlation``."""
-    sides = sums.groupBy("a", "b").agg(
-        *named(
-            n="bigint(sum(n))",
-            total="sum(total)",
-            products="sum(products)",
-            spread="if(min(least) < max(greatest), sum(squares) - pow(sum(total), 2) / sum(n), 0)",
-        )
-    )
-    opposite = sides.selectExpr("b AS a", "a AS b", "total AS total_b", "spread AS spread_b")
-    pearson = "(products - total * total_b / n) / (sqrt(spread) * sqrt(spread_b))"
-    clamped = f"if(a = b, 1, greatest(-1, least(1, {pearson})))"
-    return sides.join(opposite, ["a", "b"]).selectExpr(
-        "a", "b", "n", f"if(spread > 0 AND spread_b > 0, {clamped}, NULL) AS correlation"
-    )
+def _correlations(moments: DataFrame) -> DataFrame:
+    """One row per ordered pair that met in a batch, with ``n`` and the ``correlation``.
+
+    The sums within the batches are completed by those of the batches' means about the whole's.
+    """
+    pair = "OVER (PARTITION BY a, b)"
+    deviations = {
+        f"apart_{side}": f"mean_{side} - try_divide(sum(n * mean_{side}) {pair}, sum(n) {pair})"
+        for side in "ab"
+    }
+    spreads = {
+        f"spread_{side}": f"sum(squares_{side}) + if(min(mean_{side}) FILTER (WHERE n > 0)"
+        f" < max(mean_{side}) FILTER (WHERE n > 0), sum(n * pow(apart_{side}, 2)), 0)"
+        for side in "ab"
+    }
+    totals = named(n="bigint(sum(n))", products="sum(products + n * apart_a * apart_b)", **spreads)
+    clamped = "if(a = b, 1, greatest(-1, least(1, products / (sqrt(spread_a) * sqrt(spread_b)))))"
+    correlation = f"if(spread_a > 0 AND spread_b > 0, {clamped}, NULL) AS correlation"
+    summed = moments.select("*", *named(**deviations)).groupBy("a", "b").agg(*totals)
+    return summed.selectExpr("a", "b", "n", correlation)
 
 
 def model_agreement(scores: DataFrame, key: str, column: str) -> DataFrame:
@@ -70,21 +79,20 @@ def model_agreement(scores: DataFrame, key: str, column: str) -> DataFrame:
     It is null where either is constant. ``model_mean`` averages the correlations of
     ``model_a``, and ``overall_mean`` averages those means.
     """
-    centres = scores.groupBy("model").agg(F.avg(column)).limit(MAX_MODELS + 1).collect()
-    if len(centres) > MAX_MODELS:
-        raise ValueError(f"more than {MAX_MODELS} models to compare")
-    # Centring keeps the sums of squares free of cancellation.
-    centred = [score_of(model, column) - (centre or 0.0) for model, centre in centres]
-    wide = scores.groupBy(key).agg(*centred or [F.max(column)]).drop(key)
-    wide = wide.toDF(*[f"model{index}" for index in range(len(wide.columns))])
-    names = F.lit([model for model, _ in centres]).cast("array<string>")
-    matrix = checkpoint(
-        _correlations(wide.mapInArrow(_pairwise_sums, f"{_SUMS}, {_RANGE}")).select(
-            *named(model_a=F.get(names, F.expr("int(a)")), model_b=F.get(names, F.expr("int(b)"))),
-            "n",
-            "correlation",
-            F.avg("correlation").over(Window.partitionBy("a")).alias("model_mean"),
+    entries = scores.groupBy(key).agg(F.collect_set(F.struct("model", column)).alias("entries"))
+    layout = ", ".join(["a string", "b string", *[f"{name} double" for name in _MOMENTS]])
+    met = checkpoint(_correlations(entries.select("entries").mapInArrow(_pairwise_moments, layout)))
+    means = met.groupBy("a").agg(F.avg("correlation").alias("model_mean"))
+    # One row lists the models, to give a row also to each two that never met.
+    listed = means.agg(
+        *named(models="collect_list(struct(a, model_mean))", overall_mean="avg(model_mean)")
+    )
+    return (
+        listed.selectExpr("inline(models)", "models.a AS others", "overall_mean")
+        .selectExpr("a", "explode(others) AS b", "model_mean", "overall_mean")
+        .join(met, ["a", "b"], "left")
+        .select(
+            *named(model_a="a", model_b="b", n="coalesce(n, 0)"),
+            *("correlation", "model_mean", "overall_mean"),
         )
     )
-    overall = matrix.where("model_a = model_b").agg(F.avg("model_mean")).scalar()
-    return matrix.withColumn("overall_mean", overall)

@@ -76,13 +76,12 @@ def _curves(probabilities: pa.Array, none_probability: pa.Array) -> pa.Array:
 def f1_curves(probabilities: str, none_probability: Column | None = None) -> Column:
     """Expected F1 of the first 0, 1, ... items, as arrays ``f1_plain`` and ``f1_with_none``.
 
-    ``none_probability`` replaces the chance that no item is true, for callers who have a
-    model of their own for it.
+    ``none_probability``, where it is not null, replaces the chance that no item is true, for
+    callers who have a model of their own for it.
     """
-    if none_probability is None:
-        none_probability = F.aggregate(probabilities, F.lit(1.0), lambda none, p: none * (1 - p))
+    implied = F.aggregate(probabilities, F.lit(1.0), lambda none, p: none * (1 - p))
     curves = F.arrow_udf(_curves, "struct<f1_plain: array<double>, f1_with_none: array<double>>")
-    return curves(probabilities, none_probability)
+    return curves(probabilities, F.coalesce(F.lit(none_probability), implied))
 
 
 def with_best_f1_choice(ranked: DataFrame, none_probability: Column | None = None) -> DataFrame:

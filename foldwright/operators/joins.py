@@ -16,8 +16,9 @@ HOT_KEY_ROWS_SETTING = "spark.foldwright.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 SAMPLED_ROWS_PER_HOT_KEY = 100
 
-# A key beyond the heaviest 10,000 holds under 0.01 % of the rows and joins unsalted.
-MAX_HOT_KEYS = 10_000
+# Bounds the broadcast of hot keys. A key beyond this many per task holds less than a tenth of
+# what an average task reads, so it cannot be what overloads one.
+HOT_KEYS_PER_TASK = 10
 
 
 def _shuffle_tasks(frame: DataFrame) -> int:
@@ -42,7 +43,7 @@ def hot_keys(frame: DataFrame, keys: Sequence[str], row_weight: int = 1) -> Data
         .agg(*named(_ways=f"ceil(count(*) / {task_rows * fraction}D)"))
         .where("_ways > 1")
         .orderBy(F.desc("_ways"))
-        .limit(MAX_HOT_KEYS)
+        .limit(HOT_KEYS_PER_TASK * _shuffle_tasks(frame))
         .withColumn("_ways", F.expr(f"least(_ways, {_shuffle_tasks(frame)})"))
         .toArrow()
     )
@@ -108,19 +109,14 @@ def lookup(
 
 
 def expand(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    row_id: str,
-    matches: int,
-    key_source: DataFrame | None = None,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, hot: DataFrame | None
 ) -> DataFrame:
-    """An inner join in which each row, unique in ``row_id``, may meet some ``matches`` table rows.
+    """An inner join in which each row, unique in ``row_id``, may meet many table rows.
 
-    Here the output is what overloads a task, which adaptive execution cannot see coming. So a
-    few rows already make a key hot, and its salted parts are pinned to tasks of their own.
+    Here the output is what overloads a task, which adaptive execution cannot see coming. So
+    ``hot`` holds the :func:`hot_keys` of the rows, weighted by their matches, and the salted parts
+    of those keys are pinned to tasks of their own.
     """
-    hot = hot_keys(rows if key_source is None else key_source, keys, matches)
     if hot is None:
         return join_on(rows, table, keys, "inner", match_nulls=False)
     left, right = (

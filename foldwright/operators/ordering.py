@@ -85,13 +85,15 @@ def with_running_totals(
 def with_row_numbers(
     frame: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], name: str
 ) -> DataFrame:
-    """Number the rows of each group from 1: by a window, and in slices for hot groups."""
+    """Number the rows of each group from 1: by a window, and in slices for hot groups.
+
+    The frame is read more than once, so store it first if it is costly.
+    """
     number = F.row_number().over(Window.partitionBy(*groups).orderBy(*order)).cast("bigint")
     hot = hot_keys(frame, groups)
     if hot is None:
         return frame.withColumn(name, number)
-    stored = checkpoint(frame)
-    light = join_on(stored, hot, groups, "left_anti", match_nulls=True)
-    heavy = join_on(stored, hot, groups, "left_semi", match_nulls=True)
+    light = join_on(frame, hot, groups, "left_anti", match_nulls=True)
+    heavy = join_on(frame, hot, groups, "left_semi", match_nulls=True)
     numbered = with_positions(heavy, order, groups).withColumn(name, F.expr("position + 1"))
     return light.withColumn(name, number).unionByName(numbered.drop("position", "total"))

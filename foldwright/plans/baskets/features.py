@@ -1,11 +1,10 @@
 """Model tables: one row per train or test order and product that its user bought before."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from foldwright.functions.dates import hours_apart
 from foldwright.functions.expressions import named
-from foldwright.operators.joins import expand, lookup
+from foldwright.operators.joins import expand, hot_keys, lookup, mark_members
 from foldwright.plans.baskets.history import (
     REPEAT_RATIOS,
     of_last_order,
@@ -18,49 +17,49 @@ from foldwright.plans.baskets.history import (
 )
 from foldwright.plans.baskets.inputs import read_catalogue, read_lines, read_orders
 from foldwright.runtime.sizing import measured
-from foldwright.runtime.workspace import checkpoint
-
-# A window over one user's products, which are bounded by the catalogue.
-_OF_USER = "OVER (PARTITION BY user_id)"
+from foldwright.runtime.workspace import materialize
 
 # Roughly how many products a user with very many orders has; it only sizes tasks.
 BULK_BUYER_PRODUCTS = 1000
 
 
-def _expand_to_orders(pairs: DataFrame, orders: DataFrame, rhythm: DataFrame) -> DataFrame:
-    """Each train or test order with its user's rhythm, once for each of the user's products."""
+def _expand_to_orders(
+    pairs: DataFrame, orders: DataFrame, rhythm: DataFrame, **user_totals: str
+) -> DataFrame:
+    """Each train or test order with its user's rhythm and totals, once per product of the user.
+
+    Both sides of the expansion are stored tables, so adaptive execution can split the side of a
+    user with very many products, while the orders of one with very many orders are salted.
+    """
+    users = pairs.groupBy("user_id").agg(*named(**user_totals)).join(rhythm, "user_id")
     upcoming = orders.where("eval_set IN ('train', 'test')").drop("order_number", "order_dow")
-    described = lookup(upcoming, rhythm, ["user_id"], "inner")
-    return expand(described, pairs, ["user_id"], "order_id", BULK_BUYER_PRODUCTS, upcoming)
+    hot = hot_keys(upcoming, ["user_id"], BULK_BUYER_PRODUCTS)
+    described = materialize(expand(upcoming, users, ["user_id"], "order_id", hot))
+    return expand(described, pairs, ["user_id"], "order_id", hot)
 
 
 def candidate_table(orders: DataFrame, lines: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Candidates with 19 features and a ``label``: whether the train order holds the product."""
     prior = lines.where("line_set = 'prior'")
-    pairs = per_user_product(
-        with_buyers(prior, orders, "order_number", "order_hour_of_day"),
-        up_orders="count(*)",
-        up_average_pos_in_cart="avg(add_to_cart_order)",
-        latest=of_last_order("order_hour_of_day"),
-    ).selectExpr(
-        "*",
-        f"sum(up_orders) {_OF_USER} AS user_total_items",
-        f"count(*) {_OF_USER} AS total_distinct_items",
+    pairs = materialize(
+        per_user_product(
+            with_buyers(prior, orders, "order_number", "order_hour_of_day"),
+            up_orders="count(*)",
+            up_average_pos_in_cart="avg(add_to_cart_order)",
+            latest=of_last_order("order_hour_of_day"),
+        )
     )
-    # The labels ride along with the orders, which saves shuffling the candidates for them.
-    carts = lines.where("line_set = 'train'").groupBy("order_id")
-    labelled = orders.join(carts.agg(F.collect_set("product_id").alias("cart")), "order_id", "left")
+    totals = {"user_total_items": "sum(up_orders)", "total_distinct_items": "count(*)"}
+    unlabelled = _expand_to_orders(pairs, orders, rhythm_of_all_orders(orders), **totals)
+    bought = lines.where("line_set = 'train'")
+    candidates = mark_members(unlabelled, bought, ["order_id", "product_id"], "bought")
     products = measured(product_popularity(prior).join(catalogue, "product_id", "left"))
-    candidates = _expand_to_orders(pairs, labelled, rhythm_of_all_orders(orders)).selectExpr(
-        "* EXCEPT (cart)",
-        "if(eval_set = 'train', int(array_contains(cart, product_id) IS TRUE), NULL) AS label",
-    )
     return lookup(candidates, products, ["product_id"], key_source=prior).select(
         "order_id",
         "product_id",
         "eval_set",
-        "label",
         *named(
+            label="if(eval_set = 'train', bought, NULL)",
             user_total_orders="nb_orders",
             user_total_items="user_total_items",
             total_distinct_items="total_distinct_items",
@@ -100,14 +99,15 @@ def wide_table(orders: DataFrame, lines: DataFrame) -> DataFrame:
         cart_position=f"avg(add_to_cart_order) {prior}",
         bought_again="max(if(line_set = 'train', reordered, 0))",
     )
-    pairs = checkpoint(totals.where("lines > 0"))
-    with_user_totals = pairs.selectExpr(
-        "*",
-        f"sum(lines) {_OF_USER} AS user_total_products",
-        f"count(*) {_OF_USER} AS user_distinct_products",
-        f"try_divide(sum(reorders) {_OF_USER}, sum(later_lines) {_OF_USER}) AS user_reorder_ratio",
+    pairs = materialize(totals.where("lines > 0"))
+    candidates = _expand_to_orders(
+        pairs,
+        orders,
+        rhythm_of_prior_orders(orders),
+        user_total_products="sum(lines)",
+        user_distinct_products="count(*)",
+        user_reorder_ratio="try_divide(sum(reorders), sum(later_lines))",
     )
-    candidates = _expand_to_orders(with_user_totals, orders, rhythm_of_prior_orders(orders))
     products = measured(product_repeats(pairs))
     return lookup(candidates, products, ["product_id"], key_source=pairs).selectExpr(
         "order_id",

@@ -1,19 +1,25 @@
 """From scored candidates to one product list per order."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foldwright.operators.expected_f1 import f1_curves, with_best_f1_choice
 from foldwright.operators.selection import ranked_candidates, threshold_lists, top_items
 from foldwright.plans.baskets.inputs import read_orders, read_scores
+from foldwright.runtime import filesystem
 from foldwright.runtime.runs import Run
 from foldwright.runtime.workspace import checkpoint
-from foldwright.sources.csv_files import write_csv
+from foldwright.sources.csv_files import read_csv_by_name, write_csv
+from foldwright.sources.model_folder import discover_models, read_model_files
+from foldwright.sources.tables import table_path
 
 # A product is listed above THRESHOLD, and considered for expected F1 above CANDIDATE_CUTOFF.
 THRESHOLD = 0.22
 CANDIDATE_CUTOFF = 0.036
 
 SCORE_COLUMNS = ("order_id", "product_id", "prediction")
+NONE_CHANCE_SCHEMA = "order_id BIGINT, none_chance DOUBLE"
 
 
 def lists_above(orders: DataFrame, scores: DataFrame, threshold: float) -> DataFrame:
@@ -77,3 +83,45 @@ def best_f1_job(
         lists = best_f1_lists(read_scores(spark, location), cutoff)
         columns = ["order_id", "products", "best_k", "with_none", "expected_f1"]
         return publish_lists(run, lists.select(*columns))
+
+
+def ensemble_job(
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    *,
+    none_chances: str | None = None,
+    cutoff: float = CANDIDATE_CUTOFF,
+) -> DataFrame:
+    """Average a folder of models' reorder scores and choose each order's list by expected F1.
+
+    Of a model's several scores for one product, the highest counts. ``none_chances`` names a CSV
+    file with a ``none_chance`` per ``order_id``. Where it has one, that replaces the chance that no
+    candidate is bought; of several for one order, the highest counts.
+    """
+    with Run(spark, "basket_ensemble", output) as run:
+        layout = StructType.fromDDL(NONE_CHANCE_SCHEMA)
+        models = discover_models(spark, location)
+        if none_chances is None:
+            given = spark.createDataFrame([], layout)
+        else:
+            given = read_csv_by_name(spark, none_chances, layout)
+            itself = filesystem.qualified(spark, none_chances)
+            models = {name: path for name, path in models.items() if path != itself}
+        if not models:
+            raise FileNotFoundError(f"no MODEL.csv files are in {location}")
+        run.report(models=list(models))
+
+        (
+            read_model_files(spark, models, "basket_scores")
+            .groupBy("order_id", "product_id", "model")
+            .agg(F.max("prediction").alias("prediction"))
+            .groupBy("order_id", "product_id")
+            .agg(F.avg("prediction").alias("prediction"))
+            .write.parquet(table_path(run.folder, "basket_scores"))
+        )
+        ranked = ranked_candidates(read_scores(spark, run.folder), *SCORE_COLUMNS, cutoff)
+        chances = given.groupBy("order_id").agg(F.max("none_chance").alias("none_chance"))
+        chosen = with_best_f1_choice(ranked.join(chances, "order_id", "left"), F.col("none_chance"))
+        columns = ["none_chance", "items AS products", "best_k", "with_none", "expected_f1"]
+        return publish_lists(run, chosen.selectExpr("order_id", *columns))

@@ -15,6 +15,7 @@ from foldwright.plans.baskets.history import (
     with_buyers,
 )
 from foldwright.plans.baskets.inputs import read_catalogue, read_lines, read_orders
+from foldwright.runtime.workspace import materialize
 
 # A distinct-count sketch of 2 ** 14 buckets has a standard error of 0.8 %.
 BUYER_SKETCH_BITS = 14
@@ -104,7 +105,7 @@ def purchase_sequence(spark: SparkSession, location: str) -> DataFrame:
         "user_id", "product_id", "order_id", "int(order_number) AS order_number"
     )
     numbered = with_row_numbers(
-        lines, ["user_id", "product_id"], ["order_number", "order_id"], "purchase_no"
+        materialize(lines), ["user_id", "product_id"], ["order_number", "order_id"], "purchase_no"
     )
     return numbered.select("user_id", "product_id", "purchase_no", "order_id", "order_number")
 

@@ -20,7 +20,7 @@ from foldwright.operators.quantiles import group_medians
 from foldwright.operators.scaling import with_standard_vectors
 from foldwright.operators.splits import with_ordered_split
 from foldwright.operators.target_encoding import with_class_shares
-from foldwright.operators.vectors import fit_category_index, nonzero_entries, with_vector
+from foldwright.operators.vectors import nonzero_entries, with_category_index, with_vector
 from tests.support import plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -61,7 +61,8 @@ def test_a_lookup_spreads_copies_of_a_hot_key_over_tasks(skewed):
 def test_an_expansion_spreads_the_output_of_a_hot_key_from_one_partition(spark):
     rows = spark.range(0, 90, 1, 1).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     table = spark.range(0, 200, 1, 1).selectExpr("id AS item", "if(id > 50, 0, id) AS key")
-    expanded = joins.expand(rows, table, ["key"], "id", matches=150).checkpoint()
+    hot = joins.hot_keys(rows, ["key"], row_weight=150)
+    expanded = joins.expand(rows, table, ["key"], "id", hot).checkpoint()
     assert rows_of(expanded) == rows_of(rows.join(table, "key").select(*expanded.columns))
     assert largest_task(expanded) < expanded.count() / 2
 
@@ -201,10 +202,11 @@ def test_nonzero_entries_of_dense_and_sparse_vectors(spark):
     assert rows_of(entries) == [([0, 2, 3, 4, 5], [1, 2, 3, 4, 5]), ([5], [7])]
 
 
-def test_rare_and_unknown_categories_share_an_index(spark):
-    frame = spark.createDataFrame([(7,), (7,), (7,), (3,), (3,), (5,), (None,)], "aisle long")
-    index, size = fit_category_index(frame, "aisle")
-    assert (dict(frame.select("aisle", index).collect()), size) == ({7: 1, 3: 2, 5: 0, None: 0}, 3)
+def test_every_category_has_its_own_index_and_unknown_ones_share_zero(spark):
+    rows = spark.range(303).selectExpr("nullif(id, 302) AS aisle")
+    indexed, size = with_category_index(rows, rows.where("aisle < 300"), "aisle")
+    expected = {aisle: aisle + 1 for aisle in range(300)} | {300: 0, 301: 0, None: 0}
+    assert (dict(indexed.collect()), size) == (expected, 301)
 
 
 def test_prior_correction_reaches_the_shares_and_keeps_zeros(spark):
@@ -239,6 +241,14 @@ def test_agreement_survives_scores_far_from_zero(spark):
     assert correlations == pytest.approx([1, -1, -1, 1], abs=1e-12)
 
 
+def test_agreement_takes_any_number_of_models(spark, as_on_a_cluster):
+    scores = spark.range(1100 * 3).selectExpr(
+        "string(id DIV 3) AS model", "id DIV 6 * 3 + id % 3 AS key", "double(id % 3) AS x"
+    )
+    outcomes = model_agreement(scores, "key", "x").groupBy("n", F.round("correlation", 9)).count()
+    assert rows_of(outcomes) == [(0, None, 1100 * 1098), (3, 1.0, 1100 * 2)]
+
+
 def test_mirroring_doubles_even_symmetric_rows(spark):
     pairs = spark.createDataFrame([("a", None), ("c", "c")], "x string, y string")
     assert Counter(rows_of(columns.mirror(pairs, [("x", "y")]))) == Counter(
