@@ -19,6 +19,7 @@ from foldwright.plans.listings import jobs as listing_jobs
 from foldwright.plans.listings import scores as listing_scores
 from foldwright.plans.parcels import jobs as parcel_jobs
 from foldwright.plans.parcels import scores as parcel_scores
+from foldwright.plans.questions import scores as question_scores
 from foldwright.plans.questions import training as question_training
 from foldwright.runtime.runs import Run
 from foldwright.runtime.session import build_session
@@ -38,7 +39,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "basket-threshold": basket_lists.threshold_job,
     "basket-threshold-sweep": basket_evaluation.threshold_sweep,
     "basket-best-f1": basket_lists.best_f1_job,
+    "basket-ensemble": basket_lists.ensemble_job,
+    "basket-importance": basket_jobs.feature_importance,
     "question-duplicates": question_training.duplicate_job,
+    "question-cleaning-choice": question_training.cleaning_choice_job,
+    "question-ensemble": question_scores.ensemble_job,
+    "listing-curve": listing_jobs.training_curve,
     "listing-interest": listing_jobs.interest_job,
     "listing-stack": listing_jobs.stack_job,
     "listing-matrices": listing_jobs.matrix_export,
@@ -47,6 +53,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "listing-agreement": listing_scores.agreement_job,
     "parcel-cv-boost": parcel_jobs.cv_boost_job,
     "parcel-holdout-boost": parcel_jobs.holdout_boost_job,
+    "parcel-curve": parcel_jobs.training_curve,
     "parcel-stack": parcel_jobs.stack_job,
     "parcel-audit": parcel_scores.folder_audit,
     "parcel-ensemble": parcel_scores.ensemble_job,
