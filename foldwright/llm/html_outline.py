@@ -19,6 +19,9 @@ TEXT, CLOSE, PLAIN, TITLE, ARTICLE, MAIN, HEADER, SUSPECT, FURNITURE = range(9)
 # The token that opens every page.
 ROOT = 0
 
+# A block with more of its characters in links weighs nothing.
+MAX_LINK_SHARE = 0.6
+
 _BLOCK_TAGS = frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p "
@@ -124,7 +127,7 @@ class _Reader:
         if self.muted_by:
             return
         if "&" in text:
-            text = html.unescape(_OVERLONG_REFERENCE.sub("�", text))
+            text = html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text))
         self.pending.append(text)
         self.linked_chars += len(text) if self.in_link else 0
 
@@ -132,7 +135,8 @@ class _Reader:
         if self.pending and (text := " ".join("".join(self.pending).split())):
             self.outline.tokens.append(_token(f" {text}", self.open_elements[-1].token))
             self.outline.kinds.append(TEXT)
-            self.outline.weights.append(max(len(text) - self.linked_chars, 0))
+            is_menu = self.linked_chars > MAX_LINK_SHARE * len(text)
+            self.outline.weights.append(0 if is_menu else len(text) - self.linked_chars)
             self.outline.texts.append(text)
         self.pending, self.linked_chars, self.muted_by = [], 0, []
 
@@ -190,7 +194,7 @@ class _Reader:
 def outline_of(page: str) -> Outline:
     """The tokens of a whole page. Scripts, styles, comments and form controls leave none."""
     reader = _Reader(Outline([ROOT], [PLAIN], [], []), [_Element("", ROOT)])
-    parts = _MARKUP.split(page.removeprefix("﻿"))
+    parts = _MARKUP.split(page.removeprefix("\ufeff"))
     reader.add_text(parts[0])
     for name, attributes, text in zip(parts[2::4], parts[3::4], parts[4::4]):
         if name and name[0] == "/":

@@ -175,11 +175,11 @@ def article_blocks(
     inside = [box == 0]
     for element, parent in enumerate(tree.parents[1:], 1):
         inside.append(element == box or inside[parent])
-    titles = [holder for holder in tree.holders if tree.kinds[holder] == TITLE]
+    titles = {holder for holder in tree.holders if tree.kinds[holder] == TITLE}
     if not any(inside[title] for title in titles) and tree.kinds[box] != ARTICLE:
-        for title in [title for title in titles if title < box][-1:]:
+        for title in sorted(title for title in titles if title < box)[-1:]:
             inside[title] = True
     return [
-        flag and inside[holder] and not furniture[holder]
-        for holder, flag in zip(tree.holders, varies)
+        flag and inside[holder] and not furniture[holder] and (weight > 0 or holder in titles)
+        for holder, flag, weight in zip(tree.holders, varies, weights)
     ]

@@ -32,11 +32,13 @@ LAYOUTS = {
         "<td><p>{advert}</table><p>{notice}"
     ),
 }
+SOUP = "<p> </p> <div> </div> <li> <nav> <h1> <article> <a x &# <!--".split()
 
 
 def made_page(random: Random, layout: str, words: int = 60) -> tuple[str, str]:
     """A page and its article."""
-    title, paragraphs = prose(random, 5), [prose(random, words) for _ in range(random.randint(2, 5))]
+    title = prose(random, 5)
+    paragraphs = [prose(random, words) for _ in range(random.randint(2, 5))]
     comment = "<div class=c><b>someone</b><p>{}</p></div>"
     html = LAYOUTS[layout].format(
         title=title,
@@ -58,19 +60,22 @@ def own_judgement(html: str) -> list[str]:
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
-        ("<p>a <b>b</b>c\n\t d<br>e<p> &lt;i&gt; &amp;amp; &#233;&euro; ", ["a bc d e", "<i> &amp; é€"]),
-        ('<title>t</title><script>x="</p><p>y"</script><!-- <p>z --><P TITLE="a>b">1 < 2', ["1 < 2"]),
-        ("<p>a<button>Go <b>on</b></button><span hidden>x</span> b</i></div><p>c<a href=", ["a b", "c"]),
+        ("<p>a <b>b</b>c\n\t d<br>e", ["a bc d e"]),
+        ("<p> &lt;i&gt; &amp;amp; <p>&#233;&euro;", ["<i> &amp;", "é€"]),
+        ('<title>t</title><script>x="</p><p>y"</script><!-- <p>z -->a', ["a"]),
+        ('<P TITLE="a>b">1 < 2</i></div><p>c<a href=', ["1 < 2", "c"]),
+        ("<p>a<button>Go <b>on</b></button><span hidden>x</span> b", ["a b"]),
+        ("<p><a href=/>Home</a> | <a href=/>Weather</a><p>See <a>it</a>.", ["See it."]),
         ("<nav>menu</nav><form><p>Your address</form><footer>end</footer>", []),
-        ("<div class=has-sidebar><h1>T</h1><p>text here<div class=sidebar>x</div>", ["T", "text here"]),
-        ("<article><section><p>a</section><ul><li>b<li>c</ul></article><p>longer text", list("abc")),
+        ("<div class=has-sidebar><h1>T</h1><p>text<div class=sidebar>x</div>", ["T", "text"]),
+        ("<article><section><p>a</section><ul><li>b<li>c</ul></article><p>longer", list("abc")),
     ],
 )
 def test_a_page_by_itself(html, blocks):
     assert own_judgement(html) == blocks
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <nav> <h1> <article> <a x &# <!--".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_soup_of_tags_has_a_slot_and_a_verdict_for_every_block(parts):
     tokens, kinds, weights, texts = outline_of("".join(parts))
     assert len(article_blocks(tokens, kinds, weights, ())) == len(texts)
