@@ -246,9 +246,8 @@ def extract_main_text(
         hosts = store(outlines.groupBy("host").agg(F.count("*").alias("pages")))
         classes = store(equivalence_classes(outlines, hosts, evidence))
         template = "struct(collect_list(markup) AS orders, flatten(collect_list(fixed)) AS fixed)"
-        templates = store(
-            valid_classes(outlines, classes, evidence).groupBy("host").agg(*named(template=template))
-        )
+        valid = valid_classes(outlines, classes, evidence)
+        templates = store(valid.groupBy("host").agg(*named(template=template)))
         roles = _slot_roles(outlines, templates, hosts, evidence)
         guides = materialize(templates.join(roles, "host", "left"))
 

@@ -22,9 +22,10 @@ SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read_corpus_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """A table of texts. One that is too small to come in splits is shared out by its first column."""
+    """A table of texts. One too small to come in splits is shared out by its first column."""
     table = spark.read.parquet(table_path(location, name))
-    return spread(table, table.columns[0]) if estimated_bytes(table) < FULL_TASK_BYTES / 2 else table
+    is_small = estimated_bytes(table) < FULL_TASK_BYTES / 2
+    return spread(table, table.columns[0]) if is_small else table
 
 
 def _held_out() -> Column:
@@ -69,8 +70,9 @@ def source_mix(spark: SparkSession, location: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, location: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens, with its checksum."""
-    return pack_documents(spark.read.parquet(table_path(location, "documents"))).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    pieces = pack_documents(spark.read.parquet(table_path(location, "documents")))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
 

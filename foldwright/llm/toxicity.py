@@ -1,7 +1,7 @@
 """Toxicity scores from a bidirectional gated recurrent network with attention pooling.
 
-The network is fitted on a bounded sample of the labelled rows. It is then sent to the tasks, and every
-overlapping window of every text is scored where the text lies, without a shuffle.
+The network is fitted on a bounded sample of the labelled rows. It is then sent to the tasks, and
+every overlapping window of every text is scored where the text lies, without a shuffle.
 """
 
 import numpy as np

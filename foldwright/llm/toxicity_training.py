@@ -1,8 +1,8 @@
 """Fitting the toxicity network to a sample of labelled texts, in numpy.
 
 Labels belong to whole texts, of which a few words may be to blame. So each pass picks every text's
-currently worst window and learns the text's label from that. For clean texts these are the hardest
-examples there are.
+currently worst window and learns the text's label from that, shifted and cropped at random around
+its most suspect word. For clean texts these are the hardest examples there are.
 """
 
 from collections.abc import Iterable
@@ -24,6 +24,7 @@ from foldwright.llm.toxicity_model import (
 # How strongly word and n-gram vectors are pulled back to where they started.
 VECTOR_DECAY = 5e-3
 
+# The share of training windows that are cut short.
 SHORT_SHARE = 0.25
 
 
@@ -73,7 +74,9 @@ def _with_known_words_only(corpus: Corpus, model: ToxicityModel) -> Corpus:
     return Corpus(words, renumbered[corpus.codes], corpus.bounds)
 
 
-def _suspects(model: ToxicityModel, corpus: Corpus, vectors: np.ndarray, trained: bool) -> np.ndarray:
+def _suspects(
+    model: ToxicityModel, corpus: Corpus, vectors: np.ndarray, trained: bool
+) -> np.ndarray:
     """Per text, the position of the word that leans most to toxic in its worst window."""
     windows, firsts = corpus.windows(model.settings)
     leaning = vectors[:, :: model.settings.dimensions].sum(axis=1)
@@ -95,12 +98,17 @@ def _windows_around(
 
 
 def _slopes(
-    model: ToxicityModel, corpus: Corpus, spelling: Spelling, windows: np.ndarray, labels: np.ndarray
+    model: ToxicityModel,
+    corpus: Corpus,
+    spelling: Spelling,
+    windows: np.ndarray,
+    labels: np.ndarray,
 ) -> Weights:
     """The gradient of the mean log loss over some windows, down to the vector tables."""
     vectors = model.vectors(corpus, spelling)
     codes = corpus.codes_in(windows, model.settings.window)
-    logits, trace = forward(model.weights, vectors[codes].mT, codes < len(corpus.words), traced=True)
+    present = codes < len(corpus.words)
+    logits, trace = forward(model.weights, vectors[codes].mT, present, traced=True)
     errors = (sigmoid(logits) - labels).astype(np.float32) / len(labels)
     slopes, d_inputs = gradients(model.weights, trace, errors)
     d_vectors = summed_rows(codes.ravel(), d_inputs.mT.reshape(codes.size, -1), len(vectors))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 DOCUMENT_SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Names that the operators use inside, as extra columns that a caller might have.
-CLASHING = ("row", "rank", "mark", "id", "data", "words", "copies", "group", "_salt", "_key0", "a.b")
+CLASHING = tuple("row rank mark id data words copies group _salt _key0 a.b".split())
 
 
 def prose(random: Random, words: int, letters: str = "abcdefghij") -> str:

@@ -55,9 +55,9 @@ def test_planted_passages_are_cut_exactly(spark, as_on_a_cluster):
 
 def test_line_breaks_survive_and_a_text_may_lose_its_own_repeats(spark):
     passage = prose(Random(3), 60)
-    texts = [f"{passage} between {passage}", f"a\nb {passage}\nc", f"d\n{passage} e", f"{passage} f"]
+    texts = [f"{passage} and {passage}", f"a\nb {passage}\nc", f"d\n{passage} e", f"{passage} f"]
     result = remove_repeated_passages(documents(spark, texts), within_documents=True)
-    assert [row[1] for row in rows_of(result)] == [f"{passage} between", "a\nb\nc", "d\ne", "f"]
+    assert [row[1] for row in rows_of(result)] == [f"{passage} and", "a\nb\nc", "d\ne", "f"]
 
 
 def test_of_the_odd_rows_only_the_later_twin_changes(odd_documents):

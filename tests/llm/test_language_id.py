@@ -24,7 +24,13 @@ def test_a_profile_is_the_sum_of_bound_rotated_letters(monkeypatch, span):
     monkeypatch.setattr(language_id, "SLICE_BYTES", span)
     monkeypatch.setattr(language_id, "_GRAMS_AT_ONCE", 4)
     space = HyperSpace(128)
-    texts = {"Abab, abab!": " abab abab ", "": " ", "7 É": " é ", "地铁 हिंदी": " 地铁 हिंदी ", "4": " "}
+    texts = {
+        "Abab, abab!": " abab abab ",
+        "": " ",
+        "7 É": " é ",
+        "地铁 हिंदी": " 地铁 हिंदी ",
+        "4": " ",
+    }
     bundles, has_letter = space.bundle(pa.array(list(texts)), np.arange(len(texts)))
     np.testing.assert_array_equal(bundles, [plain_profile(space, own) for own in texts.values()])
     assert has_letter.tolist() == [True, False, True, True, False]

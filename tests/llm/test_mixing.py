@@ -8,7 +8,6 @@ import pytest
 
 from foldwright.llm.mixing import cycled_weights, mix_sources, pivot, plan_mix, with_targets
 from tests.llm.corpus import assert_extras_untouched, odd_rows
-from tests.support import rows_of
 
 
 def test_rounding_keeps_the_total_exactly_and_each_chance_on_average():
@@ -21,7 +20,7 @@ def test_rounding_keeps_the_total_exactly_and_each_chance_on_average():
 
 
 def test_weights_cycle_over_sources_by_code_point_with_null_last(spark):
-    sources = spark.createDataFrame([(s,) for s in ("🏠", None, "a", "～", "B", "a")], "source string")
+    sources = spark.createDataFrame(zip(["🏠", None, "a", "～", "B", "a"]), "source string")
     weights = dict(cycled_weights(sources, (5, 2, 1)).collect())
     assert weights == {"B": 5, "a": 2, "～": 1, "🏠": 5, None: 2}
 

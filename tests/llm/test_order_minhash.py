@@ -33,7 +33,7 @@ def test_early_arrivals_are_the_least_of_a_full_ranking(size):
     who, where, when = scheme.arrivals(elements, scheme.tuples)
     expected = b""
     for number in range(scheme.tuples):
-        ranking = [element for _, element in sorted(zip(when[where == number], who[where == number]))]
+        ranking = who[where == number][when[where == number].argsort()]
         assert sorted(ranking) == list(range(len(elements)))
         digest = np.zeros(1, np.uint64)
         for element in sorted(ranking[:3], key=positions.__getitem__):

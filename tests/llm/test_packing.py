@@ -48,7 +48,8 @@ def test_the_tree_finds_the_bins_of_a_linear_search(lengths):
 def test_remembered_words_give_the_ids_of_whole_texts(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 100)
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-    texts = [(row[1] or "")[:500] for row in odd_rows()] + ["a<|endoftext|>b 's ΟΔΟΣ ́e J̌"]
+    texts = [(row[1] or "")[:500] for row in odd_rows()]
+    texts += ["x. Ab,c It's a.'s", "a<|endoftext|>b 's ΟΔΟΣ \u0301e J\u030c"]
     whole = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
     encoder = tokenizing.TextEncoder(definition)
     for part in (slice(0, 2), slice(0, 9), slice(None), slice(4, None)):

@@ -29,15 +29,17 @@ def plain_fingerprint(text: str | None) -> int:
 def groups_by_brute_force(values: set[int], radius: int) -> set[frozenset[int]]:
     groups: list[set[int]] = []
     for value in values:
-        near = [own for own in groups if any((value ^ other).bit_count() <= radius for other in own)]
+        near = [own for own in groups if min((value ^ old).bit_count() for old in own) <= radius]
         groups = [own for own in groups if own not in near] + [{value}.union(*near)]
     return set(map(frozenset, groups))
 
 
 def expected_rows(rows: list[tuple]) -> Counter:
     prints = [(row[0], plain_fingerprint(row[1])) for row in rows]
-    group_of = {v: group for group in groups_by_brute_force({v for _, v in prints}, 2) for v in group}
-    first = {group_of[v]: id_ for id_, v in sorted(row for row in prints if row[0] is not None)[::-1]}
+    groups = groups_by_brute_force({value for _, value in prints}, 2)
+    group_of = {value: group for group in groups for value in group}
+    descending = sorted((row for row in prints if row[0] is not None), reverse=True)
+    first = {group_of[value]: id_ for id_, value in descending}
     return Counter((id_, value, first.get(group_of[value])) for id_, value in prints)
 
 
