@@ -4,12 +4,13 @@ import os
 from collections.abc import Callable
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from foldwright.llm.texts import coded_words, slices
+from foldwright.llm.texts import coded_words, eight_bytes_from_each, scramble, slices
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
@@ -17,10 +18,21 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 REMEMBERED_BYTES = 100 * 2**20
 
 # The library needs some hundred bytes per token while it encodes.
-ENCODED_AT_ONCE = 128 * 2**10
+ENCODED_AT_ONCE = 16 * 2**10
 
 _IDS = pa.list_(pa.uint32())
-_PROBE = " One  word's end,\tand\n\n42 (more) \r\nété! "
+_SLOT_BITS = 23
+_PROBE = " One  Word's end,\tand\n\n42 (more) \r\nété! straße x# y* z$ q% r& so? No. a; b: I"
+_SMALL_LETTERS = "".join(filter(str.islower, map(chr, range(256))))
+
+_SPACE, _SMALL, _CAPITAL, _MARK = range(1, 5)
+_KIND_OF_BYTE = bytes(
+    _SPACE * byte.isspace()
+    + _SMALL * byte.islower()
+    + _CAPITAL * byte.isupper()
+    + _MARK * (byte in b"!#$%&*,.:;?")
+    for byte in map(int.to_bytes, range(256))
+)
 
 
 def default_tokenizer_path() -> str:
@@ -28,12 +40,62 @@ def default_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
 
 
+def _simplified(texts: pa.Array) -> pa.Array:
+    """Texts with fewer distinct words: initial capitals small, punctuation after a letter apart."""
+    spaced = pc.binary_join_element_wise("", texts, " ")
+    offsets = np.cumsum([0, *pc.binary_length(spaced).to_numpy()])
+    joined = spaced.buffers()[2][: offsets[-1]].to_pybytes()
+    data = np.frombuffer(joined, np.uint8).copy()
+    kinds = np.frombuffer(joined.translate(_KIND_OF_BYTE), np.uint8)
+    initials = (kinds[:-2] == _SPACE) & (kinds[1:-1] == _CAPITAL) & (kinds[2:] == _SMALL)
+    data[1 + np.flatnonzero(initials)] += ord("a") - ord("A")
+    marks = 1 + np.flatnonzero((kinds[:-1] == _SMALL) & (kinds[1:] == _MARK))
+    moved = (offsets + np.searchsorted(marks, offsets)).astype(np.int32)
+    buffers = map(pa.py_buffer, (moved, np.insert(data, marks, ord(" "))))
+    return pa.StringArray.from_buffers(len(texts), *buffers)
+
+
+class _WordMemory:
+    """The ids of words met before. A hash proposes an entry, and a comparison confirms it."""
+
+    def __init__(self):
+        self._words, self._ids = pa.array([""]), pa.array([[]], _IDS)
+        self._entries = np.zeros(2**_SLOT_BITS, np.int32)
+
+    @staticmethod
+    def _slots(words: pa.Array) -> np.ndarray:
+        lengths = pc.binary_length(words).to_numpy().astype(np.uint64)
+        starts, own = np.cumsum(lengths) - lengths, np.minimum(lengths, 8)
+        eights = eight_bytes_from_each(words.buffers()[2].to_pybytes() + b" ")
+        head, tail = (eights[at] << (64 - 8 * own) for at in (starts, starts + lengths - own))
+        return scramble(scramble(head + lengths) ^ tail) >> (64 - _SLOT_BITS)
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.ListArray:
+        """The ids of each of some distinct words; those that are not remembered are encoded."""
+        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            # Frequent words are met early, so the older half is the one worth keeping.
+            half = len(self._words) // 2 + 1
+            self._words, self._ids = self._words[:half], self._ids[:half]
+            self._entries[self._entries >= half] = 0
+        slots = self._slots(words)
+        entries = self._entries[slots]
+        unknown = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
+        entries[unknown] = len(self._words) + np.arange(len(unknown))
+        self._entries[slots[unknown]] = entries[unknown]
+        new = words.take(unknown)
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, encode(new)])
+        return self._ids.take(entries)
+
+
 class TextEncoder:
     """Encodes texts without added special tokens, given a tokenizer's JSON definition.
 
-    A tokenizer that drops white space gives a text the ids of its words one after the other. Each
-    distinct word is then encoded once and remembered, which is several times faster and gives the
-    same ids.
+    A tokenizer that folds case, drops white space and splits off punctuation gives a text the ids
+    of its words one after the other. Each distinct word is then encoded once and remembered, and a
+    word of small letters, which has nothing to normalise or split, goes straight to the tokenizer's
+    model. That is many times faster and gives the same ids. Any other tokenizer fails a probe for
+    these properties and encodes whole texts.
     """
 
     def __init__(self, definition: str):
@@ -42,11 +104,16 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
-        whole, by_word = (self._encoded(pa.array(form)) for form in ([_PROBE], _PROBE.split()))
-        self._by_word = whole.flatten().equals(by_word.flatten())
-
-    def _encoded(self, texts: pa.Array) -> pa.ListArray:
+        self._memory = _WordMemory()
+        splitter = self._tokenizer.pre_tokenizer
+        self._spelling = {
+            ord(letter): "".join(piece for piece, _ in splitter.pre_tokenize_str(letter))
+            for letter in (_SMALL_LETTERS if splitter else "")
+        }
+        probe = pa.array([_PROBE])
+        self._by_word = self._word_by_word(probe).equals(self._whole(probe))
+
+    def _whole(self, texts: pa.Array) -> pa.ListArray:
         ids = [
             encoding.ids
             for rows in slices(texts, ENCODED_AT_ONCE)
@@ -56,27 +123,25 @@ class TextEncoder:
         ]
         return pa.array(ids, _IDS)
 
-    def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
-        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
-            # Frequent words are met early, so the older half is the one worth keeping.
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
-        wanted = pc.is_in(self._words, words)
-        known = self._words.filter(wanted)
-        new = words.filter(pc.invert(pc.is_in(words, known)))
-        new_ids = self._encoded(new)
-        at_hand = pa.concat_arrays([self._ids.filter(wanted), new_ids])
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, new_ids])
-        return at_hand.take(pc.index_in(words, pa.concat_arrays([known, new])))
+    def _new_words(self, words: pa.Array) -> pa.ListArray:
+        plain = np.asarray(pc.match_substring_regex(words, f"^[{_SMALL_LETTERS}]+$")).tolist()
+        ids, ends, tokenize = [], [0], self._tokenizer.model.tokenize
+        for word, is_plain in zip(np.asarray(words), plain):
+            if is_plain:
+                ids += [token.id for token in tokenize(word.translate(self._spelling))]
+            else:
+                ids += self._tokenizer.encode(word, add_special_tokens=False).ids
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(np.array(ends, np.int32), np.array(ids, np.uint32))
+
+    def _word_by_word(self, texts: pa.Array) -> pa.ListArray:
+        words, codes, bounds = coded_words(_simplified(texts.cast(pa.string())))
+        per_word = self._memory.ids_of(words, self._new_words).take(codes)
+        return pa.ListArray.from_arrays(per_word.offsets.take(bounds), per_word.values)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; texts must not be null."""
-        if not self._by_word:
-            return self._encoded(texts)
-        words, codes, bounds = coded_words(texts.cast(pa.string()))
-        per_word = self._ids_of_words(words).take(codes)
-        return pa.ListArray.from_arrays(per_word.offsets.take(bounds), per_word.values)
+        return self._word_by_word(texts) if self._by_word else self._whole(texts)
 
 
 def shared_encoder(spark: SparkSession, path: str) -> Callable[[], TextEncoder]:
