@@ -8,7 +8,7 @@ and asks Spark ML for one tree at a time, fitted to what all earlier rounds left
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from itertools import batched
 from typing import NamedTuple
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from foldwright.functions.expressions import double_literal, named
 from foldwright.functions.hashing import in_random_share
 from foldwright.models.objectives import Objective
+from foldwright.runtime.concurrency import side_by_side
 from foldwright.runtime.workspace import checkpoint, release
 
 # Stands in for a missing predictor: below all real values, so trees can split it off.
@@ -127,14 +128,13 @@ def best_round(curve: Sequence[Errors]) -> int:
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of a boosted-tree learner.
+    """The settings of a boosted-tree learner. Every split chooses from all predictors.
 
     Attributes:
         rounds: the most trees to grow.
         rate: the weight of every tree.
         patience: with validation rows, stop this many rounds after the best. Any fall is a gain.
         row_share: the share of rows that a tree learns from, drawn by a hash of key and round.
-        feature_share: the share of all predictors, drawn anew, that each split chooses from.
         bins: split candidates per predictor; at least the size of the largest category.
     """
 
@@ -144,7 +144,6 @@ class Boosting:
     depth: int
     patience: int = 50
     row_share: float = 1.0
-    feature_share: float = 0.7
     leaf_rows: int = 20
     bins: int = 32
     seed: int = 0
@@ -157,81 +156,124 @@ class Boosting:
         Rows marked by ``validation`` are not learned from. They decide when to stop, and the
         model is cut back to the round that served them best.
         """
-        held_out = F.lit(False) if validation is None else validation
-        given = checkpoint(
-            rows.select(
-                "vector", *named(_key=F.xxhash64(*keys), label=F.col(label), _held_out=held_out)
-            )
+        training = _Training(self, keys, label, rows, validation)
+        while training.rounds_due():
+            training.advance()
+        return training.finish()
+
+    def fit_and_refit(
+        self,
+        trials: Sequence[tuple[DataFrame, Column]],
+        rows: DataFrame,
+        keys: Sequence[str],
+        label: str,
+    ) -> tuple[list[BoostedTrees], BoostedTrees]:
+        """A model per trial of rows and their validation mark, and a final one from all ``rows``.
+
+        The final model has as many trees as the trial with the latest best round. That round can
+        only move on, so the final model follows it while the trials are still running.
+        """
+        spark, start = rows.sparkSession, partial(_Training, self, keys, label)
+        *running, final = side_by_side(
+            spark, *[partial(start, *given) for given in [*trials, (rows, None)]]
         )
+        while True:
+            final.limit = min(self.rounds, max(1, *[trial.best for trial in running]))
+            due = [training.advance for training in [*running, final] if training.rounds_due()]
+            if not due:
+                return [trial.finish() for trial in running], final.finish()
+            side_by_side(spark, *due)
+
+
+class _Training:
+    """One fit in progress: the trees so far, their errors, and the rows with their margins.
+
+    Every round ends in a checkpoint. The lineage stays short, and a lost executor costs no more
+    than the round in progress.
+    """
+
+    def __init__(
+        self,
+        learner: Boosting,
+        keys: Sequence[str],
+        label: str,
+        rows: DataFrame,
+        validation: Column | None,
+    ):
+        self._learner, self._objective = learner, learner.objective
+        held_out = F.lit(False) if validation is None else validation
+        marks = named(_key=F.xxhash64(*keys), label=F.col(label), _held_out=held_out)
+        given = checkpoint(rows.select("vector", *marks))
         training = given.where("NOT _held_out")
-        count, start = training.agg(F.count("*"), self.objective.start()).first()
+        count, start = training.agg(F.count("*"), self._objective.start()).first()
         total = given.count()
-        model = BoostedTrees(self.objective, start, self.rate, count, total - count)
-        if count == 0:
-            return model
-
-        # Every round ends in a checkpoint: the lineage stays short, and a lost executor costs
-        # no more than the round in progress.
-        trees, curve, learners = [], [], []
-        started = dealt_out(model.with_margin(given), total)
-        stored = checkpoint(started.withColumn("_losses", F.array(self.objective.loss())))
+
+        self.limit = learner.rounds if count else 0
+        self._untrained = BoostedTrees(self._objective, start, learner.rate, count, total - count)
+        self._trees: list[Transformer] = []
+        self._curve: list[Errors] = []
+        started = dealt_out(self._untrained.with_margin(given), total)
+        self._rows = checkpoint(started.withColumn("_losses", F.array(self._objective.loss())))
         release(given)
-        while True:
-            if not learners:
-                errors, learners = self._take_stock(stored, len(curve), len(trees))
-                curve += errors
-                best = best_round(curve)
-                del learners[min(self.rounds, best + self.patience) - len(trees) :]
-            if not learners:
-                release(stored)
-                return replace(model, trees=tuple(trees[:best]), curve=tuple(curve))
-            output, unmeasured = f"_tree{len(trees)}", len(trees) + 1 - len(curve)
-            trees.append(self._grow(stored.where(learners.pop(0)), output, self.seed + len(trees)))
-            advanced = checkpoint(self._advanced(stored, trees[-1], output, unmeasured))
-            release(stored)
-            stored = advanced
-
-    def _take_stock(
-        self, rows: DataFrame, measured: int, grown: int
-    ) -> tuple[list[Errors], list[Column]]:
-        """In one pass, the errors not yet measured, and the rows that the coming rounds learn from.
+        self._take_stock()
+
+    @property
+    def best(self) -> int:
+        return best_round(self._curve)
+
+    def rounds_due(self) -> int:
+        """How many more rounds the stopping rule is certain to ask for."""
+        return min(self.limit, self.best + self._learner.patience) - len(self._trees)
+
+    def advance(self) -> None:
+        """Grow the next few trees that are due, one after the other, and measure them."""
+        earlier_losses = F.array().cast("array<double>")
+        moved = self._objective.advanced("_margin", "_change", double_literal(self._learner.rate))
+        for drawn in self._draws[: self.rounds_due()]:
+            spent, output = self._rows, f"_tree{len(self._trees)}"
+            self._trees.append(self._grow(spent.where(drawn), output))
+            self._rows = checkpoint(
+                self._trees[-1]
+                .transform(spent)
+                .withColumn("_change", self._objective.update(output))
+                .selectExpr("vector", "_key", "label", "_held_out", "_losses", f"{moved} _margin")
+                .withColumn("_losses", F.array_append(earlier_losses, self._objective.loss()))
+            )
+            release(spent)
+            earlier_losses = F.col("_losses")
+        self._take_stock()
+
+    def finish(self) -> BoostedTrees:
+        release(self._rows)
+        kept = tuple(self._trees[: self.best])
+        return replace(self._untrained, trees=kept, curve=tuple(self._curve))
+
+    def _take_stock(self) -> None:
+        """In one pass, average the losses of the latest rounds and try the draws of the next.
 
         A draw from very few rows may come out empty; that round learns from all training rows.
         """
-        training, held_out = ~F.col("_held_out"), F.col("_held_out")
-        losses = [F.get("_losses", at) for at in range(grown + 1 - measured)]
+        training, held_out, grown = ~F.col("_held_out"), F.col("_held_out"), len(self._trees)
+        losses = [F.get("_losses", at) for at in range(grown + 1 - len(self._curve))]
         errors = [
             F.array(F.avg(F.when(training, loss)), F.avg(F.when(held_out, loss))) for loss in losses
         ]
+        share, seed = self._learner.row_share, self._learner.seed
         draws = [
-            training & in_random_share(["_key", F.lit(str(number))], self.row_share, self.seed)
+            training & in_random_share(["_key", F.lit(str(number))], share, seed)
             for number in range(grown, grown + ROUNDS_PER_PASS)
         ]
-        means, filled = rows.agg(F.array(*errors), F.array(*map(F.bool_or, draws))).first()
-        learners = [draw if any_row else training for draw, any_row in zip(draws, filled)]
-        return [Errors(*sides) for sides in means], learners
-
-    def _advanced(self, rows: DataFrame, tree: Transformer, output: str, kept: int) -> DataFrame:
-        """The rows with their margins moved by a tree, and the new loss after any ``kept`` ones."""
-        moved = self.objective.advanced("_margin", "_change", double_literal(self.rate))
-        earlier = F.col("_losses") if kept else F.array().cast("array<double>")
-        return (
-            tree.transform(rows)
-            .withColumn("_change", self.objective.update(output))
-            .selectExpr("vector", "_key", "label", "_held_out", "_losses", f"{moved} AS _margin")
-            .withColumn("_losses", F.array_append(earlier, self.objective.loss()))
-        )
+        means, filled = self._rows.agg(F.array(*errors), F.array(*map(F.bool_or, draws))).first()
+        self._curve += [Errors(*sides) for sides in means]
+        self._draws = [draw if any_row else training for draw, any_row in zip(draws, filled)]
 
-    def _grow(self, rows: DataFrame, output: str, seed: int) -> Transformer:
-        return self.objective.tree(
+    def _grow(self, rows: DataFrame, output: str) -> Transformer:
+        return self._objective.tree(
             output,
             featuresCol="vector",
             labelCol="_target",
-            maxDepth=self.depth,
-            maxBins=self.bins,
-            minInstancesPerNode=self.leaf_rows,
-            featureSubsetStrategy=str(float(self.feature_share)),
-            numTrees=1,
-            bootstrap=False,
-            seed=seed,
-        ).fit(self.objective.targets(rows))
+            maxDepth=self._learner.depth,
+            maxBins=self._learner.bins,
+            minInstancesPerNode=self._learner.leaf_rows,
+            seed=self._learner.seed + len(self._trees),
+        ).fit(self._objective.targets(rows))

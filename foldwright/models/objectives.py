@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.functions.metrics import log_loss
-from foldwright.models.forests import ForestClassifier, ForestRegressor
+from foldwright.models.trees import TreeClassifier, TreeRegressor
 from foldwright.operators.vectors import as_category
 
 
@@ -36,7 +36,7 @@ class Objective(ABC):
 
     def tree(self, output: str, **settings: object) -> Estimator:
         """A learner whose model writes to the column ``output``."""
-        return ForestRegressor(predictionCol=output, **settings)
+        return TreeRegressor(predictionCol=output, **settings)
 
     def update(self, output: str) -> Column:
         """A tree's output as plain numbers."""
@@ -94,7 +94,7 @@ class Softmax(Objective):
     def tree(self, output: str, **settings: object) -> Estimator:
         settings["minInstancesPerNode"] *= len(self._labels)
         unused = {"predictionCol": "", "rawPredictionCol": ""}
-        return ForestClassifier(probabilityCol=output, weightCol="_weight", **unused, **settings)
+        return TreeClassifier(probabilityCol=output, weightCol="_weight", **unused, **settings)
 
     def update(self, output: str) -> Column:
         return vector_to_array(output)

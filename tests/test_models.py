@@ -15,7 +15,7 @@ from foldwright.models.objectives import Softmax, SquaredError
 from foldwright.operators.vectors import with_category_index, with_vector
 from tests.support import rows_of
 
-LEARNER = Boosting(SquaredError(), rounds=30, rate=0.1, depth=3, feature_share=1.0)
+LEARNER = Boosting(SquaredError(), rounds=30, rate=0.1, depth=3)
 KEY = ["noise"]
 
 
@@ -49,6 +49,15 @@ def test_boosting_on_noise_stops_its_patience_after_the_best_round(rows):
     assert model.validation_error == pytest.approx(error.first()[0])
 
 
+def test_the_refit_has_the_trees_of_the_latest_best_round(rows):
+    learner = replace(LEARNER, patience=2, rate=0.5, depth=6, leaf_rows=1)
+    noisy = rows.withColumn("label", F.expr("kind + 3 * noise"))
+    trials = [(noisy, F.col("held_out")), (noisy, F.col("b") < 0.3)]
+    models, final = learner.fit_and_refit(trials, noisy, KEY, "label")
+    assert [len(model.curve) - 1 for model in models] == [model.rounds + 2 for model in models]
+    assert (final.rounds, final.training_rows) == (max(model.rounds for model in models), 900)
+
+
 def test_any_fall_is_a_gain_and_a_tie_is_not():
     assert best_round([Errors(0, error) for error in (0.5, 1, 1.1, 0.9995, 0.9995, 1)]) == 3
 
