@@ -27,6 +27,7 @@ _BLOCK_TAGS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p "
     "pre section summary table tbody td tfoot th thead tr ul".split()
 )
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 _VOID_TAGS = frozenset("area base br col embed img input link meta source track wbr".split())
 _CONTROL_TAGS = frozenset("audio button canvas label object select svg template video".split())
 _KIND_OF_TAG = {
@@ -56,6 +57,13 @@ _FURNITURE_WORDS = frozenset(
     "reply share sharing side sidebar signup social sponsor sponsored subscribe widget".split()
 )
 
+# Headings that announce something other than the article, for the rest of their parent.
+_FURNITURE_HEADING = re.compile(
+    r"(\d+ |reader )?(comments?|replies)[ (\d):]*|leave a (comment|reply)"
+    r"|related (articles|posts|stories)",
+    re.IGNORECASE,
+)
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
@@ -108,7 +116,9 @@ def _describe(tag: str, attribute_text: str) -> tuple[str, int]:
 class _Element:
     tag: str
     token: int
+    place: int = 0
     unnamed_children: int = 0
+    past_article: bool = False
 
 
 @dataclass(slots=True)
@@ -133,11 +143,15 @@ class _Reader:
 
     def end_block(self) -> None:
         if self.pending and (text := " ".join("".join(self.pending).split())):
-            self.outline.tokens.append(_token(f" {text}", self.open_elements[-1].token))
+            holder = self.open_elements[-1]
+            self.outline.tokens.append(_token(f" {text}", holder.token))
             self.outline.kinds.append(TEXT)
             is_menu = self.linked_chars > MAX_LINK_SHARE * len(text)
             self.outline.weights.append(0 if is_menu else len(text) - self.linked_chars)
             self.outline.texts.append(text)
+            if holder.tag in _SUBHEADINGS and _FURNITURE_HEADING.fullmatch(text):
+                self.outline.kinds[holder.place] = FURNITURE
+                self.open_elements[-2].past_article = True
         self.pending, self.linked_chars, self.muted_by = [], 0, []
 
     def close_innermost(self) -> str:
@@ -163,10 +177,11 @@ class _Reader:
             # Boxes without a name differ in nothing but their place.
             parent.unnamed_children += 1
             label = str(parent.unnamed_children)
-        self.open_elements.append(_Element(tag, _token(f"{tag}.{label}", parent.token)))
+        token = _token(f"{tag}.{label}", parent.token)
+        self.open_elements.append(_Element(tag, token, len(self.outline.tokens)))
         self.open_tags[tag] += 1
-        self.outline.tokens.append(self.open_elements[-1].token)
-        self.outline.kinds.append(kind)
+        self.outline.tokens.append(token)
+        self.outline.kinds.append(FURNITURE if parent.past_article else kind)
         if tag == "hr":
             self.close_innermost()
 

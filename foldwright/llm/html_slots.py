@@ -1,6 +1,7 @@
 """What one page says of its host's template: how the classes nest and which slots are article."""
 
 from collections.abc import Container, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from foldwright.llm.html_outline import ARTICLE, CLOSE, HEADER, MAIN, ROOT, SUSPECT, TEXT, TITLE
@@ -138,7 +139,8 @@ def _furniture(tree: _Tree, weights: Sequence[int]) -> list[bool]:
 def _article_box(tree: _Tree, weights: Sequence[int], furniture: Sequence[bool]) -> int:
     """The element with the most text close beneath it, widened to the article it is part of.
 
-    If the page declares articles or a main part, only elements within those compete.
+    Text counts double in the box around the first block after a title. If the page declares
+    articles or a main part, only elements within those compete.
     """
     scores = [0.0] * len(tree.kinds)
     for holder, weight in zip(tree.holders, weights):
@@ -147,6 +149,11 @@ def _article_box(tree: _Tree, weights: Sequence[int], furniture: Sequence[bool])
             if (holder := tree.parents[holder]) == NO_PARENT:
                 break
             scores[holder] += nearness * weight
+    weighed = [holder for holder, weight in zip(tree.holders, weights) if weight]
+    leads = [holder for before, holder in pairwise(weighed) if tree.kinds[before] == TITLE]
+    if leads:
+        scores[max(tree.parents[leads[0]], 0)] *= 2
+
     articles, declared = [NO_PARENT], [False]
     for element, (parent, kind) in enumerate(zip(tree.parents[1:], tree.kinds[1:]), 1):
         articles.append(element if kind == ARTICLE else articles[parent])

@@ -66,6 +66,8 @@ def own_judgement(html: str) -> list[str]:
         ('<P TITLE="a>b">1 < 2</i></div><p>c<a href=', ["1 < 2", "c"]),
         ("<p>a<button>Go <b>on</b></button><span hidden>x</span> b", ["a b"]),
         ("<p><a href=/>Home</a> | <a href=/>Weather</a><p>See <a>it</a>.", ["See it."]),
+        ("<article><p>a<h2>Comments (2)</h2><div><p>b</div><p>c</article>", ["a"]),
+        ("<h1>T</h1><div><p>lead<p>rest</div><div><p>a longer<p>remark", ["T", "lead", "rest"]),
         ("<nav>menu</nav><form><p>Your address</form><footer>end</footer>", []),
         ("<div class=has-sidebar><h1>T</h1><p>text<div class=sidebar>x</div>", ["T", "text"]),
         ("<article><section><p>a</section><ul><li>b<li>c</ul></article><p>longer", list("abc")),
