@@ -96,6 +96,7 @@ def _runs(duplicates: DataFrame, margin: int) -> DataFrame:
     """Join up nearby duplicate chunks that lie at the same ``shift`` from the same origin.
 
     A run asks for a quote from its origin that reaches ``margin`` words further on both sides.
+    Repeated rows are merged first, so a window holds no more than one document's chunks.
     """
     alignment = [*KEY, *_ORIGIN, "shift"]
     along = Window.partitionBy(*alignment).orderBy("origin_start")
@@ -108,6 +109,7 @@ def _runs(duplicates: DataFrame, margin: int) -> DataFrame:
             "origin_start + words AS origin_end",
             "start - origin_start AS shift",
         )
+        .distinct()
         .withColumn("run", F.count_if(apart).over(along))
         .groupBy(*alignment, "run")
         .agg(

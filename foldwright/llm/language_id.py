@@ -166,7 +166,8 @@ def fit_language_profiles(
     """Bundle all the whole texts of each language into its prototype.
 
     Rows without a language or without a letter teach nothing; a repeated row counts each time.
-    An empty table gives profiles that know no language.
+    An empty table gives profiles that know no language. The profiles go to every task, so more
+    labels than fit in ``MAX_PROTOTYPE_BYTES`` are an error.
     """
     examples = documents.select(
         *named(text=well_formed(column(text_column))),
