@@ -1,11 +1,13 @@
 """Predictions of several models, kept as a table or as one CSV file per model."""
 
 from collections.abc import Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwright.operators.columns import stack_tagged
 from foldwright.runtime import filesystem
+from foldwright.runtime.concurrency import side_by_side
 from foldwright.sources.csv_files import read_csv_by_name
 from foldwright.sources.schemas import SCHEMAS, without
 from foldwright.sources.tables import has_table, read_table
@@ -34,10 +36,9 @@ def read_model_files(
     if not paths:
         return spark.createDataFrame([], SCHEMAS[table])
     fields = without(SCHEMAS[table], "model")
-    by_model = {
-        model: read_csv_by_name(spark, path, fields, headings=headings)
-        for model, path in paths.items()
-    }
+    read = partial(read_csv_by_name, spark, schema=fields, headings=headings)
+    frames = side_by_side(spark, *[partial(read, path) for path in paths.values()])
+    by_model = dict(zip(paths, frames))
     return stack_tagged(by_model, "model").select(*dict.fromkeys([*SCHEMAS[table].names, "model"]))
 
 
