@@ -6,6 +6,7 @@ its most suspect word. For clean texts these are the hardest examples there are.
 """
 
 from collections.abc import Iterable
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,20 @@ VECTOR_DECAY = 5e-3
 # The share of training windows that are cut short.
 SHORT_SHARE = 0.25
 
+_TEXTS_AT_ONCE = 256
+
+
+def _texts_per_feature(features: Iterable[np.ndarray], labels: np.ndarray) -> pd.DataFrame:
+    """For each feature, in order, how many clean and how many toxic texts have it."""
+    counts = None
+    for texts in batched(zip(features, labels), _TEXTS_AT_ONCE):
+        own, marks = zip(*texts)
+        numbers, distinct = pd.factorize(np.concatenate(own), sort=True)
+        cells = 2 * numbers + np.repeat(marks, [len(one) for one in own])
+        part = pd.DataFrame(np.bincount(cells, None, 2 * len(distinct)).reshape(-1, 2), distinct)
+        counts = part if counts is None else counts.add(part, fill_value=0)
+    return counts
+
 
 def _telling(
     features: Iterable[np.ndarray], labels: np.ndarray, settings: ToxicitySettings
@@ -35,11 +50,7 @@ def _telling(
 
     ``features`` gives the distinct features of each text.
     """
-    by_label = [[], []]
-    for label, own in zip(labels, features):
-        by_label[label].append(own)
-    counted = [pd.Series(np.concatenate(own)).value_counts() for own in by_label]
-    counts = pd.concat(counted, axis=1).fillna(0).sort_index()
+    counts = _texts_per_feature(features, labels)
     seen = counts.to_numpy()
     expected = np.outer(seen.sum(axis=1), (seen.sum(axis=0) + 1) / (seen.sum() + 2))
     evidence = 2 * (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=1)
