@@ -213,7 +213,8 @@ def remove_repeated_passages(
     Args:
         min_words: the shortest stretch of repeated words that is removed.
         horizon: see :func:`chunk`. A passage is found through a whole chunk inside it, which is
-            all but certain when ``min_words`` is a dozen times ``horizon``.
+            all but certain when ``min_words`` is a dozen times ``horizon``. One word said over and
+            over has no cut in it, and is left to the quality rules.
         within_documents: also remove what a document repeats of itself.
     """
     if min_words < 1 or horizon < 1:
