@@ -34,29 +34,63 @@ _GRAMS_AT_ONCE = 512
 _SPACE = ord(" ")
 
 
-def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts' code points, the row of each, and which rows have a letter.
-
-    Letters and combining marks stay, in lower case. Each run of anything else is one space, and
-    so is either end of a text.
+def _renumbered(keys: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's index among the distinct keys, and those; all keys are below ``limit``."""
+    if limit > 4 * len(keys):
+        return pd.factorize(keys)
+    seen = np.zeros(limit, bool)
+    seen[keys] = True
+    distinct = np.flatnonzero(seen)
+    index = np.zeros(limit, np.min_scalar_type(len(distinct)))
+    index[distinct] = np.arange(len(distinct))
+    return index[keys], distinct
+
+
+def _paired(high: np.ndarray, low: np.ndarray, highs: int, lows: int) -> np.ndarray:
+    """``high * lows + low`` in 32 bits, which sort fastest, or in 64 if the pairs need them."""
+    keys = high.astype(np.int32 if highs * lows < 2**31 else np.int64)
+    keys *= lows
+    return np.add(keys, low, out=keys, dtype=keys.dtype, casting="unsafe")
+
+
+def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' symbols, each number's code point, each symbol's row, and the rows with a letter.
+
+    Letters and combining marks stay, in lower case. Each run of anything else is one space, which
+    is symbol 0, and so is either end of a text.
     """
     lowered = pc.utf8_lower(texts).to_pylist()
     points = np.frombuffer(f" {'  '.join(lowered)} ".encode("utf-32-le"), "<u4")
     lengths = np.array([len(text) + 2 for text in lowered])
     starts = np.cumsum(lengths) - lengths
-    counts = np.bincount(points)
-    present = np.flatnonzero(counts)
+    seen = np.zeros(points.max() + 1, bool)
+    seen[points] = True
+    present = np.flatnonzero(seen)
     kinds = np.array([unicodedata.category(chr(point))[0] for point in present.tolist()])
-    letter, symbol = np.zeros(len(counts), bool), np.full(len(counts), _SPACE, np.uint32)
-    letter[present] = kinds == "L"
-    symbol[present] = np.where((kinds == "L") | (kinds == "M"), present, _SPACE)
+    marks, letters = present[kinds == "M"], present[kinds == "L"]
+    alphabet = np.concatenate([[_SPACE], marks, letters])
+    symbol = np.zeros(len(seen), np.min_scalar_type(len(alphabet)))
+    symbol[alphabet] = np.arange(len(alphabet))
 
     symbols = symbol[points]
-    keep = symbols != _SPACE
+    keep = symbols != 0
     keep[1:] |= keep[:-1].copy()
     keep[starts] = True
-    rows = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
-    return symbols[keep], rows[keep], np.logical_or.reduceat(letter[points], starts)
+    rows = np.repeat(np.arange(len(texts), dtype=np.min_scalar_type(len(texts))), lengths)
+    return symbols[keep], alphabet, rows[keep], np.maximum.reduceat(symbols, starts) > len(marks)
+
+
+def _numbered_grams(
+    symbols: np.ndarray, alphabet: np.ndarray, n: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the n-gram that starts at each symbol, and each number's code points."""
+    numbers, grams = symbols, alphabet[:, None]
+    for place in range(1, n):
+        longer = _paired(numbers[:-1], symbols[place:], len(grams), len(alphabet))
+        numbers, distinct = _renumbered(longer, len(grams) * len(alphabet))
+        start, last = np.divmod(distinct, len(alphabet))
+        grams = np.column_stack([grams[start], alphabet[last]])
+    return numbers, grams
 
 
 @dataclass(frozen=True)
@@ -86,24 +120,22 @@ class HyperSpace:
             bound ^= np.packbits(rotated, axis=1)[which]
         return (1 - 2 * np.unpackbits(bound, axis=1).view(np.int8)).astype(np.float32)
 
-    def _add_grams(self, sums: np.ndarray, grams: np.ndarray, owners: np.ndarray) -> None:
-        """Add each n-gram's vector to its owner's row, binding each distinct n-gram once."""
-        keys = np.zeros(len(grams), np.uint64)
-        for points in grams.T:
-            keys *= np.uint64(0x110001)
-            keys += points
-        numbers, distinct = pd.factorize(keys)
-        example = np.empty(len(distinct), np.int64)
-        example[numbers] = np.arange(len(numbers))
-        cells, counts = np.unique(numbers * len(sums) + owners, return_counts=True)
-        numbers, owners = np.divmod(cells, len(sums))
-        for first in range(0, len(distinct), _GRAMS_AT_ONCE):
-            vectors = self.bind(grams[example[first : first + _GRAMS_AT_ONCE]])
-            block = slice(*np.searchsorted(numbers, [first, first + _GRAMS_AT_ONCE]))
-            # N-grams are numbered as they appear, so a block of rare ones concerns few rows.
-            row, concerned = pd.factorize(owners[block])
+    def _add_grams(
+        self, sums: np.ndarray, grams: np.ndarray, numbers: np.ndarray, owners: np.ndarray
+    ) -> None:
+        """Add each numbered n-gram's vector to its owner's row, binding each distinct one once."""
+        pairs = _paired(owners, numbers, len(sums), len(grams))
+        cells, counts = np.unique(pairs, return_counts=True)
+        owners, numbers = np.divmod(cells, len(grams))
+        # Taken in the order of their first owners, a block of rare n-grams concerns few rows.
+        turns, in_turn = pd.factorize(numbers)
+        blocks = (turns // _GRAMS_AT_ONCE).astype(np.min_scalar_type(len(grams) // _GRAMS_AT_ONCE))
+        by_block = np.split(np.argsort(blocks, kind="stable"), np.cumsum(np.bincount(blocks))[:-1])
+        for first, block in zip(range(0, len(grams), _GRAMS_AT_ONCE), by_block):
+            vectors = self.bind(grams[in_turn[first : first + _GRAMS_AT_ONCE]])
+            row, concerned = _renumbered(owners[block], len(sums))
             weights = np.zeros((len(concerned), len(vectors)), np.float32)
-            weights[row, numbers[block] - first] = counts[block]
+            weights[row, turns[block] - first] = counts[block]
             sums[concerned] += weights @ vectors
 
     def bundle(self, texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,17 +143,20 @@ class HyperSpace:
 
         ``groups`` numbers each text's group from 0. No n-gram reaches from one text into the next.
         """
-        symbols, rows, has_letter = _symbols(texts)
-        nobody = groups.max() + 1
+        symbols, alphabet, rows, has_letter = _symbols(texts)
+        nobody = int(groups.max()) + 1
+        groups = groups.astype(np.min_scalar_type(nobody))
         total = np.zeros((nobody + 1, self.dimensions))
         span = 2 * SLICE_BYTES
         for start in range(0, len(symbols) - self.n + 1, span):
             part = slice(start, start + span + self.n - 1)
-            grams = np.lib.stride_tricks.sliding_window_view(symbols[part], self.n)
-            first, last = rows[part][: len(grams)], rows[part][self.n - 1 :]
+            numbers, grams = _numbered_grams(symbols[part], alphabet, self.n)
+            first, last = rows[part][: len(numbers)], rows[part][self.n - 1 :]
+            owners = groups[first]
+            owners[first != last] = nobody
             # Sums within one span are whole numbers that single precision holds exactly.
             sums = np.zeros(total.shape, np.float32)
-            self._add_grams(sums, grams, np.where(first == last, groups[first], nobody))
+            self._add_grams(sums, grams, numbers, owners)
             total += sums
         return total[:nobody], has_letter
 

@@ -1,6 +1,7 @@
 """Profiles against their definition, and accuracy on held-out documents."""
 
 from collections import Counter
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,15 @@ def test_a_profile_is_the_sum_of_bound_rotated_letters(monkeypatch, span):
     assert has_letter.tolist() == [True, False, True, True, False]
 
 
+@pytest.mark.parametrize("letters", [1, 255, 256, 3000])
+def test_alphabets_of_any_size_give_the_same_sums(letters):
+    random, space = Random(letters), HyperSpace(64)
+    alphabet = "".join(chr(ord("一") + number) for number in range(letters))
+    texts = [alphabet, *("".join(random.choices(alphabet, k=n % 9 + 1)) for n in range(256))]
+    bundles, _ = space.bundle(pa.array(texts), np.arange(len(texts)))
+    np.testing.assert_array_equal(bundles, [plain_profile(space, f" {text} ") for text in texts])
+
+
 def test_binding_depends_on_the_order_of_letters():
     forwards, backwards = HyperSpace().bind(np.array([[97, 98, 99], [99, 98, 97]]))
     assert abs(forwards @ backwards) < 0.1 * len(forwards)
