@@ -71,6 +71,7 @@ _STORED = pa.schema(
         "block": pa.binary(),
     }
 )
+_DECODED = pa.schema([*map(_STORED.field, (*_HEADER, "problem")), ("payload", pa.binary())])
 
 
 @dataclass(frozen=True)
@@ -205,23 +206,51 @@ def _stored_records(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
         yield from scan_records(MAGIC * (at > 0) + piece for at, (_, piece) in enumerate(own))
 
 
+def _origin(fields: dict[str, str]) -> str | None:
+    """The identifier that the segments of a record share; None for a record in one piece."""
+    if "warc-segment-number" not in fields:
+        return None
+    return fields.get("warc-segment-origin-id") or fields.get("warc-record-id") or None
+
+
+def _payload(blocks: list[bytes] | None, content_type: str | None) -> bytes | None:
+    if blocks is None:
+        return None
+    block = b"".join(blocks)
+    is_http = (content_type or "").lower().startswith("application/http")
+    return http_payload(block) if is_http else block
+
+
+def _column_of(records: list[Record], name: str) -> list:
+    if name in _TEXT_FIELDS:
+        return [record.fields.get(_TEXT_FIELDS[name]) for record in records]
+    if name in _NUMBER_FIELDS:
+        return [whole_number(record.fields.get(_NUMBER_FIELDS[name])) for record in records]
+    if name == "origin":
+        return [_origin(record.fields) for record in records]
+    if name == "payload":
+        return [
+            None
+            if problem or fields.get("warc-type") == "revisit"
+            else _payload([block], fields.get("content-type"))
+            for fields, block, problem in records
+        ]
+    return [getattr(record, name) for record in records]
+
+
 def _parse(batches: Iterator[pa.RecordBatch], segmented: bool) -> Iterator[pa.RecordBatch]:
-    """The stored records that are segments, or else those that are not."""
-    rows, size = [], 0
-    for fields, block, problem in _stored_records(batches):
-        origin = fields.get("warc-segment-origin-id") or fields.get("warc-record-id")
-        if bool(origin and "warc-segment-number" in fields) != segmented:
+    """The segments as they are stored, or else the records in one piece with their payloads."""
+    schema = _STORED if segmented else _DECODED
+    records, size = [], 0
+    for record in _stored_records(batches):
+        if (_origin(record.fields) is not None) != segmented:
             continue
-        rows.append(
-            {name: fields.get(field) for name, field in _TEXT_FIELDS.items()}
-            | {name: whole_number(fields.get(field)) for name, field in _NUMBER_FIELDS.items()}
-            | {"origin": origin, "problem": problem, "block": block}
-        )
-        size += len(block) + 100 * len(fields)
+        records.append(record)
+        size += len(record.block) + 100 * len(record.fields)
         if size >= SLICE_BYTES:
-            yield pa.RecordBatch.from_pylist(rows, _STORED)
-            rows, size = [], 0
-    yield pa.RecordBatch.from_pylist(rows, _STORED)
+            yield pa.record_batch([_column_of(records, name) for name in schema.names], schema)
+            records, size = [], 0
+    yield pa.record_batch([_column_of(records, name) for name in schema.names], schema)
 
 
 def _pieces(spark: SparkSession, location: str) -> DataFrame:
@@ -271,14 +300,6 @@ def reassemble(segments: DataFrame) -> DataFrame:
     ).drop("capture")
 
 
-def _payload(blocks: list[bytes] | None, content_type: str | None) -> bytes | None:
-    if blocks is None:
-        return None
-    block = b"".join(blocks)
-    is_http = (content_type or "").lower().startswith("application/http")
-    return http_payload(block) if is_http else block
-
-
 def read_archives(spark: SparkSession, location: str) -> DataFrame:
     """One row per whole record of the ``.warc.gz`` and ``.warc`` files under a location.
 
@@ -290,21 +311,17 @@ def read_archives(spark: SparkSession, location: str) -> DataFrame:
     """
     whole, segments = (
         _pieces(spark, location).mapInArrow(
-            partial(_parse, segmented=segmented), from_arrow_schema(_STORED)
+            partial(_parse, segmented=segmented), from_arrow_schema(schema)
         )
-        for segmented in (False, True)
-    )
-    records = whole.select(*_HEADER, "problem", F.array("block").alias("blocks")).union(
-        reassemble(segments)
+        for segmented, schema in ((False, _DECODED), (True, _STORED))
     )
     has_payload = F.expr("problem IS NULL AND NOT record_type <=> 'revisit'")
     payload = batched_udf(_payload, "binary")(F.when(has_payload, F.col("blocks")), "content_type")
+    joined = reassemble(segments).withColumns({"payload": payload, "segments": F.size("blocks")})
+    records = whole.withColumn("segments", F.lit(1)).unionByName(joined.drop("blocks"))
     broken = F.when(has_payload & F.isnull("payload"), "broken chunked framing")
-    return records.withColumn("payload", payload).select(
-        *_HEADER,
-        F.size("blocks").alias("segments"),
-        "payload",
-        F.coalesce("problem", broken).alias("problem"),
+    return records.select(
+        *_HEADER, "segments", "payload", F.coalesce("problem", broken).alias("problem")
     )
 
 

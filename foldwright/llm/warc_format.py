@@ -29,8 +29,10 @@ def format_head(first_line: str, fields: dict[str, object]) -> bytes:
 
 def parse_fields(head: bytes) -> dict[str, str]:
     """The fields after the first line, with folded lines joined."""
-    lines = _FOLD.sub(" ", head.decode(errors="replace")).split("\n")[1:]
-    parts = (line.partition(":") for line in lines)
+    text = head.decode(errors="replace")
+    if "\n " in text or "\n\t" in text:
+        text = _FOLD.sub(" ", text)
+    parts = [line.partition(":") for line in text.split("\n")[1:]]
     return {name.lower(): value.strip() for name, _, value in parts}
 
 
