@@ -3,16 +3,19 @@
 A source that should give 2.4 times its words gives each document two copies and a chance of 0.4
 of a third. Independent coin flips would miss the target by a random amount. Instead two undecided
 documents meet and one hands probability mass, measured in words, to the other until one of them is
-certain. Each keeps its chance on average, and together they keep their words exactly.
+certain. Each keeps its chance on average, and together they keep their words exactly. A document
+far larger than the rest would outlast them all in single meetings, so it meets them as one pool.
 
 The meetings form a tree. A node settles all but one of its members and sends that residual up
 to its parent. Nodes have a bounded size, so a source of any size is spread over the cluster. Nodes
 and draws are hashes of the documents, so neither file layout nor a retry changes the mix.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +29,9 @@ from foldwright.runtime.workspace import materialize, working_tables
 
 FAN_IN = 1024
 
+# A member is outsized if it has more than this many times the median mass of its node.
+OUTSIZE = 4
+
 
 def cycled_weights(
     documents: DataFrame, cycle: Sequence[float], source_column: str = "source"
@@ -62,10 +68,34 @@ def with_targets(sources: DataFrame, total_share: float, max_copies: int) -> Dat
         full_before = full_now
 
 
+def _settle_outsized(
+    chances: Sequence[float], masses: Sequence[int], draws: Sequence[float]
+) -> list[float]:
+    """The chances after each outsized member has met the pool of all later ones.
+
+    The pool's members pay for a win and receive a loss in the same fixed parts, so each keeps its
+    chance on average. If they cannot cover both outcomes, there is no meeting and no draw is used.
+    """
+    chances, masses = np.array(chances, float), np.array(masses, float)
+    for member in np.flatnonzero(masses > OUTSIZE * np.median(masses)):
+        chance, pool = chances[member], slice(member + 1, None)
+        if not 0 < chance < 1:
+            continue
+        leeway = np.minimum(chances[pool] / (1 - chance), (1 - chances[pool]) / chance)
+        cover = math.fsum(leeway * masses[pool])
+        if cover >= masses[member]:
+            chances[member] = draws[member] < chance
+            paid = (chances[member] - chance) * masses[member] / cover * leeway
+            chances[pool] = (chances[pool] - paid).clip(0, 1)
+    return chances.tolist()
+
+
 def pivot(chances: Sequence[float], masses: Sequence[int], draws: Sequence[float]) -> list[float]:
     """The chances after the members have met in turn: all but at most one are 0 or 1."""
-    chances, holder = list(chances), None
+    chances, holder = _settle_outsized(chances, masses, draws), None
     for member, draw in enumerate(draws):
+        if not 0 < chances[member] < 1:
+            continue
         if holder is None:
             holder = member
             continue

@@ -19,6 +19,18 @@ def test_rounding_keeps_the_total_exactly_and_each_chance_on_average():
     np.testing.assert_allclose(outcomes.mean(axis=0), chances, atol=0.012)
 
 
+def test_outsized_documents_are_settled_and_everyone_keeps_their_chance():
+    random = np.random.default_rng(1)
+    masses = [2000, 900, *random.integers(40, 160, 80).tolist()]
+    chances = [0.3, 0.6, *random.uniform(0.3, 0.7, 80).tolist()]
+    draws = random.random((4000, len(masses))).tolist()
+    outcomes = np.array([pivot(chances, masses, own) for own in draws])
+    assert np.isin(outcomes[:, :2], [0, 1]).all()
+    assert (((outcomes > 0) & (outcomes < 1)).sum(axis=1) <= 1).all()
+    np.testing.assert_allclose(outcomes @ masses, np.dot(chances, masses))
+    np.testing.assert_allclose(outcomes.mean(axis=0), chances, atol=0.03)
+
+
 def test_weights_cycle_over_sources_by_code_point_with_null_last(spark):
     sources = spark.createDataFrame(zip(["🏠", None, "a", "～", "B", "a"]), "source string")
     weights = dict(cycled_weights(sources, (5, 2, 1)).collect())
