@@ -28,11 +28,28 @@ VECTOR_DECAY = 5e-3
 # The share of training windows that are cut short.
 SHORT_SHARE = 0.25
 
+# An n-gram counts once for each distinct word of a text that has it, up to so many. A stem that a
+# few texts use in many inflections then stands out, although each of those words is rare.
+INFLECTIONS = 6
+
+# A feature gets a vector only if it is this many times as common under one label as the other.
+MIN_RATIO = 7
+
+# Of very many features some reach the least evidence by chance. A feature starts at half its
+# leaning when its G statistic is this far above the least.
+DOUBT = 5.0
+
 _TEXTS_AT_ONCE = 256
 
 
-def _texts_per_feature(features: Iterable[np.ndarray], labels: np.ndarray) -> pd.DataFrame:
-    """For each feature, in order, how many clean and how many toxic texts have it."""
+def _grams_by_inflection(words: pa.Array) -> np.ndarray:
+    """The n-grams of a text's distinct words, each as often as it counts."""
+    grams, times = np.unique(character_grams(words)[1], return_counts=True)
+    return np.repeat(grams, np.minimum(times, INFLECTIONS))
+
+
+def _counts_by_label(features: Iterable[np.ndarray], labels: np.ndarray) -> pd.DataFrame:
+    """For each feature, in order, how often it counts in clean and in toxic texts."""
     counts = None
     for texts in batched(zip(features, labels), _TEXTS_AT_ONCE):
         own, marks = zip(*texts)
@@ -48,16 +65,19 @@ def _telling(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The features that say most about the label, and how far each leans to toxic, from -1 to 1.
 
-    ``features`` gives the distinct features of each text.
+    ``features`` gives the features of each text, each as often as it counts.
     """
-    counts = _texts_per_feature(features, labels)
+    counts = _counts_by_label(features, labels)
     seen = counts.to_numpy()
     expected = np.outer(seen.sum(axis=1), (seen.sum(axis=0) + 1) / (seen.sum() + 2))
     evidence = 2 * (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=1)
-    best = np.argsort(-evidence, kind="stable")[: settings.vocabulary]
-    best = best[evidence[best] >= settings.min_evidence]
+    best = np.flatnonzero(evidence >= settings.min_evidence)
+    rates = seen[best] / expected[best]
+    best = best[rates.max(axis=1) >= MIN_RATIO * rates.min(axis=1)]
+    best = best[np.argsort(-evidence[best], kind="stable")[: settings.vocabulary]]
     clean, toxic = (seen[best] / expected[best]).T
-    return counts.index.to_numpy()[best], ((toxic - clean) / (toxic + clean)) ** 3
+    trust = sigmoid((evidence[best] - settings.min_evidence - DOUBT) / 2)
+    return counts.index.to_numpy()[best], trust * ((toxic - clean) / (toxic + clean)) ** 3
 
 
 def _untrained(
@@ -65,7 +85,7 @@ def _untrained(
 ) -> ToxicityModel:
     """Random weights, except that the first number of a feature's vector is its leaning."""
     words = [np.unique(codes) for codes in np.split(corpus.codes, corpus.bounds[1:-1])]
-    grams = (pd.unique(character_grams(corpus.words.take(own))[1]) for own in words)
+    grams = (_grams_by_inflection(corpus.words.take(own)) for own in words)
     weights = initial_weights(2 * settings.dimensions, settings.hidden, random)
     chosen = {}
     for table, features, scale in (("own", words, 1.0), ("grams", grams, 0.1)):

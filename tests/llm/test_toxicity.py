@@ -14,6 +14,7 @@ from foldwright.llm.queries import toxicity_scores
 from foldwright.llm.recurrent import forward, gradients, initial_weights
 from foldwright.llm.toxicity import drop_toxic, fit_toxicity_model, with_toxicity
 from foldwright.llm.toxicity_model import Corpus, ToxicitySettings
+from foldwright.llm.toxicity_training import train_network
 from tests.llm.corpus import assert_extras_untouched, documents, odd_rows, prose
 from tests.support import area_under_roc, read_input, rows_of
 
@@ -65,6 +66,22 @@ def test_one_rude_word_is_found_anywhere_in_a_long_text(model):
     assert clean < toxicity.THRESHOLD <= min(rude)
 
 
+def test_a_stem_is_learned_from_two_texts_that_inflect_it():
+    random = Random(3)
+
+    def with_words(rude: list[str]) -> str:
+        return " ".join(f"{prose(random, 12)} {word}" for word in rude)
+
+    def inflected() -> str:
+        return with_words([f"quonzy{prose(random, 1)}" for _ in range(6)])
+
+    toxic = [inflected(), inflected(), *(with_words(["zorkum"] * 2) for _ in range(28))]
+    texts = pa.array([*toxic, *(prose(random, 70) for _ in range(170))])
+    learned = train_network(texts, (np.arange(200) < 30).astype(int), 0.15, ToxicitySettings())
+    clean, rude = learned.score(pa.array([prose(random, 500), inflected()]))
+    assert clean < toxicity.THRESHOLD <= rude
+
+
 def test_the_sample_is_bounded_and_independent_of_the_layout(examples, monkeypatch):
     monkeypatch.setattr(toxicity, "train_network", lambda texts, labels, *_: (texts, labels))
     bounds = {"max_texts_per_label": 30, "max_bytes_per_label": 8000}
