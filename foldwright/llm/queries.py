@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from foldwright.functions.expressions import named
 from foldwright.llm.chunk_dedup import remove_repeated_passages
+from foldwright.llm.collocations import mine_collocations
 from foldwright.llm.html_extraction import extract_main_text
+from foldwright.llm.jaccard_join import jaccard_components
 from foldwright.llm.language_id import fit_language_profiles, identify_languages
 from foldwright.llm.mixing import cycled_weights, plan_mix
 from foldwright.llm.packing import pack_documents
 from foldwright.llm.quality import apply_quality_rules
+from foldwright.llm.shingle_sets import Similarity
 from foldwright.llm.simhash import near_duplicate_groups
 from foldwright.llm.toxicity import THRESHOLD, fit_toxicity_model, with_toxicity
 from foldwright.llm.toxicity_model import ToxicityModel
@@ -115,3 +118,15 @@ def quality_verdicts(spark: SparkSession, location: str) -> DataFrame:
     """Every document's word figures, its removed lines by rule, and whether it is kept."""
     documents = read_corpus_table(spark, location, "documents").select("doc_id", "text")
     return apply_quality_rules(documents).drop("text", "clean_text")
+
+
+def jaccard_groups(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's number of three-word shingles, and its group at a similarity of 0.9."""
+    documents = read_corpus_table(spark, location, "documents")
+    return jaccard_components(documents, similarity=Similarity(shingle_words=3, percent=90))
+
+
+def top_collocations(spark: SparkSession, location: str, *, top: int = 2000) -> DataFrame:
+    """Each language's strongest collocations of two to four words."""
+    documents = read_corpus_table(spark, location, "documents")
+    return mine_collocations(documents).where(F.col("rank") <= top)
