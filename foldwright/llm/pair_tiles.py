@@ -10,12 +10,11 @@ fill, and one task counts one stripe. Each block of text adds up its own pairs f
 commonest pair reaches its stripe once per block.
 """
 
-from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Each band ends this many times as far out as the one before, until cells would pass 63 bits.
 _WIDENING = 16
@@ -54,16 +53,15 @@ class Tiling:
         while edges[-1] < max(ids, 1):
             width = min(edges[-1] * (_WIDENING - 1) or sizes.head_ids, _WIDEST_BAND)
             edges.append(min(edges[-1] + width, max(ids, 1)))
-        band = sum(((F.col("id") >= edge).cast("int") for edge in edges[1:]), F.lit(0))
-        masses = dict(ranked.groupBy(band).sum("count").collect())
-        return cls.for_masses(edges, masses, sizes)
+        in_band = [f"id >= {start} AND id < {end}" for start, end in pairwise(edges)]
+        masses = ranked.selectExpr(*[f"sum(count) FILTER (WHERE {own})" for own in in_band]).first()
+        return cls.for_masses(edges, [mass or 0 for mass in masses], sizes)
 
     @classmethod
-    def for_masses(cls, edges: list[int], masses: Mapping[int, int], sizes: TileSizes) -> "Tiling":
+    def for_masses(cls, edges: list[int], masses: list[int], sizes: TileSizes) -> "Tiling":
         """A tile holds no more pairs than the lighter of its two bands has occurrences."""
-        mass = np.array([masses.get(band, 0) for band in range(len(edges) - 1)])
         # An odd number of stripes keeps a column of a tile from falling into a few of them.
-        stripes = np.minimum.outer(mass, mass).ravel() // sizes.stripe_pairs | 1
+        stripes = np.minimum.outer(masses, masses).ravel() // sizes.stripe_pairs | 1
         return cls(np.array(edges), np.concatenate([[0], np.cumsum(stripes)]), sizes.dense_cells)
 
     def locate(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -10,8 +10,10 @@ Neither words nor phrases have to fit in one place. Each block of text keeps its
 its own, and learns the ids of just those codes from a join. Texts are read once and never shuffled.
 """
 
+import json
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -130,9 +132,15 @@ def _answer_stripe(parts: pa.Table, ranked: pa.Table) -> pa.Table:
 
 
 def _ranked(frequent: DataFrame, *key: str) -> DataFrame:
-    """Add ``id``: the place from 0 by falling count."""
-    ranked = with_positions(frequent, [F.desc("count"), *key])
-    return materialize(ranked.withColumnRenamed("position", "id").drop("total"))
+    """Add ``id``, the place from 0 by falling count, from each sorted slice's size and own rows."""
+    order = [F.desc("count"), *key]
+    sliced = frequent.repartitionByRange(*order).sortWithinPartitions(*order)
+    in_slice = f"monotonically_increasing_id() & {2**33 - 1} AS id"
+    sliced = materialize(sliced.selectExpr("*", "spark_partition_id() AS slice", in_slice))
+    sizes = dict(sliced.groupBy("slice").count().collect())
+    offsets = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
+    before = F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>")[F.col("slice")]
+    return sliced.withColumn("id", before + F.col("id")).drop("slice")
 
 
 def _paired(blocks: DataFrame, answers: DataFrame, tiling: Tiling) -> DataFrame:

@@ -72,7 +72,7 @@ def chatter(seed: int) -> list[tuple[str, str | None]]:
 def test_dense_and_sparse_stripes_count_every_pair():
     random = np.random.default_rng(0)
     left, right = (random.zipf(1.4, 20_000) % 700 for _ in range(2))
-    tiling = Tiling.for_masses([0, 2, 32, 700], {0: 9000, 1: 8000, 2: 3000}, TINY_TILES)
+    tiling = Tiling.for_masses([0, 2, 32, 700], [9000, 8000, 3000], TINY_TILES)
     stripes, addresses = tiling.locate(left, right)
     found = {}
     for stripe in np.unique(stripes):
