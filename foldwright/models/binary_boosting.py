@@ -43,15 +43,17 @@ class BinaryTrees:
 
 @dataclass(frozen=True)
 class BinaryBoosting:
-    """The settings of the learner. Every tree learns from all rows and may use any predictor.
+    """The settings of the learner. Every tree may use any predictor.
 
     Attributes:
+        row_share: the share of rows that a tree learns from, drawn anew in each round.
         bins: split candidates per predictor; at least the size of the largest category.
     """
 
     rounds: int
     rate: float
     depth: int
+    row_share: float = 1.0
     leaf_rows: int = 50
     bins: int = 32
     seed: int = 0
@@ -68,6 +70,7 @@ class BinaryBoosting:
             predictionCol="",
             maxIter=self.rounds,
             stepSize=self.rate,
+            subsamplingRate=self.row_share,
             maxDepth=self.depth,
             maxBins=self.bins,
             minInstancesPerNode=self.leaf_rows,

@@ -7,20 +7,25 @@ and asks Spark ML for one tree at a time, fitted to what all earlier rounds left
 
 import math
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
-from functools import partial, reduce
-from itertools import batched
-from typing import NamedTuple
+from functools import partial
+from random import Random
 
-from pyspark.ml import Transformer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import VectorSlicer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.functions.expressions import double_literal, named
 from foldwright.functions.hashing import in_random_share
+from foldwright.models.boosted_trees import BoostedTrees, Errors
 from foldwright.models.objectives import Objective
+from foldwright.models.progress import Progress
+from foldwright.models.trees import Tree, TreeGrower
 from foldwright.runtime.concurrency import side_by_side
+from foldwright.runtime.runs import report
 from foldwright.runtime.workspace import checkpoint, release
+from foldwright.sources.stored import content_fingerprint
 
 # Stands in for a missing predictor: below all real values, so trees can split it off.
 MISSING = -1e30
@@ -29,13 +34,10 @@ MISSING = -1e30
 MIN_TASK_ROWS = 2_000
 MAX_TASK_ROWS = 1_000_000
 
-# Rows carry their loss after each round, and one pass averages those of up to this many. No tree
-# is grown before it is certain that the stopping rule asks for it.
+# A pass of so many rounds ends in one checkpoint, one look at the errors and one stored instalment.
+# No tree is grown before it is certain that the stopping rule asks for it.
 ROUNDS_PER_PASS = 10
 
-# Each tree is a step of the plan, so scoring cuts the lineage after this many.
-TREES_PER_PLAN = 40
-
 
 def dealt_out(rows: DataFrame, count: int) -> DataFrame:
     """Rows placed and ordered by their ``_key``, in as many tasks as their number calls for.
@@ -47,77 +49,6 @@ def dealt_out(rows: DataFrame, count: int) -> DataFrame:
     return rows.repartition(tasks, "_key").sortWithinPartitions("_key")
 
 
-class Errors(NamedTuple):
-    """The objective's error on each side; None where a side has no rows."""
-
-    training: float | None
-    validation: float | None
-
-
-@dataclass(frozen=True)
-class BoostedTrees:
-    """A fitted model and the course of its training.
-
-    Attributes:
-        trees: those up to the best round; the n-th writes to the column ``_tree<n>``.
-        curve: the errors of the start and after every round, those past the best included.
-    """
-
-    objective: Objective
-    start: float | list[float]
-    rate: float
-    training_rows: int
-    validation_rows: int
-    trees: tuple[Transformer, ...] = ()
-    curve: tuple[Errors, ...] = (Errors(None, None),)
-
-    @property
-    def rounds(self) -> int:
-        """The number of trees."""
-        return len(self.trees)
-
-    @property
-    def training_error(self) -> float | None:
-        """The model's error on the rows it learned from."""
-        return self.curve[self.rounds].training
-
-    @property
-    def validation_error(self) -> float | None:
-        """The model's error on the rows that decided when to stop."""
-        return self.curve[self.rounds].validation
-
-    def curve_table(self, spark: SparkSession, metric: str) -> DataFrame:
-        """A row per ``round_no`` from 0 with both sides' sizes and errors; none if one is empty."""
-        sizes = self.training_rows, self.validation_rows
-        rows = [(no, *sizes, *errors, no == self.rounds) for no, errors in enumerate(self.curve)]
-        return spark.createDataFrame(
-            rows if all(sizes) else [],
-            "round_no INT, n_train BIGINT, n_valid BIGINT,"
-            f" train_{metric} DOUBLE, valid_{metric} DOUBLE, is_best BOOLEAN",
-        )
-
-    def with_margin(self, rows: DataFrame) -> DataFrame:
-        """Add the objective's raw score for the column ``vector``."""
-        kind = "array<double>" if isinstance(self.start, list) else "double"
-        rows = rows.withColumn("_margin", F.lit(self.start).cast(kind))
-        moved = self.objective.advanced("margin", "change", double_literal(self.rate))
-        folded = F.expr(f"aggregate(_all, _margin, (margin, change) -> {moved})")
-        for numbers in batched(range(self.rounds), TREES_PER_PLAN):
-            rows = checkpoint(rows) if numbers[0] else rows
-            changes = F.array(*[self.objective.update(f"_tree{number}") for number in numbers])
-            rows = (
-                reduce(lambda frame, number: self.trees[number].transform(frame), numbers, rows)
-                .select(*rows.columns, changes.alias("_all"))
-                .withColumn("_margin", folded)
-                .drop("_all")
-            )
-        return rows
-
-    def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
-        """Add the prediction for the column ``vector``."""
-        return self.with_margin(rows).withColumn(name, self.objective.prediction()).drop("_margin")
-
-
 def best_round(curve: Sequence[Errors]) -> int:
     """The earliest round from 1 with the least validation error; without one, the last round."""
     last = len(curve) - 1
@@ -128,13 +59,14 @@ def best_round(curve: Sequence[Errors]) -> int:
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of a boosted-tree learner. Every split chooses from all predictors.
+    """The settings of a boosted-tree learner.
 
     Attributes:
         rounds: the most trees to grow.
         rate: the weight of every tree.
         patience: with validation rows, stop this many rounds after the best. Any fall is a gain.
         row_share: the share of rows that a tree learns from, drawn by a hash of key and round.
+        predictor_share: the share of predictors that a tree may use, drawn anew in each round.
         bins: split candidates per predictor; at least the size of the largest category.
     """
 
@@ -144,19 +76,29 @@ class Boosting:
     depth: int
     patience: int = 50
     row_share: float = 1.0
+    predictor_share: float = 1.0
     leaf_rows: int = 20
     bins: int = 32
     seed: int = 0
 
     def fit(
-        self, rows: DataFrame, keys: Sequence[str], label: str, validation: Column | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        label: str,
+        validation: Column | None = None,
+        progress: str | None = None,
     ) -> BoostedTrees:
         """Learn ``label`` from the column ``vector`` of rows that ``keys`` identify.
 
         Rows marked by ``validation`` are not learned from. They decide when to stop, and the
         model is cut back to the round that served them best.
+
+        The trees are recorded under the folder ``progress`` as they grow. A later fit to the same
+        rows with the same settings, or with more ``rounds``, goes on from there and ends in the
+        model of an unbroken run. Any number of different fits can share the folder.
         """
-        training = _Training(self, keys, label, rows, validation)
+        training = _Training(self, keys, label, progress, rows, validation)
         while training.rounds_due():
             training.advance()
         return training.finish()
@@ -167,13 +109,14 @@ class Boosting:
         rows: DataFrame,
         keys: Sequence[str],
         label: str,
+        progress: str | None = None,
     ) -> tuple[list[BoostedTrees], BoostedTrees]:
         """A model per trial of rows and their validation mark, and a final one from all ``rows``.
 
         The final model has as many trees as the trial with the latest best round. That round can
         only move on, so the final model follows it while the trials are still running.
         """
-        spark, start = rows.sparkSession, partial(_Training, self, keys, label)
+        spark, start = rows.sparkSession, partial(_Training, self, keys, label, progress)
         *running, final = side_by_side(
             spark, *[partial(start, *given) for given in [*trials, (rows, None)]]
         )
@@ -186,10 +129,10 @@ class Boosting:
 
 
 class _Training:
-    """One fit in progress: the trees so far, their errors, and the rows with their margins.
+    """One fit in progress: the model so far, and the rows with their margins and latest losses.
 
-    Every round ends in a checkpoint. The lineage stays short, and a lost executor costs no more
-    than the round in progress.
+    Between checkpoints the margins live in the executors' caches. A lost executor's share is
+    restored from the last checkpoint by the few trees since, none of which is grown again.
     """
 
     def __init__(
@@ -197,6 +140,7 @@ class _Training:
         learner: Boosting,
         keys: Sequence[str],
         label: str,
+        progress: str | None,
         rows: DataFrame,
         validation: Column | None,
     ):
@@ -204,76 +148,122 @@ class _Training:
         held_out = F.lit(False) if validation is None else validation
         marks = named(_key=F.xxhash64(*keys), label=F.col(label), _held_out=held_out)
         given = checkpoint(rows.select("vector", *marks))
+        vector = F.unwrap_udt("vector")
+        width = F.max(F.coalesce(vector["size"], F.size(vector["values"])))
         training = given.where("NOT _held_out")
-        count, start = training.agg(F.count("*"), self._objective.start()).first()
+        count, start, self._width = training.agg(F.count("*"), self._objective.start(), width).first()
         total = given.count()
 
-        self.limit = learner.rounds if count else 0
-        self._untrained = BoostedTrees(self._objective, start, learner.rate, count, total - count)
-        self._trees: list[Transformer] = []
-        self._curve: list[Errors] = []
-        started = dealt_out(self._untrained.with_margin(given), total)
-        self._rows = checkpoint(started.withColumn("_losses", F.array(self._objective.loss())))
+        self.limit = learner.rounds
+        self._model = BoostedTrees(self._objective, start, learner.rate, count, total - count, (), ())
+        self._progress = None
+        if progress is not None:
+            self._resume(given, progress)
+        self._grower = TreeGrower(
+            self._objective.tree(
+                "_output",
+                featuresCol="vector" if learner.predictor_share == 1 else "_drawn",
+                labelCol="_target",
+                maxDepth=learner.depth,
+                maxBins=learner.bins,
+                minInstancesPerNode=learner.leaf_rows,
+            )
+        )
+        self._loss = self._objective.loss()
+        started = self._model.with_margin(dealt_out(given, total))
+        self._rows = self._stored = checkpoint(started.withColumn("_losses", F.array(self._loss)))
+        self._cached: list[DataFrame] = []
         release(given)
         self._take_stock()
 
     @property
     def best(self) -> int:
-        return best_round(self._curve)
+        return min(self.limit, best_round(self._model.curve))
 
     def rounds_due(self) -> int:
         """How many more rounds the stopping rule is certain to ask for."""
-        return min(self.limit, self.best + self._learner.patience) - len(self._trees)
+        last = min(self.limit, self.best + self._learner.patience)
+        return max(0, last - self._model.rounds) if self._model.training_rows else 0
 
     def advance(self) -> None:
-        """Grow the next few trees that are due, one after the other, and measure them."""
-        earlier_losses = F.array().cast("array<double>")
-        moved = self._objective.advanced("_margin", "_change", double_literal(self._learner.rate))
-        for drawn in self._draws[: self.rounds_due()]:
-            spent, output = self._rows, f"_tree{len(self._trees)}"
-            self._trees.append(self._grow(spent.where(drawn), output))
-            self._rows = checkpoint(
-                self._trees[-1]
-                .transform(spent)
-                .withColumn("_change", self._objective.update(output))
-                .selectExpr("vector", "_key", "label", "_held_out", "_losses", f"{moved} _margin")
-                .withColumn("_losses", F.array_append(earlier_losses, self._objective.loss()))
-            )
-            release(spent)
-            earlier_losses = F.col("_losses")
+        """Grow the trees that are due, up to the end of the pass, and measure them."""
+        first = self._model.rounds
+        with ExitStack() as on_failure:
+            on_failure.callback(self._uncache)
+            for drawn, count in self._draws[: self.rounds_due()]:
+                trees, sampled = (*self._model.trees, self._grow(drawn)), self._model.sampled
+                self._model = replace(self._model, trees=trees, sampled=(*sampled, count))
+            on_failure.pop_all()
         self._take_stock()
+        if self._progress is not None:
+            self._progress.record(self._model, first)
 
     def finish(self) -> BoostedTrees:
-        release(self._rows)
-        kept = tuple(self._trees[: self.best])
-        return replace(self._untrained, trees=kept, curve=tuple(self._curve))
+        self._uncache()
+        release(self._stored)
+        return replace(self._model, trees=self._model.trees[: self.best])
+
+    def _resume(self, given: DataFrame, folder: str) -> None:
+        examples = given.withColumn("vector", F.unwrap_udt("vector"))
+        settings = replace(self._learner, rounds=0), given.schema["vector"].metadata
+        own_folder = f"{folder}/{content_fingerprint(examples, *settings)}"
+        self._progress = Progress(given.sparkSession, own_folder)
+        self._model = self._progress.restore(self._model, self.limit)
+        if self._model.rounds:
+            report("boosting", resumed_after_round=self._model.rounds)
+
+    def _uncache(self, keep: int = 0) -> None:
+        while len(self._cached) > keep:
+            self._cached.pop(0).unpersist()
 
     def _take_stock(self) -> None:
-        """In one pass, average the losses of the latest rounds and try the draws of the next.
+        """In one pass, average the losses of the latest rounds and count the draws of the next.
 
         A draw from very few rows may come out empty; that round learns from all training rows.
         """
-        training, held_out, grown = ~F.col("_held_out"), F.col("_held_out"), len(self._trees)
-        losses = [F.get("_losses", at) for at in range(grown + 1 - len(self._curve))]
+        training, held_out, grown = ~F.col("_held_out"), F.col("_held_out"), self._model.rounds
+        losses = [F.get("_losses", age) for age in range(grown - len(self._model.curve), -1, -1)]
         errors = [
             F.array(F.avg(F.when(training, loss)), F.avg(F.when(held_out, loss))) for loss in losses
         ]
         share, seed = self._learner.row_share, self._learner.seed
         draws = [
             training & in_random_share(["_key", F.lit(str(number))], share, seed)
-            for number in range(grown, grown + ROUNDS_PER_PASS)
+            for number in range(grown, (grown // ROUNDS_PER_PASS + 1) * ROUNDS_PER_PASS)
         ]
-        means, filled = self._rows.agg(F.array(*errors), F.array(*map(F.bool_or, draws))).first()
-        self._curve += [Errors(*sides) for sides in means]
-        self._draws = [draw if any_row else training for draw, any_row in zip(draws, filled)]
-
-    def _grow(self, rows: DataFrame, output: str) -> Transformer:
-        return self._objective.tree(
-            output,
-            featuresCol="vector",
-            labelCol="_target",
-            maxDepth=self._learner.depth,
-            maxBins=self._learner.bins,
-            minInstancesPerNode=self._learner.leaf_rows,
-            seed=self._learner.seed + len(self._trees),
-        ).fit(self._objective.targets(rows))
+        means, counts = self._rows.agg(F.array(*errors), F.array(*map(F.count_if, draws))).first()
+        curve = (*self._model.curve, *[Errors(*sides) for sides in means])
+        self._model = replace(self._model, curve=curve)
+        undrawn = training, self._model.training_rows
+        self._draws = [(draw, count) if count else undrawn for draw, count in zip(draws, counts)]
+
+    def _grow(self, drawn: Column) -> Tree:
+        """Fit the next tree to the drawn rows, and move the margins of all rows by it."""
+        seed = self._learner.seed + self._model.rounds
+        examples, rows, positions = self._objective.targets(self._rows.where(drawn)), self._rows, None
+        if self._learner.predictor_share != 1:
+            size = max(1, round(self._width * self._learner.predictor_share))
+            positions = sorted(Random(seed).sample(range(self._width), size))
+            slicer = VectorSlicer(inputCol="vector", outputCol="_drawn", indices=positions)
+            examples, rows = slicer.transform(examples), slicer.transform(rows)
+        tree = self._grower.grow(examples, seed)
+        # That fit has filled the latest cache, so the one before it has served.
+        self._uncache(keep=1)
+
+        moved = self._objective.advanced("_margin", "_change", double_literal(self._learner.rate))
+        earlier_losses = F.expr(f"slice(_losses, 1, {ROUNDS_PER_PASS - 1})")
+        rows = (
+            tree.transform(rows)
+            .withColumn("_change", self._objective.update("_output"))
+            .selectExpr("vector", "_key", "label", "_held_out", "_losses", f"{moved} _margin")
+            .withColumn("_losses", F.array_prepend(earlier_losses, self._loss))
+        )
+        if (self._model.rounds + 1) % ROUNDS_PER_PASS:
+            self._rows = rows.persist()
+            self._cached.append(self._rows)
+        else:
+            spent = self._stored
+            self._rows = self._stored = checkpoint(rows)
+            self._uncache()
+            release(spent)
+        return tree.as_data(positions)

@@ -4,14 +4,17 @@ An objective reads each row's ``label`` and keeps its raw score in the column ``
 """
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Estimator
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwright.functions.metrics import log_loss
-from foldwright.models.trees import TreeClassifier, TreeRegressor
+from foldwright.functions.metrics import binary_log_loss, log_loss
 from foldwright.operators.vectors import as_category
 
 
@@ -36,7 +39,7 @@ class Objective(ABC):
 
     def tree(self, output: str, **settings: object) -> Estimator:
         """A learner whose model writes to the column ``output``."""
-        return TreeRegressor(predictionCol=output, **settings)
+        return DecisionTreeRegressor(predictionCol=output, **settings)
 
     def update(self, output: str) -> Column:
         """A tree's output as plain numbers."""
@@ -46,7 +49,12 @@ class Objective(ABC):
         """SQL for a margin that has moved by ``step`` times an update."""
         return f"{margin} + {step} * {update}"
 
+    def moved(self, margins: np.ndarray, updates: np.ndarray, step: float) -> np.ndarray:
+        """What :meth:`advanced` gives, for a batch with a row of numbers per margin."""
+        return margins + step * updates
 
+
+@dataclass(frozen=True)
 class SquaredError(Objective):
     """Regression that starts from the mean and is validated by mean absolute error."""
 
@@ -63,6 +71,36 @@ class SquaredError(Objective):
         return F.expr("abs(label - _margin)")
 
 
+@dataclass(frozen=True)
+class Logistic(Objective):
+    """Labels 0 and 1; the margin is the log odds of 1, and validation watches the log loss.
+
+    Rows are weighted by the loss's curvature, which makes each leaf's mean a Newton step.
+    """
+
+    LEAST_CURVATURE = 0.01
+
+    _CHANCE = "1 / (1 + exp(-_margin))"
+
+    def start(self) -> Column:
+        return F.expr("ln((count_if(label = 1) + 0.5D) / (count_if(label = 0) + 0.5D))")
+
+    def targets(self, rows: DataFrame) -> DataFrame:
+        curvature = f"greatest({self._CHANCE} * (1 - {self._CHANCE}), {self.LEAST_CURVATURE}D)"
+        target = f"(label - {self._CHANCE}) / {curvature} AS _target"
+        return rows.selectExpr("vector", target, f"{curvature} AS _weight")
+
+    def tree(self, output: str, **settings: object) -> Estimator:
+        return super().tree(output, weightCol="_weight", **settings)
+
+    def prediction(self) -> Column:
+        return F.expr(self._CHANCE)
+
+    def loss(self) -> Column:
+        return binary_log_loss(F.col("label") == 1, self.prediction())
+
+
+@dataclass(frozen=True)
 class Softmax(Objective):
     """Labels 0 to ``classes - 1``; margin and prediction are arrays with an entry per class.
 
@@ -71,10 +109,13 @@ class Softmax(Objective):
     and a leaf's class shares give back its mean residuals.
     """
 
+    classes: int
+
     LEAST_CURVATURE = 0.125
 
-    def __init__(self, classes: int):
-        self._labels = range(classes)
+    @property
+    def _labels(self) -> range:
+        return range(self.classes)
 
     def _probabilities(self, margin: str = "_margin") -> list[str]:
         odds = [f"exp({margin}[{label}])" for label in self._labels]
@@ -88,13 +129,13 @@ class Softmax(Objective):
         weights = [f"1 + int(label = {k}) - {p}" for k, p in enumerate(self._probabilities())]
         per_class = f"posexplode(array({', '.join(weights)})) AS (k, _weight)"
         copies = rows.selectExpr("vector", per_class)
-        target = as_category(F.expr("double(k)"), "_target", len(self._labels))
+        target = as_category(F.expr("double(k)"), "_target", self.classes)
         return copies.select("vector", target, "_weight")
 
     def tree(self, output: str, **settings: object) -> Estimator:
-        settings["minInstancesPerNode"] *= len(self._labels)
-        unused = {"predictionCol": "", "rawPredictionCol": ""}
-        return TreeClassifier(probabilityCol=output, weightCol="_weight", **unused, **settings)
+        settings["minInstancesPerNode"] *= self.classes
+        settings |= {"predictionCol": "", "rawPredictionCol": ""}
+        return DecisionTreeClassifier(probabilityCol=output, weightCol="_weight", **settings)
 
     def update(self, output: str) -> Column:
         return vector_to_array(output)
@@ -102,13 +143,22 @@ class Softmax(Objective):
     def advanced(self, margin: str, update: str, step: str) -> str:
         moved = []
         for label, p in enumerate(self._probabilities(margin)):
-            residual = f"({len(self._labels)} * {update}[{label}] - 1)"
+            residual = f"({self.classes} * {update}[{label}] - 1)"
             curvature = f"greatest(2 * {p} * (1 - {p}), {self.LEAST_CURVATURE}D)"
             moved.append(f"{margin}[{label}] + {step} * {residual} / {curvature}")
         return f"array({', '.join(moved)})"
 
+    def moved(self, margins: np.ndarray, updates: np.ndarray, step: float) -> np.ndarray:
+        odds = np.exp(margins)
+        chances = odds / odds.sum(axis=1, keepdims=True)
+        curvature = np.maximum(2 * chances * (1 - chances), self.LEAST_CURVATURE)
+        return margins + step * (self.classes * updates - 1) / curvature
+
     def prediction(self) -> Column:
         return F.expr(f"array({', '.join(self._probabilities())})")
 
     def loss(self) -> Column:
         return log_loss(F.get(self.prediction(), F.expr("int(label)")))
+
+
+OBJECTIVES = {kind.__name__: kind for kind in (SquaredError, Logistic, Softmax)}

@@ -1,19 +1,113 @@
-"""Spark ML's decision trees, for callers that fit many and never look inside them."""
+"""Decision trees that Spark ML grows, kept as plain data so that they can be stored and applied."""
 
+import json
+import re
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.ml.wrapper import JavaTransformer
+from pyspark.ml.wrapper import JavaEstimator
+from pyspark.sql import DataFrame
+
+# One node of a model's outline, which lists them depth first and its numbers in full.
+_NODE = re.compile(r"If \(feature (\d+) (?:<= (\S+)|in \{(.*)\})\)|Predict: (\S+)")
+
+
+@dataclass(frozen=True)
+class Tree:
+    """An entry per node, depth first, so that a node's left child follows it.
+
+    Attributes:
+        features: the position in the vector that a node tests; None for a leaf.
+        tests: rows go left up to this threshold, or if they are in this list of categories.
+        rights: the node's right child.
+        values: a leaf's mean target, or its class shares.
+    """
+
+    features: list[int | None] = field(default_factory=list)
+    tests: list[float | list[float] | None] = field(default_factory=list)
+    rights: list[int | None] = field(default_factory=list)
+    values: list[list[float] | None] = field(default_factory=list)
+
+    def outputs(self, predictors: dict[int, np.ndarray], count: int) -> np.ndarray:
+        """The leaf values of ``count`` rows, given each tested position's column."""
+        found = np.empty((count, len(self.values[-1])))
+        pending = [(0, np.arange(count))]
+        while pending:
+            node, rows = pending.pop()
+            if self.features[node] is None:
+                found[rows] = self.values[node]
+            elif len(rows):
+                seen, test = predictors[self.features[node]][rows], self.tests[node]
+                left = np.isin(seen, test) if isinstance(test, list) else seen <= test
+                pending += [(node + 1, rows[left]), (self.rights[node], rows[~left])]
+        return found
+
+
+def vector_columns(
+    indices: pa.ListArray, values: pa.ListArray, wanted: Sequence[int]
+) -> dict[int, np.ndarray]:
+    """The numbers at the ascending ``wanted`` positions of vectors; a dense one has no indices."""
+    lengths = values.value_lengths().to_numpy()
+    rows = np.repeat(np.arange(len(values)), lengths)
+    positions = np.arange(len(rows)) - (np.cumsum(lengths) - lengths)[rows]
+    positions[np.asarray(indices.is_valid())[rows]] = indices.flatten().to_numpy()
+    kept = np.isin(positions, wanted)
+    columns = np.zeros((len(wanted), len(values)))
+    columns[np.searchsorted(wanted, positions[kept]), rows[kept]] = np.asarray(values.flatten())[kept]
+    return dict(zip(wanted, columns))
+
+
+class TreeGrower:
+    """One Spark ML tree estimator that is fitted again and again.
+
+    It stays in the JVM with its models: mirroring them in Python takes longer than a small fit.
+    """
+
+    def __init__(self, estimator: JavaEstimator):
+        self._estimator = estimator
+        self._java_estimator = estimator._to_java()
+
+    def grow(self, rows: DataFrame, seed: int) -> "GrownTree":
+        """Fit one tree."""
+        model = self._java_estimator.setSeed(seed).fit(rows._jdf)
+        return GrownTree(model, isinstance(self._estimator, DecisionTreeClassifier))
 
 
-class TreeRegressor(DecisionTreeRegressor):
-    """A regressor whose model stays in the JVM; mirroring it in Python outlasts a small fit."""
+class GrownTree:
+    """A fitted Spark ML tree."""
 
-    def _create_model(self, java_model) -> JavaTransformer:
-        return JavaTransformer(java_model)
+    def __init__(self, java_model, has_classes: bool):
+        self._model, self._has_classes = java_model, has_classes
 
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the estimator's output column."""
+        return DataFrame(self._model.transform(rows._jdf), rows.sparkSession)
 
-class TreeClassifier(DecisionTreeClassifier):
-    """A classifier whose model stays in the JVM."""
+    def as_data(self, positions: Sequence[int] | None = None) -> Tree:
+        """The same tree. If it saw a slice of the vector, ``positions`` says which."""
+        tree, outline = Tree(), _NODE.finditer(self._model.toDebugString())
+        self._copy(outline, self._model.rootNode() if self._has_classes else None, tree)
+        if positions is not None:
+            tree.features[:] = [at if at is None else positions[at] for at in tree.features]
+        return tree
 
-    def _create_model(self, java_model) -> JavaTransformer:
-        return JavaTransformer(java_model)
+    def _copy(self, outline: Iterator[re.Match], java_node, tree: Tree) -> None:
+        feature, threshold, categories, prediction = next(outline).groups()
+        node = len(tree.features)
+        for entries in (tree.features, tree.tests, tree.rights, tree.values):
+            entries.append(None)
+        if prediction is None:
+            tree.features[node] = int(feature)
+            tree.tests[node] = float(threshold) if threshold else json.loads(f"[{categories}]")
+            self._copy(outline, java_node and java_node.leftChild(), tree)
+            tree.rights[node] = len(tree.features)
+            self._copy(outline, java_node and java_node.rightChild(), tree)
+        elif self._has_classes:
+            # The outline has only a leaf's likeliest class.
+            weights = json.loads(re.search(r"\[.*\]", java_node.impurityStats().toString())[0])
+            tree.values[node] = [weight / sum(weights) for weight in weights]
+        else:
+            tree.values[node] = [float(prediction)]

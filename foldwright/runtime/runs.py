@@ -45,6 +45,11 @@ class Run:
             return durable_path(self._spark, name)
         return f"{self._output}/store/{name}"
 
+    @property
+    def progress(self) -> str | None:
+        """Where trainings record their rounds; a run without an output location keeps none."""
+        return None if self._output is None else self.store("progress")
+
     def report(self, **figures: Any) -> None:
         """Log figures now and keep them for the report file."""
         self._figures.update(figures)

@@ -168,6 +168,17 @@ def test_holdout_scores(spark, small, tmp_path):
     assert read_report(tmp_path)["held_out_log_loss"] == pytest.approx(loss)
 
 
+def test_the_basket_curve_falls_gently_on_fresh_draws(spark, small):
+    learner = replace(basket_jobs.CURVE_MODEL, rounds=12)
+    curve = basket_jobs.training_curve(spark, small, learner=learner).toPandas()
+    labelled = run_sql(small, WIDE_FEATURES)["reordered"].drop_null().length()
+    assert curve.round_no.tolist() == list(range(1, 13))
+    assert set(curve.n_train + curve.n_valid) == {labelled}
+    assert 0.75 < (curve.n_sampled / curve.n_train).mean() < 0.77 and curve.n_sampled.nunique() > 5
+    assert curve.train_loss.pct_change()[1:].between(-0.1, 0, inclusive="neither").all()
+    assert curve.valid_loss.min() < min(0.5, curve.valid_loss[0])
+
+
 def test_duplicate_job_from_csv(spark, raw_files, tmp_path):
     scores = duplicate_job(spark, raw_files, str(tmp_path)).toPandas()
     roles, valid = scores.role.value_counts(), scores[scores.role == "valid"]

@@ -7,9 +7,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from foldwright.models import boosting
 from foldwright.models.binary_boosting import BinaryBoosting
-from foldwright.models.boosting import MISSING, Boosting, Errors, best_round
+from foldwright.models.boosted_trees import Errors
+from foldwright.models.boosting import MISSING, Boosting, best_round
 from foldwright.models.linear import fit_least_squares
 from foldwright.models.objectives import Softmax, SquaredError
 from foldwright.operators.vectors import with_category_index, with_vector
@@ -30,8 +30,7 @@ def rows(spark):
     return with_vector(spark.createDataFrame(data), ["a", "b"], missing=MISSING).checkpoint()
 
 
-def test_every_tree_has_the_stated_rate_starting_from_the_mean(rows, monkeypatch):
-    monkeypatch.setattr(boosting, "TREES_PER_PLAN", 2)
+def test_every_tree_has_the_stated_rate_starting_from_the_mean(rows):
     labelled = rows.withColumn("label", F.expr("if(kind = 2, 10, 0)"))
     model = replace(LEARNER, rounds=3, depth=1).fit(labelled, KEY, "label")
     predicted = model.predict(rows).where("kind = 2").first().prediction
