@@ -271,3 +271,11 @@ SELECT count(*) AS n_cases, count(*) FILTER (positive) AS n_positive, avg(p) AS
        avg(-ln(greatest(if(positive, base, 1 - base), 1e-15))) AS constant_log_loss
 FROM (SELECT *, avg(positive::INT) OVER () AS base FROM cases)
 """
+
+ORDER_CONTENTS = """
+SELECT order_id, user_id, eval_set, count(product_id) AS n_lines,
+       count(DISTINCT product_id) AS n_products,
+       count(DISTINCT product_id) FILTER (reordered = 1) AS n_reordered
+FROM basket_orders LEFT JOIN basket_lines USING (order_id)
+GROUP BY ALL
+"""

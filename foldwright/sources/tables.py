@@ -1,8 +1,12 @@
 """Finding an input table at a location, as Parquet or as headed CSV."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from foldwright.operators.columns import require_columns
 from foldwright.runtime import filesystem
+from foldwright.sources.bucketed import is_bucketed, read_bucketed
 from foldwright.sources.csv_files import read_csv_by_name
 from foldwright.sources.schemas import SCHEMAS
 
@@ -11,7 +15,7 @@ TABLES_WITH_FREE_TEXT = "basket_products,parcels"
 
 
 def is_multiline(spark: SparkSession, name: str) -> bool:
-    """Whether a table's CSV may have line breaks in quotes, at the price of one task per file."""
+    """Whether a table's CSV may have line breaks in quotes, at the price of a further pass."""
     return name in spark.conf.get(MULTILINE_SETTING, TABLES_WITH_FREE_TEXT).split(",")
 
 
@@ -25,8 +29,22 @@ def has_table(spark: SparkSession, location: str, name: str) -> bool:
     return filesystem.exists(spark, table_path(location, name))
 
 
+def require_stored_columns(
+    spark: SparkSession, location: str, name: str, columns: Sequence[str]
+) -> None:
+    """Fail, naming them, on columns that a Parquet table lacks and would read as null.
+
+    CSV needs no such check: it is never read without all its declared columns.
+    """
+    if has_table(spark, location, name):
+        stored = spark.read.parquet(table_path(location, name))
+        require_columns(stored.toDF(*map(str.lower, stored.columns)), columns)
+
+
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """``name.parquet`` or else ``name.csv`` under ``location``, with its declared schema."""
+    if is_bucketed(spark, table_path(location, name)):
+        return read_bucketed(spark, table_path(location, name), SCHEMAS[name])
     if has_table(spark, location, name):
         return spark.read.schema(SCHEMAS[name]).parquet(table_path(location, name))
     if not filesystem.exists(spark, f"{location}/{name}.csv"):
