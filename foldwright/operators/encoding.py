@@ -5,6 +5,7 @@ compared exactly, and null is a value of its own.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
@@ -41,11 +42,28 @@ def attach_each(
     return encoded
 
 
+@dataclass(frozen=True)
+class LabelCodes:
+    """Per column, each fitted value's position among the sorted distinct ones, null first."""
+
+    columns: tuple[str, ...]
+    dictionary: DataFrame
+
+    @classmethod
+    def fit(cls, frame: DataFrame, columns: Sequence[str]) -> "LabelCodes":
+        """The codes of all values that the frame has."""
+        dictionary = with_positions(aggregate_each(frame, columns), columns, groups=["_column"])
+        return cls(tuple(columns), materialize(dictionary))
+
+    def attach(self, frame: DataFrame) -> DataFrame:
+        """Add ``<column>_code``, which is null for a value that was not fitted."""
+        names = {column: f"{column}_code" for column in self.columns}
+        return attach_each(frame, self.dictionary, "position", names)
+
+
 def with_label_codes(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_code``: the value's position among the sorted distinct ones, null first."""
-    dictionary = with_positions(aggregate_each(frame, columns), columns, groups=["_column"])
-    names = {column: f"{column}_code" for column in columns}
-    return attach_each(frame, materialize(dictionary), "position", names)
+    return LabelCodes.fit(frame, columns).attach(frame)
 
 
 def with_count_codes(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
