@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldwright.operators.columns import stack_tagged
 from foldwright.operators.embeddings import WordVectors
-from foldwright.runtime.filesystem import literal_glob
-from foldwright.sources.csv_files import read_csv_by_position
+from foldwright.runtime.filesystem import exists, literal_glob
+from foldwright.runtime.runs import Run
+from foldwright.runtime.workspace import materialize
+from foldwright.sources.csv_files import read_csv_by_position, read_csv_records
 from foldwright.sources.model_folder import read_model_scores
 from foldwright.sources.schemas import SCHEMAS, without
-from foldwright.sources.tables import has_table, read_table
+from foldwright.sources.tables import has_table, read_table, table_path
+from foldwright.sources.vector_files import read_packed_vectors
 
 QUESTIONS = ("question1", "question2")
 VECTOR_LENGTH = 300
@@ -55,14 +58,32 @@ def read_scores(spark: SparkSession, location: str) -> DataFrame:
     return read_model_scores(spark, location, "question_scores", SCORE_HEADINGS, skip=pair_files)
 
 
+def locate_pairs(spark: SparkSession, path: str, *, side: str = "test") -> DataFrame:
+    """Number and locate every pair of one quoted CSV file, however large, with its fields."""
+    return read_csv_records(spark, path, FIELDS[side]).fillna("", QUESTIONS)
+
+
+def load_vector_file(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """Load a packed binary file of word vectors as the table ``word_vectors`` at ``output``."""
+    with Run(spark, "word_vector_load", output) as run:
+        vectors, length = read_packed_vectors(spark, path)
+        vectors.write.parquet(table_path(output, "word_vectors"))
+        loaded = read_table(spark, output, "word_vectors")
+        run.report(words=loaded.count(), vector_length=length)
+        return loaded
+
+
 def read_word_vectors(spark: SparkSession, location: str) -> WordVectors:
-    """The pretrained vectors, from the table or from ``word_vectors.txt``.
+    """The pretrained vectors, from the table, ``word_vectors.bin`` or ``word_vectors.txt``.
 
     A line of the text form is a word and its numbers, separated by spaces. The usual first
     line, which only gives the table's size, is skipped.
     """
     if has_table(spark, location, "word_vectors"):
         return WordVectors(read_table(spark, location, "word_vectors"), VECTOR_LENGTH)
+    if exists(spark, packed := f"{location}/word_vectors.bin"):
+        vectors, length = read_packed_vectors(spark, packed)
+        return WordVectors(materialize(vectors), length)
     lines = spark.read.text(literal_glob(f"{location}/word_vectors.txt"))
     table = (
         lines.selectExpr("split(rtrim(value), ' ') AS fields")

@@ -72,6 +72,15 @@ def release(checkpointed: DataFrame) -> None:
         cleaner.get().doCleanCheckpoint(checkpointed._jdf.logicalPlan().rdd().id())
 
 
+def pinned(scan: DataFrame) -> DataFrame:
+    """A scan of files whose splits are the same every time it is read. Nothing is stored.
+
+    Spark otherwise sizes splits by the cores that the cluster has at the moment.
+    """
+    spark, planned = scan.sparkSession, scan._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(planned.rdd(), planned.schema()), spark)
+
+
 class ScratchTable:
     """A frame written as Parquet to the shared folder, which can be dropped after use."""
 

@@ -1,14 +1,18 @@
 """CSV files with declared schemas. A path may name one file or a folder of them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from foldwright.functions.expressions import quoted
+from foldwright.functions.expressions import named, quoted
 from foldwright.functions.numeric import fixed_decimals
 from foldwright.runtime.filesystem import literal_glob
+from foldwright.sources.split_records import Cuts, Framing, piece_ends, read_records
 
 # RFC 4180: quotes inside a quoted field are doubled; backslashes and spaces are plain text.
 DIALECT = {
@@ -29,25 +33,61 @@ def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**_PARSING, header=True)
 
 
-def _raw_records(spark: SparkSession, path: str, header: bool) -> DataFrame:
-    """Each ``record`` of two or more fields exactly as it was written, less its line end.
+class _QuotedLines(Framing):
+    """Lines that begin outside (0) or inside (1) a quoted field. A blank line is no record.
 
-    Left to find the line end itself, Spark turns a quoted CR LF into LF. Told that it is LF, it
-    cannot tell the CR before it from a quoted one. So it is only asked to find the records: it
-    hands over the raw text of each, because none fits a schema of one field.
+    A quote opens a field only at its start, so a stray one, as in ``5" nail``, upsets nothing.
     """
-    found = _reader(spark).csv(
-        literal_glob(path),
-        "first STRING, raw STRING",
-        header=header,
-        multiLine=True,
-        lineSep="\n",
-        mode="PERMISSIVE",
-        columnNameOfCorruptRecord="raw",
+
+    separator, states = "\n", 2
+
+    _QUOTED = r'(?:[^"]|"")*'
+    _CLOSED = rf'{_QUOTED}"(?:[^,"][^,]*)?,'
+    _OPENS = rf'(?:"{_CLOSED}|(?:[^,"][^,]*)?,)*"{_QUOTED}'
+    _ENDS_INSIDE = (rf"\A{_OPENS}\z", rf"\A(?:{_QUOTED}|{_CLOSED}{_OPENS})\z")
+
+    def reader(self, pieces: pa.BinaryArray) -> Callable[[int], Cuts]:
+        from_outside, from_inside = (
+            np.asarray(pc.match_substring_regex(pieces, pattern)) for pattern in self._ENDS_INSIDE
+        )
+        # A line keeps the state, flips it, or settles it whatever it was.
+        flips = np.cumsum(from_outside & ~from_inside)
+        settling = np.where(from_outside == from_inside, np.arange(len(pieces)), -1)
+        last = np.maximum.accumulate(settling)
+        is_blank = np.asarray(pc.is_in(pieces, pa.array([b"\n", b"\r\n"])))
+
+        def read(state: int) -> Cuts:
+            inside = (flips + np.where(last < 0, state, from_outside[last] + flips[last])) % 2
+            ends = piece_ends(pieces)[(inside == 0) & ~is_blank]
+            return Cuts(ends, np.zeros_like(ends), int(inside[-1]))
+
+        return read
+
+    def fault(self, state: int, records: int, last_is_short: bool) -> str | None:
+        return "ends inside a quoted field" if state else None
+
+
+def _fields(schema: StructType) -> Column:
+    """A record's ``data`` as a struct. Told that lines end in LF, Spark leaves a quoted CR alone."""
+    record = F.regexp_replace(F.col("data").cast("string"), r"\A[\r\n]+|\r?\n\z", "")
+    options = {name: str(value) for name, value in _PARSING.items()} | {"lineSep": "\n"}
+    return F.from_csv(record, schema.toDDL(), options)
+
+
+def read_csv_records(
+    spark: SparkSession, path: str, schema: StructType, *, header: bool = True
+) -> DataFrame:
+    """Each record's ``record_no`` from 1, ``byte_offset`` in its file, and fields by position.
+
+    Quoted fields may hold line breaks and are kept exactly, whatever the lines end in. Even so,
+    a large file is read by many tasks. A bad record fails.
+    """
+    blank_lines = r"length(regexp_extract(string(data), '\\A[\r\n]*', 0))"
+    records = read_records(spark, [path], _QuotedLines()).where(f"record_no >= {int(header)}")
+    place = named(
+        record_no=f"record_no + {int(not header)}", byte_offset=f"byte_offset + {blank_lines}"
     )
-    too_short = F.raise_error(F.concat(F.lit("a CSV record has only one field: "), F.col("first")))
-    record = F.regexp_replace(F.coalesce("raw", too_short), r"\A\n+|\r?\n?\z", "")
-    return found.where("raw IS NOT NULL OR first <> '\\r'").select(record.alias("record"))
+    return records.select(*place, F.inline_outer(F.array(_fields(schema))))
 
 
 def read_csv_by_position(
@@ -60,14 +100,43 @@ def read_csv_by_position(
 ) -> DataFrame:
     """Read fields in the schema's order, whatever the header says; a bad record fails.
 
-    ``multiline`` allows line breaks inside quotes. Such files cannot be split, so a large
-    input should come as many files. Quoted text is kept exactly, whatever the lines end in.
+    ``multiline`` allows line breaks inside quotes, at the price of a pass to find the records.
     """
-    if not multiline or len(schema) == 1:
-        return _reader(spark).csv(literal_glob(path), schema, header=header, multiLine=multiline)
-    options = {name: str(value) for name, value in _PARSING.items()} | {"lineSep": "\n"}
-    fields = F.from_csv("record", schema.toDDL(), options)
-    return _raw_records(spark, path, header).select(F.inline(F.array(fields)))
+    if not multiline:
+        return _reader(spark).csv(literal_glob(path), schema, header=header)
+    records = read_records(spark, [path], _QuotedLines()).where(f"record_no >= {int(header)}")
+    return records.select(F.inline_outer(F.array(_fields(schema))))
+
+
+def match_header(
+    header: Sequence[str], schema: StructType, headings: Mapping[str, str] | None, source: object
+) -> tuple[StructType, list[Column]]:
+    """The layout of records under a header, and the schema's columns in terms of that layout."""
+    column_of = {name.lower(): name for name in schema.names}
+    column_of.update({heading.lower(): name for name, heading in (headings or {}).items()})
+    heading_of = {column_of[text.lower()]: text for text in header if text.lower() in column_of}
+    absent = [name for name in schema.names if name not in heading_of]
+    if absent:
+        raise ValueError(f"{source} lacks the columns {absent}")
+
+    type_of = {heading_of[field.name]: field.dataType for field in schema}
+    layout = StructType([StructField(text, type_of.get(text, StringType())) for text in header])
+    return layout, [F.col(quoted(heading_of[name])).alias(name) for name in schema.names]
+
+
+def read_csv_in_layout(spark: SparkSession, paths: Sequence[str], layout: StructType) -> DataFrame:
+    """Read one record per line from files whose header must be the layout's."""
+    return _reader(spark).csv([literal_glob(path) for path in paths], layout, enforceSchema=False)
+
+
+def _read_multiline(spark: SparkSession, paths: Sequence[str], layout: StructType) -> DataFrame:
+    found = _fields(StructType([StructField(name, StringType()) for name in layout.names]))
+    expected = F.struct(*map(F.lit, layout.names))
+    fits = F.lower(F.to_csv(found)) == F.lower(F.to_csv(expected))
+    wrong = F.raise_error(F.concat(F.lit("a CSV header differs: "), F.col("data").cast("string")))
+    is_data = F.when(F.col("record_no") > 0, True).when(fits, False).otherwise(wrong)
+    records = read_records(spark, paths, _QuotedLines()).where(is_data)
+    return records.select(F.inline_outer(F.array(_fields(layout))))
 
 
 def read_csv_by_name(
@@ -81,21 +150,14 @@ def read_csv_by_name(
     """Read the schema's columns wherever the header puts them; a bad record fails.
 
     Headers match without regard to case, and ``headings`` gives a second accepted heading
-    per column. Other columns are not parsed. All the files must share a header.
+    per column. Other columns are not parsed. All the files must share a header. ``multiline`` is
+    as in :func:`read_csv_by_position`.
     """
-    path = [literal_glob(one) for one in ([path] if isinstance(path, str) else path)]
-    header = _reader(spark).csv(path).columns
-    column_of = {name.lower(): name for name in schema.names}
-    column_of.update({heading.lower(): name for name, heading in (headings or {}).items()})
-    heading_of = {column_of[text.lower()]: text for text in header if text.lower() in column_of}
-    absent = [name for name in schema.names if name not in heading_of]
-    if absent:
-        raise ValueError(f"{path} lacks the columns {absent}")
-
-    type_of = {heading_of[field.name]: field.dataType for field in schema}
-    layout = StructType([StructField(text, type_of.get(text, StringType())) for text in header])
-    records = _reader(spark).csv(path, layout, enforceSchema=False, multiLine=multiline)
-    return records.select(*[quoted(heading_of[name]) for name in schema.names]).toDF(*schema.names)
+    paths = [path] if isinstance(path, str) else path
+    header = _reader(spark).csv([literal_glob(one) for one in paths]).columns
+    layout, columns = match_header(header, schema, headings, paths)
+    read = _read_multiline if multiline else read_csv_in_layout
+    return read(spark, paths, layout).select(*columns)
 
 
 def read_csv_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

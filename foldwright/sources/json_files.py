@@ -1,12 +1,27 @@
 """JSON files with declared schemas, one record per line or one table per document."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from foldwright.functions.expressions import quoted
+from foldwright.operators.joins import lookup
 from foldwright.runtime.filesystem import literal_glob
+from foldwright.runtime.sizing import measured
+from foldwright.runtime.workspace import materialize
+from foldwright.sources.split_records import Cuts, Framing, joined, piece_ends, read_records
+from foldwright.sources.stored import list_files
+
+WHOLE_DOCUMENT_SETTING = "spark.foldwright.wholeDocumentBytes"
+WHOLE_DOCUMENT_BYTES = 16 * 2**20
+
+MAX_DEPTH = 32
+
+_BETWEEN_ENTRIES = 4
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -14,20 +29,88 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.json(literal_glob(path), schema, mode="FAILFAST")
 
 
+class _ColumnEntries(Framing):
+    """Runs of one column's entries. A state is twice the nesting depth, plus 1 within a string.
+
+    A run ends with its column, and otherwise at the last comma between two entries of a batch.
+    """
+
+    separator, states = ",", 2 * MAX_DEPTH
+
+    _STEPS = np.array([(byte in b"{[") - (byte in b"}]") for byte in range(256)], np.int8)
+
+    def reader(self, pieces: pa.BinaryArray) -> Callable[[int], Cuts]:
+        unescaped = joined(pieces).to_pybytes().replace(b"\\\\", b"__").replace(b'\\"', b"__")
+        data, ends = np.frombuffer(unescaped, np.uint8), piece_ends(pieces)
+        quotes, brackets = np.flatnonzero(data == ord('"')), np.flatnonzero(self._STEPS[data])
+        odd_at_end, odd_at_bracket = (np.searchsorted(quotes, at) % 2 for at in (ends, brackets))
+        steps = [self._STEPS[data[brackets]] * (odd_at_bracket == odd) for odd in (0, 1)]
+        rises = [np.append(0, np.cumsum(own))[np.searchsorted(brackets, ends)] for own in steps]
+
+        def read(state: int) -> Cuts:
+            depth, in_string = divmod(state, 2)
+            after = 2 * (depth + rises[in_string]) + (odd_at_end ^ in_string)
+            is_cut = (after == 0) | (after == 2)
+            is_cut[np.flatnonzero(after == _BETWEEN_ENTRIES)[-1:]] = True
+            is_lost = state == self.states - 1 or after.min() < 0 or after[-1] >= self.states
+            return Cuts(ends[is_cut], after[is_cut], self.states - 1 if is_lost else int(after[-1]))
+
+        return read
+
+    def fault(self, state: int, records: int, last_is_short: bool) -> str | None:
+        return f"is cut short, unbalanced or nested {MAX_DEPTH} deep" if state else None
+
+
+def _runs_as_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Each run of entries with its ``file``, completed to a ``document`` of that one column."""
+    name = r"""regexp_extract(text, r'\A[\s{]*+("(?:[^"\\]++|\\.)*+")', 1)"""
+    runs = materialize(
+        read_records(spark, [path], _ColumnEntries()).selectExpr(
+            *("file", "record_no", "state_before", "state_after"),
+            "string(substring(data, 1, length(data) - 1)) AS text",
+            f"if(state_before < {_BETWEEN_ENTRIES}, {name}, NULL) AS name",
+        )
+    )
+    columns = (
+        runs.where("name IS NOT NULL")
+        .groupBy("file")
+        .agg(F.expr("collect_list(struct(record_no AS start, name)) AS columns"))
+    )
+    own = "array_max(filter(columns, column -> column.start <= record_no)).name"
+    opening = f"CASE state_before WHEN 0 THEN '' WHEN 2 THEN '{{' ELSE '{{' || {own} || ':{{' END"
+    return lookup(runs, measured(columns), ["file"]).selectExpr(
+        "file", f"{opening} || text || repeat('}}', int(state_after DIV 2)) AS document"
+    )
+
+
 def read_json_columns(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read documents shaped ``{column: {row label: value}}``, one per file.
+    """Read documents shaped ``{column: {row label: value}}``, one per file and of any size.
 
-    A row's values are matched by label within their document, without a shuffle. Absent
-    columns and labels give null. A document is parsed as a whole, so a large input must come
-    as many documents.
+    A row's values are matched by label within their document. Absent columns and labels give
+    null. Documents within ``spark.foldwright.wholeDocumentBytes`` are parsed where they lie. If any
+    is larger, they are cut between entries and read by many tasks, and the cells are shuffled.
     """
     layout = StructType(
         [StructField(field.name, MapType(StringType(), field.dataType)) for field in schema]
     )
-    documents = spark.read.json(literal_glob(path), layout, mode="FAILFAST", multiLine=True)
     by_label, field_paths = _zip_by_label(schema.names)
-    rows = documents.selectExpr(f"explode(map_values({by_label})) AS record")
-    return rows.select(*[f"record{path}" for path in field_paths]).toDF(*schema.names)
+    fields = [F.col(f"record{field_path}") for field_path in field_paths]
+    limit = int(spark.conf.get(WHOLE_DOCUMENT_SETTING, str(WHOLE_DOCUMENT_BYTES)))
+    if list_files(spark, [path]).where(F.col("length") > limit).isEmpty():
+        documents = spark.read.json(literal_glob(path), layout, mode="FAILFAST", multiLine=True)
+        rows = documents.selectExpr(f"explode(map_values({by_label})) AS record")
+        return rows.select(*fields).toDF(*schema.names)
+
+    parsed = F.from_json("document", layout, {"mode": "FAILFAST"})
+    return (
+        _runs_as_documents(spark, path)
+        .select(F.col("file").alias("_file"), F.inline_outer(F.array(parsed)))
+        .selectExpr("_file", f"explode({by_label}) AS (_label, record)")
+        .groupBy("_file", "_label")
+        .agg(*[F.first(field, ignorenulls=True) for field in fields])
+        .drop("_file", "_label")
+        .toDF(*schema.names)
+    )
 
 
 def _zip_by_label(names: Sequence[str]) -> tuple[str, list[str]]:

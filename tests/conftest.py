@@ -33,14 +33,25 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def as_on_a_cluster(spark):
-    for name, value in AS_ON_A_CLUSTER.items():
-        spark.conf.set(name, value)
-    yield
-    for name in AS_ON_A_CLUSTER:
+def configure(spark):
+    """A function that changes settings of the session until the test ends."""
+    changed = set()
+
+    def change(settings: dict[str, str]) -> None:
+        changed.update(settings)
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def as_on_a_cluster(configure):
+    configure(AS_ON_A_CLUSTER)
+
+
 @pytest.fixture(scope="session")
 def tiny() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
