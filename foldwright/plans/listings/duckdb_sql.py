@@ -371,3 +371,35 @@ FROM (
 HIGH_INTEREST_AGREEMENT = MODEL_AGREEMENT.format(
     table="listing_scores", key="listing_id", column="high"
 )
+
+LEAST_AGREEING_BLEND = """
+WITH scores AS (
+    SELECT DISTINCT listing_id, model, unnest(['low', 'medium', 'high']) AS interest_level,
+           unnest([low, medium, high]) AS score
+    FROM listing_scores
+), pairs AS (
+    SELECT interest_level, a.model AS one, b.model AS other, corr(a.score, b.score) AS r
+    FROM scores a JOIN scores b USING (listing_id, interest_level)
+    WHERE a.model < b.model AND a.score IS NOT NULL AND b.score IS NOT NULL
+    GROUP BY ALL
+    HAVING min(a.score) < max(a.score) AND min(b.score) < max(b.score)
+), triples AS (
+    SELECT ab.interest_level, [ab.one, ab.other, bc.other] AS members,
+           (ab.r + bc.r + ac.r) / 3 AS agreement
+    FROM pairs ab
+    JOIN pairs bc ON (bc.interest_level, bc.one) = (ab.interest_level, ab.other)
+    JOIN pairs ac ON (ac.interest_level, ac.one, ac.other) = (ab.interest_level, ab.one, bc.other)
+    QUALIFY agreement <= min(agreement) OVER (PARTITION BY ab.interest_level) + 1e-9
+), chosen AS (
+    SELECT interest_level, coalesce(min(members), everyone) AS members,
+           arg_min(agreement, members) AS agreement
+    FROM (SELECT interest_level, list_sort(list(DISTINCT model)) everyone FROM scores GROUP BY ALL)
+    LEFT JOIN triples USING (interest_level)
+    GROUP BY interest_level, everyone
+)
+SELECT listing_id, interest_level, members, agreement,
+       count(score) FILTER (model IN members) AS n_scores,
+       avg(score) FILTER (model IN members) AS score
+FROM scores JOIN chosen USING (interest_level)
+GROUP BY ALL
+"""

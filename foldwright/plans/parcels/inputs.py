@@ -59,4 +59,5 @@ def read_sales(spark: SparkSession, location: str, store: str | None = None) ->
 
 def read_scores(spark: SparkSession, location: str) -> DataFrame:
     """Monthly predictions per model and parcel, from the table or a folder of model files."""
-    return read_model_scores(spark, location, "parcel_scores", HEADINGS)
+    inputs = ("parcels", "parcel_sales")
+    return read_model_scores(spark, location, "parcel_scores", HEADINGS, skip=inputs)

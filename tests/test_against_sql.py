@@ -9,6 +9,7 @@ from foldwright.plans.baskets import evaluation, lists, upkeep
 from foldwright.plans.baskets import features as basket_features
 from foldwright.plans.baskets import inputs as basket_inputs
 from foldwright.plans.baskets import statistics as basket_statistics
+from foldwright.plans.baskets.storage import storage_job
 from foldwright.plans.listings import duckdb_sql as listing_sql
 from foldwright.plans.listings import encodings, fitted_features, images, row_features, terms
 from foldwright.plans.listings import model_tables as listing_tables
@@ -25,6 +26,7 @@ from foldwright.plans.questions import scores as question_scores
 from tests.support import assert_matches_sql, plan_of
 
 STATEMENTS = {
+    storage_job: basket_sql.ORDER_CONTENTS,
     basket_inputs.split_check: basket_sql.SPLIT_CHECK,
     basket_features.candidate_features: basket_sql.CANDIDATE_FEATURES,
     basket_features.wide_features: basket_sql.WIDE_FEATURES,
@@ -65,6 +67,7 @@ STATEMENTS = {
     listing_scores.prior_correction: listing_sql.PRIOR_CORRECTION,
     listing_scores.share_ratios: listing_sql.SHARE_RATIOS,
     listing_scores.class_subset_blend: listing_sql.CLASS_SUBSET_BLEND,
+    listing_scores.member_selection_job: listing_sql.LEAST_AGREEING_BLEND,
     listing_scores.log_loss_by_fold: listing_sql.LOG_LOSS_BY_FOLD,
     parcel_features.column_profile: parcel_sql.COLUMN_PROFILE,
     parcel_features.parcel_features: parcel_sql.PARCEL_FEATURES,
