@@ -1,14 +1,17 @@
 """Predictions of several models, kept as a table or as one CSV file per model."""
 
+import csv
 from collections.abc import Collection, Mapping
-from functools import partial
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from foldwright.operators.columns import stack_tagged
+from foldwright.operators.joins import lookup
 from foldwright.runtime import filesystem
-from foldwright.runtime.concurrency import side_by_side
-from foldwright.sources.csv_files import read_csv_by_name
+from foldwright.runtime.workspace import materialize
+from foldwright.sources.csv_files import match_header, read_csv_in_layout
 from foldwright.sources.schemas import SCHEMAS, without
 from foldwright.sources.tables import has_table, read_table
 
@@ -26,20 +29,52 @@ def discover_models(spark: SparkSession, folder: str, skip: Collection[str] = ()
     return {name: path for name, path in by_name.items() if name not in skip}
 
 
+def _headed_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """Each ``_file`` that is not empty, with its ``model`` and its first line, the ``header``."""
+    lines = spark.read.text([filesystem.literal_glob(path) for path in paths.values()])
+    firsts = (
+        lines.where("_metadata.file_block_start = 0 AND trim(value) <> ''")
+        .selectExpr("_metadata.file_path AS _file", "value", "monotonically_increasing_id() AS line")
+        .groupBy("_file")
+        .agg(F.min_by("value", "line").alias("header"))
+    )
+    in_full = [filesystem.qualified(spark, path) for path in paths.values()]
+    owners = spark.createDataFrame(pa.table({"model": list(paths), "path": in_full}))
+    # A model is the file itself, or the folder that the file lies in.
+    decoded = "regexp_replace(url_decode(replace(_file, '+', '%2B')), ':///', ':/')"
+    places = firsts.selectExpr("*", f"{decoded} AS own").selectExpr(
+        "_file", "header", "explode(array(own, regexp_replace(own, '/[^/]*$', ''))) AS path"
+    )
+    return materialize(lookup(places, owners, ["path"], "inner").drop("path"))
+
+
 def read_model_files(
     spark: SparkSession,
     paths: Mapping[str, str],
     table: str,
     headings: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Stack the models' files in the layout of a score table, matching columns by header."""
-    if not paths:
-        return spark.createDataFrame([], SCHEMAS[table])
+    """Stack the models' files in the layout of a score table, matching columns by header.
+
+    One job finds all headers, and models that share one are read by one scan. So the number of
+    jobs and the size of the plan do not grow with the number of models.
+    """
     fields = without(SCHEMAS[table], "model")
-    read = partial(read_csv_by_name, spark, schema=fields, headings=headings)
-    frames = side_by_side(spark, *[partial(read, path) for path in paths.values()])
-    by_model = dict(zip(paths, frames))
-    return stack_tagged(by_model, "model").select(*dict.fromkeys([*SCHEMAS[table].names, "model"]))
+    names = list(dict.fromkeys([*SCHEMAS[table].names, "model"]))
+    no_scores = spark.createDataFrame([], f"{fields.toDDL()}, model STRING").select(*names)
+    if not paths:
+        return no_scores
+    files = _headed_files(spark, paths)
+    headers = files.groupBy("model").agg(F.min("header").alias("header"))
+    scans = []
+    for header, models in headers.groupBy("header").agg(F.collect_list("model")).collect():
+        own = sorted(paths[model] for model in models)
+        layout, columns = match_header(next(csv.reader([header])), fields, headings, own[0])
+        records = read_csv_in_layout(spark, own, layout)
+        scans.append(records.select(*columns, F.col("_metadata.file_path").alias("_file")))
+    if not scans:
+        return no_scores
+    return lookup(reduce(DataFrame.union, scans), files.drop("header"), ["_file"]).select(*names)
 
 
 def read_model_scores(
