@@ -1,16 +1,19 @@
 """A Parquet table that takes upserts by key, each batch exactly once.
 
-Rows are filed in buckets by a hash of the leading key and sorted within them. A batch reads only
-the buckets it touches and adds a layer to each. When a bucket has gathered too many layers, its
-small ones are merged. A manifest names the live layers and makes a batch visible all at once.
-One writer at a time is assumed.
+Rows are filed in buckets by a hash of the leading key, and sorted by that hash in small pages. A
+batch hands its keys to Parquet, whose page index then reads a page or two per key and layer,
+however large the table is. The batch adds a layer to each bucket that it touches. When a bucket has
+gathered too many layers, its small ones are merged. A manifest names the live layers and makes a
+batch visible all at once. One writer at a time is assumed.
 """
 
 import json
 import re
 from collections import deque
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
+from itertools import batched
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,10 +24,14 @@ from foldwright.functions.expressions import named
 from foldwright.runtime import filesystem
 from foldwright.runtime.filesystem import OwnFolder
 from foldwright.runtime.workspace import ScratchTable
+from foldwright.sources.point_reads import KEYS_PER_SCAN, PAGE_BYTES, among, page_options
 from foldwright.sources.stored import MARKER, complete_copies
 
 MAX_LAYERS = 8
 
+# Bounds the hashes that are collected and put in a plan. A larger batch scans its buckets.
+MAX_PUSHED_KEYS = 2**15
+
 # A frame that was read from the table stays valid until this many batches have followed.
 RETAINED_VERSIONS = 3
 
@@ -38,6 +45,12 @@ class _Manifest:
     batch: str | None = None
     written: list[str] = field(default_factory=list)
     layers: dict[str, dict[str, int]] = field(default_factory=dict)
+    # False for a table whose first layers were written without the column ``_place``.
+    placed: bool = False
+
+    @property
+    def bytes(self) -> int:
+        return sum(size for layers in self.layers.values() for size in layers.values())
 
     def folders(self, buckets: Iterable[str] | None = None) -> list[str]:
         wanted = self.layers if buckets is None else buckets
@@ -103,14 +116,13 @@ class KeyedTable:
     def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """The stored rows that share their key, or its first columns ``on``, with one of ``rows``.
 
-        Only the buckets of ``rows`` are opened, and of those only the row groups in their range.
+        Only the pages of their keys are read, unless that would be most of the table anyway.
         """
-        on, lead, manifest = list(on or self._keys), self._keys[0], self._manifest()
+        on, manifest = list(on or self._keys), self._manifest()
         wanted = rows.select(*on).to(StructType([self._schema[name] for name in on]))
-        least, greatest, buckets = wanted.agg(
-            F.min(lead), F.max(lead), F.collect_set(self._bucket(manifest))
-        ).first()
-        stored = self._scan(manifest.folders(buckets)).where(F.col(lead).between(least, greatest))
+        stored = self._pages_of(wanted, manifest)
+        if stored is None:
+            stored = self._buckets_of(wanted, manifest)
         return self._latest(stored.join(wanted, on, "left_semi")).drop("_version")
 
     def upsert(self, rows: DataFrame, batch: str) -> None:
@@ -127,7 +139,8 @@ class KeyedTable:
         for bucket, layer in written.items():
             layers[bucket] = layers.get(bucket, {}) | layer
         folders = [folder for layer in written.values() for folder in layer]
-        self._commit(before, _Manifest(before.buckets, number, batch, folders, layers))
+        after = replace(before, number=number, batch=batch, written=folders, layers=layers)
+        self._commit(before, after)
 
     def merge(self, rows: DataFrame, batch: str, combine: Mapping[str, Column | str]) -> None:
         """Upsert ``rows``, aggregating each with the stored row of its key by ``combine``.
@@ -170,7 +183,7 @@ class KeyedTable:
     def _manifest(self) -> _Manifest:
         versions = complete_copies(self._spark, self._path)
         if not versions:
-            return _Manifest(self._buckets)
+            return _Manifest(self._buckets, placed=True)
         latest = filesystem.read_text(self._spark, f"{versions[-1]}/manifest")
         return _Manifest(**json.loads(latest))
 
@@ -180,10 +193,35 @@ class KeyedTable:
     def _bucket(self, manifest: _Manifest) -> Column:
         return F.pmod(F.hash(self._keys[0]), F.lit(manifest.buckets)).cast("string")
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        layout = StructType([*self._schema, StructField("_version", LongType())])
+    def _place(self, manifest: _Manifest) -> Column:
+        """Bucket and hash in one number, so that a key never fits a page of another bucket."""
+        unsigned = F.pmod(F.hash(self._keys[0]), F.lit(2**32))
+        return F.shiftleft(self._bucket(manifest).cast("bigint"), 32) + unsigned
+
+    def _pages_of(self, wanted: DataFrame, manifest: _Manifest) -> DataFrame | None:
+        """All versions of the rows in the wanted keys' places; None if those are too many."""
+        most = min(MAX_PUSHED_KEYS, manifest.bytes // PAGE_BYTES) if manifest.placed else 0
+        found = wanted.select(self._place(manifest)).distinct().take(most + 1) if most else []
+        if not 0 < len(found) <= most:
+            return None
+        scans = [
+            self._scan(manifest.folders({str(place >> 32) for place in some}), among("_place", some))
+            for some in batched(sorted(place for (place,) in found), KEYS_PER_SCAN)
+        ]
+        return reduce(DataFrame.union, scans)
+
+    def _buckets_of(self, wanted: DataFrame, manifest: _Manifest) -> DataFrame:
+        lead = self._keys[0]
+        least, greatest, buckets = wanted.agg(
+            F.min(lead), F.max(lead), F.collect_set(self._bucket(manifest))
+        ).first()
+        return self._scan(manifest.folders(buckets)).where(F.col(lead).between(least, greatest))
+
+    def _scan(self, folders: Sequence[str], condition: str = "true") -> DataFrame:
+        marks = [StructField(name, LongType()) for name in ("_version", "_place")]
         paths = [filesystem.literal_glob(f"{self._path}/layers/{folder}") for folder in folders]
-        return self._spark.read.schema(layout).parquet(*paths)
+        stored = self._spark.read.schema(StructType([*self._schema, *marks])).parquet(*paths)
+        return stored.where(condition).drop("_place")
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_version"))
@@ -197,8 +235,10 @@ class KeyedTable:
         (
             rows.withColumn("_bucket", self._bucket(manifest))
             .hint("rebalance", "_bucket")
-            .sortWithinPartitions("_bucket", *self._keys)
-            .write.parquet(own.path, "append", partitionBy="_bucket")
+            .withColumn("_place", self._place(manifest))
+            .sortWithinPartitions("_bucket", "_place", *self._keys)
+            .write.options(**page_options("_place"))
+            .parquet(own.path, "append", partitionBy="_bucket")
         )
         written = {}
         for part, size in own.sizes("_bucket=*").items():
