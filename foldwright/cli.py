@@ -14,11 +14,14 @@ from foldwright.plans.baskets import evaluation as basket_evaluation
 from foldwright.plans.baskets import inputs as basket_inputs
 from foldwright.plans.baskets import jobs as basket_jobs
 from foldwright.plans.baskets import lists as basket_lists
+from foldwright.plans.baskets import storage as basket_storage
 from foldwright.plans.baskets import upkeep as basket_upkeep
 from foldwright.plans.listings import jobs as listing_jobs
 from foldwright.plans.listings import scores as listing_scores
 from foldwright.plans.parcels import jobs as parcel_jobs
 from foldwright.plans.parcels import scores as parcel_scores
+from foldwright.plans.parcels import stored_model as parcel_stored_model
+from foldwright.plans.questions import inputs as question_inputs
 from foldwright.plans.questions import scores as question_scores
 from foldwright.plans.questions import training as question_training
 from foldwright.runtime.runs import Run
@@ -31,16 +34,20 @@ from foldwright.streaming import questions as question_streams
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "basket-check": basket_inputs.split_check,
     "basket-history": basket_upkeep.history_merge,
+    "basket-store": basket_storage.storage_job,
     "basket-reorder": basket_jobs.reorder_job,
     "basket-wide-reorder": basket_jobs.wide_reorder_job,
     "basket-learned-best-f1": basket_jobs.learned_best_f1_job,
     "basket-blended-best-f1": basket_jobs.blended_best_f1_job,
     "basket-holdout": basket_jobs.holdout_scores,
+    "basket-curve": basket_jobs.training_curve,
     "basket-threshold": basket_lists.threshold_job,
     "basket-threshold-sweep": basket_evaluation.threshold_sweep,
     "basket-best-f1": basket_lists.best_f1_job,
     "basket-ensemble": basket_lists.ensemble_job,
     "basket-importance": basket_jobs.feature_importance,
+    "question-records": question_inputs.locate_pairs,
+    "question-vectors": question_inputs.load_vector_file,
     "question-duplicates": question_training.duplicate_job,
     "question-cleaning-choice": question_training.cleaning_choice_job,
     "question-ensemble": question_scores.ensemble_job,
@@ -51,6 +58,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "listing-audit": listing_scores.score_audit,
     "listing-ensemble": listing_scores.ensemble_job,
     "listing-agreement": listing_scores.agreement_job,
+    "listing-members": listing_scores.member_selection_job,
+    "parcel-train": parcel_stored_model.training_job,
+    "parcel-score": parcel_stored_model.scoring_job,
     "parcel-cv-boost": parcel_jobs.cv_boost_job,
     "parcel-holdout-boost": parcel_jobs.holdout_boost_job,
     "parcel-curve": parcel_jobs.training_curve,
@@ -58,6 +68,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "parcel-audit": parcel_scores.folder_audit,
     "parcel-ensemble": parcel_scores.ensemble_job,
     "parcel-weighted-blend": parcel_scores.weighted_blend_job,
+    "parcel-blend-tuning": parcel_scores.blend_tuning_job,
     "parcel-agreement": parcel_scores.agreement_job,
     "stream-products": basket_streams.product_stats,
     "stream-user-products": basket_streams.user_product_history,
