@@ -6,9 +6,9 @@ The method is that of equivalence classes (Arasu and Garcia-Molina, 2003):
    tokens are grouped by their vector of occurrences per page, and frequent groups are kept.
 2. A class is valid if its tokens keep one order and it nests properly with the other classes.
    The valid classes, each inside its parent, are the template.
-3. What lies between the template's tokens are the slots that vary from page to page. Each page
-   votes on which of its slots are the article, by markup and by where the text is, and the host's
-   majority decides. So a comment that outweighs one short article does not replace it.
+3. What lies between the template's tokens are the slots that vary from page to page. The slot in
+   which most text varies across the host holds the article. So a comment that outweighs one short
+   article does not replace it, and no class name has to mean anything.
 
 A vector has an entry for every page, so it is represented by a sum of hashes, which tasks add up
 before the shuffle. All three steps count every page, yet no host is ever gathered in one place.
@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from foldwright.functions.expressions import named
 from foldwright.llm.html_outline import ROOT, TEXT, outline_of
-from foldwright.llm.html_slots import Template, article_blocks, nest_classes
+from foldwright.llm.html_slots import Page, nest_classes
 from foldwright.llm.rows import column
 from foldwright.llm.texts import batched_udf, number_lists, well_formed
 from foldwright.operators.joins import lookup
@@ -44,9 +44,10 @@ _LAYOUT_VOTES = pa.schema(
         "votes": pa.int64(),
     }
 )
-_SLOT_VOTES = pa.schema(
-    {"host": pa.int64(), "slot": pa.int64(), "article": pa.bool_(), "votes": pa.int64()}
+_SLOT_SHARES = pa.schema(
+    {"host": pa.int64(), "slot": pa.int64(), "percent": pa.int64(), "votes": pa.int64()}
 )
+_STRUCTURE = ("tokens", "kinds", "weights", "links")
 
 
 @dataclass(frozen=True)
@@ -55,13 +56,16 @@ class TemplateEvidence:
 
     Attributes:
         min_pages, min_share: a class or slot must be on this many of its host's pages, and on this
-            share of them. Blocks in rarer slots are judged by their own page.
+            share of them.
         min_agreement: the share of a class's pages on which it has the same order and parent.
+        min_richness: the mean share of a page's richest slot that an article's slot must have.
+            A page with no such slot goes by its own richest one.
     """
 
     min_pages: int = 4
     min_share: float = 0.05
     min_agreement: float = 0.9
+    min_richness: float = 0.6
 
     def is_frequent(self) -> str:
         """SQL that compares a ``support`` with the host's number of ``pages``."""
@@ -78,8 +82,8 @@ def outline_pages(pages: DataFrame, id_column: str, url_column: str, html_column
     """Each page's outline, a hash of its ``host``, and ``counts``: a token's at its first place."""
     parse = batched_udf(
         _parsed,
-        "tokens array<long>, kinds array<byte>, weights array<int>, texts array<string>,"
-        " counts array<int>",
+        "tokens array<long>, kinds array<byte>, weights array<int>, links array<int>,"
+        " texts array<string>, counts array<int>",
     )
     host = F.lower(F.regexp_extract(F.coalesce(column(url_column), F.lit("")), _HOST, 1))
     return pages.select(
@@ -171,58 +175,49 @@ def valid_classes(outlines: DataFrame, classes: DataFrame, evidence: TemplateEvi
     )
 
 
-def _template(stored: dict | None) -> Template:
-    return Template(stored["orders"], stored["fixed"]) if stored else Template([], [])
+def _template(stored: dict | None) -> dict[str, frozenset[int]]:
+    return {part: frozenset(stored[part] if stored else ()) for part in ("markup", "fixed")}
 
 
-def _structures(batch: pa.RecordBatch) -> Iterator[tuple[list[int], list[int], list[int]]]:
-    return zip(*(number_lists(batch[name]) for name in ("tokens", "kinds", "weights")))
+def _pages(batch: pa.RecordBatch) -> Iterator[tuple[int, frozenset[int], Page]]:
+    """Each row's host, the markup of its template, and its page."""
+    structures = zip(*(number_lists(batch[name]) for name in _STRUCTURE))
+    for (host, template), structure in zip(_per_host(batch, "template", _template), structures):
+        yield host, template["markup"], Page(*structure, template["fixed"])
 
 
-def _slot_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slot_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        votes = Counter()
-        pages = zip(_per_host(batch, "template", _template), _structures(batch))
-        for (host, template), (tokens, kinds, weights) in pages:
-            slots = template.slots(tokens, kinds)
-            verdicts = article_blocks(tokens, kinds, weights, template.fixed)
-            chosen = {slot for slot, verdict in zip(slots, verdicts) if verdict}
-            votes.update((host, slot, slot in chosen) for slot in set(slots))
-        yield _as_batch(votes, _SLOT_VOTES)
+        seen = Counter(
+            (host, slot, round(100 * share))
+            for host, markup, page in _pages(batch)
+            for slot, share in page.slot_shares().items()
+            if slot in markup
+        )
+        yield _as_batch(seen, _SLOT_SHARES)
 
 
-def _slot_roles(
+def _rich_slots(
     outlines: DataFrame, templates: DataFrame, hosts: DataFrame, evidence: TemplateEvidence
 ) -> DataFrame:
-    """Per host, whether each frequent slot is part of the article; a tie says that it is."""
-    structures = outlines.select("host", "tokens", "kinds", "weights")
+    """Per host, the template's slots in which much of a page's text varies, and how much."""
     return (
-        lookup(structures, templates, ["host"], "inner")
-        .mapInArrow(_slot_votes, from_arrow_schema(_SLOT_VOTES))
+        lookup(outlines.select("host", *_STRUCTURE), templates, ["host"], "inner")
+        .mapInArrow(_slot_shares, from_arrow_schema(_SLOT_SHARES))
         .groupBy("host", "slot")
-        .agg(*named(support="sum(votes)", article="sum(IF(article, votes, -votes)) >= 0"))
-        .where(F.col("support") >= evidence.min_pages)
+        .agg(*named(support="sum(votes)", share="sum(percent * votes) / sum(100 * votes)"))
+        .where(F.col("share") >= evidence.min_richness)
         .join(hosts, "host")
         .where(evidence.is_frequent())
         .groupBy("host")
-        .agg(*named(roles="collect_list(struct(slot, article))"))
+        .agg(*named(rich="collect_list(struct(slot, share))"))
     )
 
 
 def _choose_blocks(*columns: pa.Array) -> pa.Array:
-    batch = pa.record_batch(
-        list(columns), ["host", "tokens", "kinds", "weights", "template", "roles"]
-    )
-    all_roles = _per_host(batch, "roles", lambda roles: dict(map(dict.values, roles or [])))
-    chosen = []
-    for (_, template), (_, roles), (tokens, kinds, weights) in zip(
-        _per_host(batch, "template", _template), all_roles, _structures(batch)
-    ):
-        verdicts = [roles.get(slot) for slot in template.slots(tokens, kinds)]
-        if None in verdicts:
-            own = article_blocks(tokens, kinds, weights, template.fixed)
-            verdicts = [mine if hosts is None else hosts for hosts, mine in zip(verdicts, own)]
-        chosen.append(verdicts)
+    batch = pa.record_batch(list(columns), ["host", *_STRUCTURE, "template", "rich"])
+    all_rich = _per_host(batch, "rich", lambda rich: dict(map(dict.values, rich or [])))
+    chosen = [page.article(rich) for (*_, page), (_, rich) in zip(_pages(batch), all_rich)]
     return pa.array(chosen, pa.list_(pa.bool_()))
 
 
@@ -238,24 +233,25 @@ def extract_main_text(
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined in page order by a blank line. A page is read whole, however long or ill-formed. Null
     html, and a page without an article, give an empty text. Pages without a url count as one host,
-    and a page whose host has too few pages is judged by itself. Repeated rows stay repeated, a null
-    id is no obstacle, other columns are ignored, and an empty table gives an empty table.
+    and on a host with too few pages for a template all text counts as varying. Of slots that tie,
+    the first on the page wins. Repeated rows stay repeated, a null id is no obstacle, other columns
+    are ignored, and an empty table gives an empty table.
     """
     with working_tables(pages.sparkSession) as store:
         outlines = materialize(outline_pages(pages, id_column, url_column, html_column), "zstd")
         hosts = store(outlines.groupBy("host").agg(F.count("*").alias("pages")))
         classes = store(equivalence_classes(outlines, hosts, evidence))
-        template = "struct(collect_list(markup) AS orders, flatten(collect_list(fixed)) AS fixed)"
+        template = "struct(flatten(collect_list(markup)) markup, flatten(collect_list(fixed)) fixed)"
         valid = valid_classes(outlines, classes, evidence)
         templates = store(valid.groupBy("host").agg(*named(template=template)))
-        roles = _slot_roles(outlines, templates, hosts, evidence)
-        guides = materialize(templates.join(roles, "host", "left"))
+        rich = _rich_slots(outlines, templates, hosts, evidence)
+        guides = materialize(templates.join(rich, "host", "left"))
 
     choose = F.arrow_udf(_choose_blocks, "array<boolean>")
     blocks = F.filter("texts", lambda _, at: F.get("chosen", at))
     return (
         lookup(outlines, guides, ["host"])
-        .withColumn("chosen", choose("host", "tokens", "kinds", "weights", "template", "roles"))
+        .withColumn("chosen", choose("host", *_STRUCTURE, "template", "rich"))
         .select(
             F.col("id").alias(id_column),
             F.col("url").alias(url_column),

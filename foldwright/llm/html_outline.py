@@ -14,14 +14,11 @@ from typing import NamedTuple
 from xxhash import xxh3_64_intdigest
 
 # Kinds of token. Those from PLAIN on open an element and tell what its markup says of it.
-TEXT, CLOSE, PLAIN, TITLE, ARTICLE, MAIN, HEADER, SUSPECT, FURNITURE = range(9)
+TEXT, CLOSE, PLAIN, PROSE, HEADING, TITLE, ARTICLE, MAIN, HEADER, SUSPECT, FURNITURE = range(11)
 
 # The token that opens every page.
 ROOT = 0
 
-# A block with more of its characters in links weighs nothing.
-MAX_LINK_SHARE = 0.6
-
 _BLOCK_TAGS = frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p "
@@ -31,6 +28,8 @@ _SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 _VOID_TAGS = frozenset("area base br col embed img input link meta source track wbr".split())
 _CONTROL_TAGS = frozenset("audio button canvas label object select svg template video".split())
 _KIND_OF_TAG = {
+    **dict.fromkeys(("blockquote", "dd", "dt", "figcaption", "li", "p", "pre"), PROSE),
+    **dict.fromkeys(_SUBHEADINGS, HEADING),
     "h1": TITLE,
     "article": ARTICLE,
     "main": MAIN,
@@ -57,6 +56,12 @@ _FURNITURE_WORDS = frozenset(
     "reply share sharing side sidebar signup social sponsor sponsored subscribe widget".split()
 )
 
+# Words that only say how or where such a thing is laid out, as in "ad-slot" or "site-footer".
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box button buttons container form icons inline inner item left "
+    "links list main page panel post posts right section site slot top unit wrap wrapper".split()
+)
+
 # Headings that announce something other than the article, for the rest of their parent.
 _FURNITURE_HEADING = re.compile(
     r"(\d+ |reader )?(comments?|replies)[ (\d):]*|leave a (comment|reply)"
@@ -73,17 +78,19 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_HEADER_NAME = re.compile(r"(?:(?:site|page|main|top)[-_]?)?header", re.IGNORECASE)
 _SERIAL = re.compile(r"[-_]\d+|\d{3,}")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 class Outline(NamedTuple):
-    """Per token its hash and kind; per block of text its characters outside links, and itself."""
+    """Per token its hash and kind; per block its characters outside and in links, and its text."""
 
     tokens: list[int]
     kinds: list[int]
     weights: list[int]
+    links: list[int]
     texts: list[str]
 
 
@@ -91,6 +98,12 @@ def _token(name: str, parent: int) -> int:
     return xxh3_64_intdigest(name.encode(), parent) >> 1
 
 
+def _names_furniture(name: str) -> bool:
+    """Whether a whole name does: "share-buttons" does, but not "share-price" or "tag-social"."""
+    words = {word.lower() for word in _NAME_WORD.findall(name)} - _LAYOUT_WORDS
+    return bool(words) and words <= _FURNITURE_WORDS
+
+
 def _describe(tag: str, attribute_text: str) -> tuple[str, int]:
     """The label that tells an element from its siblings, and the kind its markup gives it."""
     kind = _KIND_OF_TAG.get(tag, PLAIN)
@@ -100,12 +113,11 @@ def _describe(tag: str, attribute_text: str) -> tuple[str, int]:
         name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)
     }
     names = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}".split()
-    words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         kind = FURNITURE
-    elif kind in (PLAIN, ARTICLE) and not words.isdisjoint(_FURNITURE_WORDS):
+    elif kind in (PLAIN, PROSE, ARTICLE) and any(map(_names_furniture, names)):
         kind = SUSPECT
-    elif kind == PLAIN and "header" in words and tag in ("div", "section", "table", "td"):
+    elif tag in ("div", "section", "table", "td") and any(map(_HEADER_NAME.fullmatch, names)):
         kind = HEADER
     elif kind == PLAIN:
         kind = _KIND_OF_TAG.get(values.get("role"), PLAIN)
@@ -146,8 +158,8 @@ class _Reader:
             holder = self.open_elements[-1]
             self.outline.tokens.append(_token(f" {text}", holder.token))
             self.outline.kinds.append(TEXT)
-            is_menu = self.linked_chars > MAX_LINK_SHARE * len(text)
-            self.outline.weights.append(0 if is_menu else len(text) - self.linked_chars)
+            self.outline.links.append(min(self.linked_chars, len(text)))
+            self.outline.weights.append(len(text) - self.outline.links[-1])
             self.outline.texts.append(text)
             if holder.tag in _SUBHEADINGS and _FURNITURE_HEADING.fullmatch(text):
                 self.outline.kinds[holder.place] = FURNITURE
@@ -208,7 +220,7 @@ class _Reader:
 
 def outline_of(page: str) -> Outline:
     """The tokens of a whole page. Scripts, styles, comments and form controls leave none."""
-    reader = _Reader(Outline([ROOT], [PLAIN], [], []), [_Element("", ROOT)])
+    reader = _Reader(Outline([ROOT], [PLAIN], [], [], []), [_Element("", ROOT)])
     parts = _MARKUP.split(page.removeprefix("\ufeff"))
     reader.add_text(parts[0])
     for name, attributes, text in zip(parts[2::4], parts[3::4], parts[4::4]):

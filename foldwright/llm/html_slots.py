@@ -1,15 +1,29 @@
-"""What one page says of its host's template: how the classes nest and which slots are article."""
-
-from collections.abc import Container, Iterator, Sequence
-from itertools import pairwise
-from typing import NamedTuple
-
-from foldwright.llm.html_outline import ARTICLE, CLOSE, HEADER, MAIN, ROOT, SUSPECT, TEXT, TITLE
+"""One page against its host's template: how the classes nest, and what fills the slots."""
+
+from collections import Counter
+from collections.abc import Container, Iterator, Mapping, Sequence
+from itertools import accumulate
+
+from foldwright.llm.html_outline import (
+    ARTICLE,
+    CLOSE,
+    FURNITURE,
+    HEADER,
+    HEADING,
+    MAIN,
+    PLAIN,
+    SUSPECT,
+    TEXT,
+    TITLE,
+)
 
 NO_PARENT = -1
 
-# A page with this share of fixed text is a copy of other pages, rather than all template.
-COPY_SHARE = 2 / 3
+# A box with more of its characters in links is a menu.
+MENU_LINK_SHARE = 0.6
+
+# What text counts for when it is the template's own, or lies in a box that looks like furniture.
+DOUBTED = 0.1
 
 
 def nest_classes(
@@ -55,138 +69,185 @@ def _parents(
     return parents, None
 
 
-class Template:
-    """A host's valid classes of markup, each in its order, and the fixed texts that go with them.
+class Page:
+    """A page's elements in opening order, each with the range of blocks of text that it holds.
 
-    Every token of a class but the last opens a slot, which is named after it and reaches to the
-    class's next token. Nested classes lie within slots and have slots of their own.
+    The inside of an element is a slot, named by the element's token. ``fixed`` has the texts that
+    belong to the template; all others vary.
     """
 
-    def __init__(self, orders: Sequence[Sequence[int]], fixed: Sequence[int]):
-        self.fixed = frozenset(fixed)
-        self._members = {token for order in orders for token in order}
-        self._firsts = {order[0] for order in orders}
-        self._lasts = {order[-1] for order in orders}
-
-    def slots(self, tokens: Sequence[int], kinds: Sequence[int]) -> list[int]:
-        """For each block of text, its innermost slot, refined by the element that holds it.
-
-        A fixed text fills no slot and stands for itself.
-        """
-        found, slots, elements = [], [ROOT], []
+    def __init__(
+        self,
+        tokens: Sequence[int],
+        kinds: Sequence[int],
+        weights: Sequence[int],
+        links: Sequence[int],
+        fixed: Container[int] = (),
+    ):
+        self._weights, self._parents, self._slots, self._kinds = weights, [], [], []
+        self._blocks, self._holders, self._varies, current = [], [], [], NO_PARENT
         for token, kind in zip(tokens, kinds):
             if kind == TEXT:
-                found.append(token if token in self.fixed else (slots[-1] >> 1) ^ elements[-1])
-                continue
-            if kind == CLOSE:
-                elements.pop()
+                self._holders.append(current)
+                self._varies.append(token not in fixed)
+            elif kind == CLOSE:
+                self._blocks[current] = range(self._blocks[current].start, len(self._holders))
+                current = self._parents[current]
             else:
-                elements.append(token)
-            if token in self._members:
-                if token not in self._firsts and len(slots) > 1:
-                    slots.pop()
-                if token not in self._lasts:
-                    slots.append(token)
-        return found
-
-
-class _Tree(NamedTuple):
-    """Elements in opening order, so parents come first; and the holder of each block of text."""
-
-    parents: list[int]
-    tokens: list[int]
-    kinds: list[int]
-    holders: list[int]
-
-
-def _tree(tokens: Sequence[int], kinds: Sequence[int]) -> _Tree:
-    tree, current = _Tree([], [], [], []), NO_PARENT
-    for token, kind in zip(tokens, kinds):
-        if kind == TEXT:
-            tree.holders.append(current)
-        elif kind == CLOSE:
-            current = tree.parents[current]
-        else:
-            tree.parents.append(current)
-            tree.tokens.append(token)
-            tree.kinds.append(kind)
-            current = len(tree.kinds) - 1
-    return tree
-
-
-def _furniture(tree: _Tree, weights: Sequence[int]) -> list[bool]:
-    """Which elements the markup puts outside the article.
-
-    A suspect name on a box that holds the article's title and most of the page, such as
-    ``with-sidebar``, is overruled. Of a header within the article, the title stays.
-    """
-    held, titled = [0] * len(tree.kinds), [kind in (TITLE, MAIN) for kind in tree.kinds]
-    for holder, weight in zip(tree.holders, weights):
-        held[holder] += weight
-    for element in range(len(held) - 1, 0, -1):
-        held[tree.parents[element]] += held[element]
-        titled[tree.parents[element]] |= titled[element]
-
-    marks, in_article = [0], [False]
-    for element, (parent, kind) in enumerate(zip(tree.parents[1:], tree.kinds[1:]), 1):
-        wrapper = kind in (HEADER, SUSPECT) and titled[element] and 2 * held[element] > held[0]
-        mark = max(marks[parent], kind if kind >= HEADER and not wrapper else 0)
-        in_article.append(in_article[parent] or kind in (ARTICLE, MAIN))
-        marks.append(0 if mark == HEADER and kind == TITLE and in_article[-1] else mark)
-    return [mark > 0 for mark in marks]
-
-
-def _article_box(tree: _Tree, weights: Sequence[int], furniture: Sequence[bool]) -> int:
-    """The element with the most text close beneath it, widened to the article it is part of.
-
-    Text counts double in the box around the first block after a title. If the page declares
-    articles or a main part, only elements within those compete.
-    """
-    scores = [0.0] * len(tree.kinds)
-    for holder, weight in zip(tree.holders, weights):
-        scores[holder] += 0.9 * weight
-        for nearness in (1.0, 0.5, 0.25):
-            if (holder := tree.parents[holder]) == NO_PARENT:
-                break
-            scores[holder] += nearness * weight
-    weighed = [holder for holder, weight in zip(tree.holders, weights) if weight]
-    leads = [holder for before, holder in pairwise(weighed) if tree.kinds[before] == TITLE]
-    if leads:
-        scores[max(tree.parents[leads[0]], 0)] *= 2
-
-    articles, declared = [NO_PARENT], [False]
-    for element, (parent, kind) in enumerate(zip(tree.parents[1:], tree.kinds[1:]), 1):
-        articles.append(element if kind == ARTICLE else articles[parent])
-        declared.append(not furniture[element] and (declared[parent] or kind in (ARTICLE, MAIN)))
-    box = max(range(len(scores)), key=list(zip(declared, scores)).__getitem__)
-    if articles[box] != NO_PARENT:
-        return articles[box]
-    while tree.tokens.count(tree.tokens[box]) > 1:
-        box = tree.parents[box]
-    return box
-
-
-def article_blocks(
-    tokens: Sequence[int], kinds: Sequence[int], weights: Sequence[int], fixed: Container[int]
-) -> list[bool]:
-    """For each block of text, whether this page alone would take it for part of the article."""
-    tree = _tree(tokens, kinds)
-    furniture = _furniture(tree, weights)
-    weights = [0 if furniture[holder] else weight for holder, weight in zip(tree.holders, weights)]
-    varies = [token not in fixed for token, kind in zip(tokens, kinds) if kind == TEXT]
-    varying = [weight * flag for weight, flag in zip(weights, varies)]
-    if sum(varying) < (1 - COPY_SHARE) * sum(weights):
-        varies, varying = [True] * len(varies), weights
-
-    box = _article_box(tree, varying, furniture)
-    inside = [box == 0]
-    for element, parent in enumerate(tree.parents[1:], 1):
-        inside.append(element == box or inside[parent])
-    titles = {holder for holder in tree.holders if tree.kinds[holder] == TITLE}
-    if not any(inside[title] for title in titles) and tree.kinds[box] != ARTICLE:
-        for title in sorted(title for title in titles if title < box)[-1:]:
-            inside[title] = True
-    return [
-        flag and inside[holder] and not furniture[holder] and (weight > 0 or holder in titles)
-        for holder, flag, weight in zip(tree.holders, varies, weights)
-    ]
+                self._parents.append(current)
+                self._slots.append(token)
+                self._kinds.append(kind)
+                self._blocks.append(range(len(self._holders), len(self._holders)))
+                current = len(self._kinds) - 1
+        self._roles = [self._kinds[holder] for holder in self._holders]
+        counted = {
+            "plain": weights,
+            "linked": links,
+            "titles": [role == TITLE for role in self._roles],
+            "headings": map(self._is_own_heading, range(len(weights))),
+        }
+        self._totals = {name: [0, *accumulate(each)] for name, each in counted.items()}
+        self._marks = [0, *map(self._mark, range(1, len(self._kinds)))]
+
+    def slot_shares(self) -> dict[int, float]:
+        """Per slot, the varying text close beneath it, as a share of the richest slot's."""
+        scores, shares = self._scores(), {}
+        most = max(scores) or 1
+        for slot, score in zip(self._slots, scores):
+            shares[slot] = max(shares.get(slot, 0.0), score / most)
+        return shares
+
+    def article(self, rich_slots: Mapping[int, float] | None = None) -> list[bool]:
+        """For each block of text, whether it is part of the article.
+
+        The article starts from the best of the host's ``rich_slots`` that the page has, or else
+        from the page's own richest slot; of equals the first. It then takes in its title and the
+        slots beside it, and leaves out what is marked as furniture within.
+        """
+        scores = [(rich_slots or {}).get(slot, 0) for slot in self._slots]
+        scores = scores if any(scores) else self._scores()
+        box, times = scores.index(max(scores)), Counter(self._slots)
+        while times[self._slots[box]] > 1:
+            box = self._parents[box]
+        around = [box]
+        while around[-1]:
+            around.append(self._parents[around[-1]])
+        declared = [element for element in around if self._kinds[element] == ARTICLE]
+
+        is_clear = self._clear_blocks(set(around))
+        blocks = self._blocks[declared[0]] if declared else self._widened(box, is_clear)
+        kept = set(self._trimmed([block for block in blocks if is_clear[block]], bool(declared)))
+        return [block in kept for block in range(len(self._holders))]
+
+    def _total(self, name: str, blocks: range) -> int:
+        return self._totals[name][blocks.stop] - self._totals[name][blocks.start]
+
+    def _is_own_heading(self, block: int) -> bool:
+        return self._roles[block] in (HEADING, TITLE) and self._varies[block]
+
+    def _is_menu(self, blocks: range) -> bool:
+        linked = self._total("linked", blocks)
+        return linked > MENU_LINK_SHARE * (linked + self._total("plain", blocks))
+
+    def _mark(self, element: int) -> int:
+        """How surely an element is furniture. One around the title and most of the page is not."""
+        kind, blocks = self._kinds[element], self._blocks[element]
+        if kind == PLAIN and self._is_menu(blocks) and not self._total("titles", blocks):
+            return SUSPECT
+        is_most = 2 * self._total("plain", blocks) > self._totals["plain"][-1]
+        is_wrapper = kind != FURNITURE and is_most and self._total("titles", blocks)
+        return kind if kind >= HEADER and not is_wrapper else 0
+
+    def _scores(self) -> list[float]:
+        """Per element, the text close beneath it; double in the box that follows the title.
+
+        If the page declares articles or a main part, only elements within those score.
+        """
+        trusts, declared = [1.0], [False]
+        for element, parent in enumerate(self._parents[1:], 1):
+            mark, trust = self._marks[element], trusts[parent]
+            if mark:
+                is_headed = mark == SUSPECT and self._total("headings", self._blocks[element])
+                trust *= DOUBTED if is_headed else 0
+            trusts.append(trust)
+            declares = trust == 1 and self._kinds[element] in (ARTICLE, MAIN)
+            declared.append(declared[parent] or declares)
+
+        scores, lead = [0.0] * len(self._kinds), None
+        for block, holder in enumerate(self._holders):
+            mass = self._weights[block] * trusts[holder] * (1 if self._varies[block] else DOUBTED)
+            if mass and lead is None and block and self._roles[block - 1] == TITLE:
+                lead = max(self._parents[holder], 0)
+            for nearness in (0.9, 1.0, 0.5, 0.25):
+                scores[holder] += nearness * mass
+                if (holder := self._parents[holder]) == NO_PARENT:
+                    break
+        if lead is not None:
+            scores[lead] *= 2
+        if any(declared):
+            return [(score + 1) * inside for score, inside in zip(scores, declared)]
+        return scores
+
+    def _clear_blocks(self, around: Container[int]) -> list[bool]:
+        """Which blocks lie in no furniture, but for that ``around`` the article.
+
+        Of a header within a declared article, the headings stay.
+        """
+        marks, in_article = [0], [False]
+        for element, parent in enumerate(self._parents[1:], 1):
+            kind = self._kinds[element]
+            mark = 0 if element in around else max(marks[parent], self._marks[element])
+            in_article.append(in_article[parent] or kind in (ARTICLE, MAIN))
+            is_title = mark == HEADER and kind in (HEADING, TITLE) and in_article[-1]
+            marks.append(0 if is_title else mark)
+        return [not marks[holder] for holder in self._holders]
+
+    def _widened(self, box: int, is_clear: Sequence[bool]) -> list[int]:
+        """A box's blocks, with the title and lead before it and the prose that continues it."""
+        own, parent = self._blocks[box], max(self._parents[box], 0)
+        beside = self._blocks[parent] if parent else own
+        headings = [n for n in range(own.start) if is_clear[n] and self._is_own_heading(n)]
+        titles = [block for block in headings if self._roles[block] == TITLE][-1:]
+        first = own.start
+        if self._total("titles", own):
+            titles = []
+        elif titles or not (own and self._is_own_heading(own.start)):
+            limit = titles[0] if titles else beside.start
+            while first > limit and is_clear[first - 1] and (titles or self._varies[first - 1]):
+                first -= 1
+
+        last = own.stop
+        if parent and min([first, *titles]) <= beside.start:
+            later = range(box + 1, len(self._parents))
+            for sibling in (element for element in later if self._parents[element] == parent):
+                blocks = [block for block in self._blocks[sibling] if is_clear[block]]
+                holders = {self._holders[block] for block in blocks} - {sibling}
+                is_flat = all(self._parents[holder] == sibling for holder in holders)
+                if not is_flat or blocks and not self._varies[blocks[0]]:
+                    break
+                last = self._blocks[sibling].stop
+        return sorted({*titles, *range(first, last)})
+
+    def _trimmed(self, blocks: list[int], is_declared: bool) -> list[int]:
+        """Drop the template's texts, and rows of links, from before and after the article's own.
+
+        An end that outweighs the article's own text stays: then the host's pages are near copies.
+        """
+        if not is_declared:
+            prose = [at for at, block in enumerate(blocks) if self._is_prose(block)]
+            blocks = blocks[prose[0] : prose[-1] + 1] if prose else []
+        own = [at for at, block in enumerate(blocks) if self._varies[block]]
+        if not own:
+            return blocks
+        first, end = own[0], own[-1] + 1
+        while first and self._roles[blocks[first - 1]] in (HEADING, TITLE):
+            first -= 1
+        mass = sum(self._weights[blocks[at]] for at in own)
+        before, after = (
+            part if sum(self._weights[block] for block in part) > mass else []
+            for part in (blocks[:first], blocks[end:])
+        )
+        return [*before, *blocks[first:end], *after]
+
+    def _is_prose(self, block: int) -> bool:
+        return self._roles[block] in (HEADING, TITLE) or not self._is_menu(range(block, block + 1))

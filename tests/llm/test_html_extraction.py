@@ -3,15 +3,23 @@
 All pages, the ill-formed ones included, are made up.
 """
 
+import re
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from foldwright.llm.html_extraction import extract_main_text
-from foldwright.llm.html_outline import outline_of
-from foldwright.llm.html_slots import NO_PARENT, Template, article_blocks, nest_classes
+from foldwright.llm import html_outline
+from foldwright.llm.html_extraction import (
+    TemplateEvidence,
+    equivalence_classes,
+    extract_main_text,
+    outline_pages,
+)
+from foldwright.llm.html_outline import TEXT, outline_of
+from foldwright.llm.html_slots import NO_PARENT, Page, nest_classes
 from tests.llm.corpus import odd_rows, prose
 from tests.support import rows_of
 
@@ -32,6 +40,16 @@ LAYOUTS = {
         "<td><p>{advert}</table><p>{notice}"
     ),
 }
+WHOLE_ARTICLES = [
+    '<article class="post tag-social"><h2>{}</h2><p>{}</p><p>{}</p><p>{}</p></article>',
+    '<div class=a><h1>{}</h1><p>{}</p><p>{}</p><section id="side-effects"><p>{}</p></section></div>',
+    '<div class=a><h1>{}</h1><p>{} <span class="share-price">{}</span> {}</p></div>',
+    "<div class=a><h1>{}</h1><div class=lead>{}</div><div class=body><p>{}</p><p>{}</p></div></div>",
+    "<div class=a><div class=lead><p>{} {}</p></div><div class=body><p>{}</p><p>{}</p></div></div>",
+    "<div class=a><h1>{}</h1><div class=b><p>{}</p><p>{}</p></div><div class=c><p>{}</p></div></div>",
+    "<article><h1>{}</h1><p>{}</p><h2>Ingredients</h2><p>{}</p><h2>Method</h2><p>{}</p></article>",
+    "<div class=a><h1>{}</h1><p>{}</p><p>See <a href=/x>{}</a></p><p>{}</p></div>",
+]
 SOUP = "<p> </p> <div> </div> <li> <nav> <h1> <article> <a x &# <!--".split()
 
 
@@ -53,7 +71,7 @@ def made_page(random: Random, layout: str, words: int = 60) -> tuple[str, str]:
 
 def own_judgement(html: str) -> list[str]:
     outline = outline_of(html)
-    chosen = article_blocks(outline.tokens, outline.kinds, outline.weights, ())
+    chosen = Page(*outline[:-1]).article()
     return [text for text, keep in zip(outline.texts, chosen) if keep]
 
 
@@ -78,10 +96,60 @@ def test_a_page_by_itself(html, blocks):
 
 
 @given(st.lists(st.sampled_from(SOUP)))
-def test_any_soup_of_tags_has_a_slot_and_a_verdict_for_every_block(parts):
-    tokens, kinds, weights, texts = outline_of("".join(parts))
-    assert len(article_blocks(tokens, kinds, weights, ())) == len(texts)
-    assert len(Template([], []).slots(tokens, kinds)) == len(texts)
+def test_any_soup_of_tags_has_a_share_for_every_slot_and_a_verdict_for_every_block(parts):
+    *structure, texts = outline_of("".join(parts))
+    assert len(Page(*structure).article()) == len(texts)
+    assert all(0 <= share <= 1 for share in Page(*structure).slot_shares().values())
+
+
+def test_very_long_and_deeply_nested_pages():
+    blocks = [f"Block {number}." for number in range(20_000)]
+    assert own_judgement("<nav>menu</nav><div><p>" + "<p>".join(blocks)) == blocks
+    assert own_judgement("<article><div>" + "<div>".join(blocks)) == blocks
+
+
+def test_classes_equal_a_plain_grouping_by_occurrence_vectors(spark):
+    random = Random(1)
+    htmls = [made_page(random, layout)[0] for layout in ["boxes", "table"] * 6 + ["semantic"] * 3]
+    outlines = list(map(outline_of, htmls))
+    counts, groups = [Counter(outline.tokens) for outline in outlines], defaultdict(dict)
+    for token, kind in {pair for outline in outlines for pair in zip(*outline[:2])}:
+        groups[tuple(own[token] for own in counts)][token] = kind != TEXT
+    expected = [
+        sorted(group)
+        for vector, group in groups.items()
+        if sum(map(bool, vector)) >= 4 and sum(group.values()) > 1
+    ]
+
+    pages = spark.createDataFrame([(n, "a.test", html) for n, html in enumerate(htmls)])
+    stored = outline_pages(pages, *pages.columns).checkpoint()
+    hosts = stored.groupBy("host").count().toDF("host", "pages")
+    (found,) = equivalence_classes(stored, hosts, TemplateEvidence()).collect()
+    assert sorted(sorted(own.markup + own.fixed) for own in found.classes) == sorted(expected)
+
+
+def test_nothing_of_an_article_is_lost_on_small_or_large_hosts(spark):
+    random, pages = Random(2), []
+    for number, layout in enumerate(WHOLE_ARTICLES):
+        for size in [3] * 3 + [12] * 12:
+            article = layout.format(*[prose(random, words) for words in (5, 20, 60, 60)])
+            page = f"<nav><a href=/>Home</a></nav>{article}<footer>{prose(random, 9)}</footer>"
+            blocks = re.split(r"</?(?:h\d|p|div)\b[^>]*>", article)
+            texts = filter(None, (re.sub("<[^>]*>", "", block) for block in blocks))
+            pages.append((len(pages), f"//{number}-{size}.test", page, "\n\n".join(texts)))
+    table = spark.createDataFrame(pages, ["page_id", "url", "html", "text"])
+    assert [row[2] for row in rows_of(extract_main_text(table))] == [page[3] for page in pages]
+
+
+def test_the_template_alone_finds_articles_among_meaningless_names(spark, monkeypatch):
+    monkeypatch.setattr(html_outline, "_FURNITURE_WORDS", frozenset())
+    monkeypatch.setattr(html_outline, "_FURNITURE_HEADING", re.compile("(?!)"))
+    random = Random(3)
+    pages = [(host, *made_page(random, host)) for host in ["boxes", "table"] * 8]
+    assert all("\n\n".join(own_judgement(html)) != article for _, html, article in pages)
+    table = spark.createDataFrame([(n, *page[:2]) for n, page in enumerate(pages)])
+    found = rows_of(extract_main_text(table, *table.columns))
+    assert [row[2] for row in found] == [page[2] for page in pages]
 
 
 def test_only_ordered_and_properly_nested_classes_are_valid():
