@@ -2,46 +2,76 @@
 
 1. Each text is cut where a gear rolling hash has a local minimum. A cut depends only on the few
    words around it, so a passage falls into the same chunks wherever it is inserted.
-2. Chunks are deduplicated by digest: each later occurrence is tied to the first in the corpus.
-3. A passage seldom begins or ends on a cut. So every run of duplicate chunks is compared word for
-   word with its first occurrence and grown to where the two really part. This also means that
-   a collision of digests can never cost a word. Words next to a passage that only later
-   occurrences have in common stay, unless they fill a chunk of their own.
-
-Only digests and positions take part in the corpus-wide grouping. A passage that millions of
-documents share is aggregated before the shuffle and quoted from its first document once.
+2. Chunks are deduplicated by digest. Nearly all occur once, and the text around them is cleared.
+3. A passage seldom begins or ends on a cut, so an exact check follows. Every window of
+   ``min_words`` words belongs to the first chunk that the window alone decides, and so to the same
+   chunk in any text. A duplicate chunk whose whole *span* of windows equals an earlier one's is a
+   repeat throughout. Only where spans differ, at the ends of passages, are windows compared.
+
+A window without such a chunk, as in a short phrase said over and over, stands in for one itself. So
+the result is that of a search of all windows, at about one row in nine. Only digests and positions
+are grouped, and a passage that millions of documents share is aggregated before the shuffle.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from foldwright.functions.expressions import named
 from foldwright.llm.rows import KEY, boxed, column, row_key, unboxed
-from foldwright.llm.texts import batched_udf, scramble, slices, utf8
+from foldwright.llm.texts import batched_udf, number_lists, ranks_within, scramble, slices, utf8
 from foldwright.operators.joins import lookup
 from foldwright.runtime.workspace import materialize, working_tables
 
 # One random number per byte value. With 16 bits, the hash forgets a byte after 16 more.
 GEAR = scramble(np.arange(256, dtype=np.uint64)).astype(np.uint16)
 
-_ORIGIN = ("origin_rank", "origin_mark")
-_QUOTE = (*_ORIGIN, "quote_start", "quote_end")
+# So many words, with the gaps between them, fill those 16 bytes even if each is a single letter.
+_HASHED_WORDS = 9
+
+# So many ``windows`` from word ``start`` on belong to the chunk ``digest``; ``span`` digests them.
+_SPANS = "rank long, mark long, start int, windows int, digest long, span long"
+
+Spans = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
     """The hash after each byte, ``h = (h << 1) + GEAR[byte]``, in four doubling steps."""
-    hashes = GEAR[data]
+    hashes = GEAR.take(data)
     for reach in (1, 2, 4, 8):
         hashes[reach:] += hashes[:-reach] << reach
     return hashes
 
 
+class _Words:
+    """A text's words. The kind and amount of white space between them make no difference."""
+
+    def __init__(self, text: bytes):
+        self._flat = b" ".join([*text.split(), b""])
+        self._bytes = np.frombuffer(self._flat, np.uint8)
+        self._edges = np.concatenate(([0], np.flatnonzero(self._bytes == ord(" ")) + 1))
+        self.count = len(self._edges) - 1
+
+    def cuts(self, horizon: int) -> np.ndarray:
+        hashes = gear_hashes(self._bytes)[self._edges[1:-1] - 1]
+        least = np.ones(len(hashes), bool)
+        for distance in range(1, horizon + 1):
+            falls = hashes[distance:] < hashes[:-distance]
+            least[distance:] &= falls
+            least[:-distance] &= ~falls
+        return np.flatnonzero(least) + 1
+
+    def digests(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        flat, ranges = self._flat, zip(self._edges[starts].tolist(), self._edges[ends].tolist())
+        hashes = [xxh3_64_intdigest(flat[start:end]) for start, end in ranges]
+        return np.array(hashes, np.uint64).view(np.int64)
+
+
 def chunk(text: bytes, horizon: int = 4) -> tuple[np.ndarray, np.ndarray]:
     """The word positions that bound a text's chunks, and each chunk's 64-bit digest.
 
@@ -49,98 +79,96 @@ def chunk(text: bytes, horizon: int = 4) -> tuple[np.ndarray, np.ndarray]:
     gaps to either side. Inner chunks are longer than ``horizon`` words and average
     ``2 * horizon + 1``. The kind and amount of white space make no difference.
     """
-    flat = b" ".join(text.split())
-    if not flat:
-        return np.zeros(1, np.int64), np.zeros(0, np.int64)
-    data = np.frombuffer(flat, np.uint8)
-    gaps = np.flatnonzero(data == ord(" "))
-    hashes = gear_hashes(data)[gaps]
-    least = np.ones(len(gaps), bool)
-    for distance in range(1, horizon + 1):
-        falls = hashes[distance:] < hashes[:-distance]
-        least[distance:] &= falls
-        least[:-distance] &= ~falls
-    cuts = np.flatnonzero(least)
-    ends = [*gaps[cuts].tolist(), len(flat)]
-    digests = [xxh3_64_intdigest(flat[gap + 1 : end]) for gap, end in zip([-1, *ends], ends)]
-    bounds = np.concatenate(([0], cuts + 1, [len(gaps) + 1]))
-    return bounds, np.array(digests, np.uint64).view(np.int64)
-
-
-def _chunk_rows(batches: Iterator[pa.RecordBatch], horizon: int) -> Iterator[pa.RecordBatch]:
+    words = _Words(text)
+    bounds = np.unique([0, *words.cuts(horizon), words.count])
+    return bounds, words.digests(bounds[:-1], bounds[1:])
+
+
+def chunk_spans(text: bytes, min_words: int, horizon: int) -> Spans:
+    """The ``start``, ``windows``, ``digest`` and ``span`` of each chunk that has windows."""
+    words = _Words(text)
+    # Two further cuts, too far out to lie in any window, stand for "none".
+    cuts = np.append(words.cuts(horizon), [words.count + horizon + _HASHED_WORDS] * 2)
+    windows = np.arange(words.count - min_words + 1)
+    owners = np.searchsorted(cuts, windows + horizon + _HASHED_WORDS)
+    is_owned = cuts[owners + 1] + horizon < windows + min_words
+    owners[~is_owned] = -1
+
+    starts = np.flatnonzero(~is_owned | (np.diff(owners, prepend=-1) != 0))
+    ends, owners = np.append(starts[1:], len(windows))[: len(starts)], owners[starts]
+    # A window that stands in is named by all but its first word, so its two digests differ.
+    firsts = np.where(owners < 0, starts + 1, cuts[owners])
+    lasts = np.where(owners < 0, starts + min_words, cuts[owners + 1])
+    spans = words.digests(starts, ends + min_words - 1)
+    return starts, ends - starts, words.digests(firsts, lasts), spans
+
+
+def _single_windows(text: bytes, *spans: list[int], min_words: int) -> Spans:
+    starts, windows, digests = map(np.array, spans)
+    starts = np.repeat(starts, windows) + ranks_within(windows)
+    own = _Words(text).digests(starts, starts + min_words)
+    return starts, np.ones_like(starts), np.repeat(digests, windows), own
+
+
+def _span_rows(
+    batches: Iterator[pa.RecordBatch], spans_of: Callable[..., Spans]
+) -> Iterator[pa.RecordBatch]:
+    """Rows of a key, a text's ``data`` and any further lists of numbers become rows of spans."""
     for batch in batches:
         for rows in map(batch.__getitem__, slices(batch["data"])):
-            bounds, digests = zip(*(chunk(text, horizon) for text in rows["data"].to_pylist()))
-            owners = np.repeat(np.arange(len(rows)), [len(own) for own in digests])
+            further = map(number_lists, rows.drop_columns([*KEY, "data"]).columns)
+            found = map(spans_of, rows["data"].to_pylist(), *further)
+            starts, windows, digests, spans = zip(*found)
+            owners = np.repeat(np.arange(len(rows)), [len(own) for own in starts])
             yield pa.record_batch(
                 {
                     **{name: rows[name].take(owners) for name in KEY},
-                    "start": np.concatenate([own[:-1] for own in bounds], dtype=np.int32),
-                    "words": np.concatenate([np.diff(own) for own in bounds], dtype=np.int32),
+                    "start": np.concatenate(starts, dtype=np.int32),
+                    "windows": np.concatenate(windows, dtype=np.int32),
                     "digest": np.concatenate(digests),
+                    "span": np.concatenate(spans),
                 }
             )
 
 
-def _first_occurrences(chunks: DataFrame) -> DataFrame:
-    """Per digest that occurs more than once, the earliest place where it does."""
-    return (
-        chunks.groupBy("digest")
-        .agg(F.min(F.struct(*KEY, "start")).alias("first"), F.count("*").alias("occurrences"))
-        .where("occurrences > 1")
-        .selectExpr("digest", *(f"first.{name} AS origin_{name}" for name in (*KEY, "start")))
-    )
-
-
-def _runs(duplicates: DataFrame, margin: int) -> DataFrame:
-    """Join up nearby duplicate chunks that lie at the same ``shift`` from the same origin.
-
-    A run asks for a quote from its origin that reaches ``margin`` words further on both sides.
-    Repeated rows are merged first, so a window holds no more than one document's chunks.
-    """
-    alignment = [*KEY, *_ORIGIN, "shift"]
-    along = Window.partitionBy(*alignment).orderBy("origin_start")
-    apart = F.col("origin_start") > F.lag("origin_end").over(along) + margin
-    return (
-        duplicates.selectExpr(
-            *KEY,
-            *_ORIGIN,
-            "origin_start",
-            "origin_start + words AS origin_end",
-            "start - origin_start AS shift",
-        )
-        .distinct()
-        .withColumn("run", F.count_if(apart).over(along))
-        .groupBy(*alignment, "run")
-        .agg(
-            *named(
-                quote_start=f"greatest(min(origin_start) - {margin}, 0)",
-                quote_end=f"max(origin_end) + {margin}",
-            )
+def _repeated_windows(
+    texts: DataFrame, min_words: int, horizon: int, place: Sequence[str]
+) -> DataFrame:
+    """Per key with any, the ``starts`` of runs of so many ``windows`` that have an earlier place."""
+    with working_tables(texts.sparkSession) as store:
+
+        def spans_by(function: Callable[..., Spans], rows: DataFrame) -> DataFrame:
+            spans_of = partial(function, min_words=min_words)
+            return store(rows.mapInArrow(partial(_span_rows, spans_of=spans_of), _SPANS))
+
+        def judged(spans: DataFrame) -> DataFrame:
+            seen = named(first=F.min(F.struct(*place)), occurrences="count(*)")
+            firsts = spans.groupBy("digest", "span").agg(*seen).where("occurrences > 1")
+            placed = lookup(spans, store(firsts.drop("occurrences")), ["digest", "span"])
+            is_later = F.ifnull(F.struct(*place) > F.col("first"), F.lit(False))
+            return placed.withColumn("is_later", is_later).drop("first", "span")
+
+        chunks = spans_by(partial(chunk_spans, horizon=horizon), texts)
+        duplicates = store(
+            chunks.groupBy("digest")
+            .agg(*named(occurrences="count(*)", differs="min(span) < max(span)"))
+            .where("occurrences > 1")
+            .drop("occurrences")
         )
-        .drop("run")
-    )
-
-
-def _quote(text: bytes, ranges: list[dict]) -> list[dict]:
-    words = text.split()
-    return [
-        {**asked, "quote": b" ".join(words[asked["quote_start"] : asked["quote_end"]])}
-        for asked in ranges
-    ]
+        spans = store(judged(store(lookup(chunks, duplicates, ["digest"], "inner"))))
 
+        doubtful = store(
+            spans.where("differs AND NOT is_later")
+            .groupBy(*KEY)
+            .agg(*named(own="collect_set(struct(start, windows, digest))"))
+            .select(*KEY, "own.start", "own.windows", "own.digest")
+        )
+        reread = lookup(texts, doubtful.select(*KEY), KEY, "left_semi").dropDuplicates(list(KEY))
+        windows = judged(spans_by(_single_windows, reread.join(doubtful, list(KEY))))
 
-def _quotes(texts: DataFrame, runs: DataFrame) -> DataFrame:
-    """The words of each distinct range that a run asks of its origin."""
-    asked = runs.groupBy(*_ORIGIN).agg(
-        F.collect_set(F.struct("quote_start", "quote_end")).alias("ranges")
-    )
-    quote = batched_udf(_quote, "array<struct<quote_start:int, quote_end:int, quote:binary>>")
-    return (
-        texts.withColumnsRenamed(dict(zip(KEY, _ORIGIN)))
-        .join(asked, list(_ORIGIN))
-        .select(*_ORIGIN, F.inline_outer(quote("data", "ranges")))
-    )
+        repeats = spans.drop("differs").unionByName(windows).where("is_later")
+        runs = repeats.groupBy(*KEY).agg(*named(runs="collect_set(struct(start, windows))"))
+        return materialize(runs.select(*KEY, *named(starts="runs.start", windows="runs.windows")))
 
 
 def _stretches(flags: np.ndarray) -> Iterable[tuple[int, int]]:
@@ -149,19 +177,6 @@ def _stretches(flags: np.ndarray) -> Iterable[tuple[int, int]]:
     return zip(edges[::2], edges[1::2])
 
 
-def _repeated_words(words: list[bytes], quotes: list[dict], least_match: int) -> np.ndarray:
-    """Which words agree with a quote laid at its position, ``least_match`` or more in a row."""
-    repeated = np.zeros(len(words), bool)
-    for entry in quotes:
-        at = max(entry["position"], 0)
-        quoted = entry["quote"].split()[at - entry["position"] :]
-        equal = np.fromiter(map(bytes.__eq__, words[at : at + len(quoted)], quoted), bool)
-        for start, end in _stretches(equal):
-            if end - start >= least_match:
-                repeated[at + start : at + end] = True
-    return repeated
-
-
 def _without(text: bytes, passages: list[tuple[int, int]]) -> bytes:
     """The text without these word ranges and one gap next to each; line breaks survive."""
     data = np.frombuffer(text, np.uint8)
@@ -179,13 +194,12 @@ def _without(text: bytes, passages: list[tuple[int, int]]) -> bytes:
     return b"".join([*kept, text[resume:]])
 
 
-def _cut(text: bytes | None, quotes: list[dict] | None, min_words: int, least_match: int):
-    if quotes is None:
-        return None
-    repeated = _repeated_words(text.split(), quotes, least_match)
-    passages = [(start, end) for start, end in _stretches(repeated) if end - start >= min_words]
-    if not passages:
+def _cut(text: bytes | None, starts: list[int] | None, windows: list[int] | None, min_words: int):
+    if starts is None:
         return None
+    ends = np.add(starts, windows) + min_words - 1
+    cover = np.cumsum(np.bincount(starts, minlength=ends.max() + 1) - np.bincount(ends))
+    passages = list(_stretches(cover > 0))
     return {
         "data": _without(text, passages),
         "spans": [{"start": start, "words": end - start} for start, end in passages],
@@ -201,7 +215,7 @@ def remove_repeated_passages(
     horizon: int = 4,
     within_documents: bool = False,
 ) -> DataFrame:
-    """Every input row, its text cleared of the passages that an earlier document holds.
+    """Every input row, less each window of ``min_words`` words that an earlier document holds.
 
     Adds ``removed_spans`` (``start`` and number of ``words`` of each passage, counted in the
     original text's words) and ``removed_words``. Earlier means a smaller id. Null ids come last,
@@ -211,10 +225,8 @@ def remove_repeated_passages(
     of any length are read whole, and an empty table gives an empty table.
 
     Args:
-        min_words: the shortest stretch of repeated words that is removed.
-        horizon: see :func:`chunk`. A passage is found through a whole chunk inside it, which is
-            all but certain when ``min_words`` is a dozen times ``horizon``. One word said over and
-            over has no cut in it, and is left to the quality rules.
+        horizon: see :func:`chunk`. It does not change the result. Nearly every window holds a
+            chunk, and the job is cheapest, when ``min_words`` is a dozen times as much.
         within_documents: also remove what a document repeats of itself.
     """
     if min_words < 1 or horizon < 1:
@@ -222,32 +234,16 @@ def remove_repeated_passages(
     key = row_key(id_column, text_column)
     texts = documents.select(*named(**key, data=utf8(column(text_column))))
     place = [*KEY, "start"] if within_documents else KEY
-    is_later = " OR ".join(f"{name} <> origin_{name}" for name in place)
-
-    with working_tables(documents.sparkSession) as store:
-        chunks = store(
-            texts.mapInArrow(
-                partial(_chunk_rows, horizon=horizon),
-                "rank long, mark long, start int, words int, digest long",
-            )
-        )
-        duplicates = lookup(chunks, store(_first_occurrences(chunks)), ["digest"], "inner")
-        runs = store(_runs(duplicates.where(is_later), margin=min_words))
-        evidence = materialize(
-            lookup(runs, store(_quotes(texts, runs)), _QUOTE, "inner")
-            .groupBy(*KEY)
-            .agg(*named(quotes="collect_list(struct(quote_start + shift AS position, quote))"))
-        )
+    repeats = _repeated_windows(texts, min_words, horizon, place)
 
     cut = batched_udf(
-        partial(_cut, min_words=min_words, least_match=min(min_words, 2 * horizon)),
-        "data binary, spans array<struct<start:int, words:int>>",
+        partial(_cut, min_words=min_words), "data binary, spans array<struct<start:int, words:int>>"
     )
     text = F.col("row")[text_column]
     cleared = (
         boxed(documents, **key)
-        .join(evidence, list(KEY), "left")
-        .withColumn("cut", cut(F.when(F.isnotnull("quotes"), utf8(text)), "quotes"))
+        .join(repeats, list(KEY), "left")
+        .withColumn("cut", cut(F.when(F.isnotnull("starts"), utf8(text)), "starts", "windows"))
     )
     spans = F.coalesce("cut.spans", F.array())
     total = F.aggregate(spans, F.lit(0).cast("bigint"), lambda sum_, span: sum_ + span["words"])

@@ -5,9 +5,16 @@ from random import Random
 
 import numpy as np
 
-from foldwright.llm.chunk_dedup import GEAR, chunk, gear_hashes, remove_repeated_passages
+from foldwright.llm.chunk_dedup import (
+    GEAR,
+    chunk,
+    chunk_spans,
+    gear_hashes,
+    remove_repeated_passages,
+)
+from foldwright.llm.queries import substring_dedup
 from tests.llm.corpus import assert_extras_untouched, documents, odd_rows, prose
-from tests.support import rows_of
+from tests.support import read_input, rows_of
 
 
 def words_left_by_brute_force(texts: list[str], length: int = 50) -> list[list[str]]:
@@ -38,6 +45,35 @@ def test_chunks_vary_in_length_and_survive_an_insertion():
     assert len(set(digests) - set(shifted)) <= 3
 
 
+def test_a_window_belongs_to_the_same_chunk_whatever_surrounds_it():
+    random = Random(4)
+    for trial in range(200):
+        alphabet = [list("abc"), prose(random, 300).split(), ["so"] * 20 + ["no"]][trial % 3]
+        words = random.choices(alphabet, k=random.randint(0, 90))
+        _, windows, digests, _ = chunk_spans(" ".join(words).encode(), 50, 4)
+        alone = [" ".join(words[at : at + 50]).encode() for at in range(len(words) - 49)]
+        expected = [chunk_spans(window, 50, 4)[2].item() for window in alone]
+        assert np.repeat(digests, windows).tolist() == expected
+
+
+def test_excerpts_short_phrases_and_patchwork_are_cut_as_by_all_windows(spark):
+    random = Random(5)
+    passages = [prose(random, random.randint(50, 62)).split() for _ in range(100)]
+    texts = [" ".join(words[random.randint(0, 5) :][:45]) for words in passages]
+    texts += [f"{prose(random, 9)} {' '.join(words)} {prose(random, 9)}" for words in passages * 2]
+    phrases = [f"{prose(random, period)} " * (200 // period) for period in range(1, 7)]
+    texts += [f"{prose(random, 20)} {phrase} {prose(random, 20)}" for phrase in phrases * 2]
+    texts += [" ".join(one[:40] + other[-40:]) for one, other in zip(passages, passages[1:])]
+    result = rows_of(remove_repeated_passages(documents(spark, texts)))
+    assert [row[1].split() for row in result] == words_left_by_brute_force(texts)
+
+
+def test_the_query_equals_the_search_of_all_windows(spark, small):
+    texts = read_input(small, "documents").sort_by("doc_id")["text"].to_pylist()
+    left = [row[1].split() for row in rows_of(substring_dedup(spark, small))]
+    assert left == words_left_by_brute_force(texts)
+
+
 def test_planted_passages_are_cut_exactly(spark, as_on_a_cluster):
     random = Random(2)
     passages = [prose(random, length) for length in (20, 49, 50, 51, 60, 130, 400)]
