@@ -3,12 +3,12 @@
 A source that should give 2.4 times its words gives each document two copies and a chance of 0.4
 of a third. Independent coin flips would miss the target by a random amount. Instead two undecided
 documents meet and one hands probability mass, measured in words, to the other until one of them is
-certain. Each keeps its chance on average, and together they keep their words exactly. A document
-far larger than the rest would outlast them all in single meetings, so it meets them as one pool.
+certain. Each keeps its chance on average, and together they keep their words exactly.
 
 The meetings form a tree. A node settles all but one of its members and sends that residual up
 to its parent. Nodes have a bounded size, so a source of any size is spread over the cluster. Nodes
-and draws are hashes of the documents, so neither file layout nor a retry changes the mix.
+and draws are hashes of the documents, so neither file layout nor a retry changes the mix. The one
+residual at a source's root has no partner left, and gives its fraction of a copy in words.
 """
 
 import math
@@ -22,16 +22,13 @@ from pyspark.sql import functions as F
 
 from foldwright.functions.expressions import named
 from foldwright.llm.rows import KEY, boxed, column, row_key, unboxed, uniform
-from foldwright.llm.texts import word_count
+from foldwright.llm.texts import first_words, word_count
 from foldwright.operators.joins import join_on, lookup
 from foldwright.operators.ordering import with_positions
 from foldwright.runtime.workspace import materialize, working_tables
 
 FAN_IN = 1024
 
-# A member is outsized if it has more than this many times the median mass of its node.
-OUTSIZE = 4
-
 
 def cycled_weights(
     documents: DataFrame, cycle: Sequence[float], source_column: str = "source"
@@ -68,31 +65,9 @@ def with_targets(sources: DataFrame, total_share: float, max_copies: int) -> Dat
         full_before = full_now
 
 
-def _settle_outsized(
-    chances: Sequence[float], masses: Sequence[int], draws: Sequence[float]
-) -> list[float]:
-    """The chances after each outsized member has met the pool of all later ones.
-
-    The pool's members pay for a win and receive a loss in the same fixed parts, so each keeps its
-    chance on average. If they cannot cover both outcomes, there is no meeting and no draw is used.
-    """
-    chances, masses = np.array(chances, float), np.array(masses, float)
-    for member in np.flatnonzero(masses > OUTSIZE * np.median(masses)):
-        chance, pool = chances[member], slice(member + 1, None)
-        if not 0 < chance < 1:
-            continue
-        leeway = np.minimum(chances[pool] / (1 - chance), (1 - chances[pool]) / chance)
-        cover = math.fsum(leeway * masses[pool])
-        if cover >= masses[member]:
-            chances[member] = draws[member] < chance
-            paid = (chances[member] - chance) * masses[member] / cover * leeway
-            chances[pool] = (chances[pool] - paid).clip(0, 1)
-    return chances.tolist()
-
-
 def pivot(chances: Sequence[float], masses: Sequence[int], draws: Sequence[float]) -> list[float]:
     """The chances after the members have met in turn: all but at most one are 0 or 1."""
-    chances, holder = _settle_outsized(chances, masses, draws), None
+    chances, holder = list(chances), None
     for member, draw in enumerate(draws):
         if not 0 < chances[member] < 1:
             continue
@@ -122,7 +97,7 @@ def _settle_node(members: pa.Table) -> pa.Table:
 
 
 def _extra_copies(undecided: DataFrame, fan_in: int, seed: int) -> DataFrame:
-    """The keys of the documents that win their fractional copy.
+    """The keys of the documents that end with a ``chance``: 1, or less at the root of a tree.
 
     ``nodes`` is the number of nodes that a document's source has on the current level.
     """
@@ -133,7 +108,7 @@ def _extra_copies(undecided: DataFrame, fan_in: int, seed: int) -> DataFrame:
             met = store(
                 members.groupBy("source", "node").applyInArrow(_settle_node, members.schema)
             )
-            winners.append(met.where("chance = 1 OR nodes = 1 AND chance >= 0.5").select(*KEY))
+            winners.append(met.where("chance = 1 OR nodes = 1 AND chance > 0").select(*KEY, "chance"))
             undecided = met.where("nodes > 1 AND chance > 0 AND chance < 1").withColumns(
                 {"node": F.expr(f"node DIV {fan_in}"), "nodes": F.expr(f"ceil(nodes / {fan_in})")}
             )
@@ -170,7 +145,7 @@ def _planned(
             "weight", F.expr("greatest(nanvl(double(weight), 0D), 0D)")
         )
         sources = with_targets(store(weighted), total_share, max_copies)
-        units = rows.groupBy(*KEY, "source").agg(F.sum("size").alias("mass"))
+        units = rows.groupBy(*KEY, "source").agg(*named(mass="sum(size)", each="max(size)"))
         rated = store(
             lookup(units, sources, ["source"], match_nulls=True, key_source=rows).withColumn(
                 "rate", F.expr("IF(mass > 0, target / source_size, 0D)")
@@ -184,9 +159,12 @@ def _planned(
             f"pmod(xxhash64(mark, rank, {seed}), nodes) AS node",
             "rate - floor(rate) AS chance",
         )
-        extra = _extra_copies(undecided, fan_in, seed).withColumn("extra", F.lit(1))
+        extra = _extra_copies(undecided, fan_in, seed)
         shares = rated.join(extra, list(KEY), "left").selectExpr(
-            *KEY, "source_size", "target", "int(floor(rate) + coalesce(extra, 0)) AS copies"
+            *(*KEY, "source_size", "target"),
+            "each * floor(rate) + bigint(round(each * coalesce(chance, 0))) AS taken",
+            "int(taken DIV greatest(each, 1)) AS copies",
+            "taken - copies * each AS part",
         )
         return rows, materialize(shares)
 
@@ -199,13 +177,14 @@ def plan_mix(
     source_column: str = "source",
     **settings,
 ) -> DataFrame:
-    """Per input row: id, source, ``size`` in words, ``source_size``, ``target`` and ``copies``.
+    """Per input row: id, source, ``size``, ``source_size``, ``target`` and ``taken``, in words.
 
-    The one residual at the root of a source's tree is rounded to the nearer side, so a source
-    misses its target by at most half a document. A null source is a source of its own, and a
-    null id is no obstacle. Texts are counted whole; null and wordless ones have size 0 and no
-    copy. Rows equal in id, text and source all count and are rounded together, as one larger
-    document. Other columns are ignored, and an empty table gives an empty table.
+    What is taken is so many whole ``copies``, and of at most one document per source a part of one
+    more, so a source meets its target to the word. Documents meet by falling size, and those that
+    tie in size by id. A null source is a source of its own, and a null id is no obstacle. Texts are
+    counted whole; null and wordless ones have size 0 and no copy. Rows equal in id, text and source
+    all count and are rounded together, as one larger document. Other columns are ignored, and an
+    empty table gives an empty table.
 
     Args:
         weights: ``source`` and ``weight``. Sources without a positive weight are left out.
@@ -216,7 +195,7 @@ def plan_mix(
     return lookup(rows, shares, KEY, "inner").select(
         F.col("id").alias(id_column),
         F.col("source").alias(source_column),
-        *("size", "source_size", "target", "copies"),
+        *("size", "source_size", "target", "taken", "copies"),
     )
 
 
@@ -228,8 +207,14 @@ def mix_sources(
     source_column: str = "source",
     **settings,
 ) -> DataFrame:
-    """The mix itself: each row, with all its columns, as many times as :func:`plan_mix` says."""
+    """The mix itself: each row, with all its columns, as many times as :func:`plan_mix` says.
+
+    The part of a copy that completes a source is a further row with the text's first words.
+    """
     _, shares = _planned(documents, weights, id_column, text_column, source_column, **settings)
     rows = boxed(documents, **row_key(id_column, text_column, source_column))
-    taken = rows.join(shares.where("copies > 0").select(*KEY, "copies"), list(KEY))
-    return unboxed(taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))))
+    taken = rows.join(shares.where("taken > 0").select(*KEY, "copies", "part"), list(KEY))
+    copies = taken.selectExpr("*", "explode(sequence(1, copies + int(part > 0))) AS number")
+    whole = F.col("row")[text_column]
+    text = F.when(F.expr("number > copies"), first_words(whole, F.col("part"))).otherwise(whole)
+    return unboxed(copies, {text_column: text})

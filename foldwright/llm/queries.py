@@ -66,8 +66,8 @@ def simhash_groups(spark: SparkSession, location: str) -> DataFrame:
 def source_mix(spark: SparkSession, location: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document."""
     documents = read_corpus_table(spark, location, "documents")
-    return plan_mix(documents, cycled_weights(documents, SOURCE_WEIGHTS)).selectExpr(
-        "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
+    return plan_mix(documents, cycled_weights(documents, SOURCE_WEIGHTS)).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "copies"
     )
 
 

@@ -23,6 +23,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
+def first_words(text: Column, count: Column) -> Column:
+    """A text up to the end of its ``count``-th word; null if it has fewer."""
+    return F.regexp_substr(text, F.format_string(rf"\A(?:[\x20\x09-\x0D]*+{WORD}+){{%d}}+", count))
+
+
 def utf8(text: Column) -> Column:
     """The bytes of a text; none for null."""
     return F.coalesce(text, F.lit("")).cast("binary")

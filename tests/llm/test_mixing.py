@@ -1,12 +1,17 @@
 """Targets, the rounding's laws, and mixes that do not depend on how the rows are laid out."""
 
 from collections import Counter
+from fractions import Fraction
+from itertools import count
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from foldwright.llm.mixing import cycled_weights, mix_sources, pivot, plan_mix, with_targets
+from foldwright.llm.queries import source_mix
+from foldwright.llm.rows import KEY, row_key, uniform
 from tests.llm.corpus import assert_extras_untouched, odd_rows
 
 
@@ -19,18 +24,60 @@ def test_rounding_keeps_the_total_exactly_and_each_chance_on_average():
     np.testing.assert_allclose(outcomes.mean(axis=0), chances, atol=0.012)
 
 
-def test_outsized_documents_are_settled_and_everyone_keeps_their_chance():
+def test_documents_of_very_unequal_size_all_keep_their_chance():
     random = np.random.default_rng(1)
     masses = [2000, 900, *random.integers(40, 160, 80).tolist()]
     chances = [0.3, 0.6, *random.uniform(0.3, 0.7, 80).tolist()]
     draws = random.random((4000, len(masses))).tolist()
     outcomes = np.array([pivot(chances, masses, own) for own in draws])
-    assert np.isin(outcomes[:, :2], [0, 1]).all()
     assert (((outcomes > 0) & (outcomes < 1)).sum(axis=1) <= 1).all()
     np.testing.assert_allclose(outcomes @ masses, np.dot(chances, masses))
     np.testing.assert_allclose(outcomes.mean(axis=0), chances, atol=0.03)
 
 
+def words_by_plain_tree(members: list, rate: Fraction, fan_in: int) -> dict[int, int]:
+    """One source's tree, node after node in exact fractions of words."""
+    held = {one.doc_id: rate % 1 * one.size for one in members}
+    nodes = -(-len(members) // fan_in)
+    for level in count():
+        waiting = {}
+        for one in sorted(members, key=lambda one: (-one.size, one.doc_id)):
+            node = one.node % nodes // fan_in**level
+            if held[one.doc_id] % one.size and (other := waiting.setdefault(node, one)) != one:
+                total = held[one.doc_id] + held[other.doc_id]
+                least, most = max(total - one.size, 0), min(total, other.size)
+                rises = one.draws[level] < (held[other.doc_id] - least) / (most - least)
+                held[other.doc_id] = most if rises else least
+                held[one.doc_id] = total - held[other.doc_id]
+                del waiting[node]
+                waiting |= {node: it for it in (one, other) if held[it.doc_id] % it.size}
+        if fan_in**level >= nodes:
+            return {one.doc_id: rate // 1 * one.size + round(held[one.doc_id]) for one in members}
+
+
+def test_the_distributed_tree_equals_a_sequential_one(spark):
+    random = Random(2)
+    rows = [(n, "w " * int(5 * random.paretovariate(0.9)), "ab"[n % 4 == 0]) for n in range(120)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights = spark.createDataFrame([("a", 1), ("b", 1)], "source string, weight int")
+    plan = plan_mix(table, weights, fan_in=5, max_copies=99)
+    keyed = table.withColumns(row_key("doc_id", "text", "source")).select(
+        "doc_id",
+        F.xxhash64("mark", "rank", F.lit(0)).alias("node"),
+        F.array(*[uniform(*KEY, F.lit(0), F.lit(level)) for level in range(4)]).alias("draws"),
+    )
+    members = plan.join(keyed, "doc_id").collect()
+    for source in "ab":
+        own = [one for one in members if one.source == source]
+        rate = Fraction(sum(one.size for one in members), 2 * own[0].source_size)
+        assert {one.doc_id: one.taken for one in own} == words_by_plain_tree(own, rate, 5)
+
+
+def test_even_the_smallest_sources_meet_their_targets(spark, tiny):
+    sources = source_mix(spark, tiny).groupBy("source", "target").agg(F.sum("taken")).collect()
+    assert max(abs(taken - target) for _, target, taken in sources) <= 0.51
+
+
 def test_weights_cycle_over_sources_by_code_point_with_null_last(spark):
     sources = spark.createDataFrame(zip(["🏠", None, "a", "～", "B", "a"]), "source string")
     weights = dict(cycled_weights(sources, (5, 2, 1)).collect())
@@ -56,9 +103,10 @@ def test_a_deep_tree_meets_the_targets_whatever_the_layout(spark, as_on_a_cluste
     )
     assert plan.equals(again)
     worded = plan[plan["size"] > 0]
-    assert ((worded.copies - worded.target / worded.source_size).abs() < 1).all()
+    assert ((worded.taken / worded["size"] - worded.target / worded.source_size).abs() < 1).all()
     for _, own in plan.groupby("source"):
-        assert abs((own["size"] * own.copies).sum() - own.target.iloc[0]) <= 15
+        assert abs(own.taken.sum() - own.target.iloc[0]) <= 0.51
+        assert (own.taken != own["size"] * own.copies).sum() <= 1
     assert set(worded.copies[worded.source == "b"]) == {3}
     assert set(plan.copies[plan.source.isna() | (plan["size"] == 0)]) == {0}
 
@@ -72,8 +120,10 @@ def test_odd_rows_are_mixed_as_planned(odd_documents):
     assert sum(targets.values()) == pytest.approx(sum(row.size for row in plan))
 
     mixed = mix_sources(odd_documents, weights)
-    planned = Counter(row.doc_id for row in plan for _ in range(row.copies))
-    assert Counter(row.doc_id for row in mixed.select("doc_id").collect()) == planned
+    planned = Counter((row.doc_id, row.size) for row in plan for _ in range(row.copies))
+    planned += Counter((r.doc_id, r.taken % r.size) for r in plan if r.taken > r.size * r.copies)
+    found = mixed.select("doc_id", "text").collect()
+    assert Counter((doc_id, len(text.encode().split())) for doc_id, text in found) == planned
     assert mixed.columns == odd_documents.columns
     assert_extras_untouched(mixed)
 
