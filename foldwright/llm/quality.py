@@ -154,7 +154,9 @@ def apply_quality_rules(
         boxed(documents, lines=F.split(text, "\n"), symbols=_count(text, SYMBOL))
         .withColumn("words", figures(utf8(F.col("row")[text_column])))
         .withColumn("failures", F.transform("lines", rules.failure))
-        .withColumn("clean", F.filter("lines", lambda _, at: F.get("failures", at).isNull()))
+        # A lambda that read ``failures`` would judge all lines per line under a pushed filter.
+        .withColumn("clean", F.expr("filter(arrays_zip(lines, failures), z -> isnull(z.failures))"))
+        .withColumn("clean", F.col("clean.lines"))
     )
 
     words, repeats = F.col("words.n_words"), F.col("words.n_repeat_words")

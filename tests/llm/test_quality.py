@@ -1,5 +1,6 @@
 """Line rules on hand-made documents, and the base figures against SQL. All texts are made up."""
 
+import time
 from random import Random
 
 from pyspark.sql import functions as F
@@ -62,6 +63,14 @@ def test_base_figures_equal_their_sql(spark, small, tmp_path):
         assert_matches_sql(verdicts.select(verdicts.columns[:7]), location, BASE_QUALITY_FIGURES)
 
 
+def test_filtering_a_text_of_many_lines_takes_linear_time(spark):
+    lines = [f"Line {number} says {number + 1} things." for number in range(20_000)]
+    judged = apply_quality_rules(documents(spark, ["\n".join(lines)]))
+    started = time.monotonic()
+    assert judged.where("kept").count() == 1
+    assert time.monotonic() - started < 60
+
+
 def test_odd_rows_are_judged_without_a_shuffle(odd_documents):
     judged = apply_quality_rules(odd_documents.withColumn("KEPT", F.lit("stale")))
     kept = [row[0] for row in rows_of(judged.where("kept").select("doc_id"))]
