@@ -1,26 +1,34 @@
 """The toxicity classifier: word and character inputs, read in overlapping windows.
 
 A word enters the network as its own vector beside the sum of the vectors of its character n-grams,
-so that unseen inflections and spellings of a known word are understood. The network reads every
-window of a text, and the text's score is that of its worst window.
+so that unseen inflections and spellings of a known word are understood. Both come from hashed
+tables, so there is no vocabulary and every word and n-gram has one. The network reads every window
+of a text, and the text's score is that of its worst window.
 """
 
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 from foldwright.llm.recurrent import Weights, forward, sigmoid
-from foldwright.llm.texts import coded_words, eight_bytes_from_each, ranks_within
+from foldwright.llm.texts import coded_words, eight_bytes_from_each, ranks_within, scramble
 
 # In UTF-8 bytes, counting the marks at both ends of a word.
 GRAM_LENGTHS = (4, 5, 6, 8)
 
+# A word's own vector is the sum of so many rows, so that no single collision hands it to another.
+WORD_ROWS = 4
+
+# The n-grams of a word that has more are scaled down to weigh as much as so many.
+FULL_GRAMS = 64
+
 _WINDOWS_AT_ONCE = 512
-_WORDS_AT_ONCE = 16_384
+_WORDS_AT_ONCE = 4096
+_BYTE_MASKS = np.array([256**size - 1 for size in range(9)], np.uint64)
 _WORD_BREAKS = bytes(
     byte if byte >= 128 or chr(byte).isalnum() else ord(" ") for byte in range(256)
 )
@@ -34,8 +42,7 @@ class ToxicitySettings:
         window, stride: words in a window, and from the start of one to the next.
         hidden: units in each direction.
         dimensions: of a word's own vector, and again of its characters' vector.
-        vocabulary: how many words, and how many n-grams, get a vector: those that say most about
-            the label, provided that their G statistic reaches ``min_evidence``.
+        table_bits: the tables of word vectors and of n-gram vectors have two to this power rows.
         passes, steps, batch, rate: windows are picked anew in each pass, and then learned from in
             so many steps of Adam, at a rate that falls from pass to pass.
     """
@@ -44,8 +51,7 @@ class ToxicitySettings:
     stride: int = 24
     hidden: int = 8
     dimensions: int = 4
-    vocabulary: int = 4096
-    min_evidence: float = 13.0
+    table_bits: int = 18
     passes: int = 3
     steps: int = 100
     batch: int = 128
@@ -92,54 +98,77 @@ class Corpus(NamedTuple):
         return codes
 
 
+def table_rows(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """For each 64-bit number, its row in a table of ``2 ** bits``."""
+    return (hashes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).astype(np.int32)
+
+
 def character_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every n-gram of every word: the word's index, and the n-gram's bytes as a number."""
+    """The bytes of every n-gram as a number, word after word, and how many each word has.
+
+    A word too short for any n-gram has its marked self as its only one.
+    """
     marked = pc.binary_join_element_wise("<", words, ">", "")
     lengths = pc.binary_length(marked).to_numpy()
-    owners = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
-    remaining = lengths[owners] - ranks_within(lengths)
-    following = eight_bytes_from_each(marked.buffers()[2].to_pybytes()[: len(owners)])
-    fitting = {size: remaining >= size for size in GRAM_LENGTHS}
-    grams = [following[fits] & np.uint64(256**size - 1) for size, fits in fitting.items()]
-    return np.concatenate([owners[fits] for fits in fitting.values()]), np.concatenate(grams)
-
-
-def summed_rows(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """A table of ``size`` rows, each the sum of the values that are addressed to it."""
-    sums = [np.bincount(rows, one_column, size) for one_column in values.T]
-    return np.stack(sums, axis=1, dtype=np.float32)
+    starts = np.cumsum(lengths) - lengths
+    remaining = np.repeat(lengths, lengths) - ranks_within(lengths)
+    following = eight_bytes_from_each(marked.buffers()[2].to_pybytes()[: len(remaining)])
+    within_word = following & _BYTE_MASKS[np.minimum(remaining, 8)]
+    fits = remaining[:, None] >= GRAM_LENGTHS
+    fits[starts, 0] = True
+    counts = np.maximum((lengths[:, None] + 1 - GRAM_LENGTHS).clip(0).sum(axis=1), 1)
+    return (within_word[:, None] & _BYTE_MASKS[list(GRAM_LENGTHS)])[fits], counts
 
 
 class Spelling(NamedTuple):
-    """Pairs of a corpus word and a row of a vector table: its own, and its n-grams'."""
+    """Per word its ``own`` rows of the word table, and so many ``counts`` of the ``grams`` rows."""
 
-    own: tuple[np.ndarray, np.ndarray]
-    grams: tuple[np.ndarray, np.ndarray]
+    own: np.ndarray
+    grams: np.ndarray
+    counts: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def of(cls, words: pa.Array, bits: int) -> "Spelling":
+        """Hash the words, of which there must be at least one, and all their n-grams."""
+        spellings = words.view(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(words))
+        own = scramble(hashes[:, None] ^ np.arange(WORD_ROWS, dtype=np.uint64))
+        rows, counts = [], []
+        for first in range(0, len(words), _WORDS_AT_ONCE):
+            grams, per_word = character_grams(words[first : first + _WORDS_AT_ONCE])
+            rows.append(table_rows(grams, bits))
+            counts.append(per_word)
+        counts = np.concatenate(counts)
+        return cls(table_rows(own, bits), np.concatenate(rows), counts, np.cumsum(counts) - counts)
+
+    def take(self, words: np.ndarray) -> "Spelling":
+        """The spelling of some of the words."""
+        counts = self.counts[words]
+        grams = self.grams[np.repeat(self.starts[words], counts) + ranks_within(counts)]
+        return Spelling(self.own[words], grams, counts, np.cumsum(counts) - counts)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A trained network with its vocabularies; a few hundred kilobytes at most by default."""
+    """A trained network with its two tables of vectors; 8 MB by default, whatever it learned from."""
 
     settings: ToxicitySettings
-    words: pa.Array
-    grams: np.ndarray
     weights: Weights
 
-    def spelling(self, corpus: Corpus) -> Spelling:
-        """Which vectors make up each word of a corpus."""
-        rows = pc.index_in(corpus.words, self.words).fill_null(-1).to_numpy()
-        return Spelling(
-            (np.flatnonzero(rows >= 0), rows[rows >= 0]), _find_grams(corpus.words, self.grams)
-        )
-
-    def vectors(self, corpus: Corpus, spelling: Spelling) -> np.ndarray:
-        """The input vector of each word of a corpus, and zeros for the padding."""
-        halves = [
-            summed_rows(words, self.weights[table][rows], len(corpus.words) + 1)
-            for table, (words, rows) in spelling._asdict().items()
-        ]
-        return np.concatenate(halves, axis=1)
+    def vectors(self, spelling: Spelling) -> np.ndarray:
+        """The input vector of each word, and then zeros for the padding."""
+        width = self.settings.dimensions
+        vectors = np.zeros((len(spelling.own) + 1, 2 * width), np.float32)
+        vectors[:-1, :width] = self.weights["own"].take(spelling.own.T, axis=0).sum(axis=0)
+        for first in range(0, len(spelling.own), _WORDS_AT_ONCE):
+            words = slice(first, min(first + _WORDS_AT_ONCE, len(spelling.own)))
+            starts = spelling.starts[words]
+            rows = spelling.grams[starts[0] : starts[-1] + spelling.counts[words][-1]]
+            grams = self.weights["grams"].take(rows, axis=0)
+            vectors[words, width:] = np.add.reduceat(grams, starts - starts[0])
+        vectors[:-1, width:] *= np.minimum(FULL_GRAMS / spelling.counts, 1)[:, None]
+        return vectors
 
     def window_logits(self, corpus: Corpus, vectors: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """The network's logit for each window."""
@@ -153,17 +182,9 @@ class ToxicityModel:
     def score(self, texts: pa.Array) -> np.ndarray:
         """The chance that each text is toxic; 0 for one without words."""
         corpus = Corpus.of(texts)
+        if not len(corpus.codes):
+            return np.zeros(len(texts))
         windows, firsts = corpus.windows(self.settings)
-        vectors = self.vectors(corpus, self.spelling(corpus))
+        vectors = self.vectors(Spelling.of(corpus.words, self.settings.table_bits))
         worst = np.maximum.reduceat(self.window_logits(corpus, vectors, windows), firsts)
         return np.where(np.diff(corpus.bounds) > 0, sigmoid(worst.astype(np.float64)), 0.0)
-
-
-def _find_grams(words: pa.Array, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a word's index and the index of one of the given n-grams in it."""
-    index, found = pd.Index(grams), [np.zeros((2, 0), np.int64)]
-    for first in range(0, len(words), _WORDS_AT_ONCE):
-        owners, own_grams = character_grams(words[first : first + _WORDS_AT_ONCE])
-        rows = index.get_indexer(own_grams)
-        found.append(np.stack([owners[rows >= 0] + first, rows[rows >= 0]]))
-    return tuple(np.concatenate(found, axis=1))

@@ -1,121 +1,102 @@
 """Fitting the toxicity network to a sample of labelled texts, in numpy.
 
-Labels belong to whole texts, of which a few words may be to blame. So each pass picks every text's
-currently worst window and learns the text's label from that, shifted and cropped at random around
-its most suspect word. For clean texts these are the hardest examples there are.
-"""
+Labels belong to whole texts, of which a few words may be to blame. So each pass draws windows from
+every text by their current odds, and learns the text's label from those, shifted and cropped at
+random around their most suspect word. For clean texts these are the hardest examples there are.
 
-from collections.abc import Iterable
-from itertools import batched
+In place of pretrained embeddings, one number of each vector is warmed up on single words first.
+After that all numbers of all vectors learn together with the network.
+"""
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
-from foldwright.llm.recurrent import Adam, Weights, forward, gradients, initial_weights, sigmoid
+from foldwright.llm.recurrent import Adam, forward, gradients, initial_weights, sigmoid
 from foldwright.llm.toxicity_model import (
+    WORD_ROWS,
     Corpus,
     Spelling,
     ToxicityModel,
     ToxicitySettings,
-    character_grams,
-    summed_rows,
 )
 
-# How strongly word and n-gram vectors are pulled back to where they started.
-VECTOR_DECAY = 5e-3
-
 # The share of training windows that are cut short.
 SHORT_SHARE = 0.25
 
-# An n-gram counts once for each distinct word of a text that has it, up to so many. A stem that a
-# few texts use in many inflections then stands out, although each of those words is rare.
-INFLECTIONS = 6
-
-# A feature gets a vector only if it is this many times as common under one label as the other.
-MIN_RATIO = 7
-
-# Of very many features some reach the least evidence by chance. A feature starts at half its
-# leaning when its G statistic is this far above the least.
-DOUBT = 5.0
+# The words per text that a pass learns from, and how strongly the likelier ones are preferred.
+SUSPECTS = 8
+SHARPNESS = 4.0
 
-_TEXTS_AT_ONCE = 256
+# Noise on the inputs drowns the faint marks by which vectors could tell single examples apart.
+INPUT_NOISE = 0.1
 
+# The spread of the random numbers that a word's vector starts with.
+INITIAL_SPREAD = 0.04
 
-def _grams_by_inflection(words: pa.Array) -> np.ndarray:
-    """The n-grams of a text's distinct words, each as often as it counts."""
-    grams, times = np.unique(character_grams(words)[1], return_counts=True)
-    return np.repeat(grams, np.minimum(times, INFLECTIONS))
+# A word has some twenty n-grams, so each starts and moves at this share of a word's own vector.
+GRAM_SHARE = 0.1
 
+# The warm-up's steps, and its L1 penalty as the log odds against a gradient arising by chance.
+WARM_UP_STEPS = 12
+WARM_UP_PENALTY = 5.0
+WARM_UP_SCALE = 1.0
 
-def _counts_by_label(features: Iterable[np.ndarray], labels: np.ndarray) -> pd.DataFrame:
-    """For each feature, in order, how often it counts in clean and in toxic texts."""
-    counts = None
-    for texts in batched(zip(features, labels), _TEXTS_AT_ONCE):
-        own, marks = zip(*texts)
-        numbers, distinct = pd.factorize(np.concatenate(own), sort=True)
-        cells = 2 * numbers + np.repeat(marks, [len(one) for one in own])
-        part = pd.DataFrame(np.bincount(cells, None, 2 * len(distinct)).reshape(-1, 2), distinct)
-        counts = part if counts is None else counts.add(part, fill_value=0)
-    return counts
+# Vectors learn by Adagrad. Its floor keeps a row that few examples touch from memorising them.
+TABLE_RATE = 0.5
+TABLE_FLOOR = 0.02
 
 
-def _telling(
-    features: Iterable[np.ndarray], labels: np.ndarray, settings: ToxicitySettings
-) -> tuple[np.ndarray, np.ndarray]:
-    """The features that say most about the label, and how far each leans to toxic, from -1 to 1.
+def _warm_up(model: ToxicityModel, corpus: Corpus, spelling: Spelling, labels: np.ndarray) -> None:
+    """Fit the first number of every vector so that single words predict their texts' labels.
 
-    ``features`` gives the features of each text, each as often as it counts.
+    This is logistic regression by proximal gradient steps, with each word once per text.
     """
-    counts = _counts_by_label(features, labels)
-    seen = counts.to_numpy()
-    expected = np.outer(seen.sum(axis=1), (seen.sum(axis=0) + 1) / (seen.sum() + 2))
-    evidence = 2 * (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=1)
-    best = np.flatnonzero(evidence >= settings.min_evidence)
-    rates = seen[best] / expected[best]
-    best = best[rates.max(axis=1) >= MIN_RATIO * rates.min(axis=1)]
-    best = best[np.argsort(-evidence[best], kind="stable")[: settings.vocabulary]]
-    clean, toxic = (seen[best] / expected[best]).T
-    trust = sigmoid((evidence[best] - settings.min_evidence - DOUBT) / 2)
-    return counts.index.to_numpy()[best], trust * ((toxic - clean) / (toxic + clean)) ** 3
-
-
-def _untrained(
-    corpus: Corpus, labels: np.ndarray, settings: ToxicitySettings, random: np.random.Generator
-) -> ToxicityModel:
-    """Random weights, except that the first number of a feature's vector is its leaning."""
-    words = [np.unique(codes) for codes in np.split(corpus.codes, corpus.bounds[1:-1])]
-    grams = (_grams_by_inflection(corpus.words.take(own)) for own in words)
-    weights = initial_weights(2 * settings.dimensions, settings.hidden, random)
-    chosen = {}
-    for table, features, scale in (("own", words, 1.0), ("grams", grams, 0.1)):
-        chosen[table], leaning = _telling(features, labels, settings)
-        vectors = random.normal(0, 0.1, (len(leaning), settings.dimensions))
-        vectors[:, 0] = leaning
-        weights[table] = (scale * vectors).astype(np.float32)
-    return ToxicityModel(settings, corpus.words.take(chosen["own"]), chosen["grams"], weights)
-
-
-def _with_known_words_only(corpus: Corpus, model: ToxicityModel) -> Corpus:
-    """The corpus with one blank word for all those that have no vector, which is much smaller."""
-    known = np.unique(np.concatenate([words for words, _ in model.spelling(corpus)]))
-    renumbered = np.full(len(corpus.words), len(known))
-    renumbered[known] = np.arange(len(known))
-    words = pa.concat_arrays([corpus.words.take(known), pa.array([""])])
-    return Corpus(words, renumbered[corpus.codes], corpus.bounds)
+    words, size = len(corpus.words), 2**model.settings.table_bits
+    seen = np.zeros((2, words), np.float32)
+    for label, codes in zip(labels, np.split(corpus.codes, corpus.bounds[1:-1])):
+        seen[label, codes] += 1
+    toxic, times = seen[1], seen.sum(axis=0)
+    share = (toxic.sum() + 1) / (times.sum() + 2)
+    prior = np.log(share / (1 - share))
+
+    def per_row(values: np.ndarray) -> np.ndarray:
+        sums = np.zeros((2, size), np.float32)
+        np.add.at(sums[0], spelling.own.ravel(), np.repeat(values, WORD_ROWS))
+        np.add.at(sums[1], spelling.grams, np.repeat(values, spelling.counts))
+        return sums
+
+    uses = per_row(times)
+    chance = np.sqrt(2 * WARM_UP_PENALTY * uses * share * (1 - share))
+    penalty = chance + WARM_UP_PENALTY * abs(1 - 2 * share) / 3
+    numbers, steps = np.zeros((2, size), np.float32), 1 / (2 * uses + 1)
+    for _ in range(WARM_UP_STEPS):
+        spelled = np.add.reduceat(numbers[1].take(spelling.grams), spelling.starts)
+        errors = times * sigmoid(numbers[0].take(spelling.own).sum(axis=1) + spelled + prior) - toxic
+        numbers = np.maximum(numbers - steps * (per_row(errors) + penalty), 0)
+    model.weights["own"][:, 0] += WARM_UP_SCALE * numbers[0]
+    model.weights["grams"][:, 0] += WARM_UP_SCALE * numbers[1]
 
 
 def _suspects(
-    model: ToxicityModel, corpus: Corpus, vectors: np.ndarray, trained: bool
+    model: ToxicityModel,
+    corpus: Corpus,
+    vectors: np.ndarray,
+    trained: bool,
+    random: np.random.Generator,
 ) -> np.ndarray:
-    """Per text, the position of the word that leans most to toxic in its worst window."""
+    """Per text, a row of words that may be to blame, from windows drawn by their odds.
+
+    Before the network has learned anything, the warmed-up numbers stand in for its judgement.
+    """
     windows, firsts = corpus.windows(model.settings)
-    leaning = vectors[:, :: model.settings.dimensions].sum(axis=1)
-    leaning[-1] = -np.inf
-    by_step = leaning[corpus.codes_in(windows, model.settings.window)]
-    scores = model.window_logits(corpus, vectors, windows) if trained else by_step.max(axis=0)
-    worst = firsts + [own.argmax() for own in np.split(scores, firsts[1:])]
-    return windows[worst, 0] + by_step[:, worst].argmax(axis=0)
+    leaning = vectors[:, :: model.settings.dimensions].sum(axis=1) / WARM_UP_SCALE
+    leaning[-1] = -1e9
+    by_step = SHARPNESS * leaning[corpus.codes_in(windows, model.settings.window)]
+    logits = model.window_logits(corpus, vectors, windows) if trained else by_step.max(axis=0)
+    noisy = logits[:, None] + random.gumbel(size=(len(windows), SUSPECTS))
+    drawn = firsts[:, None] + [own.argmax(axis=0) for own in np.split(noisy, firsts[1:])]
+    within = by_step[:, drawn]
+    return windows[drawn, 0] + (within + random.gumbel(size=within.shape)).argmax(axis=0)
 
 
 def _windows_around(
@@ -124,28 +105,28 @@ def _windows_around(
     """A window that has each place at a random step; some are short, as short texts would be."""
     share = np.where(random.random(len(places)) < SHORT_SHARE, random.random(len(places)) ** 2, 1)
     lengths = np.maximum(share * length, 1).astype(np.int64)
-    starts = places - random.integers(lengths)
-    return np.column_stack([starts, starts + lengths]).clip(limits[:, :1], limits[:, 1:])
+    first, end = limits.T
+    starts = np.maximum(np.minimum(places - random.integers(lengths), end - lengths), first)
+    return np.column_stack([starts, np.minimum(starts + lengths, end)])
 
 
-def _slopes(
-    model: ToxicityModel,
-    corpus: Corpus,
-    spelling: Spelling,
-    windows: np.ndarray,
-    labels: np.ndarray,
-) -> Weights:
-    """The gradient of the mean log loss over some windows, down to the vector tables."""
-    vectors = model.vectors(corpus, spelling)
-    codes = corpus.codes_in(windows, model.settings.window)
-    present = codes < len(corpus.words)
-    logits, trace = forward(model.weights, vectors[codes].mT, present, traced=True)
-    errors = (sigmoid(logits) - labels).astype(np.float32) / len(labels)
-    slopes, d_inputs = gradients(model.weights, trace, errors)
-    d_vectors = summed_rows(codes.ravel(), d_inputs.mT.reshape(codes.size, -1), len(vectors))
-    for (table, (words, rows)), half in zip(spelling._asdict().items(), np.hsplit(d_vectors, 2)):
-        slopes[table] = summed_rows(rows, half[words], len(model.weights[table]))
-    return slopes
+class _TableOptimiser:
+    """Adagrad on just those rows of a table that a batch has used."""
+
+    def __init__(self, table: np.ndarray):
+        self._table, self._squares = table, np.zeros(len(table), np.float32)
+
+    def step(self, rows: np.ndarray, slopes: np.ndarray, rate: float) -> None:
+        """Move the rows, which may repeat, against their gradients."""
+        used, which = np.unique(rows, return_inverse=True)
+        summed = _summed_rows(which, slopes, len(used))
+        self._squares[used] += (summed**2).sum(axis=1)
+        self._table[used] -= rate * summed / (np.sqrt(self._squares[used, None]) + TABLE_FLOOR)
+
+
+def _summed_rows(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    sums = [np.bincount(rows, one_column, size) for one_column in values.T]
+    return np.stack(sums, axis=1, dtype=np.float32)
 
 
 def train_network(
@@ -158,23 +139,43 @@ def train_network(
     """
     random = np.random.default_rng(settings.seed)
     corpus = Corpus.of(texts)
-    model = _untrained(corpus, labels, settings, random)
-    corpus = _with_known_words_only(corpus, model)
-    spelling = model.spelling(corpus)
+    spelling = Spelling.of(corpus.words, settings.table_bits)
     limits = np.column_stack([corpus.bounds[:-1], corpus.bounds[1:]])
     pools = [np.flatnonzero(labels == label) for label in (0, 1)]
-    initial = {table: model.weights[table].copy() for table in Spelling._fields}
-    optimiser = Adam(model.weights)
+
+    network = initial_weights(2 * settings.dimensions, settings.hidden, random)
+    shape = (2, 2**settings.table_bits, settings.dimensions)
+    own, grams = INITIAL_SPREAD * random.standard_normal(shape, np.float32)
+    grams *= GRAM_SHARE
+    model = ToxicityModel(settings, network | {"own": own, "grams": grams})
+    _warm_up(model, corpus, spelling, labels)
+    optimiser, own_optimiser, gram_optimiser = Adam(network), *map(_TableOptimiser, (own, grams))
 
     for number in range(settings.passes):
-        suspects = _suspects(model, corpus, model.vectors(corpus, spelling), trained=number > 0)
+        suspects = _suspects(model, corpus, model.vectors(spelling), number > 0, random)
+        fall = 1 - number / settings.passes
         for _ in range(settings.steps):
             drawn = np.concatenate([random.choice(pool, settings.batch // 2) for pool in pools])
-            windows = _windows_around(suspects[drawn], limits[drawn], settings.window, random)
-            slopes = _slopes(model, corpus, spelling, windows, labels[drawn])
-            for table, start in initial.items():
-                slopes[table] += VECTOR_DECAY * (model.weights[table] - start)
-            optimiser.step(slopes, settings.rate * (1 - number / settings.passes))
-
-    model.weights["bias"] += np.log(toxic_share / (1 - toxic_share))
+            blamed = suspects[drawn, random.integers(SUSPECTS, size=len(drawn))]
+            windows = _windows_around(blamed, limits[drawn], settings.window, random)
+            codes = corpus.codes_in(windows, settings.window)
+            words, places = np.unique(codes, return_inverse=True)
+            spelled = spelling.take(words[words < len(corpus.words)])
+
+            inputs = model.vectors(spelled)[places].mT
+            inputs = inputs + INPUT_NOISE * random.standard_normal(inputs.shape, np.float32)
+            logits, trace = forward(network, inputs, codes < len(corpus.words), traced=True)
+            errors = (sigmoid(logits) - labels[drawn]).astype(np.float32) / len(drawn)
+            slopes, d_inputs = gradients(network, trace, errors)
+            d_places = d_inputs.mT.reshape(codes.size, -1)
+            d_vectors = _summed_rows(places.ravel(), d_places, len(words))
+            d_own, d_grams = np.hsplit(d_vectors[: len(spelled.own)], 2)
+
+            optimiser.step(slopes, settings.rate * fall)
+            d_own = np.repeat(d_own, WORD_ROWS, axis=0)
+            own_optimiser.step(spelled.own.ravel(), d_own, TABLE_RATE / WORD_ROWS * fall)
+            d_grams = np.repeat(d_grams, spelled.counts, axis=0)
+            gram_optimiser.step(spelled.grams, d_grams, TABLE_RATE * GRAM_SHARE * fall)
+
+    network["bias"] += np.log(toxic_share / (1 - toxic_share))
     return model

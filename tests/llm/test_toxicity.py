@@ -8,12 +8,14 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from foldwright.llm import toxicity
 from foldwright.llm.queries import toxicity_scores
 from foldwright.llm.recurrent import forward, gradients, initial_weights
+from foldwright.llm.texts import scramble
 from foldwright.llm.toxicity import drop_toxic, fit_toxicity_model, with_toxicity
-from foldwright.llm.toxicity_model import Corpus, ToxicitySettings
+from foldwright.llm.toxicity_model import GRAM_LENGTHS, WORD_ROWS, Corpus, ToxicitySettings
 from foldwright.llm.toxicity_training import train_network
 from tests.llm.corpus import assert_extras_untouched, documents, odd_rows, prose
 from tests.support import area_under_roc, read_input, rows_of
@@ -58,6 +60,60 @@ def test_windows_overlap_and_cover_every_word():
     assert firsts.tolist() == [0, 1, 2]
 
 
+def plain_input(model, word: str) -> np.ndarray:
+    def row(number: int) -> int:
+        return number * 0x9E3779B97F4A7C15 % 2**64 >> 64 - model.settings.table_bits
+
+    marked = f"<{word}>".encode()
+    grams = [marked[at : at + n] for n in GRAM_LENGTHS for at in range(len(marked) - n + 1)]
+    spelled = [row(int.from_bytes(gram, "little")) for gram in grams or [marked]]
+    salted = np.array([xxh3_64_intdigest(word) ^ salt for salt in range(WORD_ROWS)], np.uint64)
+    own = model.weights["own"][list(map(row, scramble(salted).tolist()))].sum(axis=0)
+    return np.concatenate([own, model.weights["grams"][spelled].sum(axis=0)], dtype=float)
+
+
+def plain_states(weights, direction: int, inputs: list[np.ndarray]) -> list[np.ndarray]:
+    states = [np.zeros(weights["recurrent"].shape[2])]
+    for vector in inputs:
+        driven = weights["input"][direction] @ vector + weights["gate_bias"][direction, :, 0]
+        new, old = np.split(driven, 3), np.split(weights["recurrent"][direction] @ states[-1], 3)
+        reset, update = (1 / (1 + np.exp(-new[gate] - old[gate])) for gate in (0, 1))
+        states.append(update * states[-1] + (1 - update) * np.tanh(new[2] + reset * old[2]))
+    return states[1:]
+
+
+def plain_score(model, text: str) -> float:
+    weights, length, logits = model.weights, model.settings.window, []
+    inputs = [plain_input(model, word) for word in text.split()]
+    last = max(len(inputs) - length, 0)
+    for start in [*range(0, last, model.settings.stride), last]:
+        window = inputs[start : start + length]
+        padded = window + [0 * window[0]] * (length - len(window))
+        both = plain_states(weights, 0, padded), plain_states(weights, 1, padded[::-1])[::-1]
+        outputs = np.hstack(both)[: len(window)]
+        attention = np.exp(outputs @ weights["attention"])
+        logits.append(attention @ outputs @ weights["readout"] / attention.sum())
+    return 1 / (1 + np.exp(-max(logits) - weights["bias"][0]))
+
+
+def test_scores_equal_a_plain_network_over_all_windows(model):
+    random = Random(4)
+    texts = [f"é {prose(random, n)[:-1]} {random.choice(['a', *RUDE])}" for n in (1, 30, 31, 200)]
+    texts += [prose(random, n)[:-1] for n in (1, 57, 300)]
+    expected = [plain_score(model, text) for text in texts]
+    np.testing.assert_allclose(model.score(pa.array(texts)), expected, rtol=1e-3)
+    assert all(plain_input(model, word).all() for word in prose(random, 200, "klmnopq").split())
+
+
+def test_a_label_that_lies_in_word_order_alone_is_learned():
+    random, labels, texts = Random(5), np.arange(2400) % 2, []
+    for label in labels:
+        words, at = prose(random, 20).split(), random.randrange(20)
+        texts.append(" ".join([*words[:at], ["dog bites man", "man bites dog"][label], *words[at:]]))
+    learned = train_network(pa.array(texts[:2000]), labels[:2000], 0.5, ToxicitySettings())
+    assert ((learned.score(pa.array(texts[2000:])) > 0.5) == labels[2000:]).mean() > 0.95
+
+
 def test_one_rude_word_is_found_anywhere_in_a_long_text(model):
     words = prose(Random(1), 5000).split()
     places = [0, 23, 24, 31, 32, 2500, 5000]
