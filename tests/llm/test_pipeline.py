@@ -45,9 +45,14 @@ def test_each_stage_does_its_part(spark, location, tmp_path):
     assert {row.doc_id for row in cut - distinct} == set(QUOTING[1:])
     assert cut.total() == distinct.total()
     assert all(PASSAGE not in row.text and row.n_chars == len(row.text) for row in cut - distinct)
-    assert mixed.keys() <= cut.keys() and max(mixed.values()) == 3
+    parts = mixed.keys() - cut.keys()
+    assert len({row.source for row in parts}) == len(parts) and max(mixed.values()) == 3
+    for part in parts:
+        assert part.n_chars == len(part.text)
+        assert any(row.doc_id == part.doc_id and row.text.startswith(part.text) for row in cut)
     packed = Counter(piece.doc_id for piece in pieces if piece.start == 0)
     assert packed == Counter(row.doc_id for row in mixed.elements())
+    assert Counter(corpus_pipeline.run(spark, location).collect()) == pieces
 
 
 def test_no_documents_give_no_pieces(spark, location, tmp_path):
