@@ -5,6 +5,9 @@ columns, extra ones included. The operators' docstrings say how they treat nulls
 texts and repeated rows; a stage adds only what is written here. No documents give no pieces.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,17 @@ from foldwright.llm.toxicity import drop_toxic
 from foldwright.runtime.workspace import ScratchTable
 
 
+def _shortening(docs: DataFrame, operator: Callable[..., DataFrame], *keys: str) -> DataFrame:
+    """Apply an operator to the keys and the text; ``n_chars``, if there is one, follows a cut."""
+    given = {name: F.col(name) for name in (*keys, "text")}
+    rows = boxed(docs, **given, before=F.octet_length("text"))
+    result = operator(rows.withColumn("row", F.col("row").withField("text", F.lit(""))))
+    changed = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.expr("if(octet_length(text) < before, length(text), row.n_chars)")
+    return unboxed(result, changed)
+
+
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a network, learned from the labelled documents at ``sf_dir``, finds toxic."""
     return drop_toxic(docs, learn_toxicity(spark, sf_dir))
@@ -33,15 +47,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that loses every word stays, empty, until the mix takes nothing of it.
     """
-    rows = boxed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
-    rows = rows.withColumn("row", F.col("row").withField("text", F.lit("")))
-    length = F.when(F.col("removed_words") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
-    return unboxed(remove_repeated_passages(rows), {"text": F.col("text"), "n_chars": length})
+    return _shortening(docs, remove_repeated_passages, "doc_id")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document from none to three times, so that the sources weigh 5, 2, 1 in turn."""
-    return mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHTS))
+    """Take each document from none to three times, so that the sources weigh 5, 2, 1 in turn.
+
+    One copy per source may end early, to meet the target, and then has its own ``n_chars``.
+    """
+    mix = partial(mix_sources, weights=cycled_weights(docs, SOURCE_WEIGHTS))
+    return _shortening(docs, mix, "doc_id", "source")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
