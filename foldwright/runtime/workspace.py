@@ -84,10 +84,10 @@ def pinned(scan: DataFrame) -> DataFrame:
 class ScratchTable:
     """A frame written as Parquet to the shared folder, which can be dropped after use."""
 
-    def __init__(self, frame: DataFrame, compression: str | None = None):
+    def __init__(self, frame: DataFrame, compression: str | None = None, **options: str):
         spark = frame.sparkSession
         self._folder = OwnFolder(spark, scratch_path(spark, "table"))
-        frame.write.mode("append").parquet(self._folder.path, compression=compression)
+        frame.write.options(**options).parquet(self._folder.path, "append", compression=compression)
         self.frame = spark.read.schema(frame.schema).parquet(self._folder.path)
 
     def drop(self) -> None:
@@ -101,7 +101,7 @@ def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def working_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """A block of steps that leaves nothing on disk but what it passes to :func:`materialize`.
 
     It gives a function that stores a frame until the block ends. Shuffle files go as soon as
@@ -109,8 +109,8 @@ def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
     """
     with ExitStack() as on_exit:
 
-        def store(frame: DataFrame) -> DataFrame:
-            table = ScratchTable(frame)
+        def store(frame: DataFrame, **options: str) -> DataFrame:
+            table = ScratchTable(frame, **options)
             on_exit.callback(table.drop)
             return table.frame
 

@@ -1,13 +1,15 @@
 """Predictions of several models, kept as a table or as one CSV file per model."""
 
 import csv
-from collections.abc import Collection, Mapping
+import re
+from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwright.functions.expressions import named
 from foldwright.operators.joins import lookup
 from foldwright.runtime import filesystem
 from foldwright.runtime.workspace import materialize
@@ -29,14 +31,23 @@ def discover_models(spark: SparkSession, folder: str, skip: Collection[str] = ()
     return {name: path for name, path in by_name.items() if name not in skip}
 
 
-def _headed_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """Each ``_file`` that is not empty, with its ``model`` and its first line, the ``header``."""
+def _headed_files(spark: SparkSession, paths: Mapping[str, str], names: Iterable[str]) -> DataFrame:
+    """Each ``_file`` that is not empty, with its ``model`` and its first line as the ``header``.
+
+    A line without any of the ``names`` counts as blank, so records collapse before the shuffle.
+    """
     lines = spark.read.text([filesystem.literal_glob(path) for path in paths.values()])
+    has_name = F.col("value").rlike(f"(?i){'|'.join(map(re.escape, names))}")
     firsts = (
         lines.where("_metadata.file_block_start = 0 AND trim(value) <> ''")
-        .selectExpr("_metadata.file_path AS _file", "value", "monotonically_increasing_id() AS line")
+        .select(
+            *named(_file="_metadata.file_path", line="monotonically_increasing_id()"),
+            F.when(has_name, F.col("value")).otherwise("").alias("text"),
+        )
+        .groupBy("_file", "text")
+        .agg(*named(line="min(line)"))
         .groupBy("_file")
-        .agg(F.min_by("value", "line").alias("header"))
+        .agg(*named(header="min_by(text, line)"))
     )
     in_full = [filesystem.qualified(spark, path) for path in paths.values()]
     owners = spark.createDataFrame(pa.table({"model": list(paths), "path": in_full}))
@@ -64,7 +75,7 @@ def read_model_files(
     no_scores = spark.createDataFrame([], f"{fields.toDDL()}, model STRING").select(*names)
     if not paths:
         return no_scores
-    files = _headed_files(spark, paths)
+    files = _headed_files(spark, paths, [*fields.names, *(headings or {}).values()])
     headers = files.groupBy("model").agg(F.min("header").alias("header"))
     scans = []
     for header, models in headers.groupBy("header").agg(F.collect_list("model")).collect():
