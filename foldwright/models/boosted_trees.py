@@ -36,7 +36,7 @@ class BoostedTrees:
     training_rows: int
     validation_rows: int
     trees: tuple[Tree, ...] = ()
-    curve: tuple[Errors, ...] = (Errors(None, None),)
+    curve: tuple[Errors, ...] = ()
     sampled: tuple[int, ...] = ()
 
     @property

@@ -150,12 +150,12 @@ class _Training:
         given = checkpoint(rows.select("vector", *marks))
         vector = F.unwrap_udt("vector")
         width = F.max(F.coalesce(vector["size"], F.size(vector["values"])))
-        training = given.where("NOT _held_out")
-        count, start, self._width = training.agg(F.count("*"), self._objective.start(), width).first()
+        summary = given.where("NOT _held_out").agg(F.count("*"), self._objective.start(), width)
+        count, start, self._width = summary.first()
         total = given.count()
 
         self.limit = learner.rounds
-        self._model = BoostedTrees(self._objective, start, learner.rate, count, total - count, (), ())
+        self._model = BoostedTrees(self._objective, start, learner.rate, count, total - count)
         self._progress = None
         if progress is not None:
             self._resume(given, progress)
@@ -240,7 +240,8 @@ class _Training:
     def _grow(self, drawn: Column) -> Tree:
         """Fit the next tree to the drawn rows, and move the margins of all rows by it."""
         seed = self._learner.seed + self._model.rounds
-        examples, rows, positions = self._objective.targets(self._rows.where(drawn)), self._rows, None
+        rows, positions = self._rows, None
+        examples = self._objective.targets(rows.where(drawn))
         if self._learner.predictor_share != 1:
             size = max(1, round(self._width * self._learner.predictor_share))
             positions = sorted(Random(seed).sample(range(self._width), size))

@@ -54,9 +54,9 @@ def vector_columns(
     rows = np.repeat(np.arange(len(values)), lengths)
     positions = np.arange(len(rows)) - (np.cumsum(lengths) - lengths)[rows]
     positions[np.asarray(indices.is_valid())[rows]] = indices.flatten().to_numpy()
-    kept = np.isin(positions, wanted)
+    kept, numbers = np.isin(positions, wanted), np.asarray(values.flatten())
     columns = np.zeros((len(wanted), len(values)))
-    columns[np.searchsorted(wanted, positions[kept]), rows[kept]] = np.asarray(values.flatten())[kept]
+    columns[np.searchsorted(wanted, positions[kept]), rows[kept]] = numbers[kept]
     return dict(zip(wanted, columns))
 
 

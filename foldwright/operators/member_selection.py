@@ -1,8 +1,8 @@
 """Choosing the models that agree least, as members of a blend.
 
-Sets are grown a model at a time. Each carries, for every model, the sum of that model's correlations
-with its members, so a step costs one addition per candidate. A greedy pass from every model finds
-a good set quickly. The exact pass then drops every partial set that can no longer beat that one.
+Sets are grown a model at a time. Each carries every model's summed correlations with its members,
+so a step costs one addition per candidate. A greedy pass from every model finds a good set quickly.
+The exact pass then drops every partial set that can no longer beat that one.
 """
 
 from math import comb

@@ -22,7 +22,9 @@ from foldwright.sources.tables import read_table, table_path
 BUCKET_BYTES = 128 * 2**20
 
 
-def store_together(spark: SparkSession, location: str, store: str, buckets: int | None = None) -> str:
+def store_together(
+    spark: SparkSession, location: str, store: str, buckets: int | None = None
+) -> str:
     """Copy the basket tables into ``store``, and return a location that any basket job can read.
 
     A complete copy of the same rows is reused. By default a bucket is a full task's worth of lines,

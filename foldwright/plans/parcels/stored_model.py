@@ -118,7 +118,7 @@ def stored_model_job(
     """Train and store the model, then score sold and new parcels from the store alone."""
     output = output or scratch_path(spark, "parcel-model")
     trained = training_job(spark, location, output, learner=learner).selectExpr(
-        "parcelid", "true AS was_sold", "prediction AS trained_prediction"
+        "parcelid", "true AS sold", "prediction AS trained_prediction"
     )
     both = scoring_job(spark, location, output).join(trained, "parcelid", "left")
-    return both.selectExpr("parcelid", "was_sold IS NULL AS is_new", "* EXCEPT (parcelid, was_sold)")
+    return both.selectExpr("parcelid", "sold IS NULL AS is_new", "* EXCEPT (parcelid, sold)")

@@ -68,7 +68,7 @@ class _QuotedLines(Framing):
 
 
 def _fields(schema: StructType) -> Column:
-    """A record's ``data`` as a struct. Told that lines end in LF, Spark leaves a quoted CR alone."""
+    """A record's ``data`` as a struct. Told that lines end in LF, Spark keeps a quoted CR."""
     record = F.regexp_replace(F.col("data").cast("string"), r"\A[\r\n]+|\r?\n\z", "")
     options = {name: str(value) for name, value in _PARSING.items()} | {"lineSep": "\n"}
     return F.from_csv(record, schema.toDDL(), options)

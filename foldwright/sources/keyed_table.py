@@ -204,10 +204,10 @@ class KeyedTable:
         found = wanted.select(self._place(manifest)).distinct().take(most + 1) if most else []
         if not 0 < len(found) <= most:
             return None
-        scans = [
-            self._scan(manifest.folders({str(place >> 32) for place in some}), among("_place", some))
-            for some in batched(sorted(place for (place,) in found), KEYS_PER_SCAN)
-        ]
+        scans = []
+        for places in batched(sorted(place for (place,) in found), KEYS_PER_SCAN):
+            folders = manifest.folders({str(place >> 32) for place in places})
+            scans.append(self._scan(folders, among("_place", places)))
         return reduce(DataFrame.union, scans)
 
     def _buckets_of(self, wanted: DataFrame, manifest: _Manifest) -> DataFrame:

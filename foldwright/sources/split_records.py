@@ -46,7 +46,7 @@ _MARK_BYTES = 3
 
 
 class Cuts(NamedTuple):
-    """Where records end in a stretch of pieces, the state after each, and that after the stretch."""
+    """Where records end in a stretch of pieces, the state after each, and the last state."""
 
     ends: np.ndarray
     states: np.ndarray
@@ -189,8 +189,8 @@ def read_records(spark: SparkSession, paths: Sequence[str], framing: Framing) ->
     """Every record of the files at or under some paths, as the bytes in ``data``.
 
     ``file`` is a number that tells the files apart. ``record_no`` counts from 0 and ``byte_offset``
-    from the start of the file, after any decompression. ``state_before`` and ``state_after`` are the
-    framing's. A file that the framing finds fault with is refused before any record is returned.
+    from the start of the file, after any decompression. ``state_before`` and ``state_after`` are
+    the framing's. A file that it finds fault with is refused before any record is returned.
     """
     text = spark.read.text([literal_glob(path) for path in paths], lineSep=framing.separator)
     columns = named(

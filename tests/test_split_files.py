@@ -105,7 +105,8 @@ def test_large_json_documents_are_cut_between_entries(spark, small_splits, confi
     texts = [text for text in [*TEXTS, *LOOKALIKES, '},"id":{"0":1', "]"] if len(text or "") < 300]
     expected = []
     for number, indent in enumerate((None, 1)):
-        rows = {f'{at},"}}': (number * 2**61 + at, text, [text, "a,b"]) for at, text in enumerate(texts)}
+        values = [(number * 2**61 + at, text, [text, "a,b"]) for at, text in enumerate(texts)]
+        rows = {f'{at},"}}': row for at, row in enumerate(values)}
         rows["bare"] = (-1 - number, None, [])
         document = {"empty": {}, 'other, "column"': {"0": {"id": {"0": [1, 2]}}}}
         for at, name in enumerate(("id", "text", "tags")):

@@ -83,7 +83,8 @@ def test_a_tree_as_data_predicts_what_spark_ml_does(rows):
     estimator = DecisionTreeClassifier(featuresCol="vector", labelCol="kind", maxDepth=6)
     grown = TreeGrower(estimator).grow(rows, 0)
     tree, parts = grown.as_data(), F.unwrap_udt("vector")
-    scored = grown.transform(rows).select(parts.indices, parts["values"], vector_to_array("probability"))
+    shares = vector_to_array("probability")
+    scored = grown.transform(rows).select(parts["indices"], parts["values"], shares)
     indices, values, expected = (column.combine_chunks() for column in scored.toArrow())
     assert 0 < indices.null_count < len(indices) and list in map(type, tree.tests)
     found = tree.outputs(vector_columns(indices, values, range(10)), len(values))

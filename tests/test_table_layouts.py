@@ -16,7 +16,7 @@ from foldwright.sources.point_reads import PAGE_ROWS
 from tests.support import assert_matches_sql, plan_of, rows_of, write_files
 
 
-def test_orders_and_lines_in_shared_buckets_join_without_a_shuffle(spark, small, configure, tmp_path):
+def test_tables_in_shared_buckets_join_without_a_shuffle(spark, small, configure, tmp_path):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     store = str(tmp_path / "it's a store")
     stored = store_together(spark, small, store, buckets=5)
