@@ -10,7 +10,7 @@ import pytest
 from foldwright.llm import language_id
 from foldwright.llm.language_id import HyperSpace, fit_language_profiles, identify_languages
 from foldwright.llm.queries import language_predictions
-from tests.llm.corpus import assert_extras_untouched, documents, odd_rows
+from tests.llm.corpus import assert_extras_untouched, documents, odd_rows, prose
 from tests.support import read_input, rows_of
 
 
@@ -51,6 +51,22 @@ def test_binding_depends_on_the_order_of_letters():
     assert abs(forwards @ backwards) < 0.1 * len(forwards)
 
 
+def test_prototypes_and_cosines_equal_plain_sums(spark):
+    random, space = Random(0), HyperSpace(256)
+    rows = [(prose(random, 20, lang), lang) for lang in ["abcd", "bcde", "cdef"] * 10]
+    vectors = np.array([plain_profile(space, f" {text[:-1]} ") for text, _ in rows])
+    sums = vectors.reshape(10, 3, -1).sum(axis=0)
+    prototypes = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    cosines = vectors @ prototypes.T / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    table = spark.createDataFrame(rows, ["text", "lang"])
+    profiles = fit_language_profiles(table, space=space)
+    found = identify_languages(table, profiles).toPandas()
+    np.testing.assert_allclose(profiles.prototypes, prototypes, atol=1e-6)
+    np.testing.assert_allclose(found.score, cosines.max(axis=1), atol=1e-6)
+    assert found.lang_pred.tolist() == [profiles.languages[at] for at in cosines.argmax(axis=1)]
+
+
 def test_held_out_sample_documents_get_their_language(spark, small):
     found = language_predictions(spark, small).toPandas()
     held_out = found[found.held_out].merge(read_input(small, "documents").to_pandas())

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldwright.llm.order_minhash import OrderMinHash, with_fingerprints
-from foldwright.llm.texts import scramble
 from tests.llm.corpus import assert_extras_untouched, odd_rows, prose
 from tests.support import rows_of
 
@@ -25,21 +24,37 @@ def test_occurrences_of_a_kmer_are_numbered_in_text_order():
     assert (elements[positions.argsort()] % 2**32).tolist() == [0, 0, 1, 1, 2]
 
 
+def split_mix(value: int) -> int:
+    value = (value + 0x9E3779B97F4A7C15) % 2**64
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value
+
+
+def plain_sketch(text: bytes, scheme: OrderMinHash) -> bytes:
+    """Rank all numbered k-mers for every tuple, in whole numbers and without any short cut."""
+    text, seen, elements = text.ljust(scheme.k, b"\xff"), Counter(), []
+    for position in range(len(text) - scheme.k + 1):
+        kmer = int.from_bytes(text[position : position + scheme.k], "little")
+        hashed = kmer * 0x9E3779B97F4A7C15 % 2**64 >> 32
+        draw = split_mix(hashed << 32 | seen[hashed])
+        visits = [(draw + turn * (draw >> 16 | 1)) % scheme.tuples for turn in range(scheme.tuples)]
+        elements.append((position, hashed, draw, visits))
+        seen[hashed] += 1
+    sketch = b""
+    for number in range(scheme.tuples):
+        ranking, digest = sorted(elements, key=lambda one: (one[3].index(number), one[2])), 0
+        for _, hashed, *_ in sorted(ranking[: scheme.tuple_length]):
+            digest = split_mix(digest ^ hashed)
+        sketch += (digest % 2**32).to_bytes(4)
+    return sketch
+
+
 @pytest.mark.parametrize("size", [0, 3, 9, 10, 40, 700, 3000])
 def test_early_arrivals_are_the_least_of_a_full_ranking(size):
     scheme = OrderMinHash(tuple_length=3, tuples=16)
     text = bytes(Random(size).choices(b"ab", k=size))
-    elements, positions = scheme.elements(text)
-    who, where, when = scheme.arrivals(elements, scheme.tuples)
-    expected = b""
-    for number in range(scheme.tuples):
-        ranking = who[where == number][when[where == number].argsort()]
-        assert sorted(ranking) == list(range(len(elements)))
-        digest = np.zeros(1, np.uint64)
-        for element in sorted(ranking[:3], key=positions.__getitem__):
-            digest = scramble(digest ^ (elements[element] >> 32))
-        expected += digest.astype(">u4").tobytes()
-    assert scheme.sketch(text) == expected
+    assert scheme.sketch(text) == plain_sketch(text, scheme)
 
 
 def test_likeness_falls_as_more_is_replaced():

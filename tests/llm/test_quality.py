@@ -1,15 +1,18 @@
 """Line rules on hand-made documents, and the base figures against SQL. All texts are made up."""
 
+import re
 import time
+from collections import Counter
 from random import Random
 
 from pyspark.sql import functions as F
 
+from foldwright.llm import quality
 from foldwright.llm.duckdb_sql import BASE_QUALITY_FIGURES
 from foldwright.llm.quality import apply_quality_rules
 from foldwright.llm.queries import quality_verdicts
 from tests.llm.corpus import assert_extras_untouched, documents, odd_rows, prose
-from tests.support import assert_matches_sql, plan_of, rows_of
+from tests.support import assert_matches_sql, plan_of, read_input, rows_of
 
 ARTICLE = prose(Random(0), 80)
 FAILING = {
@@ -63,6 +66,48 @@ def test_base_figures_equal_their_sql(spark, small, tmp_path):
         assert_matches_sql(verdicts.select(verdicts.columns[:7]), location, BASE_QUALITY_FIGURES)
 
 
+def plain_failure(line: str) -> str | None:
+    def count(pattern: str) -> int:
+        return len(re.findall(pattern, line, re.ASCII))
+
+    is_short, lowered = len(line) <= 200, line.lower()
+    label = " ".join("".join(char if char.isalpha() else " " for char in lowered).split())
+    is_noisy = count(quality.SYMBOL) + count(quality.SHOUTING) > max(len(line) * 0.04, 2)
+    failed = {
+        "navigation": (is_short and label in quality.NAVIGATION_PHRASES)
+        or count(quality.SEPARATOR) > max(len(line) * 0.03, 1),
+        "boilerplate": is_short and any(part in lowered for part in quality.BOILERPLATE_PHRASES),
+        "punctuation": is_noisy or not count(quality.SENTENCE_END),
+    }
+    return next(filter(failed.get, failed), None) if line.encode().split() else None
+
+
+def plain_verdict(text: str) -> tuple:
+    words, lines = re.findall(r"[^\x20\x09-\x0D]+", text), text.split("\n")
+    windows = list(zip(words, words[1:], words[2:]))
+    seen, worded = Counter(windows), [line for line in lines if line.encode().split()]
+    repeats = {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(3)}
+    base_failed = len(words) < 50 or 2 * len(repeats) > len(words)
+    failures = list(map(plain_failure, lines))
+    clean = [line for line, failure in zip(lines, failures) if failure is None]
+    share = (len("".join(lines)) - len("".join(clean))) / max(len("".join(lines)), 1)
+    return (
+        *(len(words), len("".join(words)), sum(map(text.count, "#*$%&|<>"))),
+        *(len(worded) - len(set(worded)), len(repeats), base_failed),
+        not base_failed and share <= 0.5,
+        *map(failures.count, ("navigation", "boilerplate", "punctuation")),
+        *(share, "\n".join(clean)),
+    )
+
+
+def test_every_column_equals_a_plain_version(spark, tiny):
+    random, lines = Random(2), [*FAILING, *PASSING, ARTICLE]
+    texts = read_input(tiny, "documents")["text"].to_pylist() + [row[1] for row in odd_rows()]
+    texts += ["\n".join(random.choices(lines, k=random.randint(1, 30))) for _ in range(100)]
+    found = [row[2:] for row in rows_of(apply_quality_rules(documents(spark, texts)))]
+    assert found == [plain_verdict(text or "") for text in texts]
+
+
 def test_filtering_a_text_of_many_lines_takes_linear_time(spark):
     lines = [f"Line {number} says {number + 1} things." for number in range(20_000)]
     judged = apply_quality_rules(documents(spark, ["\n".join(lines)]))

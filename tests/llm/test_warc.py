@@ -2,6 +2,7 @@
 
 import gzip
 from collections import Counter
+from hashlib import sha1
 from random import Random
 
 import pytest
@@ -103,7 +104,15 @@ def test_the_round_trip_states_what_its_sql_states(spark, tmp_path):
     rows = [(number, "http://a.test/x y\r\nz", html) for number, html in enumerate(payloads)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     pages.write.parquet(str(tmp_path / "pages.parquet"))
-    assert_matches_sql(warc_round_trip(spark, str(tmp_path)), str(tmp_path), ARCHIVED_PAGES)
+    result, expected = warc_round_trip(spark, str(tmp_path)), []
+    assert_matches_sql(result, str(tmp_path), ARCHIVED_PAGES)
+    last = {payload: number for number, payload in enumerate(payloads)}
+    for number, payload in enumerate(payloads):
+        data = (payload or "").encode()
+        is_revisit = len(data) >= 1000 and last[payload] != number
+        role = ("revisit", last[payload]) if is_revisit else ("response", None)
+        expected.append((number, len(data), sha1(data).hexdigest(), *role))
+    assert rows_of(result) == expected
 
 
 def test_no_pages(spark, no_documents, tmp_path):
