@@ -13,10 +13,13 @@ from pyspark.sql.types import StructType
 
 from foldwright.llm.texts import slices
 
-# A row's place in its block takes this many bits, and a block's place in its task as many more.
+# The bits of a row's place in its block, and of a block's place in its task.
 ROW_BITS = 15
 _BLOCK_BITS = 22
 
+# Spark reads thousands of rows at once, so only the row group bounds a batch of packed cells.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(16 * 2**20)}
+
 
 def blocks_of(
     batches: Iterator[pa.RecordBatch], text_column: str, limit: int

@@ -134,7 +134,7 @@ def _span_rows(
 def _repeated_windows(
     texts: DataFrame, min_words: int, horizon: int, place: Sequence[str]
 ) -> DataFrame:
-    """Per key with any, the ``starts`` of runs of so many ``windows`` that have an earlier place."""
+    """Per key with any, the ``starts`` of runs of so many ``windows`` that came before."""
     with working_tables(texts.sparkSession) as store:
 
         def spans_by(function: Callable[..., Spans], rows: DataFrame) -> DataFrame:

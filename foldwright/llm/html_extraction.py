@@ -241,7 +241,8 @@ def extract_main_text(
         outlines = materialize(outline_pages(pages, id_column, url_column, html_column), "zstd")
         hosts = store(outlines.groupBy("host").agg(F.count("*").alias("pages")))
         classes = store(equivalence_classes(outlines, hosts, evidence))
-        template = "struct(flatten(collect_list(markup)) markup, flatten(collect_list(fixed)) fixed)"
+        parts = {name: F.flatten(F.collect_list(name)) for name in ("markup", "fixed")}
+        template = F.struct(*named(**parts))
         valid = valid_classes(outlines, classes, evidence)
         templates = store(valid.groupBy("host").agg(*named(template=template)))
         rich = _rich_slots(outlines, templates, hosts, evidence)

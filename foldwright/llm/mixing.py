@@ -11,11 +11,9 @@ and draws are hashes of the documents, so neither file layout nor a retry change
 residual at a source's root has no partner left, and gives its fraction of a copy in words.
 """
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -108,7 +106,8 @@ def _extra_copies(undecided: DataFrame, fan_in: int, seed: int) -> DataFrame:
             met = store(
                 members.groupBy("source", "node").applyInArrow(_settle_node, members.schema)
             )
-            winners.append(met.where("chance = 1 OR nodes = 1 AND chance > 0").select(*KEY, "chance"))
+            settled = met.where("chance = 1 OR nodes = 1 AND chance > 0")
+            winners.append(settled.select(*KEY, "chance"))
             undecided = met.where("nodes > 1 AND chance > 0 AND chance < 1").withColumns(
                 {"node": F.expr(f"node DIV {fan_in}"), "nodes": F.expr(f"ceil(nodes / {fan_in})")}
             )

@@ -2,9 +2,9 @@
 
 Frequent words are ranked by frequency, and the corpus becomes a stream of those ids. Adjacent ids
 are counted as pairs in :mod:`~foldwright.llm.pair_tiles`. The frequent pairs are ranked in turn and
-replace the words in the stream. Two adjacent pairs overlap in a word, so a pair of pairs is a phrase
-of three words, and so on. A phrase is no more frequent than its parts, so none is missed, while
-the stream shrinks at every level.
+replace the words in the stream. Two adjacent pairs overlap in a word, so a pair of pairs is a
+phrase of three words, and so on. A phrase is no more frequent than its parts, so none is missed,
+while the stream shrinks at every level.
 
 Neither words nor phrases have to fit in one place. Each block of text keeps its stream in codes of
 its own, and learns the ids of just those codes from a join. Texts are read once and never shuffled.
@@ -22,11 +22,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.functions.expressions import named
-from foldwright.llm.blocks import arrow_schema, blocks_of, in_schema, packed, unpacked
+from foldwright.llm.blocks import (
+    SMALL_ROW_GROUPS,
+    arrow_schema,
+    blocks_of,
+    in_schema,
+    packed,
+    unpacked,
+)
 from foldwright.llm.pair_tiles import TileSizes, Tiling
 from foldwright.llm.texts import coded_words
 from foldwright.operators.joins import lookup
-from foldwright.operators.ordering import with_positions
 from foldwright.runtime.workspace import ScratchTable, materialize, working_tables
 
 # No phrase reaches across one of these characters.
@@ -84,7 +90,7 @@ def _pair_ids(stream: pa.Table, answers: pa.Table) -> np.ndarray:
 
 
 def _encode_pairs(block: int, ids: np.ndarray, tiling: Tiling, schema: pa.Schema) -> pa.Table:
-    """A row with the block's stream of pairs, and per stripe one with its pairs from ``code`` on."""
+    """A row with the stream of pairs, and one per stripe with its pairs from ``code`` on."""
     starts = np.flatnonzero((ids[:-1] != _GAP) & (ids[1:] != _GAP))
     if not len(starts):
         return schema.empty_table()
@@ -108,7 +114,8 @@ def _encode_pairs(block: int, ids: np.ndarray, tiling: Tiling, schema: pa.Schema
         addresses=packed(addresses[firsts], cuts),
         counts=packed(np.diff(firsts, append=len(order)).astype(np.int32), cuts),
     )
-    return pa.Table.from_batches([in_schema(schema, block=[block], stream=[stream.tobytes()]), parts])
+    whole = in_schema(schema, block=[block], stream=[stream.tobytes()])
+    return pa.Table.from_batches([whole, parts])
 
 
 def _count_stripe(parts: pa.Table, tiling: Tiling, min_count: int) -> pa.Table:
@@ -180,12 +187,12 @@ def count_phrases(
 
     Gives ``n``, all words, per ``lang``, and a table of the frequent phrases of each length from
     one. All have ``id`` and ``count``. Words have their ``lang`` and ``word``. A longer phrase has
-    ``left`` and ``right``: the ids, in the table before, of itself less its last and its first word.
+    ``left`` and ``right``: the ids, in the table before, of itself less its last or first word.
     """
     schema = arrow_schema(_WORD_BLOCKS)
     encode = partial(_encode_words, block_bytes=sizes.block_bytes, schema=schema)
     with working_tables(texts.sparkSession) as store:
-        blocks = ScratchTable(texts.mapInArrow(encode, _WORD_BLOCKS))
+        blocks = ScratchTable(texts.mapInArrow(encode, _WORD_BLOCKS), **SMALL_ROW_GROUPS)
         words = blocks.frame.where("word IS NOT NULL").drop("stream")
         counted = store(words.groupBy("lang", "word").agg(*named(count="sum(count)")))
         totals = materialize(counted.groupBy("lang").agg(*named(n="sum(count)")))
@@ -195,7 +202,7 @@ def count_phrases(
         answers = known.select("block", "code", "id")
         while len(levels) < max_words:
             tiling, spent = Tiling.of(levels[-1], sizes), blocks
-            blocks = ScratchTable(_paired(spent.frame, store(answers), tiling))
+            blocks = ScratchTable(_paired(spent.frame, store(answers), tiling), **SMALL_ROW_GROUPS)
             spent.drop()
             frequent = store(_frequent_pairs(blocks.frame, tiling, min_count))
             levels.append(_ranked(frequent, "left", "right"))

@@ -151,7 +151,7 @@ class Spelling(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A trained network with its two tables of vectors; 8 MB by default, whatever it learned from."""
+    """A trained network with its two tables of vectors, whose size is fixed: 8 MB by default."""
 
     settings: ToxicitySettings
     weights: Weights

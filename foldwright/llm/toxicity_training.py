@@ -71,7 +71,8 @@ def _warm_up(model: ToxicityModel, corpus: Corpus, spelling: Spelling, labels: n
     numbers, steps = np.zeros((2, size), np.float32), 1 / (2 * uses + 1)
     for _ in range(WARM_UP_STEPS):
         spelled = np.add.reduceat(numbers[1].take(spelling.grams), spelling.starts)
-        errors = times * sigmoid(numbers[0].take(spelling.own).sum(axis=1) + spelled + prior) - toxic
+        logits = prior + numbers[0].take(spelling.own).sum(axis=1) + spelled
+        errors = times * sigmoid(logits) - toxic
         numbers = np.maximum(numbers - steps * (per_row(errors) + penalty), 0)
     model.weights["own"][:, 0] += WARM_UP_SCALE * numbers[0]
     model.weights["grams"][:, 0] += WARM_UP_SCALE * numbers[1]

@@ -5,7 +5,6 @@ from collections import Counter
 from random import Random
 
 import numpy as np
-import pytest
 
 from foldwright.llm.collocations import mine_collocations, with_weakest_cut
 from foldwright.llm.pair_tiles import TileSizes, Tiling

@@ -42,11 +42,11 @@ LAYOUTS = {
 }
 WHOLE_ARTICLES = [
     '<article class="post tag-social"><h2>{}</h2><p>{}</p><p>{}</p><p>{}</p></article>',
-    '<div class=a><h1>{}</h1><p>{}</p><p>{}</p><section id="side-effects"><p>{}</p></section></div>',
+    '<div><h1>{}</h1><p>{}</p><p>{}</p><section id="side-effects"><p>{}</p></section></div>',
     '<div class=a><h1>{}</h1><p>{} <span class="share-price">{}</span> {}</p></div>',
-    "<div class=a><h1>{}</h1><div class=lead>{}</div><div class=body><p>{}</p><p>{}</p></div></div>",
+    "<div><h1>{}</h1><div class=lead>{}</div><div class=body><p>{}</p><p>{}</p></div></div>",
     "<div class=a><div class=lead><p>{} {}</p></div><div class=body><p>{}</p><p>{}</p></div></div>",
-    "<div class=a><h1>{}</h1><div class=b><p>{}</p><p>{}</p></div><div class=c><p>{}</p></div></div>",
+    "<div><h1>{}</h1><div class=b><p>{}</p><p>{}</p></div><div class=c><p>{}</p></div></div>",
     "<article><h1>{}</h1><p>{}</p><h2>Ingredients</h2><p>{}</p><h2>Method</h2><p>{}</p></article>",
     "<div class=a><h1>{}</h1><p>{}</p><p>See <a href=/x>{}</a></p><p>{}</p></div>",
 ]

@@ -108,8 +108,9 @@ def test_scores_equal_a_plain_network_over_all_windows(model):
 def test_a_label_that_lies_in_word_order_alone_is_learned():
     random, labels, texts = Random(5), np.arange(2400) % 2, []
     for label in labels:
-        words, at = prose(random, 20).split(), random.randrange(20)
-        texts.append(" ".join([*words[:at], ["dog bites man", "man bites dog"][label], *words[at:]]))
+        words = prose(random, 20).split()
+        words.insert(random.randrange(20), ["dog bites man", "man bites dog"][label])
+        texts.append(" ".join(words))
     learned = train_network(pa.array(texts[:2000]), labels[:2000], 0.5, ToxicitySettings())
     assert ((learned.score(pa.array(texts[2000:])) > 0.5) == labels[2000:]).mean() > 0.95
 
