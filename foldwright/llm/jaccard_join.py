@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from foldwright.functions.expressions import named
 from foldwright.llm.components import connected_components
 from foldwright.llm.rows import column, row_key
-from foldwright.llm.shingle_sets import Similarity, shingle_sets
+from foldwright.llm.shingle_sets import SKETCH, ShingleSets, Similarity, shingle_sets
 from foldwright.operators.joins import lookup
 from foldwright.runtime.workspace import materialize, working_tables
 
@@ -29,17 +29,17 @@ from foldwright.runtime.workspace import materialize, working_tables
 TILE_ENTRIES = 1024
 
 # While sets have more open candidates than this on average, each first tries its likeliest alone.
-CROWDED = 256
+CROWDED = 64
 
-# Each shingle flips one bit of its set's sketch, which is so many 64-bit words long.
-SKETCH_WORDS = 4
+# A set takes the label of its leader's leader so many times, which follows chains of four.
+LABEL_JUMPS = 2
 
 Store = Callable[[DataFrame], DataFrame]
 
 
 def _sets_of(
     documents: DataFrame, id_column: str, text_column: str, similarity: Similarity
-) -> tuple[DataFrame, DataFrame]:
+) -> ShingleSets:
     text = F.coalesce(column(text_column), F.lit(""))
     key = row_key(id_column, text_column)
     texts = documents.select(*named(id=column(id_column).cast("bigint"), **key, text=text))
@@ -54,9 +54,9 @@ def _index(sets: DataFrame, percent: int, store: Store) -> DataFrame:
     reaches no set of its list or none reaches it. The leader is the set with the most room to
     spare, which among near copies is the least altered one.
     """
-    entries = sets.selectExpr("node", "size", "skipped", "posexplode(rarest) AS (place, shingle)")
+    entries = sets.selectExpr("*", "posexplode(rarest) AS (place, shingle)")
     reach = f"(size - skipped - place) * {100 + percent} DIV {percent} - size"
-    entries = entries.selectExpr("shingle", "node", "size", f"{reach} AS reach")
+    entries = entries.selectExpr("shingle", "node", "size", f"{reach} AS reach", *SKETCH)
     lists = entries.groupBy("shingle").agg(
         *named(
             entries="count(*)",
@@ -79,25 +79,11 @@ def _with_leaders(index: DataFrame) -> DataFrame:
     )
 
 
-def _sketches(sets: DataFrame) -> DataFrame:
-    """Two sets differ in at least as many shingles as their sketches do in bits."""
-    flipped = "bits ^ if(pmod(shiftright(shingle, 6), {}) = {}, shiftleft(1L, shingle & 63), 0)"
-    words = {
-        f"sketch{word}": f"aggregate(shingles, 0L, (bits, shingle) -> "
-        f"{flipped.format(SKETCH_WORDS, word)})"
-        for word in range(SKETCH_WORDS)
-    }
-    return sets.select("node", *named(**words))
-
-
-def _open_candidates(
-    index: DataFrame, sets: DataFrame, labels: DataFrame | None, store: Store
-) -> DataFrame:
-    """Pairs ``left``, ``right`` of one list that have different labels, once per such list.
+def _open_entries(index: DataFrame, labels: DataFrame | None, store: Store) -> DataFrame:
+    """The entries of those lists whose sets do not all have one ``label``.
 
-    Only entries outside their list's commonest label look for partners. Long lists are cut into a
-    grid of tiles, so no task sees more than two tiles of one, and the pairs that fail on sizes or
-    on the ``distance`` of their sketches never leave the join.
+    Each has its list's ``commonest`` label, number of ``entries``, and number of ``seekers``: the
+    entries with another label.
     """
     entries = index.drop("leader")
     if labels is None:
@@ -105,50 +91,45 @@ def _open_candidates(
     else:
         entries = entries.join(labels, "node", "left")
         entries = entries.withColumn("label", F.coalesce("label", "node"))
-    lists = (
-        entries.groupBy("shingle", "label")
-        .count()
-        .groupBy("shingle")
-        .agg(
-            *named(
-                commonest="max(struct(count, label)).label",
-                rows=f"ceil((sum(count) - max(count)) / {TILE_ENTRIES})",
-                columns=f"ceil(sum(count) / {TILE_ENTRIES})",
-            )
-        )
+    figures = named(
+        commonest="max(struct(count, label)).label",
+        entries="sum(count)",
+        seekers="sum(count) - max(count)",
     )
-    mixed = store(
-        lookup(entries, store(lists.where("rows > 0")), ["shingle"], "inner", key_source=index)
-    )
-    involved = lookup(sets, store(mixed.select("node").distinct()), ["node"], "left_semi")
-    mixed = mixed.join(store(_sketches(involved)), "node")
+    lists = entries.groupBy("shingle", "label").count().groupBy("shingle").agg(*figures)
+    mixed = store(lists.where("seekers > 0"))
+    return store(lookup(entries, mixed, ["shingle"], "inner", key_source=index))
+
+
+def _open_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """Each seeker, ``left``, with each ``right`` of another label in its list.
+
+    Long lists are cut into a grid of tiles, so no task sees much of one, and the pairs that fail on
+    their sizes or on the ``distance`` of their sketches never leave the join.
+    """
 
     def side(rows: DataFrame, name: str, own: str, other: str) -> DataFrame:
-        carried = ["node", "label", "size", "reach", *(f"sketch{n}" for n in range(SKETCH_WORDS))]
         return rows.selectExpr(
             "shingle",
-            f"pmod(xxhash64(node), {own}) AS {own}",
-            f"explode(sequence(0, {other} - 1)) AS {other}",
-            *(f"{field} AS {name}_{field}" for field in carried),
+            f"pmod(xxhash64(node), ceil({own} / {TILE_ENTRIES})) AS {own}",
+            f"explode(sequence(0, ceil({other} / {TILE_ENTRIES}) - 1)) AS {other}",
+            *(f"{part} AS {name}_{part}" for part in ("node", "label", "size", "reach", *SKETCH)),
         )
 
-    tile = ["shingle", "rows", "columns"]
-    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    seekers = side(mixed.where("label <> commonest"), "a", "rows", "columns")
-    partners = side(mixed, "b", "columns", "rows")
-    distance = " + ".join(f"bit_count(a_sketch{n} ^ b_sketch{n})" for n in range(SKETCH_WORDS))
+    tile = ["shingle", "seekers", "entries"]
+    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    seekers = side(entries.where("label <> commonest"), "a", "seekers", "entries")
+    partners = side(entries, "b", "entries", "seekers")
+    distance = " + ".join(f"bit_count(a_{word} ^ b_{word})" for word in SKETCH)
     return (
         seekers.repartition(tasks, *tile)
         .join(partners.repartition(tasks, *tile).hint("merge"), tile)
         .where("a_label <> b_label AND a_size <= b_reach AND b_size <= a_reach")
-        .select(*named(left="a_node", right="b_node", distance=distance, sizes="a_size + b_size"))
+        .where(f"({distance}) * {100 + percent} <= (a_size + b_size) * {100 - percent}")
+        .select(*named(left="a_node", right="b_node", distance=distance))
     )
 
 
-def _possible(candidates: DataFrame, percent: int) -> DataFrame:
-    return candidates.where(f"distance * {100 + percent} <= sizes * {100 - percent}")
-
-
 def _each_once(pairs: DataFrame) -> DataFrame:
     ordered = named(left=F.least("left", "right"), right=F.greatest("left", "right"))
     return pairs.select(*ordered).distinct()
@@ -182,29 +163,34 @@ def _links(candidates: DataFrame, sets: DataFrame, percent: int, store: Store) -
 def _labels(sets: DataFrame, percent: int) -> DataFrame:
     """The component ``label`` of every ``node`` that has a link.
 
-    Early passes try one candidate per set, only to make fewer pairs open. The last pass tries all
-    that are still open, so no connection is lost.
+    Early passes try one candidate per set, only so that more sets share a label and fewer pairs
+    are open. The last pass tries all that are still open, so no connection is lost.
     """
     with working_tables(sets.sparkSession) as store:
 
-        def merged(links: DataFrame) -> DataFrame:
-            known = labels.toDF("left", "right")
-            return connected_components(links.select("left", "right").union(known))
+        def verified(candidates: DataFrame) -> DataFrame:
+            return _links(candidates, sets, percent, store).select("left", "right")
+
+        def is_crowded(rows: DataFrame, candidates: str) -> bool:
+            return bool(rows.agg(F.avg(candidates) > CROWDED).first()[0])
 
         index = _index(sets, percent, store)
-        labels = connected_components(_links(_with_leaders(index), sets, percent, store))
-        while True:
-            candidates = _possible(_open_candidates(index, sets, labels, store), percent)
+        links = verified(_with_leaders(index))
+        labels = links.toDF("node", "label")
+        for _ in range(LABEL_JUMPS):
+            further = lookup(labels, labels.toDF("label", "further"), ["label"])
+            labels = store(further.selectExpr("node", "coalesce(further, label) AS label"))
+
+        while is_crowded(entries := _open_entries(index, labels, store), "seekers"):
             likeliest = "min(struct(distance, xxhash64(left, right), right)).right"
-            tries = store(candidates.groupBy("left").agg(*named(right=likeliest, n="count(*)")))
-            (crowding,) = tries.agg(F.avg("n")).first()
-            if crowding is None:
-                return labels
-            if crowding <= CROWDED or (links := _links(tries, sets, percent, store)).isEmpty():
+            by_seeker = _open_pairs(entries, percent).groupBy("left")
+            tries = store(by_seeker.agg(*named(right=likeliest, candidates="count(*)")))
+            if not is_crowded(tries, "candidates") or (found := verified(tries)).isEmpty():
                 break
-            labels = merged(links)
-        links = _links(_each_once(candidates), sets, percent, store)
-        return labels if links.isEmpty() else merged(links)
+            labels = connected_components(links.union(found))
+            links = labels.toDF("left", "right")
+        found = verified(_each_once(_open_pairs(entries, percent)))
+        return connected_components(links.union(found))
 
 
 def jaccard_components(
@@ -222,13 +208,13 @@ def jaccard_components(
     but names no component, so a component of null ids alone has a null ``component_id``. Other
     columns are ignored, and an empty table gives an empty table.
     """
-    members, sets = _sets_of(documents, id_column, text_column, similarity)
-    labelled = lookup(members, _labels(sets, similarity.percent), ["node"])
-    members = materialize(labelled.selectExpr("id", "size", "coalesce(label, node) AS label"))
-    groups = members.where("label IS NOT NULL").groupBy("label")
-    firsts = groups.agg(*named(least="min(id)", n="count(*)")).where("n > 1").drop("n")
-    return lookup(members, materialize(firsts), ["label"]).select(
-        F.col("id").alias(id_column), *named(n_shingles="size", component_id="coalesce(least, id)")
+    members, classes, sets = _sets_of(documents, id_column, text_column, similarity)
+    labelled = classes.join(_labels(sets, similarity.percent), "node", "left")
+    labelled = materialize(labelled.selectExpr("digest", "least", "coalesce(label, node) AS label"))
+    firsts = materialize(labelled.groupBy("label").agg(*named(first="min(least)")))
+    components = materialize(lookup(labelled, firsts, ["label"]).select("digest", "first"))
+    return lookup(members, components, ["digest"]).select(
+        F.col("id").alias(id_column), *named(n_shingles="size", component_id="coalesce(first, id)")
     )
 
 
@@ -245,18 +231,16 @@ def jaccard_join(
     row's id, ``n_shingles`` and ``class_id``. Rows are treated as in :func:`jaccard_components`.
     A group of near copies has links by the square of its size; components do without them.
     """
-    members, sets = _sets_of(documents, id_column, text_column, similarity)
-    groups = members.where("node IS NOT NULL").groupBy("node")
-    classes = materialize(groups.agg(F.min("id").alias("class")))
+    members, classes, sets = _sets_of(documents, id_column, text_column, similarity)
     with working_tables(documents.sparkSession) as store:
-        candidates = _open_candidates(_index(sets, similarity.percent, store), sets, None, store)
-        pairs = _each_once(_possible(candidates, similarity.percent))
-        links = _with_both(_links(pairs, sets, similarity.percent, store), classes, "class")
+        entries = _open_entries(_index(sets, similarity.percent, store), None, store)
+        pairs = _each_once(_open_pairs(entries, similarity.percent))
+        links = _with_both(_links(pairs, sets, similarity.percent, store), classes, "least")
         links = materialize(
-            links.withColumn("ends", F.expr("array_sort(array(left_class, right_class))")).select(
+            links.withColumn("ends", F.expr("array_sort(array(left_least, right_least))")).select(
                 *named(left_class="ends[0]", right_class="ends[1]"), "n_common", "n_union"
             )
         )
-    return links, lookup(members, classes, ["node"]).select(
-        F.col("id").alias(id_column), *named(n_shingles="size", class_id="coalesce(class, id)")
+    return links, lookup(members, classes.select("digest", "least"), ["digest"]).select(
+        F.col("id").alias(id_column), *named(n_shingles="size", class_id="coalesce(least, id)")
     )

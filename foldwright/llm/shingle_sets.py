@@ -16,6 +16,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from foldwright.llm.blocks import ROW_BITS, arrow_schema, blocks_of, in_schema, packed, unpacked
+from foldwright.functions.expressions import named
+from foldwright.llm.blocks import (
+    ROW_BITS,
+    SMALL_ROW_GROUPS,
+    arrow_schema,
+    blocks_of,
+    in_schema,
+    packed,
+    unpacked,
+)
 from foldwright.llm.rows import KEY
 from foldwright.llm.texts import coded_words, scramble, slices
 from foldwright.operators.joins import lookup
@@ -35,16 +45,37 @@ BLOCK_BYTES = 4 * 2**20
 # The text that one hash range stands for: at most half as many shingles, and usually a sixth.
 RANGE_BYTES = 12 * 2**20
 
+# Each shingle flips one bit of its set's sketch, which lies in these 64-bit columns. Two sets
+# differ in at least as many shingles as their sketches do in bits.
+SKETCH = ("sketch0", "sketch1", "sketch2", "sketch3")
+
 _SURVEY = (
     "block long, hash_range long, codes binary, holders binary, owners binary,"
-    " row long, id long, rank long, mark long, size long, digest binary"
+    " node long, id long, rank long, mark long, size long, digest binary"
 )
+_SHARED = "node long, id long, rank long, mark long, digest binary, skipped long, places binary"
 _SETS = (
-    "node long, size long, skipped long, rarest array<long>,"
-    " prefixes array<array<long>>, shingles array<long>"
+    "node long, size long, skipped long, rarest array<long>, prefixes array<array<long>>,"
+    f" shingles array<long>, {' long, '.join(SKETCH)} long"
 )
 
 
+class ShingleSets(NamedTuple):
+    """A corpus as sets. Equal sets have one ``digest``, and those that matter one ``node``.
+
+    Attributes:
+        members: each row's ``id``, set ``size`` and ``digest``.
+        classes: per set that may equal or be like another, its ``node`` and its ``least`` id.
+        sets: per node its ``size``, ``shingles`` and sketch, its ``prefixes`` under the random
+            orders, and under the frequency order the ``rarest`` shingles, which follow the
+            ``skipped`` ones that are its own alone.
+    """
+
+    members: DataFrame
+    classes: DataFrame
+    sets: DataFrame
+
+
 @dataclass(frozen=True)
 class Similarity:
     """When two texts are alike, and under how many orders they must look so to be compared.
@@ -107,7 +138,8 @@ def _survey(
         sets = np.split(shingles, np.cumsum(sizes)[:-1])
         yield in_schema(
             schema,
-            row=(block << ROW_BITS) + np.arange(len(rows)),
+            block=np.full(len(rows), block),
+            node=(block << ROW_BITS) + np.arange(len(rows)),
             **{name: rows[name] for name in ("id", *KEY)},
             size=sizes,
             digest=[xxh3_128_digest(own) for own in sets],
@@ -138,13 +170,15 @@ def _levels(parts: pa.Table) -> pa.Table:
     return parts.select(["block", "hash_range"]).append_column("levels", packed(levels, cuts))
 
 
-def _rarest(parts: pa.Table, answers: pa.Table, *, similarity: Similarity) -> pa.Table:
+def _rarest(block: pa.Table, answers: pa.Table, similarity: Similarity) -> pa.Table:
     """For one block: where in each set the prefix under the frequency order lies.
 
     Shingles that no other document has lead to no candidate and are ``skipped``. Most documents
     have a whole prefix of those, and so get no row.
     """
-    parts, answers = parts.sort_by("hash_range"), answers.sort_by("hash_range")
+    members = block.filter(pc.field("node").is_valid()).sort_by("node")
+    parts = block.filter(pc.field("node").is_null()).sort_by("hash_range")
+    answers = answers.sort_by("hash_range")
     owners, holders = (unpacked(parts[name], np.uint16)[0] for name in ("owners", "holders"))
     levels = np.repeat(unpacked(answers["levels"], np.uint8)[0], holders)
     sizes = np.bincount(owners)
@@ -155,16 +189,17 @@ def _rarest(parts: pa.Table, answers: pa.Table, *, similarity: Similarity) -> pa
     wanted, rows = is_shared[owners], np.flatnonzero(is_shared)
     by_row = levels[wanted][np.argsort(owners[wanted], kind="stable")]
     places = [
-        np.argsort(own, kind="stable")[skipped[row] : lengths[row]]
+        np.argsort(own, kind="stable")[skipped[row] : lengths[row]].astype(np.int32).tobytes()
         for row, own in zip(rows, np.split(by_row, np.cumsum(sizes[rows])))
     ]
-    return pa.table(
-        {
-            "node": (parts["block"][0].as_py() << ROW_BITS) + rows,
-            "skipped": skipped[rows],
-            "places": pa.array(places, pa.list_(pa.int64())),
-        }
-    )
+    shared = members.select(["node", "id", *KEY, "digest"]).take(rows)
+    shared = shared.append_column("skipped", pa.array(skipped[rows]))
+    return shared.append_column("places", pa.array(places, pa.binary()))
+
+
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    bits = 64 * len(SKETCH)
+    return np.packbits(np.bincount(shingles & (bits - 1), minlength=bits) & 1).view(np.int64)
 
 
 def _sets(
@@ -181,7 +216,7 @@ def _sets(
         for rows in map(batch.__getitem__, slices(batch["text"])):
             shingles, sizes = shingle_hashes(rows["text"], similarity.shingle_words)
             sets = np.split(shingles.view(np.int64), np.cumsum(sizes)[:-1])
-            places = rows["places"].to_numpy(zero_copy_only=False)
+            places = [np.frombuffer(cell, np.int32) for cell in rows["places"].to_pylist()]
             yield in_schema(
                 schema,
                 node=rows["node"],
@@ -190,17 +225,12 @@ def _sets(
                 rarest=[own[at] for own, at in zip(sets, places)],
                 prefixes=list(map(random_prefixes, sets)),
                 shingles=sets,
+                **dict(zip(SKETCH, np.column_stack(list(map(_sketch, sets))))),
             )
 
 
-def shingle_sets(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """The members and the sets of rows with an ``id``, a row key and a ``text`` that is not null.
-
-    Members has each row's ``id``, set ``size`` and ``node``, a number that rows with equal sets
-    share; it is null for the empty set. Sets has a row per node that might be like another: all
-    its ``shingles``, its ``prefixes`` under the random orders, and under the frequency order the
-    ``rarest`` shingles, which follow the ``skipped`` ones that are its own alone.
-    """
+def shingle_sets(texts: DataFrame, similarity: Similarity) -> ShingleSets:
+    """The sets of rows with an ``id``, a row key and a ``text`` that is not null."""
     (total_bytes,) = texts.agg(F.sum(F.octet_length("text"))).first()
     survey = partial(
         _survey,
@@ -209,31 +239,27 @@ def shingle_sets(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, D
         schema=arrow_schema(_SURVEY),
     )
     with working_tables(texts.sparkSession) as store:
-        surveyed = store(texts.mapInArrow(survey, _SURVEY))
-        parts, rows = surveyed.where("block IS NOT NULL"), surveyed.where("block IS NULL")
+        surveyed = store(texts.mapInArrow(survey, _SURVEY), **SMALL_ROW_GROUPS)
+        members = materialize(surveyed.where("node IS NOT NULL").select("id", "size", "digest"))
         levels = store(
-            parts.select("block", "hash_range", "codes", "holders")
+            surveyed.where("node IS NULL")
+            .select("block", "hash_range", "codes", "holders")
             .groupBy("hash_range")
             .applyInArrow(_levels, "block long, hash_range long, levels binary")
         )
-        shared = store(
-            parts.select("block", "hash_range", "holders", "owners")
+        classes = materialize(
+            surveyed.drop("codes")
             .groupBy("block")
             .cogroup(levels.groupBy("block"))
-            .applyInArrow(
-                lambda own, answers: _rarest(own, answers, similarity=similarity),
-                "node long, skipped long, places array<long>",
-            )
+            .applyInArrow(lambda block, answers: _rarest(block, answers, similarity), _SHARED)
+            .groupBy("digest")
+            .agg(*named(least="min(id)", first="min(struct(node, rank, mark, skipped, places))"))
+            .select("digest", "least", "first.*")
         )
-        nodes = store(rows.where("size > 0").groupBy("digest").agg(F.min("row").alias("node")))
-        members = lookup(rows.select("id", "size", "digest"), nodes, ["digest"]).drop("digest")
-        chosen = shared.join(nodes, "node", "left_semi").join(
-            rows.selectExpr("row AS node", *KEY), "node"
-        )
-        members, chosen = materialize(members), materialize(chosen)
 
-    described = lookup(texts.drop("id"), chosen, KEY, "inner").mapInArrow(
-        partial(_sets, similarity=similarity, schema=arrow_schema(_SETS)), _SETS
-    )
+    # Only the few sets that are left get written out, from a second reading of their texts.
+    wanted = lookup(texts.drop("id"), classes.select(*KEY), KEY, "left_semi")
+    described = wanted.dropDuplicates(list(KEY)).join(classes, list(KEY))
     with working_tables(texts.sparkSession):
-        return members, materialize(described.dropDuplicates(["node"]))
+        spell = partial(_sets, similarity=similarity, schema=arrow_schema(_SETS))
+        return ShingleSets(members, classes, materialize(described.mapInArrow(spell, _SETS)))

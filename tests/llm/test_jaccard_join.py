@@ -98,7 +98,7 @@ def test_the_join_finds_exactly_the_links_between_different_sets(spark, small_pa
     assert rows_of(links) == all_links(firsts, similarity.percent)
 
 
-@pytest.mark.parametrize("crowded", [2, 256])
+@pytest.mark.parametrize("crowded", [1, 64])
 def test_components_lose_no_link(spark, as_on_a_cluster, small_parts, monkeypatch, crowded):
     monkeypatch.setattr(joining, "CROWDED", crowded)
     texts = families(crowded)
