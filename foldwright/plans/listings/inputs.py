@@ -1,6 +1,7 @@
 """Reading listings, their image times and the models' class scores."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,14 +37,18 @@ def label() -> Column:
     return mapped("interest_level", LABELS)
 
 
-def load_listings(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def load_listings(
+    spark: SparkSession, paths: Mapping[str, str], *, in_pieces: bool = False
+) -> DataFrame:
     """Stack the JSON under the paths for ``train`` and ``test``, tagged with their ``source``.
 
     A path ending in ``.jsonl`` holds one listing per line, any other column-oriented documents.
+    Those are read ``in_pieces`` when asked to or when one is large.
     """
     sides = {}
     for side, path in paths.items():
-        read = read_json_lines if path.endswith(".jsonl") else read_json_columns
+        by_column = partial(read_json_columns, in_pieces=in_pieces)
+        read = read_json_lines if path.endswith(".jsonl") else by_column
         sides[side] = read(spark, path, _FIELDS[side])
     key, *others = SCHEMAS["listings"].names
     return stack_tagged(sides, "source").select(key, "source", *others)

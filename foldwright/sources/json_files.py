@@ -83,12 +83,15 @@ def _runs_as_documents(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_json_columns(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_json_columns(
+    spark: SparkSession, path: str, schema: StructType, *, in_pieces: bool = False
+) -> DataFrame:
     """Read documents shaped ``{column: {row label: value}}``, one per file and of any size.
 
     A row's values are matched by label within their document. Absent columns and labels give
     null. Documents within ``spark.foldwright.wholeDocumentBytes`` are parsed where they lie. If any
-    is larger, they are cut between entries and read by many tasks, and the cells are shuffled.
+    is larger, or ``in_pieces`` asks for it, they are cut between entries and read by many tasks,
+    and the cells are shuffled.
     """
     layout = StructType(
         [StructField(field.name, MapType(StringType(), field.dataType)) for field in schema]
@@ -96,7 +99,7 @@ def read_json_columns(spark: SparkSession, path: str, schema: StructType) -> Dat
     by_label, field_paths = _zip_by_label(schema.names)
     fields = [F.col(f"record{field_path}") for field_path in field_paths]
     limit = int(spark.conf.get(WHOLE_DOCUMENT_SETTING, str(WHOLE_DOCUMENT_BYTES)))
-    if list_files(spark, [path]).where(F.col("length") > limit).isEmpty():
+    if not in_pieces and list_files(spark, [path]).where(F.col("length") > limit).isEmpty():
         documents = spark.read.json(literal_glob(path), layout, mode="FAILFAST", multiLine=True)
         rows = documents.selectExpr(f"explode(map_values({by_label})) AS record")
         return rows.select(*fields).toDF(*schema.names)
