@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from foldwright.functions.expressions import named
-from foldwright.llm.rows import KEY, boxed, column, row_key, unboxed
+from foldwright.llm.rows import KEY, boxed, column, row_key, unboxed, with_rows
 from foldwright.llm.texts import batched_udf, number_lists, ranks_within, scramble, slices, utf8
 from foldwright.operators.joins import lookup
 from foldwright.runtime.workspace import materialize, working_tables
@@ -163,8 +163,7 @@ def _repeated_windows(
             .agg(*named(own="collect_set(struct(start, windows, digest))"))
             .select(*KEY, "own.start", "own.windows", "own.digest")
         )
-        reread = lookup(texts, doubtful.select(*KEY), KEY, "left_semi").dropDuplicates(list(KEY))
-        windows = judged(spans_by(_single_windows, reread.join(doubtful, list(KEY))))
+        windows = judged(spans_by(_single_windows, with_rows(doubtful, texts)))
 
         repeats = spans.drop("differs").unionByName(windows).where("is_later")
         runs = repeats.groupBy(*KEY).agg(*named(runs="collect_set(struct(start, windows))"))

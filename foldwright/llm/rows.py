@@ -10,6 +10,9 @@ KEY = ("rank", "mark")
 
 RANK_OF_NULL = 2**63 - 1
 
+# The 64-bit words of a Bloom filter, and so the most rows that it has when it is broadcast.
+FILTER_WORDS = 2**20
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if it holds dots."""
@@ -29,6 +32,20 @@ def row_key(id_column: str, *content: str) -> dict[str, Column]:
     }
 
 
+def with_rows(wanted: DataFrame, rows: DataFrame) -> DataFrame:
+    """Join one of ``rows`` to each of the stored rows ``wanted``, which are unique in their key.
+
+    A Bloom filter of fixed size keeps most other rows out of the shuffle, and repeats collapse
+    before it. With very many wanted keys the filter only lets more through.
+    """
+    word = F.pmod(F.xxhash64(*KEY), F.lit(FILTER_WORDS)).alias("_word")
+    bits = F.expr("shiftleft(1L, int(mark & 63)) | shiftleft(1L, int(shiftright(mark, 6) & 63))")
+    bloom = wanted.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    tested = rows.select("*", word).join(F.broadcast(bloom), "_word")
+    likely = tested.where(F.col("_bits").bitwiseAND(bits) == bits).drop("_word", "_bits")
+    return likely.dropDuplicates(list(KEY)).join(wanted, list(KEY))
+
+
 def boxed(frame: DataFrame, **working: Column) -> DataFrame:
     """Each row as one struct ``row``, beside working columns that cannot clash with its own."""
     return frame.select(F.struct("*").alias("row"), *named(**working))

@@ -35,9 +35,8 @@ from foldwright.llm.blocks import (
     packed,
     unpacked,
 )
-from foldwright.llm.rows import KEY
+from foldwright.llm.rows import KEY, with_rows
 from foldwright.llm.texts import coded_words, scramble, slices
-from foldwright.operators.joins import lookup
 from foldwright.runtime.workspace import materialize, working_tables
 
 BLOCK_BYTES = 4 * 2**20
@@ -258,8 +257,7 @@ def shingle_sets(texts: DataFrame, similarity: Similarity) -> ShingleSets:
         )
 
     # Only the few sets that are left get written out, from a second reading of their texts.
-    wanted = lookup(texts.drop("id"), classes.select(*KEY), KEY, "left_semi")
-    described = wanted.dropDuplicates(list(KEY)).join(classes, list(KEY))
+    described = with_rows(classes, texts.drop("id"))
     with working_tables(texts.sparkSession):
         spell = partial(_sets, similarity=similarity, schema=arrow_schema(_SETS))
         return ShingleSets(members, classes, materialize(described.mapInArrow(spell, _SETS)))

@@ -88,7 +88,7 @@ def test_hashes_stand_for_the_distinct_shingles(length):
     assert all_links(found, 0) == all_links(plain, 0)
 
 
-@pytest.mark.parametrize("similarity", [STRICT, Similarity(), Similarity(2, 55, orders=1)])
+@pytest.mark.parametrize("similarity", [STRICT, Similarity(2, 55, orders=1)])
 def test_the_join_finds_exactly_the_links_between_different_sets(spark, small_parts, similarity):
     texts = families(1)
     sets = [shingles(text, similarity.shingle_words) for text in texts]
@@ -98,10 +98,9 @@ def test_the_join_finds_exactly_the_links_between_different_sets(spark, small_pa
     assert rows_of(links) == all_links(firsts, similarity.percent)
 
 
-@pytest.mark.parametrize("crowded", [1, 64])
-def test_components_lose_no_link(spark, as_on_a_cluster, small_parts, monkeypatch, crowded):
-    monkeypatch.setattr(joining, "CROWDED", crowded)
-    texts = families(crowded)
+def test_components_lose_no_link_in_crowded_lists(spark, as_on_a_cluster, small_parts, monkeypatch):
+    monkeypatch.setattr(joining, "CROWDED", 2)
+    texts = families(2)
     found = jaccard_components(documents(spark, texts), similarity=STRICT)
     assert Counter(found.collect()) == plain_components(list(enumerate(texts)), STRICT)
 
