@@ -39,7 +39,6 @@ GRAM_SHARE = 0.1
 # The warm-up's steps, and its L1 penalty as the log odds against a gradient arising by chance.
 WARM_UP_STEPS = 12
 WARM_UP_PENALTY = 5.0
-WARM_UP_SCALE = 1.0
 
 # Vectors learn by Adagrad. Its floor keeps a row that few examples touch from memorising them.
 TABLE_RATE = 0.5
@@ -74,8 +73,8 @@ def _warm_up(model: ToxicityModel, corpus: Corpus, spelling: Spelling, labels: n
         logits = prior + numbers[0].take(spelling.own).sum(axis=1) + spelled
         errors = times * sigmoid(logits) - toxic
         numbers = np.maximum(numbers - steps * (per_row(errors) + penalty), 0)
-    model.weights["own"][:, 0] += WARM_UP_SCALE * numbers[0]
-    model.weights["grams"][:, 0] += WARM_UP_SCALE * numbers[1]
+    model.weights["own"][:, 0] += numbers[0]
+    model.weights["grams"][:, 0] += numbers[1]
 
 
 def _suspects(
@@ -90,7 +89,7 @@ def _suspects(
     Before the network has learned anything, the warmed-up numbers stand in for its judgement.
     """
     windows, firsts = corpus.windows(model.settings)
-    leaning = vectors[:, :: model.settings.dimensions].sum(axis=1) / WARM_UP_SCALE
+    leaning = vectors[:, :: model.settings.dimensions].sum(axis=1)
     leaning[-1] = -1e9
     by_step = SHARPNESS * leaning[corpus.codes_in(windows, model.settings.window)]
     logits = model.window_logits(corpus, vectors, windows) if trained else by_step.max(axis=0)
