@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from foldwright.functions.expressions import named
 from foldwright.functions.metrics import binary_log_loss
 from foldwright.models.boosting import dealt_out
+from foldwright.runtime.filesystem import literal_glob
 from foldwright.runtime.workspace import checkpoint, release
 
 
@@ -40,6 +41,16 @@ class BinaryTrees:
         chance = vector_to_array("_classes")[1]
         return self.trees.transform(rows).select(*rows.columns, chance.alias(name))
 
+    def save(self, folder: str) -> None:
+        """Write the trees, if there are any, into a folder, in Spark ML's own format."""
+        if self.trees is not None:
+            self.trees.save(f"{folder}/trees")
+
+    @classmethod
+    def load(cls, folder: str, training_error: float | None = None) -> "BinaryTrees":
+        """The trees that :meth:`save` wrote into a folder."""
+        return cls(GBTClassificationModel.load(literal_glob(f"{folder}/trees")), training_error)
+
 
 @dataclass(frozen=True)
 class BinaryBoosting:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from foldwright.models.objectives import OBJECTIVES, Objective
 from foldwright.models.trees import Tree, vector_columns
+from foldwright.runtime import filesystem
 
 
 class Errors(NamedTuple):
@@ -101,6 +102,15 @@ class BoostedTrees:
         }
         return cls(**fields | restored)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into a folder, as ``trees.json``."""
+        filesystem.write_text(spark, f"{folder}/trees.json", self.to_json())
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "BoostedTrees":
+        """The model that :meth:`save` wrote into a folder."""
+        return cls.from_json(filesystem.read_text(spark, f"{folder}/trees.json"))
+
     def _margins(self, indices: pa.ListArray, values: pa.ListArray) -> pa.ListArray:
         tested = sorted({at for tree in self.trees for at in tree.features} - {None})
         predictors, count = vector_columns(indices, values, tested), len(values)

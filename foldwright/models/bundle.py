@@ -1,31 +1,25 @@
 """A boosted model stored with all that it needs to score rows it has never seen."""
 
-import json
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwright.models.boosted_trees import BoostedTrees
 from foldwright.models.boosting import MISSING
+from foldwright.models.store import ModelStore
 from foldwright.operators.binning import Bins
 from foldwright.operators.encoding import LabelCodes
 from foldwright.operators.vectors import with_vector
-from foldwright.runtime import filesystem
-from foldwright.sources.stored import complete_copies, write_complete
 
-FORMAT = 1
+KIND = "coded_trees"
 
 
 @dataclass(frozen=True)
 class ModelBundle:
-    """Trees with their ``predictors`` in order, and the ``bins`` and ``codes`` behind those.
-
-    A store is a folder of numbered versions. Each has the trees and the description as JSON, and
-    the codes, which may be as many as the rows, as Parquet. A version counts only once all of it is
-    written, and is never changed, so scoring may run while a new one is being trained.
-    """
+    """Trees with their ``predictors`` in order, and the ``bins`` and ``codes`` behind those."""
 
     trees: BoostedTrees
     predictors: tuple[str, ...]
@@ -46,42 +40,21 @@ class ModelBundle:
         """Add this bundle to a store as its latest version, and return that number."""
         spark = self.codes.dictionary.sparkSession
         description = {
-            "format": FORMAT,
             "predictors": self.predictors,
             "bin_edges": {name: bins.edges for name, bins in self.bins.items()},
             "coded_columns": self.codes.columns,
         }
-
-        def write(path: str) -> None:
-            self.codes.dictionary.write.parquet(f"{path}/codes.parquet")
-            filesystem.write_text(spark, f"{path}/trees.json", self.trees.to_json())
-            filesystem.write_text(spark, f"{path}/bundle.json", json.dumps(description, indent=2))
-
-        version = max(versions(spark, store), default=0) + 1
-        write_complete(spark, store, f"v{version:06d}", write)
-        return version
+        tables, write_trees = {"codes": self.codes.dictionary}, partial(self.trees.save, spark)
+        return ModelStore(spark, store, KIND).add(description, tables, write_trees)
 
     @classmethod
     def load(cls, spark: SparkSession, store: str, version: int | None = None) -> "ModelBundle":
         """A complete version from a store, by default the latest."""
-        paths = versions(spark, store)
-        path = paths.get(max(paths, default=None) if version is None else version)
-        if path is None:
-            wanted = "model" if version is None else f"version {version}"
-            raise FileNotFoundError(f"{store} holds no complete {wanted}")
-        description = json.loads(filesystem.read_text(spark, f"{path}/bundle.json"))
-        if description["format"] != FORMAT:
-            raise ValueError(f"{path} has format {description['format']}, not {FORMAT}")
-        dictionary = spark.read.parquet(filesystem.literal_glob(f"{path}/codes.parquet"))
+        stored = ModelStore(spark, store, KIND).open(version)
+        about = stored.description
         return cls(
-            BoostedTrees.from_json(filesystem.read_text(spark, f"{path}/trees.json")),
-            tuple(description["predictors"]),
-            {name: Bins(tuple(edges)) for name, edges in description["bin_edges"].items()},
-            LabelCodes(tuple(description["coded_columns"]), dictionary),
+            BoostedTrees.load(spark, stored.path),
+            tuple(about["predictors"]),
+            {name: Bins(tuple(edges)) for name, edges in about["bin_edges"].items()},
+            LabelCodes(tuple(about["coded_columns"]), stored.table("codes")),
         )
-
-
-def versions(spark: SparkSession, store: str) -> dict[int, str]:
-    """The folder of each complete version in a store."""
-    paths = complete_copies(spark, store, "v[0-9]*")
-    return {int(filesystem.base_name(path)[1:].partition("-")[0]): path for path in paths}

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldwright.models.boosting import Boosting
 from foldwright.models.bundle import ModelBundle
+from foldwright.models.store import store_folder
 from foldwright.operators.binning import Bins
 from foldwright.operators.columns import align_columns
 from foldwright.operators.encoding import LabelCodes
@@ -34,12 +35,6 @@ PREDICTORS = (*HOLDOUT_PREDICTORS, "grid_code", "city_code")
 _INPUT_COLUMNS = ("parcelid", *PARCEL_ATTRIBUTES)
 
 
-def _model_store(output: str | None, model: str | None) -> str:
-    if model is None and output is None:
-        raise ValueError("name the model's location, or an output location to keep it under")
-    return model or f"{output}/model"
-
-
 def _described(parcels: DataFrame, grid: Mapping[str, Bins]) -> DataFrame:
     return with_grid(with_derived_attributes(align_columns(parcels, _INPUT_COLUMNS)), grid)
 
@@ -68,7 +63,7 @@ def training_job(
     The store is ``model``, by default ``OUTPUT/model``. Progress is kept there too, so a run that
     was stopped resumes. The result is each sold parcel's prediction by the model in memory.
     """
-    store = _model_store(output, model)
+    store = store_folder(output, model)
     with Run(spark, "parcel_training", output) as run:
         require_stored_columns(spark, location, "parcels", _INPUT_COLUMNS)
         parcels = read_parcels(spark, location, run.store("parsed")).select(*_INPUT_COLUMNS)
@@ -97,7 +92,7 @@ def scoring_job(
     version: int | None = None,
 ) -> DataFrame:
     """Predict every parcel's error from a stored model, reading no sales and fitting nothing."""
-    bundle = ModelBundle.load(spark, _model_store(output, model), version)
+    bundle = ModelBundle.load(spark, store_folder(output, model), version)
     with Run(spark, "parcel_scoring", output) as run:
         require_stored_columns(spark, location, "parcels", _INPUT_COLUMNS)
         parcels = read_parcels(spark, location, run.store("parsed"))
