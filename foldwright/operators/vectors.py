@@ -1,6 +1,7 @@
 """Assembling columns into the vectors that Spark ML learners take."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -13,18 +14,39 @@ from foldwright.operators.ordering import with_positions
 from foldwright.runtime.workspace import materialize
 
 
-def with_category_index(rows: DataFrame, examples: DataFrame, column: str) -> tuple[DataFrame, int]:
-    """Add the categorical predictor ``<column>_index`` for Spark ML trees; also give its size.
+@dataclass(frozen=True)
+class CategoryIndex:
+    """A column as a categorical predictor of ``size`` values for Spark ML trees.
 
-    Every value among the examples has an index of its own. Null and unseen values share index 0.
+    Every fitted value has an index of its own. Null and unseen values share index 0.
     """
-    name = f"{column}_index"
-    values = examples.select(column).dropna().distinct()
-    numbered = with_positions(values, [column])
-    indexes = materialize(numbered.select(column, F.expr("position + 1D").alias(name)))
-    size = indexes.count() + 1
-    index = as_category(F.zeroifnull(name), name, size)
-    return lookup(rows, indexes, [column]).select(*rows.columns, index), size
+
+    column: str
+    size: int
+    dictionary: DataFrame
+
+    @classmethod
+    def fit(cls, examples: DataFrame, column: str) -> "CategoryIndex":
+        """The indexes of the values among the examples."""
+        numbered = with_positions(examples.select(column).dropna().distinct(), [column])
+        dictionary = materialize(numbered.select(column, F.expr("position + 1D").alias("_index")))
+        return cls(column, dictionary.count() + 1, dictionary)
+
+    @property
+    def name(self) -> str:
+        """The predictor's name."""
+        return f"{self.column}_index"
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add the predictor."""
+        index = as_category(F.zeroifnull("_index"), self.name, self.size)
+        return lookup(rows, self.dictionary, [self.column]).select(*rows.columns, index)
+
+
+def with_category_index(rows: DataFrame, examples: DataFrame, column: str) -> tuple[DataFrame, int]:
+    """Add ``<column>_index``, a :class:`CategoryIndex` of the examples; also give its size."""
+    index = CategoryIndex.fit(examples, column)
+    return index.attach(rows), index.size
 
 
 def as_category(index: Column, name: str, size: int) -> Column:

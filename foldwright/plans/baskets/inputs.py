@@ -44,8 +44,8 @@ def read_lines(spark: SparkSession, location: str, line_set: str | None = None)
     if has_table(spark, location, "basket_lines"):
         lines = read_table(spark, location, "basket_lines")
     else:
-        paths = line_files(location).items()
-        sets = {name: read_csv_by_name(spark, path, LINE_FIELDS) for name, path in paths}
+        paths, wanted = line_files(location), LINE_SETS if line_set is None else [line_set]
+        sets = {name: read_csv_by_name(spark, paths[name], LINE_FIELDS) for name in wanted}
         lines = stack_tagged(sets, "line_set")
     return lines if line_set is None else lines.where(lines["line_set"] == line_set)
 
