@@ -50,18 +50,27 @@ def load_listings(
         by_column = partial(read_json_columns, in_pieces=in_pieces)
         read = read_json_lines if path.endswith(".jsonl") else by_column
         sides[side] = read(spark, path, _FIELDS[side])
+    if "test" in sides:
+        sides["test"] = sides["test"].withColumn("interest_level", F.lit(None).cast("string"))
     key, *others = SCHEMAS["listings"].names
     return stack_tagged(sides, "source").select(key, "source", *others)
 
 
-def read_listings(spark: SparkSession, location: str) -> DataFrame:
-    """All listings, from the table or from ``listings_train`` and ``listings_test`` JSON."""
+def read_listings(spark: SparkSession, location: str, side: str | None = None) -> DataFrame:
+    """All listings, from the table or from ``listings_train`` and ``listings_test`` JSON.
+
+    Given a ``side``, only its listings are read, and the other side's file need not exist.
+    """
     if has_table(spark, location, "listings"):
-        return read_table(spark, location, "listings")
-    suffix = "jsonl" if filesystem.exists(spark, f"{location}/listings_train.jsonl") else "json"
-    paths = {side: f"{location}/listings_{side}.{suffix}" for side in _FIELDS}
-    # JSON cannot be read column by column, so it is parsed once for all later passes.
-    return materialize(load_listings(spark, paths).drop("source"))
+        listings = read_table(spark, location, "listings")
+    else:
+        sides = list(_FIELDS) if side is None else [side]
+        in_lines = filesystem.exists(spark, f"{location}/listings_{sides[0]}.jsonl")
+        suffix = "jsonl" if in_lines else "json"
+        paths = {name: f"{location}/listings_{name}.{suffix}" for name in sides}
+        # JSON cannot be read column by column, so it is parsed once for all later passes.
+        listings = materialize(load_listings(spark, paths).drop("source"))
+    return listings if side is None else listings.where(on_side(side))
 
 
 def read_images(spark: SparkSession, location: str) -> DataFrame:
