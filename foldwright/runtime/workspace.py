@@ -7,6 +7,7 @@ whose lineage has been cut.
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _roots: dict[str, tuple[str, OwnFolder]] = {}
 _lock = threading.RLock()
+_temporary: ContextVar[ExitStack | None] = ContextVar("temporary_tables", default=None)
 
 
 def _find_shared_root(spark: SparkSession) -> str:
@@ -97,7 +99,21 @@ class ScratchTable:
 
 def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute a frame once as a table, so readers prune columns and see its true size."""
-    return ScratchTable(frame, compression).frame
+    table = ScratchTable(frame, compression)
+    if (on_exit := _temporary.get()) is not None:
+        on_exit.callback(table.drop)
+    return table.frame
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """A block at whose end all that this thread passed to :func:`materialize` in it is dropped.
+
+    It keeps an application that repeats its work, such as a stream, from filling the shared folder.
+    """
+    with ExitStack() as on_exit:
+        on_exit.callback(_temporary.reset, _temporary.set(on_exit))
+        yield
 
 
 @contextmanager

@@ -1,17 +1,22 @@
-"""Encodings, counts and blends kept current as listings and their scores arrive."""
+"""Encodings, predictions, counts and blends kept current as listings and their scores arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwright.functions.dates import week_start
 from foldwright.functions.expressions import named
+from foldwright.models.boosting import Boosting
+from foldwright.models.store import ModelStore
 from foldwright.operators.blending import average_models, distinct_scores
 from foldwright.operators.joins import lookup
 from foldwright.operators.target_encoding import class_counts
 from foldwright.plans.listings.encodings import MANAGER_SHARES
 from foldwright.plans.listings.fitted_features import bedroom_medians, with_bedroom_value
-from foldwright.plans.listings.inputs import CLASSES, on_side, read_listings
+from foldwright.plans.listings.inputs import CLASSES, on_side, read_images, read_listings
+from foldwright.plans.listings.interest_model import KIND, SCORE_SCHEMA, InterestModel
 from foldwright.plans.listings.statistics import CLASS_COUNTS
+from foldwright.plans.listings.stored_model import SERVING_MODEL, training_job
+from foldwright.runtime.workspace import materialize, temporary_tables
 from foldwright.sources.keyed_table import KeyedTable
 from foldwright.sources.schemas import SCHEMAS
 from foldwright.sources.stored import stored_table
@@ -52,6 +57,37 @@ def encode_listings(
     return job.append(encoded, "encoded")
 
 
+def score_listings(
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    *,
+    schedule: Schedule = CATCH_UP,
+    model: str | None = None,
+    learner: Boosting = SERVING_MODEL,
+) -> DataFrame:
+    """Predict the interest of arriving unlabelled listings by the latest stored model.
+
+    Every batch looks in the store ``model`` anew, so a version trained meanwhile takes over without
+    a restart, and each row tells which one scored it. Without ``model``, the stream trains one of
+    its own at the first start. A listing is scored once, with the image times known by then.
+    """
+    job = StreamJob(spark, "listing_scoring", output, schedule)
+    store = model or job.path("model")
+    if model is None and not ModelStore(spark, store, KIND).versions():
+        training_job(spark, location, output, model=store, learner=learner)
+    scores = KeyedTable(spark, job.path("scores"), SCORE_SCHEMA, ["listing_id"])
+
+    def score(listings: DataFrame, batch: str) -> None:
+        with temporary_tables():
+            ids = materialize(listings.select("listing_id"))
+            images = lookup(read_images(spark, location), ids, ["listing_id"], "left_semi")
+            scores.upsert(InterestModel.load(spark, store).score(listings, images), batch)
+
+    job.for_each_batch(job.arrivals(location, "listings").where(on_side("test")), score)
+    return scores.read()
+
+
 def manager_weekly_interest(
     spark: SparkSession, location: str, output: str | None = None, *, schedule: Schedule = CATCH_UP
 ) -> DataFrame:
