@@ -15,9 +15,11 @@ from foldwright.plans.baskets import inputs as basket_inputs
 from foldwright.plans.baskets import jobs as basket_jobs
 from foldwright.plans.baskets import lists as basket_lists
 from foldwright.plans.baskets import storage as basket_storage
+from foldwright.plans.baskets import stored_model as basket_stored_model
 from foldwright.plans.baskets import upkeep as basket_upkeep
 from foldwright.plans.listings import jobs as listing_jobs
 from foldwright.plans.listings import scores as listing_scores
+from foldwright.plans.listings import stored_model as listing_stored_model
 from foldwright.plans.parcels import jobs as parcel_jobs
 from foldwright.plans.parcels import scores as parcel_scores
 from foldwright.plans.parcels import stored_model as parcel_stored_model
@@ -36,6 +38,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "basket-history": basket_upkeep.history_merge,
     "basket-store": basket_storage.storage_job,
     "basket-reorder": basket_jobs.reorder_job,
+    "basket-train": basket_stored_model.training_job,
+    "basket-score": basket_stored_model.scoring_job,
     "basket-wide-reorder": basket_jobs.wide_reorder_job,
     "basket-learned-best-f1": basket_jobs.learned_best_f1_job,
     "basket-blended-best-f1": basket_jobs.blended_best_f1_job,
@@ -53,6 +57,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "question-ensemble": question_scores.ensemble_job,
     "listing-curve": listing_jobs.training_curve,
     "listing-interest": listing_jobs.interest_job,
+    "listing-train": listing_stored_model.training_job,
+    "listing-score": listing_stored_model.scoring_job,
     "listing-stack": listing_jobs.stack_job,
     "listing-matrices": listing_jobs.matrix_export,
     "listing-audit": listing_scores.score_audit,
@@ -73,6 +79,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "stream-products": basket_streams.product_stats,
     "stream-user-products": basket_streams.user_product_history,
     "stream-listing-encoding": listing_streams.encode_listings,
+    "stream-listing-scoring": listing_streams.score_listings,
     "stream-manager-weeks": listing_streams.manager_weekly_interest,
     "stream-listing-blend": listing_streams.blend_scores,
     "stream-question-scoring": question_streams.score_pairs,
