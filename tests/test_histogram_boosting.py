@@ -40,6 +40,7 @@ def rows(spark):
     [
         (LEARNER, "amount"),
         (replace(LEARNER, objective=Softmax(3)), "kind"),
+        (BinaryBoosting(rounds=2, rate=0.1, depth=3), "flag"),
     ],
 )
 def test_a_round_over_few_rows_is_one_job(spark, rows, learner, label):
