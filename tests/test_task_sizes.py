@@ -28,3 +28,11 @@ def test_the_input_check_counts_pairs_in_bounded_tasks(spark, small):
     checks = inputs.split_check(spark, small)
     assert min(tasks_by(checks, "order_id", "product_id") + tasks_by(checks, "order_id")) > 2
     assert_matches_sql(checks, small, basket_sql.SPLIT_CHECK)
+
+
+def test_product_statistics_join_and_group_in_bounded_tasks(spark, small, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    products = statistics.product_stats(spark, small)
+    assert min(tasks_by(products, "user_id", "product_id")) > 2
+    assert min(tasks_by(products, "order_id")) > 2
+    assert_matches_sql(products, small, basket_sql.PRODUCT_STATS)
