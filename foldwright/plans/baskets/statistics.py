@@ -15,6 +15,7 @@ from foldwright.plans.baskets.history import (
     with_buyers,
 )
 from foldwright.plans.baskets.inputs import read_catalogue, read_lines, read_orders
+from foldwright.runtime.sizing import in_bounded_tasks
 from foldwright.runtime.workspace import materialize
 
 # A distinct-count sketch of 2 ** 14 buckets has a standard error of 0.8 %.
@@ -84,8 +85,9 @@ def user_product_stats(spark: SparkSession, location: str) -> DataFrame:
 
 def user_product_sets(spark: SparkSession, location: str) -> DataFrame:
     """Each user's sorted set of products, with basket size and rhythm over all their orders."""
+    pairs = per_user_product(_history(spark, location), lines="count(*)")
     return (
-        per_user_product(_history(spark, location), lines="count(*)")
+        in_bounded_tasks(pairs, ["user_id"])
         .groupBy("user_id")
         .agg(
             *named(

@@ -36,3 +36,9 @@ def test_product_statistics_join_and_group_in_bounded_tasks(spark, small, config
     assert min(tasks_by(products, "user_id", "product_id")) > 2
     assert min(tasks_by(products, "order_id")) > 2
     assert_matches_sql(products, small, basket_sql.PRODUCT_STATS)
+
+
+def test_product_sets_are_gathered_in_bounded_tasks(spark, small):
+    sets = statistics.user_product_sets(spark, small)
+    assert max(tasks_by(sets, "user_id")) > 2
+    assert_matches_sql(sets, small, basket_sql.USER_PRODUCT_SETS)
