@@ -47,7 +47,7 @@ def user_stats(spark: SparkSession, location: str) -> DataFrame:
         reorders="sum(reordered)",
         later_lines="count_if(order_number > 1)",
     )
-    purchases = pairs.groupBy("user_id").agg(
+    purchases = in_bounded_tasks(pairs, ["user_id"]).groupBy("user_id").agg(
         *named(
             user_total_products="sum(lines)",
             user_distinct_products="count(*)",

@@ -42,3 +42,10 @@ def test_product_sets_are_gathered_in_bounded_tasks(spark, small):
     sets = statistics.user_product_sets(spark, small)
     assert max(tasks_by(sets, "user_id")) > 2
     assert_matches_sql(sets, small, basket_sql.USER_PRODUCT_SETS)
+
+
+def test_user_statistics_group_in_bounded_tasks(spark, small):
+    users = statistics.user_stats(spark, small)
+    assert min(tasks_by(users, "user_id", "product_id")) > 2
+    assert max(tasks_by(users, "user_id")) > 2
+    assert_matches_sql(users, small, basket_sql.USER_STATS)
