@@ -8,6 +8,7 @@ batch visible all at once. One writer at a time is assumed.
 """
 
 import json
+import math
 import re
 from collections import deque
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -23,6 +24,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from foldwright.functions.expressions import named
 from foldwright.runtime import filesystem
 from foldwright.runtime.filesystem import OwnFolder
+from foldwright.runtime.sizing import bounded_tasks, in_bounded_tasks, in_shared_tasks
 from foldwright.runtime.workspace import ScratchTable
 from foldwright.sources.point_reads import KEYS_PER_SCAN, PAGE_BYTES, among, page_options
 from foldwright.sources.stored import MARKER, complete_copies
@@ -68,6 +70,11 @@ def _worth_merging(layers: Mapping[str, int]) -> list[str]:
     return merged
 
 
+def _joined(rows: DataFrame, others: DataFrame, keys: list[str], how: str) -> DataFrame:
+    rows, others = in_shared_tasks(rows, others.select(*keys), keys)
+    return rows.join(others, keys, how)
+
+
 class KeyedTable:
     """The table stored under ``path``, with one row per value of its non-null ``keys``.
 
@@ -97,8 +104,8 @@ class KeyedTable:
         stacks = [list(layers) for layers in self._manifest().layers.values()]
         base = self._scan([stack[0] for stack in stacks])
         if changes := [folder for stack in stacks for folder in stack[1:]]:
-            latest = self._latest(self._scan(changes))
-            base = latest.unionByName(base.join(latest, self._keys, "left_anti"))
+            later = self._scan(changes)
+            base = self._latest(later).unionByName(_joined(base, later, self._keys, "left_anti"))
         return base.drop("_version")
 
     def last_batch(self) -> str | None:
@@ -123,7 +130,7 @@ class KeyedTable:
         stored = self._pages_of(wanted, manifest)
         if stored is None:
             stored = self._buckets_of(wanted, manifest)
-        return self._latest(stored.join(wanted, on, "left_semi")).drop("_version")
+        return self._latest(_joined(stored, wanted, on, "left_semi")).drop("_version")
 
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Insert or replace ``rows``, one per key, unless the batch was applied before."""
@@ -150,7 +157,7 @@ class KeyedTable:
 
         def combined(incoming: DataFrame) -> DataFrame:
             both = self.matching(incoming).unionByName(incoming)
-            return both.groupBy(*self._keys).agg(*named(**combine))
+            return in_bounded_tasks(both, self._keys).groupBy(*self._keys).agg(*named(**combine))
 
         self._upsert_from(rows, batch, combined)
 
@@ -158,7 +165,7 @@ class KeyedTable:
         """Insert those of ``rows``, one per key, whose key is not stored yet."""
 
         def unseen(incoming: DataFrame) -> DataFrame:
-            return incoming.join(self.matching(incoming), self._keys, "left_anti")
+            return _joined(incoming, self.matching(incoming), self._keys, "left_anti")
 
         self._upsert_from(rows, batch, unseen)
 
@@ -225,17 +232,30 @@ class KeyedTable:
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_version"))
+        rows = in_bounded_tasks(rows, self._keys)
         numbered = rows.withColumn("_age", F.row_number().over(newest_first))
         return numbered.where("_age = 1").drop("_age")
 
+    def _placed(self, rows: DataFrame, manifest: _Manifest) -> DataFrame:
+        """Rows with ``_bucket`` and ``_place``. No two tasks have places in the same range.
+
+        A key is then looked for in one file per layer, also without adaptive execution.
+        """
+        tasks = bounded_tasks(rows)
+        rows = rows.withColumn("_bucket", self._bucket(manifest))
+        rows = rows.withColumn("_place", self._place(manifest))
+        if tasks is None:
+            return rows.repartition("_bucket")
+        ranges = math.ceil(tasks / manifest.buckets)
+        number = F.expr(f"int(shiftright(_place * {ranges}, 32))")
+        return rows.repartitionById(ranges * manifest.buckets, number)
+
     def _write(self, rows: DataFrame, manifest: _Manifest) -> dict[str, dict[str, int]]:
         """Write one layer for each bucket that has rows; return its folder and size."""
         name = uuid4().hex
         own = OwnFolder(self._spark, f"{self._path}/layers/{name}")
         (
-            rows.withColumn("_bucket", self._bucket(manifest))
-            .hint("rebalance", "_bucket")
-            .withColumn("_place", self._place(manifest))
+            self._placed(rows, manifest)
             .sortWithinPartitions("_bucket", "_place", *self._keys)
             .write.options(**page_options("_place"))
             .parquet(own.path, "append", partitionBy="_bucket")

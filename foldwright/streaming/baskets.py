@@ -10,6 +10,7 @@ from foldwright.plans.baskets.history import (
 )
 from foldwright.plans.baskets.inputs import read_catalogue, read_orders
 from foldwright.plans.baskets.upkeep import LATER_ORDER
+from foldwright.runtime.sizing import in_bounded_tasks
 from foldwright.sources.keyed_table import KeyedTable
 from foldwright.streaming.runner import CATCH_UP, Schedule, StreamJob
 
@@ -67,7 +68,7 @@ def user_product_history(
     }
 
     def store(lines: DataFrame, batch: str) -> None:
-        seen.insert_new(lines.distinct(), batch)
+        seen.insert_new(in_bounded_tasks(lines, purchase).distinct(), batch)
         totals = per_user_product(
             with_buyers(seen.read_last_batch(), orders, "order_number"),
             n_orders="count(*)",

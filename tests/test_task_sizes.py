@@ -49,3 +49,19 @@ def test_user_statistics_group_in_bounded_tasks(spark, small):
     assert min(tasks_by(users, "user_id", "product_id")) > 2
     assert max(tasks_by(users, "user_id")) > 2
     assert_matches_sql(users, small, basket_sql.USER_STATS)
+
+
+def test_a_large_micro_batch_is_written_by_more_tasks_than_buckets(spark, small, tmp_path):
+    history = basket_streams.user_product_history(spark, small, str(tmp_path))
+    assert len(list(tmp_path.glob("*/purchases/layers/*/*/*.parquet"))) > 2
+    assert_matches_sql(history, small, stream_sql.USER_PRODUCT_HISTORY)
+
+
+def test_large_layers_are_compared_in_bounded_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = KeyedTable(spark, str(tmp_path), "key BIGINT, n BIGINT", ["key"])
+    for batch, first in (("one", 0), ("two", 2000)):
+        rows = spark.range(first, first + 4000).selectExpr("id AS key", "1L AS n")
+        table.merge(rows, batch, {"n": "sum(n)"})
+    assert min(tasks_by(table.read(), "key")) > 2
+    assert rows_of(table.read()) == [(key, 1 + (2000 <= key < 4000)) for key in range(6000)]
