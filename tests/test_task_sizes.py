@@ -65,3 +65,10 @@ def test_large_layers_are_compared_in_bounded_tasks(spark, tmp_path, configure):
         table.merge(rows, batch, {"n": "sum(n)"})
     assert min(tasks_by(table.read(), "key")) > 2
     assert rows_of(table.read()) == [(key, 1 + (2000 <= key < 4000)) for key in range(6000)]
+
+
+def test_a_large_history_is_merged_by_more_tasks_than_buckets(spark, small, tmp_path):
+    history = upkeep.history_merge(spark, small, str(tmp_path))
+    layers = tmp_path.glob("user_products/layers/*")
+    assert min(len(list(layer.glob("*/*.parquet"))) for layer in layers) > 2
+    assert_matches_sql(history, small, basket_sql.MERGED_HISTORY)
