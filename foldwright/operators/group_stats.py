@@ -4,7 +4,7 @@ They are aggregated first and looked up afterwards. A window would instead move
 into a single task. Rows with a null key belong to no group.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from foldwright.functions.expressions import named
 from foldwright.operators.joins import lookup
 from foldwright.operators.quantiles import group_medians
-from foldwright.runtime.sizing import measured
+from foldwright.runtime.sizing import in_bounded_tasks, measured
 
 Statistic = Callable[[str], Column]
 
@@ -47,6 +47,7 @@ def group_stats(
     statistics: Mapping[str, Column | str],
     *,
     attach: bool = False,
+    distinct: Sequence[str] = (),
 ) -> DataFrame:
     """Named statistics of any columns per group.
 
@@ -54,10 +55,15 @@ def group_stats(
         statistics: aggregate columns or SQL expressions by output name. Grouped-aggregate
             pandas UDFs work too, but they receive a whole group and suit small groups only.
         attach: return every row with its group's statistics instead of one row per group.
+        distinct: columns of which the statistics count many distinct values. The rows are then
+            shared out by group and value first, so that a task holds a bounded number of them.
     """
     _require_lists(keys=keys)
-    stats = _in_a_group(frame, keys).groupBy(*keys).agg(*named(**statistics))
-    return lookup(frame, measured(stats), keys) if attach else stats
+    rows = _in_a_group(frame, keys)
+    if distinct:
+        rows = in_bounded_tasks(rows, [*keys, *distinct])
+    stats = rows.groupBy(*keys).agg(*named(**statistics))
+    return lookup(frame, measured(stats), keys, bounded=True) if attach else stats
 
 
 def target_stats(

@@ -128,5 +128,5 @@ def lines_with_product_stats(spark: SparkSession, location: str) -> DataFrame:
         "group_first_in_cart": "count_if(add_to_cart_order = 1)",
         "group_orders": "count(DISTINCT order_id)",
     }
-    lines = read_lines(spark, location)
-    return group_stats(lines, ["product_id", "line_set"], statistics, attach=True)
+    lines, keys = read_lines(spark, location), ["product_id", "line_set"]
+    return group_stats(lines, keys, statistics, attach=True, distinct=["order_id"])

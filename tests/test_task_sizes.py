@@ -72,3 +72,9 @@ def test_a_large_history_is_merged_by_more_tasks_than_buckets(spark, small, tmp_
     layers = tmp_path.glob("user_products/layers/*")
     assert min(len(list(layer.glob("*/*.parquet"))) for layer in layers) > 2
     assert_matches_sql(history, small, basket_sql.MERGED_HISTORY)
+
+
+def test_distinct_values_of_groups_are_counted_in_bounded_tasks(spark, small):
+    lines = statistics.lines_with_product_stats(spark, small)
+    assert min(tasks_by(lines, "product_id", "line_set", "order_id")) > 2
+    assert_matches_sql(lines, small, basket_sql.LINES_WITH_PRODUCT_STATS)
