@@ -1,9 +1,11 @@
 """What boosting spends on a round and on scoring, and that saving it changes no result."""
 
+import gc
+
 import numpy as np
 import pytest
 
-from foldwright.models import binned_rows
+from foldwright.models import binned_rows, histogram_trees
 from foldwright.models.binned_rows import BinnedRows, Split
 
 
@@ -30,3 +32,11 @@ def test_predictors_share_passes_and_keep_their_exact_sums(monkeypatch, targets)
             expected = [np.bincount(column[own], term, size) for column, size in zip(codes, sizes)]
             assert sums.tolist() == np.concatenate(expected).tolist()
     assert not block.histograms([], [0], np.zeros(30_000, bool), terms).any()
+
+
+def test_a_worker_does_not_walk_its_imports_after_every_level(spark):
+    def objects_to_walk(_) -> int:
+        histogram_trees._histograms([], [], [0], False)
+        return len(gc.get_objects()) - gc.get_freeze_count()
+
+    assert spark.sparkContext.parallelize([0], 1).map(objects_to_walk).sum() < 0
