@@ -4,9 +4,22 @@ import gc
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from foldwright.models import binned_rows, histogram_trees
+from foldwright.models import binned_rows, boosting, histogram_trees
 from foldwright.models.binned_rows import BinnedRows, Split
+from foldwright.models.boosting import Boosting
+from foldwright.models.objectives import SquaredError
+from foldwright.models.trees import TreeGrower
+from foldwright.operators.vectors import with_vector
+
+LEARNER = Boosting(SquaredError(), rounds=1, rate=0.3, depth=2, row_share=0.8)
+
+
+@pytest.fixture(scope="module")
+def rows(spark):
+    table = spark.range(0, 900, 1, 1).selectExpr("id", "rand(1) AS x", "x + rand(2) AS amount")
+    return with_vector(table, ["x"]).checkpoint()
 
 
 def calls_of(monkeypatch, owner, name: str) -> list[tuple]:
@@ -40,3 +53,13 @@ def test_a_worker_does_not_walk_its_imports_after_every_level(spark):
         return len(gc.get_objects()) - gc.get_freeze_count()
 
     assert spark.sparkContext.parallelize([0], 1).map(objects_to_walk).sum() < 0
+
+
+def test_trials_and_their_refit_share_the_cores(spark, rows, monkeypatch):
+    alone = LEARNER.fit(rows, ["id"], "amount")
+    monkeypatch.setattr(boosting, "MIN_TASK_ROWS", 1)
+    grown = calls_of(monkeypatch, TreeGrower, "grow")
+    _, final = LEARNER.fit_and_refit([(rows, F.expr("id % 4 = 0"))], rows, ["id"], "amount")
+    half = (spark.sparkContext.defaultParallelism + 1) // 2
+    assert [blocks.getNumPartitions() for _, blocks, _ in grown] == [half, half]
+    assert final.trees == alone.trees
