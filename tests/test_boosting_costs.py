@@ -12,6 +12,7 @@ from foldwright.models.boosting import Boosting
 from foldwright.models.objectives import SquaredError
 from foldwright.models.trees import TreeGrower
 from foldwright.operators.vectors import with_vector
+from foldwright.plans.parcels import jobs as parcel_jobs
 
 LEARNER = Boosting(SquaredError(), rounds=1, rate=0.3, depth=2, row_share=0.8)
 
@@ -63,3 +64,11 @@ def test_trials_and_their_refit_share_the_cores(spark, rows, monkeypatch):
     half = (spark.sparkContext.defaultParallelism + 1) // 2
     assert [blocks.getNumPartitions() for _, blocks, _ in grown] == [half, half]
     assert final.trees == alone.trees
+
+
+def test_the_folds_of_the_parcel_model_share_the_cores(spark, tiny, monkeypatch, tmp_path):
+    monkeypatch.setattr(boosting, "MIN_TASK_ROWS", 1)
+    grown = calls_of(monkeypatch, TreeGrower, "grow")
+    parcel_jobs.cv_predictions(spark, tiny, str(tmp_path), learner=LEARNER)
+    fifth = (spark.sparkContext.defaultParallelism + 4) // 5
+    assert [blocks.getNumPartitions() for _, blocks, _ in grown] == [fifth] * 5
