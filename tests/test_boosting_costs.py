@@ -10,7 +10,7 @@ from foldwright.models import binned_rows, boosting, histogram_trees
 from foldwright.models.binned_rows import BinnedRows, Split
 from foldwright.models.boosting import Boosting
 from foldwright.models.objectives import SquaredError
-from foldwright.models.trees import TreeGrower
+from foldwright.models.trees import Tree, TreeGrower
 from foldwright.operators.vectors import with_vector
 from foldwright.plans.parcels import jobs as parcel_jobs
 
@@ -72,3 +72,20 @@ def test_the_folds_of_the_parcel_model_share_the_cores(spark, tiny, monkeypatch,
     parcel_jobs.cv_predictions(spark, tiny, str(tmp_path), learner=LEARNER)
     fifth = (spark.sparkContext.defaultParallelism + 4) // 5
     assert [blocks.getNumPartitions() for _, blocks, _ in grown] == [fifth] * 5
+
+
+def test_a_tree_scores_whole_columns_without_picking_rows():
+    class Whole(np.ndarray):
+        def __getitem__(self, rows):
+            raise AssertionError("rows were picked out")
+
+    tree = Tree(
+        features=[0, None, 1, None, None],
+        tests=[0.5, None, [0, 3], None, None],
+        rights=[2, None, 4, None, None],
+        values=[None, [1.0], None, [2.0], [3.0]],
+    )
+    sizes, colours = [0.5, np.nan, 1, 1, 1, 1, 1, 1], [1, 0, 3, 2, 4, -1, 0.5, np.nan]
+    columns = {0: np.array(sizes).view(Whole), 1: np.array(colours).view(Whole)}
+    assert tree.outputs(columns, 8).ravel().tolist() == [1, 2, 2, 3, 3, 3, 3, 3]
+    assert Tree([None], [None], [None], [[4.0, 5.0]]).outputs({}, 2).tolist() == [[4, 5], [4, 5]]
