@@ -89,3 +89,12 @@ def test_a_tree_scores_whole_columns_without_picking_rows():
     columns = {0: np.array(sizes).view(Whole), 1: np.array(colours).view(Whole)}
     assert tree.outputs(columns, 8).ravel().tolist() == [1, 2, 2, 3, 3, 3, 3, 3]
     assert Tree([None], [None], [None], [[4.0, 5.0]]).outputs({}, 2).tolist() == [[4, 5], [4, 5]]
+
+
+def test_leaf_values_lie_class_by_class():
+    values, codes = np.arange(9.0).reshape(3, 3), np.array([[0, 1, 1, 0]], np.uint8)
+    block = {"bins": vars(BinnedRows.of(codes, np.array([0, 2])))}
+    binned = histogram_trees.BinnedTree([Split(0, 0, 0)], values, 4)
+    plain = binned.as_data(binned_rows.PredictorBins([np.array([0.5])], ()))
+    for found in (binned.outputs(block), plain.outputs({0: codes[0]}, 4)):
+        assert found.flags.f_contiguous and found.tolist() == values[[1, 2, 2, 1]].tolist()
