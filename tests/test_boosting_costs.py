@@ -1,6 +1,7 @@
 """What boosting spends on a round and on scoring, and that saving it changes no result."""
 
 import gc
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -98,3 +99,11 @@ def test_leaf_values_lie_class_by_class():
     plain = binned.as_data(binned_rows.PredictorBins([np.array([0.5])], ()))
     for found in (binned.outputs(block), plain.outputs({0: codes[0]}, 4)):
         assert found.flags.f_contiguous and found.tolist() == values[[1, 2, 2, 1]].tolist()
+
+
+def test_the_refit_follows_its_trial_in_whole_passes(rows, monkeypatch):
+    recorded = calls_of(monkeypatch, boosting._Training, "advance")
+    learner = replace(LEARNER, rounds=6, rate=0.05, patience=2)
+    (trial,), final = learner.fit_and_refit([(rows, F.expr("id % 4 = 0"))], rows, ["id"], "amount")
+    assert (trial.rounds, final.rounds) == (6, 6)
+    assert sorted(map(recorded.count, set(recorded))) == [1, 3]
