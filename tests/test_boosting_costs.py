@@ -1,6 +1,7 @@
 """What boosting spends on a round and on scoring, and that saving it changes no result."""
 
 import gc
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -107,3 +108,15 @@ def test_the_refit_follows_its_trial_in_whole_passes(rows, monkeypatch):
     (trial,), final = learner.fit_and_refit([(rows, F.expr("id % 4 = 0"))], rows, ["id"], "amount")
     assert (trial.rounds, final.rounds) == (6, 6)
     assert sorted(map(recorded.count, set(recorded))) == [1, 3]
+
+
+@pytest.mark.parametrize(("label", "size"), [("id % 3", 1), ("id", 8), ("amount", 8)])
+def test_blocks_hold_no_more_than_their_side_needs(rows, label, size):
+    labelled = rows.withColumn("y", F.expr(label))
+    training = boosting._Training(LEARNER, ["id"], "y", None, labelled, F.expr("id % 4 = 0"))
+    stored = training._stored.orderBy("held_out").collect()
+    training.finish()
+    blocks = [pickle.loads(row.block) for row in stored]
+    labels = np.concatenate([block["labels"] for block in blocks])
+    assert (labels.itemsize, ["lots" in block for block in blocks]) == (size, [True, False])
+    assert sorted(labels) == sorted(row.y for row in labelled.select("y").collect())
