@@ -2,6 +2,7 @@
 
 import pytest
 
+from foldwright.models import boosting
 from foldwright.models.boosted_trees import BoostedTrees
 from foldwright.models.objectives import SquaredError
 from foldwright.models.trees import Tree
@@ -24,3 +25,14 @@ def test_scoring_gets_no_null_lists(rows):
     tree = Tree([3, None, None], [3.5, None, None], [2, None, None], [None, [1.0], [2.0]])
     scored = Strict(SquaredError(), 0.0, 1.0, 3, 0, (tree,)).predict(rows)
     assert sorted(scored.select("id", "prediction").collect()) == [(0, 2), (1, 2), (2, 1)]
+
+
+def test_binning_gets_no_null_lists(rows, monkeypatch):
+    class Strict(boosting.PredictorBins):
+        def codes(self, indices, values):
+            assert indices.null_count == 0
+            return super().codes(indices, values)
+
+    monkeypatch.setattr(boosting, "PredictorBins", Strict)
+    learner = boosting.Boosting(SquaredError(), rounds=1, rate=1.0, depth=2, leaf_rows=1)
+    assert learner.fit(rows, ["id"], "id").training_error == 0
