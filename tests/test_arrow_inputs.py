@@ -1,10 +1,12 @@
 """No null lists travel to Python workers, as Spark is very slow to write long runs of them."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from foldwright.models import boosting
 from foldwright.models.boosted_trees import BoostedTrees
 from foldwright.models.objectives import SquaredError
+from foldwright.models.pair_signals import SignalReader
 from foldwright.models.trees import Tree
 from foldwright.operators.vectors import with_vector
 
@@ -36,3 +38,20 @@ def test_binning_gets_no_null_lists(rows, monkeypatch):
     monkeypatch.setattr(boosting, "PredictorBins", Strict)
     learner = boosting.Boosting(SquaredError(), rounds=1, rate=1.0, depth=2, leaf_rows=1)
     assert learner.fit(rows, ["id"], "id").training_error == 0
+
+
+@pytest.mark.parametrize("broadcast_bytes", [10, 100])
+def test_pair_signals_get_no_null_lists(spark, monkeypatch, broadcast_bytes):
+    def strict(read, kind, arrow_udf=F.arrow_udf):
+        def checked(*lists):
+            assert not any(own.null_count for own in lists)
+            return read(*lists)
+
+        return arrow_udf(checked, kind)
+
+    monkeypatch.setattr(F, "arrow_udf", strict)
+    layout = "token string, occurrences long, vector array<float>, before long"
+    lexicon = spark.createDataFrame([("a", 5, [1.0], 0), ("b", 1, [-1.0], 21)], layout)
+    pairs = spark.createDataFrame([(["a"], ["a"]), (["a"], ["b"])], ["tokens1", "tokens2"])
+    signals = SignalReader(lexicon, broadcast_bytes).with_signals(pairs.coalesce(1))
+    assert sorted(row.cosine for row in signals.collect()) == pytest.approx([-1, 1])
