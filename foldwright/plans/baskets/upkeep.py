@@ -4,7 +4,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldwright.plans.baskets.history import of_last_order, per_user_product, with_buyers
+from foldwright.plans.baskets.history import pairs_with_last_order
 from foldwright.plans.baskets.inputs import LINE_SETS, list_line_files, read_line_files, read_orders
 from foldwright.runtime.workspace import scratch_path
 from foldwright.sources.keyed_table import KeyedTable
@@ -43,13 +43,16 @@ def merge_lines(table: KeyedTable, lines: DataFrame, orders: DataFrame, batch: s
     """
     if table.has_batch(batch):
         return
-    totals = per_user_product(
-        with_buyers(lines, orders, "order_number"),
+    totals = pairs_with_last_order(
+        lines,
+        orders,
         n_lines="count(*)",
         sum_cart_position="sum(add_to_cart_order)",
-        last_order_number="int(max(order_number))",
-        last_order_id=f"{of_last_order()}.order_id",
         action=_action_of("if(line_set = 'prior', 'kept', 'inserted')"),
+    ).selectExpr(
+        "* EXCEPT (latest)",
+        "int(latest.order_number) AS last_order_number",
+        "latest.order_id AS last_order_id",
     )
     combine = {
         "n_lines": "sum(n_lines)",

@@ -71,8 +71,14 @@ def _worth_merging(layers: Mapping[str, int]) -> list[str]:
 
 
 def _joined(rows: DataFrame, others: DataFrame, keys: list[str], how: str) -> DataFrame:
-    rows, others = in_shared_tasks(rows, others.select(*keys), keys)
-    return rows.join(others, keys, how)
+    others = others.select(*keys)
+    if bounded_tasks(others) is None:
+        rows, others = in_shared_tasks(rows, others, keys)
+        return rows.join(others, keys, how)
+    # Sorted keys compress so well that millions of them would pass for small enough to broadcast.
+    tasks = bounded_tasks(rows, others)
+    rows, others = (side.repartition(tasks, *keys) for side in (rows, others))
+    return rows.join(others.hint("merge"), keys, how)
 
 
 class KeyedTable:

@@ -1,11 +1,13 @@
 """Packed keys order rows as their columns do, and spare the purchase history a sort."""
 
 from itertools import product
+from unittest.mock import Mock
 
 import pytest
 
 from foldwright.operators.sort_keys import SortKey
 from foldwright.plans.baskets.history import pairs_with_last_order
+from foldwright.plans.baskets.upkeep import history_table, merge_lines
 from tests.support import plan_of
 
 
@@ -46,3 +48,11 @@ def test_the_last_order_of_a_pair_is_found_without_sorting_its_lines(lines, orde
     pairs = pairs_with_last_order(lines, orders, "hour", n="count(*)")
     assert "SortAggregate" not in plan_of(pairs)
     assert sorted(pairs.collect()) == [(7, 5, 4, (2, 2, None)), (8, 5, 1, (None, 4, 0))]
+
+
+def test_a_batch_is_totalled_without_sorting_its_lines(spark, lines, orders, tmp_path):
+    table = Mock(wraps=history_table(spark, str(tmp_path)))
+    merge_lines(table, lines, orders, "first")
+    assert "SortAggregate" not in plan_of(table.merge.call_args.args[0])
+    expected = [(7, 5, 4, 8, 2, 2, "kept"), (8, 5, 1, 2, None, 4, "kept")]
+    assert sorted(table.read().collect()) == expected

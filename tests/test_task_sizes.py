@@ -78,3 +78,12 @@ def test_distinct_values_of_groups_are_counted_in_bounded_tasks(spark, small):
     lines = statistics.lines_with_product_stats(spark, small)
     assert min(tasks_by(lines, "product_id", "line_set", "order_id")) > 2
     assert_matches_sql(lines, small, basket_sql.LINES_WITH_PRODUCT_STATS)
+
+
+def test_the_keys_of_a_large_layer_are_not_broadcast(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key BIGINT, n BIGINT", ["key"])
+    for first in (0, 4000):
+        rows = spark.range(first, first + 8000).selectExpr("id AS key", f"{first}L AS n")
+        table.upsert(rows, f"from{first}")
+    assert "Broadcast" not in plan_of(table.read())
+    assert rows_of(table.read()) == [(key, 4000 * (key >= 4000)) for key in range(12_000)]
