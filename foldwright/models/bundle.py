@@ -31,7 +31,7 @@ class ModelBundle:
 
         It is null only if the model had no rows to learn from.
         """
-        vectors = with_vector(rows, self.predictors, missing=MISSING)
+        vectors = with_vector(rows, self.predictors, missing=MISSING, plain=True)
         if not self.trees.training_rows:
             return rows.withColumn(name, F.lit(None).cast("double"))
         return self.trees.predict(vectors, name).drop("vector")
