@@ -2,17 +2,23 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.models import boosting, histogram_trees
+from foldwright.models.binned_rows import BinnedRows, Split
 from foldwright.models.boosting import MISSING, Boosting
 from foldwright.models.bundle import ModelBundle
 from foldwright.models.objectives import SquaredError
+from foldwright.models.trees import TreeGrower
 from foldwright.operators.encoding import LabelCodes
+from foldwright.operators.joins import mark_members
 from foldwright.operators.vectors import as_category, with_vector
+from foldwright.runtime.sizing import TASK_BYTES_SETTING
 from tests.support import rows_of
+from tests.test_boosting_costs import calls_of
 
 LEARNER = Boosting(SquaredError(), rounds=3, rate=0.3, depth=3, row_share=0.8, leaf_rows=5)
 NUMBERS = ("size", "rare", "gappy")
@@ -30,6 +36,11 @@ def table(spark):
     return rows.select("*", as_category(F.expr("double(id % 7)"), "colour", 7)).checkpoint()
 
 
+@pytest.fixture
+def shuffled_joins(configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", TASK_BYTES_SETTING: "2000"})
+
+
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
@@ -71,3 +82,40 @@ def test_a_bundle_scores_without_an_object_per_row(table):
     assert "UDF(struct(" not in plan_of(scored)
     columns = "id", "prediction"
     assert rows_of(scored.select(*columns)) == rows_of(model.predict(vectors).select(*columns))
+
+
+def test_a_level_takes_fewer_waves_of_tasks_than_binning(spark, table, monkeypatch):
+    cores, vectors = spark.sparkContext.defaultParallelism, with_vector(table, NUMBERS)
+    alone = LEARNER.fit(vectors, ["id"], "amount")
+    monkeypatch.setattr(boosting, "MIN_TASK_ROWS", 1)
+    monkeypatch.setattr(boosting, "MAX_TASK_ROWS", 500 // cores)
+    grown = calls_of(monkeypatch, TreeGrower, "grow")
+    assert LEARNER.fit(vectors, ["id"], "amount").trees == alone.trees
+    assert [blocks.getNumPartitions() for _, blocks, _ in grown] == [cores] * 3
+
+
+@pytest.mark.parametrize(("size", "count"), [(7, 31), (256, 127), (256, 128), (300, 200)])
+def test_rows_reach_their_nodes_with_any_number_of_bins_and_splits(size, count):
+    random = np.random.default_rng(0)
+    codes = random.integers(0, size, (2, 5000)).astype(np.min_scalar_type(size - 1))
+    splits, expected = [], np.zeros(5000, int)
+    for node in range(count):
+        left = random.random(size) < 0.5 if node % 2 else int(random.integers(size))
+        splits.append(Split(node, node % 2, left))
+        goes_left = left[codes[1]] if node % 2 else codes[0] <= left
+        expected = np.where(expected == node, 2 * node + 2 - goes_left, expected)
+    block, leaves = BinnedRows.of(codes, np.array([0, size, 2 * size])), np.unique(expected)
+    assert block.nodes(splits).tolist() == expected.tolist()
+    counts, _ = block.histograms(splits, leaves.tolist(), True, np.ones((1, 5000)))
+    for found, leaf in zip(counts, leaves, strict=True):
+        own = [np.bincount(column[expected == leaf], minlength=size) for column in codes]
+        assert found.tolist() == np.concatenate(own).tolist()
+
+
+def test_members_are_marked_without_sorting_the_rows(spark, shuffled_joins):
+    rows = spark.range(1000).selectExpr("nullif(id, 0) AS key")
+    members = spark.range(1000).selectExpr("nullif(id - id % 3, 0) AS key")
+    marked = mark_members(rows, members, ["key"], "member")
+    assert "Sort" not in plan_of(marked)
+    expected = [(None, 0), *[(key, int(key % 3 == 0)) for key in range(1, 1000)]]
+    assert marked.orderBy("key").collect() == expected
