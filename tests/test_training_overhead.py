@@ -14,8 +14,9 @@ from foldwright.models.bundle import ModelBundle
 from foldwright.models.objectives import SquaredError
 from foldwright.models.trees import TreeGrower
 from foldwright.operators.encoding import LabelCodes
-from foldwright.operators.joins import mark_members
+from foldwright.operators.joins import HOT_KEY_ROWS_SETTING, mark_members
 from foldwright.operators.vectors import as_category, with_vector
+from foldwright.plans.baskets.history import with_buyers
 from foldwright.runtime.sizing import TASK_BYTES_SETTING
 from tests.support import rows_of
 from tests.test_boosting_costs import calls_of
@@ -119,3 +120,14 @@ def test_members_are_marked_without_sorting_the_rows(spark, shuffled_joins):
     assert "Sort" not in plan_of(marked)
     expected = [(None, 0), *[(key, int(key % 3 == 0)) for key in range(1, 1000)]]
     assert marked.orderBy("key").collect() == expected
+
+
+@pytest.mark.parametrize("hot_rows", [100, 100_000])
+def test_lines_find_their_buyers_without_being_sorted(spark, configure, shuffled_joins, hot_rows):
+    configure({HOT_KEY_ROWS_SETTING: str(hot_rows)})
+    lines = spark.range(1000).selectExpr("id", "if(id < 500, 0, id % 60) AS order_id")
+    orders = spark.range(50).selectExpr("id AS order_id", "id % 7 AS user_id")
+    joined = with_buyers(lines, orders)
+    assert "Sort" not in plan_of(joined)
+    expected = [(line, order, order % 7) for line, order in lines.collect() if order < 50]
+    assert sorted(joined.collect()) == expected
