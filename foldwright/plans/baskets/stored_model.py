@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from foldwright.models.binary_boosting import BinaryBoosting
 from foldwright.models.store import store_folder
-from foldwright.operators.joins import lookup
-from foldwright.plans.baskets.features import candidate_table
-from foldwright.plans.baskets.inputs import read_catalogue, read_lines, read_orders, read_scores
+from foldwright.plans.baskets.features import candidates_of
+from foldwright.plans.baskets.inputs import read_lines, read_orders, read_scores
 from foldwright.plans.baskets.jobs import CANDIDATE_MODEL
 from foldwright.plans.baskets.lists import THRESHOLD, lists_above, publish_lists
 from foldwright.plans.baskets.reorder_model import ReorderModel
@@ -21,14 +20,6 @@ from foldwright.runtime.workspace import materialize, scratch_path
 from foldwright.sources.tables import table_path
 
 
-def _candidates(spark: SparkSession, location: str, eval_set: str, lines: DataFrame) -> DataFrame:
-    """The candidates of one set of orders. Other users' lines count only towards popularity."""
-    users = measured(read_orders(spark, location, eval_set).select("user_id").distinct())
-    orders = materialize(lookup(read_orders(spark, location), users, ["user_id"], "left_semi"))
-    table = candidate_table(orders, lines, read_catalogue(spark, location))
-    return table.where(F.col("eval_set") == eval_set)
-
-
 def training_job(
     spark: SparkSession,
     location: str,
@@ -43,7 +34,7 @@ def training_job(
     """
     store = store_folder(output, model)
     with Run(spark, "basket_training", output) as run:
-        examples = materialize(_candidates(spark, location, "train", read_lines(spark, location)))
+        examples = materialize(candidates_of(spark, location, "train", read_lines(spark, location)))
         fitted = ReorderModel.fit(examples, learner)
         figures = {
             "version": fitted.save(spark, store),
@@ -71,7 +62,7 @@ def scoring_job(
     """
     stored = ReorderModel.load(spark, store_folder(output, model), version)
     with Run(spark, "basket_scoring", output) as run:
-        candidates = _candidates(spark, location, "test", read_lines(spark, location, "prior"))
+        candidates = candidates_of(spark, location, "test", read_lines(spark, location, "prior"))
         stored.score(candidates).write.parquet(table_path(run.folder, "basket_scores"))
         orders, scores = read_orders(spark, location, "test"), read_scores(spark, run.folder)
         lists = publish_lists(run, lists_above(orders, scores, threshold))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.models import boosting, histogram_trees
+from foldwright.models.binary_boosting import BinaryBoosting
 from foldwright.models.binned_rows import BinnedRows, Split
 from foldwright.models.boosting import MISSING, Boosting
 from foldwright.models.bundle import ModelBundle
@@ -16,12 +17,16 @@ from foldwright.models.trees import TreeGrower
 from foldwright.operators.encoding import LabelCodes
 from foldwright.operators.joins import HOT_KEY_ROWS_SETTING, mark_members
 from foldwright.operators.vectors import as_category, with_vector
+from foldwright.plans.baskets import jobs
+from foldwright.plans.baskets.features import candidate_features
 from foldwright.plans.baskets.history import with_buyers
+from foldwright.plans.baskets.reorder_model import ReorderModel
 from foldwright.runtime.sizing import TASK_BYTES_SETTING
 from tests.support import rows_of
 from tests.test_boosting_costs import calls_of
 
 LEARNER = Boosting(SquaredError(), rounds=3, rate=0.3, depth=3, row_share=0.8, leaf_rows=5)
+CLASSIFIER = BinaryBoosting(rounds=2, rate=0.1, depth=3, row_share=0.76, leaf_rows=5)
 NUMBERS = ("size", "rare", "gappy")
 
 
@@ -131,3 +136,14 @@ def test_lines_find_their_buyers_without_being_sorted(spark, configure, shuffled
     assert "Sort" not in plan_of(joined)
     expected = [(line, order, order % 7) for line, order in lines.collect() if order < 50]
     assert sorted(joined.collect()) == expected
+
+
+def test_ranking_features_builds_no_test_candidates(spark, tiny, monkeypatch, tmp_path):
+    stored = calls_of(monkeypatch, jobs, "materialize")
+    ranked = jobs.feature_importance(spark, tiny, str(tmp_path), learner=CLASSIFIER)
+    assert stored[0][0].select("eval_set").distinct().collect() == [("train",)]
+    examples = candidate_features(spark, tiny).where("eval_set = 'train'").checkpoint()
+    model = ReorderModel.fit(examples, CLASSIFIER)
+    counts = model.trees.split_counts()
+    expected = {name: counts[at] for at, name in enumerate(model.features)}
+    assert counts and dict(ranked.select("feature", "n_splits").collect()) == expected
