@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldwright.functions.hashing import in_random_share
 from foldwright.models import boosting, histogram_trees
 from foldwright.models.binary_boosting import BinaryBoosting
 from foldwright.models.binned_rows import BinnedRows, Split
@@ -14,13 +15,14 @@ from foldwright.models.boosting import MISSING, Boosting
 from foldwright.models.bundle import ModelBundle
 from foldwright.models.objectives import SquaredError
 from foldwright.models.trees import TreeGrower
+from foldwright.operators.columns import numeric_columns
 from foldwright.operators.encoding import LabelCodes
 from foldwright.operators.joins import HOT_KEY_ROWS_SETTING, mark_members
 from foldwright.operators.vectors import as_category, with_vector
 from foldwright.plans.baskets import jobs
-from foldwright.plans.baskets.features import candidate_features
+from foldwright.plans.baskets.features import candidate_features, wide_features
 from foldwright.plans.baskets.history import with_buyers
-from foldwright.plans.baskets.reorder_model import ReorderModel
+from foldwright.plans.baskets.reorder_model import CANDIDATE_KEY, ReorderModel
 from foldwright.runtime.sizing import TASK_BYTES_SETTING
 from tests.support import rows_of
 from tests.test_boosting_costs import calls_of
@@ -147,3 +149,23 @@ def test_ranking_features_builds_no_test_candidates(spark, tiny, monkeypatch, tm
     counts = model.trees.split_counts()
     expected = {name: counts[at] for at, name in enumerate(model.features)}
     assert counts and dict(ranked.select("feature", "n_splits").collect()) == expected
+
+
+@pytest.fixture(scope="module")
+def wide_scores(spark, tiny):
+    """The whole wide table, scored through Spark ML vectors by a model of its ``drawn`` rows."""
+    table = wide_features(spark, tiny).checkpoint()
+    numbers = numeric_columns(table, exclude=[*CANDIDATE_KEY, "user_id", "reordered"])
+    drawn = in_random_share(CANDIDATE_KEY, 0.1, CLASSIFIER.seed) & F.expr("eval_set = 'train'")
+    rows = with_vector(table, numbers, missing=MISSING).withColumn("drawn", drawn)
+    return CLASSIFIER.fit(rows.where("drawn"), CANDIDATE_KEY, "reordered").predict(rows)
+
+
+def test_held_out_rows_are_scored_without_an_object_per_row(
+    spark, tiny, wide_scores, monkeypatch, tmp_path
+):
+    stored = calls_of(monkeypatch, jobs, "materialize")
+    scored = jobs.holdout_scores(spark, tiny, str(tmp_path), learner=CLASSIFIER)
+    assert "UDF(struct(" not in plan_of(stored[-1][0])
+    expected = wide_scores.where("eval_set = 'train'").select(*CANDIDATE_KEY, "prediction")
+    assert rows_of(scored.select(*CANDIDATE_KEY, "probability")) == rows_of(expected)
