@@ -22,6 +22,8 @@ from foldwright.operators.vectors import as_category, with_vector
 from foldwright.plans.baskets import jobs
 from foldwright.plans.baskets.features import candidate_features, wide_features
 from foldwright.plans.baskets.history import with_buyers
+from foldwright.plans.baskets.inputs import read_orders
+from foldwright.plans.baskets.lists import lists_above
 from foldwright.plans.baskets.reorder_model import CANDIDATE_KEY, ReorderModel
 from foldwright.runtime.sizing import TASK_BYTES_SETTING
 from tests.support import rows_of
@@ -169,3 +171,14 @@ def test_held_out_rows_are_scored_without_an_object_per_row(
     assert "UDF(struct(" not in plan_of(stored[-1][0])
     expected = wide_scores.where("eval_set = 'train'").select(*CANDIDATE_KEY, "prediction")
     assert rows_of(scored.select(*CANDIDATE_KEY, "probability")) == rows_of(expected)
+
+
+def test_wide_lists_store_only_the_rows_learned_from_or_scored(
+    spark, tiny, wide_scores, monkeypatch, tmp_path
+):
+    stored = calls_of(monkeypatch, jobs, "materialize")
+    lists = jobs.wide_reorder_job(spark, tiny, str(tmp_path), learner=CLASSIFIER)
+    assert stored[0][0].count() == wide_scores.where("drawn OR eval_set = 'test'").count()
+    orders, scores = read_orders(spark, tiny, "test"), wide_scores.where("eval_set = 'test'")
+    expected = lists_above(orders, scores, jobs.WIDE_THRESHOLD)
+    assert rows_of(lists) == rows_of(expected.select("order_id", "products"))
